@@ -5,14 +5,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doseledger.functions.events import ADMINISTRATION, CONTRAINDICATED, DECLINED
+from doseledger.functions.events import Kind
 
 # What each code column of a rule means. A code that stands in several takes the first meaning.
 CODE_MEANINGS = {
-    "administered_cluster_id": ADMINISTRATION,
-    "drug_cluster_id": ADMINISTRATION,
-    "contraindicated_cluster_id": CONTRAINDICATED,
-    "declined_cluster_id": DECLINED,
+    "administered_cluster_id": Kind.ADMINISTRATION,
+    "drug_cluster_id": Kind.ADMINISTRATION,
+    "contraindicated_cluster_id": Kind.CONTRAINDICATION,
+    "declined_cluster_id": Kind.REFUSAL,
 }
 
 # The dose_number of a rule that is to be repeated every season.
@@ -24,9 +24,9 @@ def own_codes() -> Column:
     return F.array(*CODE_MEANINGS)
 
 
-def event_type_at(place: Column) -> Column:
+def kind_at(place: Column) -> Column:
     """The meaning of the code at ``place`` of ``own_codes``, counted from 1."""
-    return F.element_at(F.lit(list(CODE_MEANINGS.values())), place.cast("int"))
+    return F.element_at(F.lit([kind.value for kind in CODE_MEANINGS.values()]), place.cast("int"))
 
 
 def incompatible_codes() -> Column:

@@ -1,5 +1,7 @@
 """The vocabulary of vaccine events, shared by the dose-level and the series-level jobs."""
 
+from enum import IntFlag
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,35 +15,57 @@ CONTRAINDICATED = "Contraindicated"
 DECLINED = "Declined"
 
 
-def yes_no(condition: Column) -> Column:
-    """A flag column; an unknown condition gives No."""
-    return F.when(condition, YES).otherwise(NO)
+class Kind(IntFlag):
+    """The bits of the column ``kind``, which stands for ``event_type`` and ``incorrect_vaccine`` in transit.
+
+    The ``bit_or`` of a group's kinds is a kind again, so the tests below also answer whether a group
+    has any such event.
+    """
+
+    ADMINISTRATION = 1
+    CONTRAINDICATION = 2
+    REFUSAL = 4
+    WRONG_PRODUCT = 8
+
+    def found_in(self, column: str = "kind") -> Column:
+        return F.col(column).bitwiseAND(self.value) != 0
 
 
 def is_administration() -> Column:
-    return F.col("event_type") == ADMINISTRATION
+    return Kind.ADMINISTRATION.found_in()
 
 
 def is_contraindication() -> Column:
-    return F.col("event_type") == CONTRAINDICATED
+    return Kind.CONTRAINDICATION.found_in()
 
 
 def is_refusal() -> Column:
-    return F.col("event_type") == DECLINED
+    return Kind.REFUSAL.found_in()
 
 
 def is_exemption() -> Column:
     """A refusal or a contraindication: a reason not to invite the patient."""
-    return F.col("event_type").isin(CONTRAINDICATED, DECLINED)
+    return (Kind.CONTRAINDICATION | Kind.REFUSAL).found_in()
 
 
 def is_wrong_product() -> Column:
-    return F.col("incorrect_vaccine") == YES
+    return Kind.WRONG_PRODUCT.found_in()
 
 
 def is_given() -> Column:
-    """An administration of the right product."""
-    return is_administration() & (F.col("incorrect_vaccine") == NO)
+    """An administration of the right product; for a group, nothing but those."""
+    return F.col("kind") == Kind.ADMINISTRATION.value
+
+
+def yes_no(condition: Column) -> Column:
+    """A flag column; an unknown condition gives No."""
+    return F.when(condition, YES).otherwise(NO)
+
+
+def kind_labels() -> dict[str, Column]:
+    """An event's ``kind`` in the words that reports show."""
+    event_type = F.when(is_administration(), ADMINISTRATION).when(is_refusal(), DECLINED).otherwise(CONTRAINDICATED)
+    return {"event_type": event_type, "incorrect_vaccine": yes_no(is_wrong_product())}
 
 
 def lockout_end() -> Column:

@@ -9,10 +9,12 @@ from doseledger.functions.dates import date_at_age
 from doseledger.functions.events import (
     CONTRAINDICATED,
     DECLINED,
+    Kind,
     is_contraindication,
     is_given,
     is_refusal,
     is_wrong_product,
+    lockout_end,
     yes_no,
 )
 
@@ -22,70 +24,77 @@ MISSED = "Missed"
 COMPLETED = "Completed"
 DUE = "Eligible and Due"
 
+# More than any code_no, so that day * _CODES_PER_DAY + code_no sorts by day and then by code.
+_CODES_PER_DAY = 2**32
 
-def status_aggregates(records: Column) -> list[Column]:
-    """What ``vaccination_status`` needs to know about a group of events.
 
-    ``records`` is the number of records that a row stands for; rows where it is null are ignored.
+def vaccination_status(required: Column, kind: str = "kind", given: str = "given_records") -> Column:
+    """The first status that applies to a group's combined ``kind`` and count of ``given`` records.
+
+    Both are null where there are no events.
     """
-    counts = records.isNotNull()
-    return [
-        F.sum(F.when(is_given(), records)).alias("given_records"),
-        F.bool_or(counts & is_contraindication()).alias("contraindicated"),
-        F.bool_or(counts & is_refusal()).alias("declined"),
-        F.bool_or(counts & is_wrong_product()).alias("wrong_product"),
-    ]
+    return (
+        F.when(Kind.CONTRAINDICATION.found_in(kind), CONTRAINDICATED)
+        .when(Kind.REFUSAL.found_in(kind), DECLINED)
+        .when(Kind.WRONG_PRODUCT.found_in(kind), INCOMPLETE)
+        .when(F.isnull(kind), DUE)
+        .when(F.col(given) < required, MISSED)
+        .otherwise(COMPLETED)
+    )
+
+
+def status_aggregates(records: Column) -> list[Column]:
+    """What ``vaccination_status`` needs to know about a group of rows that stand for ``records`` each."""
+    return [F.bit_or("kind").alias("kind"), F.sum(F.when(is_given(), records)).alias("given_records")]
 
 
 def history_aggregates() -> list[Column]:
     """The dates, codes and explanation that support the status of a group of events.
 
-    All are maxima, so one pass computes them, repeated events change nothing, and Spark drops
-    those that a query does not use.
+    All are maxima, so one pass computes them and Spark drops those that a query does not use. Texts
+    go by ``code_no`` and ``reason_no``, their places in a sorted list: Spark aggregates numbers in a
+    hash table, but would sort all events to find the greatest of some texts.
     """
-    day, code = F.col("event_date"), F.col("code_used")
+    day, code = F.col("event_date"), F.col("code_no")
     given, wrong = is_given(), is_wrong_product()
+    latest_given = F.max(F.when(given, F.unix_date(day) * _CODES_PER_DAY + code))
     return [
         F.max(F.when(given, day)).alias("last_given_date"),
-        F.max(F.when(given & day.isNotNull(), F.struct(day, code)))["code_used"].alias("given_code"),
-        F.max(F.when(is_refusal(), code)).alias("declined_code"),
-        F.max(F.when(is_contraindication(), code)).alias("contraindicated_code"),
-        F.max(F.when(wrong, code)).alias("incorrect_code"),
+        F.pmod(latest_given, F.lit(_CODES_PER_DAY)).cast("int").alias("given_code_no"),
+        F.max(F.when(is_refusal(), code)).alias("declined_code_no"),
+        F.max(F.when(is_contraindication(), code)).alias("contraindicated_code_no"),
+        F.max(F.when(wrong, code)).alias("incorrect_code_no"),
         F.max(F.when(wrong, day)).alias("last_incorrect_date"),
-        F.max("eligible_again_date").alias("eligible_again_date"),
-        F.max("incomplete_reason").alias("incomplete_reason"),
+        F.max(lockout_end()).alias("eligible_again_date"),
+        F.max("reason_no").alias("reason_no"),
     ]
 
 
-def vaccination_status(required: Column, within: str | None = None) -> Column:
-    """The first status that applies, from ``status_aggregates``. Null aggregates mean no events.
+def code_text(code_no: Column | str) -> Column:
+    """The code at a place of the sorted list ``codes``."""
+    return F.try_element_at("codes", code_no)
 
-    The aggregates are columns of the row, or else fields of the struct column ``within``.
-    """
-    fact = F.col if within is None else F.col(within).getField
-    return (
-        F.when(fact("contraindicated"), CONTRAINDICATED)
-        .when(fact("declined"), DECLINED)
-        .when(fact("wrong_product"), INCOMPLETE)
-        .when(fact("given_records").isNull(), DUE)
-        .when(fact("given_records") < required, MISSED)
-        .otherwise(COMPLETED)
-    )
+
+def reason_text() -> Column:
+    """The explanation at place ``reason_no`` of the sorted list ``reasons``."""
+    return F.try_element_at("reasons", "reason_no")
 
 
 def status_columns(required: Column) -> dict[str, Column]:
     """A status with its details, from ``status_aggregates`` and ``history_aggregates``."""
+    code_no = F.coalesce("incorrect_code_no", "given_code_no", "declined_code_no", "contraindicated_code_no")
     return {
         "vaccination_status": vaccination_status(required),
         "date_vaccinated": F.coalesce("last_given_date", "last_incorrect_date"),
         "next_eligible_date": F.col("eligible_again_date"),
-        "code_used": F.coalesce("incorrect_code", "given_code", "declined_code", "contraindicated_code"),
+        "incomplete_reason": reason_text(),
+        "code_used": code_text(code_no),
     }
 
 
 def is_locked_out(as_of: date) -> Column:
     """Whether a wrong product still bars the dose. The bar lifts on ``eligible_again_date`` itself."""
-    return (F.col("eligible_again_date") > F.lit(as_of)).eqNullSafe(True)
+    return (F.col("eligible_again_date") > as_of).eqNullSafe(True)
 
 
 def eligibility_columns(as_of: date) -> dict[str, Column]:

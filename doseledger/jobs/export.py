@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.plans.series.ledger import collect_dose_dates
-from doseledger.plans.series.status import series_statuses
+from doseledger.functions.status import vaccination_status
+from doseledger.plans.series.ledger import series_facts, series_grid
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.store import StoredTable
@@ -23,9 +23,10 @@ def patient_record_export(
     dates. A document has at most one date per series and day of life. A rerun replaces the export.
     """
     snapshot = Snapshot(spark, source, as_of)
-    statuses = series_statuses(snapshot, collect_dose_dates(as_of).alias("dose_dates"), how="left")
+    statuses = series_grid(snapshot, series_facts(snapshot), how="left")
+    status = vaccination_status(F.col("required_doses")).alias("vaccination_status")
     dose_dates = F.coalesce("dose_dates", F.array()).alias("dose_dates")
-    vaccine = F.when(F.isnotnull("series_id"), F.struct("series_id", "vaccine_name", "vaccination_status", dose_dates))
+    vaccine = F.when(F.isnotnull("series_id"), F.struct("series_id", "vaccine_name", status, dose_dates))
     documents = statuses.groupBy("patient_id", "date_of_birth", "practice_id").agg(
         F.sort_array(F.collect_list(vaccine)).alias("vaccines")
     )

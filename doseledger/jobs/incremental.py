@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.operators.changes import newest_changes, overlay
+from doseledger.operators.joins import hashed_join, union_all
 from doseledger.operators.lookups import lookup_join
-from doseledger.plans.doses.status import REPORT_VIEW, current_dose_statuses, report_rows
+from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
 from doseledger.plans.snapshot import Snapshot, is_live
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.schemas import RECORD_COLUMNS
@@ -31,9 +32,9 @@ def status_report_incremental(
     path = f"{output_folder(spark, output_dir)}/live_{REPORT_VIEW}/{as_of.isoformat()}"
     report = StoredTable(spark, path, key=["patient_id"], unique=False)
     if not report.exists():
-        report.replace(report_rows(current_dose_statuses(snapshot)))
+        report.replace(report_rows(dose_statuses(snapshot)))
 
-    index = snapshot.schedule.dose_codes
+    index = snapshot.schedule.dose_index()
     records = vaccine_records(snapshot.table("observation", *RECORD_COLUMNS), index)
     new_records = checkpointed(newest_changes(record_changes, "observation_id"))
     new_patients = checkpointed(newest_changes(patient_changes, "patient_id"))
@@ -47,31 +48,29 @@ def status_report_incremental(
         overlay(snapshot.table("patient_identifiable"), new_patients, "patient_id"),
         overlay(records, new_records, "observation_id"),
     )
-    report.upsert(report_rows(current_dose_statuses(changed)), dropped_keys=touched)
+    report.upsert(report_rows(dose_statuses(changed)), dropped_keys=touched)
     return report.read()
 
 
 def vaccine_records(observations: DataFrame, index: DataFrame) -> DataFrame:
     """The observations, or changes to them, that can bear on a status."""
-    return observations.filter(is_live()).join(index, F.col("core_concept_id") == F.col("code"), "semi")
+    codes = index.select(F.col("code").alias("core_concept_id"))
+    return hashed_join(observations.filter(is_live()), codes, "core_concept_id", "semi")
 
 
 def replaced_records(records: DataFrame, updates: DataFrame) -> DataFrame:
     """The states that ``updates`` supersede. Their patients lose a record, even if it moves to another."""
-    return lookup_join(records, updates.select("observation_id"), ["observation_id"], "semi")
+    return lookup_join(records, updates.select("observation_id"), "observation_id", "semi")
 
 
-def patients_named_in(first: DataFrame, *others: DataFrame) -> DataFrame:
-    ids = first.select("patient_id")
-    for table in others:
-        ids = ids.union(table.select("patient_id"))
-    return checkpointed(ids.dropna().distinct())
+def patients_named_in(*tables: DataFrame) -> DataFrame:
+    return checkpointed(union_all(table.select("patient_id") for table in tables).dropna().distinct())
 
 
 def narrowed_snapshot(snapshot: Snapshot, patients: DataFrame, register: DataFrame, records: DataFrame) -> Snapshot:
     """A snapshot of the given register and records that holds only ``patients``."""
 
     def theirs(rows: DataFrame) -> DataFrame:
-        return checkpointed(lookup_join(rows, patients, ["patient_id"], "semi"))
+        return checkpointed(lookup_join(rows, patients, "patient_id", "semi"))
 
     return snapshot.replacing(patient_identifiable=theirs(register), observation=theirs(records))

@@ -1,15 +1,13 @@
 """The scheduled run that stores the three dose-level results for one date."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.events import YES
-from doseledger.plans.doses.eligibility import ELIGIBILITY_VIEW, dose_eligibility
-from doseledger.plans.doses.events import EVENTS_VIEW, dose_events
-from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
+from doseledger.operators.joins import union_all
+from doseledger.plans.doses.views import dose_results
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.store import StoredTable
@@ -24,32 +22,24 @@ def full_refresh(
 ) -> DataFrame:
     """Store events, eligibility and the status report as of one date, and return a row of totals for each.
 
-    The inputs' columns are checked before anything is written, and the observations are read once:
-    each result is built from the stored ones before it. Open them with ``refreshed_table``.
+    The inputs' columns are checked before anything is written. The results carry an ``as_of_date``
+    column, and ``refreshed_table`` opens them.
 
     The totals are stored last and mark the run as complete. Starting again after a stop keeps the
     tables that the run had finished; running again after a complete run replaces that date's results.
     """
+    results = dose_results(Snapshot(spark, source, as_of))
     folder = output_folder(spark, output_dir)
-    snapshot = Snapshot(spark, source, as_of)
     summary = refreshed_table(spark, folder, SUMMARY_TABLE, as_of)
     run = f"run{max((version.number for version in summary.versions()), default=0) + 1}"
 
-    def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    totals = []
+    for name, rows in results.items():
         table = refreshed_table(spark, folder, name, as_of)
         if not any(version.label == run for version in table.versions()):
-            table.replace(build().withColumn("as_of_date", F.lit(as_of)), label=run)
-        return table.read()
-
-    events = store(EVENTS_VIEW, lambda: dose_events(snapshot))
-    eligibility = store(ELIGIBILITY_VIEW, lambda: dose_eligibility(snapshot, events))
-    report = store(REPORT_VIEW, lambda: report_rows(dose_statuses(eligibility, events, snapshot.schedule.rules)))
-
-    summary.replace(
-        _totals(EVENTS_VIEW, as_of, events, flag="out_of_schedule")
-        .union(_totals(ELIGIBILITY_VIEW, as_of, eligibility, flag="currently_eligible"))
-        .union(_totals(REPORT_VIEW, as_of, report, flag="out_of_schedule"))
-    )
+            table.replace(rows.withColumn("as_of_date", F.lit(as_of)), label=run)
+        totals.append(_totals(name, as_of, table.read()))
+    summary.replace(union_all(totals))
     return summary.read()
 
 
@@ -58,8 +48,9 @@ def refreshed_table(spark: SparkSession, output_dir: Folder, name: str, as_of: d
     return StoredTable(spark, f"{output_dir}/{name}/{as_of.isoformat()}")
 
 
-def _totals(name: str, as_of: date, result: DataFrame, flag: str) -> DataFrame:
+def _totals(name: str, as_of: date, result: DataFrame) -> DataFrame:
     """Counting per patient and vaccine first keeps the two distinct counts off the repeated rows."""
+    flag = "currently_eligible" if "currently_eligible" in result.columns else "out_of_schedule"
     pairs = result.groupBy("patient_id", "vaccine_name").agg(
         F.count("*").alias("row_count"), F.count_if(F.col(flag) == YES).alias("flagged_rows")
     )

@@ -1,10 +1,9 @@
 """Broadcasting behind a size check."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doseledger.operators.joins import hashed_join
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.settings import BROADCAST_ROWS
 from doseledger.sources.workspace import checkpointed
@@ -32,11 +31,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= BROADCAST_ROWS.of(table.sparkSession)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join a narrow ``lookup`` to ``rows`` whose keys may be skewed: broadcast if it fits, else salted.
 
     ``lookup`` is counted first, so it should be stored or cheap to compute.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, hot_key_test(rows, keys))
+        return hashed_join(rows, F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, [key], how, hot_key_test(rows, [key]))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doseledger.operators.joins import hashed_join
 from doseledger.settings import HOT_KEY_ROWS
 
 # Any key outside the largest thousand holds under a thousandth of the rows and is shuffled as usual.
@@ -40,4 +41,5 @@ def salted_join(
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted.join(other.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
+    replicated = other.withColumn("_salt", F.explode(every_salt))
+    return hashed_join(salted, replicated, [*keys, "_salt"], how).drop("_salt")

@@ -33,7 +33,7 @@ def coverage_at_age_milestones(
     )
     doses_expected = F.size(F.filter("opening_ages", lambda age: date_at_age(age) < milestone))
     return (
-        rule_grid(snapshot, series_facts(snapshot, "dose_dates"), series, youngest=F.col("opens_days"))
+        rule_grid(snapshot, series_facts(snapshot), series, youngest=F.col("opens_days"))
         .withColumn("milestone_months", F.explode(F.lit(list(milestone_months))))
         .withColumn("milestone", F.add_months("date_of_birth", "milestone_months"))
         .filter((date_at_age("opens_days") < milestone) & (milestone <= as_of))
@@ -54,7 +54,7 @@ def series_dropout(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS
     later_rules = snapshot.schedule.rules.filter(position > 1)
     too_old = F.col("maximum_age_days").cast("long") + 1
     return (
-        rule_grid(snapshot, series_facts(snapshot, "dose_dates"), later_rules, youngest=too_old)
+        rule_grid(snapshot, series_facts(snapshot), later_rules, youngest=too_old)
         .groupBy("vaccine_id", F.year("date_of_birth").alias("birth_year"))
         .agg(
             F.count("*").alias("patients"),

@@ -23,7 +23,7 @@ def disease_protection(spark: SparkSession, source: Source, as_of: date = DEFAUL
     latest_rank = F.when(position == F.col("last_position"), doses_given()).otherwise(position)
     protection = F.when(received == 0, "none").when(received < F.col("doses_expected"), "partial").otherwise("full")
     return (
-        rule_grid(snapshot, series_facts(snapshot, "dose_dates"), rules)
+        rule_grid(snapshot, series_facts(snapshot), rules)
         .withColumn("received_on", F.when(had_dose(), dose_date(latest_rank)))
         .withColumn("disease", F.explode("diseases"))
         .groupBy("patient_id", "disease")

@@ -46,7 +46,7 @@ def _coverage_on(snapshot: Snapshot, month_ends: list[date]) -> DataFrame:
     days_back = (snapshot.as_of - month_ends[0]).days
     oldest = F.col("maximum_age_days").cast("long") + days_back
     counts = (
-        rule_grid(snapshot, series_facts(snapshot, "dose_dates"), oldest=oldest)
+        rule_grid(snapshot, series_facts(snapshot), oldest=oldest)
         .select("*", each_month_end)
         .filter(age_on("month_end").between(F.col("eligible_age_from_days"), F.col("maximum_age_days")))
         .groupBy("month_end", "vaccine_id")
@@ -70,21 +70,15 @@ def monthly_activity(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     the doses of the rolling year and of the same month a year before.
     """
     snapshot = Snapshot(spark, source, as_of)
-    # One bit per day of the month counts distinct dose days without another shuffle.
-    dose_day_bit = F.when(is_dose(as_of), F.expr("shiftleft(1L, day(event_date))"))
     counts = (
         event_days(snapshot)
         .groupBy(*SERIES_KEY, month_of("event_date").alias("month_start"))
-        .agg(
-            F.bit_count(F.bit_or(dose_day_bit)).alias("doses"),
-            F.bool_or(is_refusal()).alias("refused"),
-            F.bool_or(is_wrong_product()).alias("wrong_product"),
-        )
+        .agg(F.count_if(is_dose(as_of)).alias("doses"), F.bit_or("kind").alias("kind"))
         .groupBy("series_id", "month_start")
         .agg(
             F.sum("doses").alias("doses"),
-            F.count_if("refused").alias("refusing_patients"),
-            F.count_if("wrong_product").alias("wrong_product_patients"),
+            F.count_if(is_refusal()).alias("refusing_patients"),
+            F.count_if(is_wrong_product()).alias("wrong_product_patients"),
         )
     )
     by_month = Window.partitionBy("series_id").orderBy("month_start")

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.functions.events import is_wrong_product
+from doseledger.functions.events import is_wrong_product, lockout_end
 from doseledger.functions.status import eligibility_columns
+from doseledger.operators.joins import hashed_join
 from doseledger.operators.nesting import nest_by
 from doseledger.operators.skew import hot_key_test, salted_join
-from doseledger.plans.doses.events import DOSE_KEY, dose_events
-from doseledger.plans.doses.summaries import lockouts
+from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -25,28 +25,25 @@ def eligible_vaccinations(spark: SparkSession, source: Source, as_of: date = DEF
     Expired doses stay in the list, and doses given or refused make no difference here. The result
     is also published as the view ``eligible_vaccinations``.
     """
-    snapshot = Snapshot(spark, source, as_of)
-    eligibility = dose_eligibility(snapshot, dose_events(snapshot, only=is_wrong_product()))
+    eligibility = dose_eligibility(Snapshot(spark, source, as_of))
     eligibility.createOrReplaceTempView(ELIGIBILITY_VIEW)
     return eligibility
 
 
-def reached_doses(snapshot: Snapshot) -> DataFrame:
-    """One row per registration and rule whose starting age it has reached."""
-    return snapshot.join_by_age(snapshot.registrations(), snapshot.schedule.rules)
-
-
-def dose_eligibility(snapshot: Snapshot, events: DataFrame) -> DataFrame:
-    """The rows of ``eligible_vaccinations``, with lockouts from the wrong products among ``events``.
+def dose_eligibility(snapshot: Snapshot) -> DataFrame:
+    """The rows of ``eligible_vaccinations``.
 
     Lockouts join the register as one map per patient, so the far longer list of doses is never shuffled.
     """
+    wrong_products = hashed_join(snapshot.live_records(), snapshot.schedule.dose_index(is_wrong_product()), "code")
+    lockouts = wrong_products.groupBy(DOSE_KEY).agg(F.max(lockout_end()).alias("eligible_again_date"))
+    locks = nest_by(lockouts, *DOSE_KEY, "locks")
+
     patients = snapshot.registrations()
-    locks = nest_by(lockouts(events).drop("last_incorrect_date"), "patient_id", "vaccine_id", "locks")
     is_hot = None if snapshot.register_fits_broadcast else hot_key_test(patients, ["patient_id"])
     patients = salted_join(patients, locks, ["patient_id"], "left", is_hot)
     return (
-        snapshot.join_by_age(patients, snapshot.schedule.rules)
+        snapshot.join_by_age(patients, snapshot.schedule.dose_rules)
         .withColumn("eligible_again_date", F.try_element_at("locks", "vaccine_id")["eligible_again_date"])
         .withColumns(eligibility_columns(snapshot.as_of))
         .select(

@@ -1,14 +1,15 @@
 """Classify coded observations as vaccine events, once for every rule that names the code."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.functions.codes import exact_spelling, loose_spelling
+from doseledger.functions.codes import loose_spelling
 from doseledger.functions.dates import age_on
 from doseledger.functions.events import lockout_end, yes_no
+from doseledger.operators.joins import hashed_join
 from doseledger.operators.lookups import as_lookup
 from doseledger.plans.schedule import index_by_dose
 from doseledger.plans.snapshot import Snapshot
@@ -38,17 +39,17 @@ def vaccine_events_loose_codes(spark: SparkSession, source: Source, as_of: date
     """
     snapshot = Snapshot(spark, source, as_of)
     index = as_lookup(index_by_dose(snapshot.schedule.table, snapshot.schedule.known_codes, loose_spelling))
-    return _events_by_index(snapshot, index, loose_spelling)
+    return classify_records(snapshot, snapshot.coded_records(index, spelling=loose_spelling), index)
 
 
-def dose_events(snapshot: Snapshot, only: Column | None = None) -> DataFrame:
-    """The rows of ``vaccine_events``. ``only`` picks kinds of event before any record is shuffled."""
-    index = snapshot.schedule.dose_codes
-    return _events_by_index(snapshot, index if only is None else index.filter(only), exact_spelling)
+def dose_events(snapshot: Snapshot) -> DataFrame:
+    """The rows of ``vaccine_events``."""
+    index = snapshot.schedule.dose_index()
+    return classify_records(snapshot, snapshot.coded_records(index), index)
 
 
-def _events_by_index(snapshot: Snapshot, index: DataFrame, spelling: Callable[[Column], Column]) -> DataFrame:
-    return classify_records(snapshot, snapshot.coded_records(index, spelling=spelling), index)
+def is_out_of_schedule() -> Column:
+    return age_on("event_date") > F.col("late_after_days")
 
 
 def classify_records(
@@ -59,20 +60,16 @@ def classify_records(
     Birth dates are joined first, while a record is still one narrow row.
     """
     births = snapshot.registrations().select("patient_id", "date_of_birth")
-    return (
-        snapshot.join_patients(records, births)
-        .join(index, "code")
-        .select(
-            *carry,
-            *DOSE_KEY,
-            "vaccine_name",
-            "dose_number",
-            "event_type",
-            "event_date",
-            yes_no(age_on("event_date") > F.col("late_after_days")).alias("out_of_schedule"),
-            "incorrect_vaccine",
-            lockout_end().alias("eligible_again_date"),
-            "incomplete_reason",
-            "code_used",
-        )
+    return hashed_join(snapshot.join_patients(records, births), index, "code").select(
+        *carry,
+        *DOSE_KEY,
+        "vaccine_name",
+        "dose_number",
+        "event_type",
+        "event_date",
+        yes_no(is_out_of_schedule()).alias("out_of_schedule"),
+        "incorrect_vaccine",
+        lockout_end().alias("eligible_again_date"),
+        "incomplete_reason",
+        "code_used",
     )

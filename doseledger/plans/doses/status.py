@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.events import NO, YES
 from doseledger.functions.status import status_columns
+from doseledger.operators.joins import colocated_join
 from doseledger.operators.repeats import repeat_rows
-from doseledger.plans.doses.eligibility import reached_doses
-from doseledger.plans.doses.events import DOSE_KEY, dose_events
-from doseledger.plans.doses.summaries import summarise_events
+from doseledger.plans.doses.events import DOSE_KEY
+from doseledger.plans.doses.summaries import birth_dates, dose_summaries
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -37,25 +37,22 @@ def vaccination_status_report(spark: SparkSession, source: Source, as_of: date =
     A dose has one row per administration recorded for it, which differ only in ``out_of_schedule``,
     or one row if there is none. The rows are also published as the view ``vaccination_status_report``.
     """
-    statuses = current_dose_statuses(Snapshot(spark, source, as_of))
+    statuses = dose_statuses(Snapshot(spark, source, as_of))
     report_rows(statuses).createOrReplaceTempView(REPORT_VIEW)
     return report_rows(statuses, REPORT_ORDER)
 
 
-def current_dose_statuses(snapshot: Snapshot) -> DataFrame:
-    """``dose_statuses`` straight from the input tables, in one pass over the observations."""
-    return dose_statuses(reached_doses(snapshot), dose_events(snapshot), snapshot.schedule.rules)
-
-
-def dose_statuses(eligibility: DataFrame, events: DataFrame, rules: DataFrame) -> DataFrame:
-    """One status per patient and rule in ``eligibility``, with the counts that ``report_rows`` needs.
-
-    Both sides are reduced to one row per key before they meet, so no patient can skew the join.
-    """
-    reached = eligibility.groupBy(DOSE_KEY).agg(F.count("*").alias("registrations"))
+def dose_statuses(snapshot: Snapshot) -> DataFrame:
+    """One status per patient and rule whose age is reached, with the counts that ``report_rows`` needs."""
+    rules = snapshot.schedule.dose_rules
+    reached = (
+        snapshot.join_by_age(birth_dates(snapshot), rules)
+        .groupBy(DOSE_KEY)
+        .agg(F.sum("registrations").alias("registrations"))
+    )
     return (
-        reached.join(summarise_events(events), DOSE_KEY, "left")
-        .join(rules.select("vaccine_id", "vaccine_name", "dose_count"), "vaccine_id")
+        colocated_join(reached, dose_summaries(snapshot), *DOSE_KEY, "left")
+        .join(rules, "vaccine_id")
         .withColumns(status_columns(required=F.col("dose_count")))
     )
 

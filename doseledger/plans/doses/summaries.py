@@ -2,54 +2,37 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.events import (
     CONTRAINDICATED,
     DECLINED,
-    YES,
     is_administration,
+    is_contraindication,
     is_exemption,
     is_given,
     is_wrong_product,
 )
-from doseledger.functions.status import history_aggregates, is_locked_out, status_aggregates
-from doseledger.plans.doses.events import DOSE_KEY, dose_events
+from doseledger.functions.status import code_text, history_aggregates, is_locked_out, reason_text, status_aggregates
+from doseledger.operators.joins import hashed_join
+from doseledger.plans.doses.events import DOSE_KEY, is_out_of_schedule
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
 
 
-def summarise_events(events: DataFrame) -> DataFrame:
-    """One row per patient and rule, from a single aggregation that each task starts before the shuffle."""
-    return events.groupBy(DOSE_KEY).agg(
-        F.count_if(is_administration()).alias("administrations"),
-        F.count_if(F.col("out_of_schedule") == YES).alias("late_administrations"),
-        F.max("event_date").alias("last_event_date"),
-        *status_aggregates(F.lit(1)),
-        *history_aggregates(),
-    )
-
-
-def lockouts(events: DataFrame) -> DataFrame:
-    """The latest wrong product, and the latest end of a lockout, per patient and rule."""
-    summaries = summarise_events(events.filter(is_wrong_product()))
-    return summaries.select(*DOSE_KEY, "last_incorrect_date", "eligible_again_date")
-
-
 def administered_doses(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Correct administrations per patient and rule: how many records, the latest date and its code.
 
     Unlike the status report, this includes rules whose age the patient has not reached. Of several
     codes on the latest date the greatest is shown; if no record is dated, neither date nor code is.
     """
-    events = dose_events(Snapshot(spark, source, as_of), only=is_given())
-    return summarise_events(events).select(
+    return _summaries_with_texts(Snapshot(spark, source, as_of), only=is_given()).select(
         *DOSE_KEY,
         F.col("given_records").alias("administered_count"),
         F.col("last_given_date").alias("last_administered_date"),
-        F.col("given_code").alias("code_used"),
+        code_text("given_code_no").alias("code_used"),
     )
 
 
@@ -58,13 +41,12 @@ def incorrect_vaccines(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
     Each column is the greatest of its kind, so the values of a row can come from different events.
     """
-    events = dose_events(Snapshot(spark, source, as_of), only=is_wrong_product())
-    return summarise_events(events).select(
+    return _summaries_with_texts(Snapshot(spark, source, as_of), only=is_wrong_product()).select(
         *DOSE_KEY,
         "last_incorrect_date",
         "eligible_again_date",
-        "incomplete_reason",
-        F.col("incorrect_code").alias("code_used"),
+        reason_text().alias("incomplete_reason"),
+        code_text("incorrect_code_no").alias("code_used"),
         is_locked_out(as_of).alias("locked_out"),
     )
 
@@ -74,8 +56,43 @@ def vaccine_exemptions(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
     A contraindication outranks a refusal, and a later dose lifts neither.
     """
-    events = dose_events(Snapshot(spark, source, as_of), only=is_exemption())
-    exemption = F.when(F.isnotnull("contraindicated_code"), CONTRAINDICATED).otherwise(DECLINED)
-    return summarise_events(events).select(
-        *DOSE_KEY, exemption.alias("exemption"), "declined_code", "contraindicated_code", "last_event_date"
+    return _summaries_with_texts(Snapshot(spark, source, as_of), only=is_exemption()).select(
+        *DOSE_KEY,
+        F.when(is_contraindication(), CONTRAINDICATED).otherwise(DECLINED).alias("exemption"),
+        code_text("declined_code_no").alias("declined_code"),
+        code_text("contraindicated_code_no").alias("contraindicated_code"),
+        "last_event_date",
     )
+
+
+def dose_summaries(snapshot: Snapshot, only: Column | None = None) -> DataFrame:
+    """The ``vaccine_events`` of the kinds in ``only``, summed up per patient and rule.
+
+    The events themselves are never listed. Records are counted per day and register rows per birth
+    date, and the two counts are multiplied. That leaves few rows even of a placeholder patient, so
+    each patient can be finished in one task. The result is partitioned by patient.
+    """
+    index = snapshot.schedule.dose_index(only)
+    days = snapshot.coded_records(index).groupBy("patient_id", "code", "event_date").agg(F.count("*").alias("records"))
+    events = F.col("records") * F.col("registrations")
+    return (
+        hashed_join(days.repartition("patient_id").join(birth_dates(snapshot), "patient_id"), index, "code")
+        .groupBy(DOSE_KEY)
+        .agg(
+            F.sum(F.when(is_administration(), events)).alias("administrations"),
+            F.sum(F.when(is_out_of_schedule(), events)).alias("late_administrations"),
+            F.max("event_date").alias("last_event_date"),
+            *history_aggregates(),
+            *status_aggregates(events),
+        )
+    )
+
+
+def birth_dates(snapshot: Snapshot) -> DataFrame:
+    """The number of ``registrations`` per patient and birth date, partitioned by patient."""
+    rows = snapshot.registrations().groupBy("patient_id", "date_of_birth", "age_days")
+    return rows.agg(F.count("*").alias("registrations")).repartition("patient_id")
+
+
+def _summaries_with_texts(snapshot: Snapshot, only: Column) -> DataFrame:
+    return dose_summaries(snapshot, only).join(snapshot.schedule.dose_rules, "vaccine_id")

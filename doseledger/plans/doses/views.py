@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseledger.functions.events import YES, is_wrong_product
-from doseledger.plans.doses.eligibility import ELIGIBILITY_VIEW, dose_eligibility, reached_doses
+from doseledger.functions.events import YES
+from doseledger.plans.doses.eligibility import ELIGIBILITY_VIEW, dose_eligibility
 from doseledger.plans.doses.events import EVENTS_VIEW, dose_events
 from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
 from doseledger.plans.snapshot import Snapshot
@@ -30,13 +30,15 @@ def publish_views(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
     The views are named after the jobs that give the same rows. They store nothing, and publishing
     again replaces them.
     """
-    snapshot = Snapshot(spark, source, as_of)
-    events = dose_events(snapshot)
-    views = {
-        EVENTS_VIEW: events,
-        ELIGIBILITY_VIEW: dose_eligibility(snapshot, dose_events(snapshot, only=is_wrong_product())),
-        REPORT_VIEW: report_rows(dose_statuses(reached_doses(snapshot), events, snapshot.schedule.rules)),
-    }
-    for name, rows in views.items():
+    for name, rows in dose_results(Snapshot(spark, source, as_of)).items():
         rows.createOrReplaceTempView(name)
     return spark.sql(STATUS_SUMMARY_SQL)
+
+
+def dose_results(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The three dose-level results by name, each after those that it depends on."""
+    return {
+        EVENTS_VIEW: dose_events(snapshot),
+        ELIGIBILITY_VIEW: dose_eligibility(snapshot),
+        REPORT_VIEW: report_rows(dose_statuses(snapshot)),
+    }

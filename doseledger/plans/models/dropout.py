@@ -48,7 +48,7 @@ def _first_year_histories(snapshot: Snapshot) -> DataFrame:
         .filter(age < 2 * YEAR_DAYS)
         .groupBy(SERIES_KEY)
         .agg(
-            F.size(F.collect_set(F.when(dose & in_first_year, age))).alias("doses"),
+            F.count_if(dose & in_first_year).alias("doses"),
             F.bool_or(is_refusal() & in_first_year).alias("refused"),
             F.bool_or(dose & in_first_year & (age >= LATER_INFANCY_DAYS)).alias("came_back"),
             F.bool_or(dose & ~in_first_year).alias("stayed"),

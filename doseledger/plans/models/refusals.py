@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.events import is_refusal
 from doseledger.functions.text import id_list
-from doseledger.plans.series.events import series_index
+from doseledger.plans.series.events import series_records
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -26,8 +26,7 @@ def refusal_patterns(
     """
     snapshot = Snapshot(spark, source, as_of)
     refusals = checkpointed(
-        snapshot.live_records()
-        .join(series_index(snapshot, is_refusal()), "code")
+        series_records(snapshot, only=is_refusal())
         .groupBy("patient_id")
         .agg(F.collect_set("series_id").alias("items"))
         .join(snapshot.cohort, "patient_id", "semi")

@@ -46,7 +46,7 @@ def _uptake_shares(snapshot: Snapshot) -> DataFrame:
     uptake = (
         event_days(snapshot)
         .groupBy(*SERIES_KEY, "age_days")
-        .agg(*status_aggregates(F.col("records")), first_dose_age)
+        .agg(first_dose_age, *status_aggregates(F.col("records")))
         .join(first_rules, "series_id")
         .groupBy("patient_id")
         .agg(

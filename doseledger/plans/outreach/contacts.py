@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.dates import age_on, date_at_age
 from doseledger.functions.events import is_administration, is_contraindication, is_given, is_refusal
-from doseledger.plans.series.events import SERIES_KEY, event_days
-from doseledger.plans.series.ledger import collect_dose_dates, dose_date, doses_given, rule_grid
+from doseledger.operators.joins import hashed_join
+from doseledger.plans.series.ledger import dose_date, doses_given, rule_grid, series_facts
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -25,8 +25,7 @@ def zero_dose_patients(spark: SparkSession, source: Source, as_of: date = DEFAUL
     snapshot = Snapshot(spark, source, as_of)
     series, day = F.col("series_id"), F.col("event_date")
     by_exemption = (
-        snapshot.live_records()
-        .join(snapshot.schedule.series_codes, "code", "left")
+        hashed_join(snapshot.live_records(), snapshot.schedule.series_index(), "code", "left")
         .groupBy(
             "patient_id",
             F.when(is_refusal(), series).alias("declined"),
@@ -81,16 +80,11 @@ def missed_opportunities(spark: SparkSession, source: Source, as_of: date = DEFA
 
 def _periods_due(snapshot: Snapshot) -> DataFrame:
     """The one unbroken period, if any, in which each patient could have been given each dose but was not."""
-    facts = (
-        event_days(snapshot)
-        .groupBy(SERIES_KEY)
-        .agg(collect_dose_dates(snapshot.as_of).alias("dose_dates"), F.bool_or(~is_given()).alias("excused"))
-    )
     position = F.col("dose_position")
     spaced = F.date_add(dose_date(position - 1), F.greatest("minimum_interval_days", F.lit(1)))
     return (
-        rule_grid(snapshot, facts)
-        .filter((doses_given() >= position - 1) & ~F.col("excused").eqNullSafe(True))
+        rule_grid(snapshot, series_facts(snapshot))
+        .filter((doses_given() >= position - 1) & (F.isnull("kind") | is_given()))
         .select(
             "patient_id",
             "vaccine_id",

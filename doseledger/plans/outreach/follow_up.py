@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.events import is_contraindication, is_given, is_refusal, is_wrong_product
+from doseledger.functions.events import is_contraindication, is_given, is_refusal, lockout_end
+from doseledger.operators.joins import colocated_join
 from doseledger.plans.series.events import SERIES_KEY, event_days, is_dose
-from doseledger.plans.series.ledger import collect_dose_dates, series_facts
+from doseledger.plans.series.ledger import dose_aggregates, series_facts
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -26,15 +27,17 @@ def refusal_reversals(spark: SparkSession, source: Source, as_of: date = DEFAULT
     histories = days.groupBy(SERIES_KEY).agg(
         F.min(refused_on).alias("first_refused_date"),
         F.max(refused_on).alias("last_refused_date"),
-        F.size(F.collect_set(refused_on)).alias("refusal_days"),
-        collect_dose_dates(as_of).alias("dose_dates"),
+        F.count(refused_on).cast("int").alias("refusal_days"),
+        *dose_aggregates(as_of),
     )
-    later_doses = F.filter("dose_dates", lambda day: day > F.col("last_refused_date"))
-    return (
-        histories.filter(F.col("refusal_days") > 0)
-        .withColumn("accepted_date", F.array_min(later_doses))
-        .withColumn("days_to_accept", F.datediff("accepted_date", "last_refused_date"))
-        .drop("dose_dates")
+    accepted = F.array_min(F.filter("dose_dates", lambda day: day > F.col("last_refused_date")))
+    return histories.filter(F.col("refusal_days") > 0).select(
+        *SERIES_KEY,
+        "first_refused_date",
+        "last_refused_date",
+        "refusal_days",
+        accepted.alias("accepted_date"),
+        F.datediff(accepted, "last_refused_date").alias("days_to_accept"),
     )
 
 
@@ -55,7 +58,6 @@ def doses_after_contraindication(spark: SparkSession, source: Source, as_of: dat
             F.col("warning.last_observation_id").alias("contraindication_id"),
             F.datediff("event_date", "warning.event_date").alias("days_since"),
         )
-        .distinct()
     )
 
 
@@ -69,23 +71,23 @@ def lockout_periods(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
     start, end = F.col("locked_from"), F.col("eligible_again_date")
     during = F.filter("dose_dates", lambda day: (day >= start) & (day < end))
     afterwards = F.filter("dose_dates", lambda day: day >= end)
-    return (
-        _merged_lockouts(snapshot)
-        .join(series_facts(snapshot, "dose_dates"), SERIES_KEY, "left")
-        .withColumn("doses_during", F.zeroifnull(F.array_size(during)))
-        .withColumn("next_dose_date", F.array_min(afterwards))
-        .drop("dose_dates")
+    periods = _merged_lockouts(snapshot)
+    doses = series_facts(snapshot).select(*SERIES_KEY, "dose_dates")
+    return colocated_join(periods, doses, *SERIES_KEY, "left").select(
+        *periods.columns,
+        F.zeroifnull(F.array_size(during)).alias("doses_during"),
+        F.array_min(afterwards).alias("next_dose_date"),
     )
 
 
 def _merged_lockouts(snapshot: Snapshot) -> DataFrame:
     """A lockout opens a new period unless an earlier one reaches its first day."""
-    start, end = F.col("event_date"), F.col("eligible_again_date")
-    in_order = Window.partitionBy(SERIES_KEY).orderBy(start, "code")
+    start, end = F.col("event_date"), lockout_end()
+    in_order = Window.partitionBy(SERIES_KEY).orderBy(start)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        event_days(snapshot, only=is_wrong_product())
-        .filter(end > start)
+        event_days(snapshot, only=F.col("lockout_months") > 0)
+        .filter(start.isNotNull())
         .withColumn("continues", (F.max(end).over(earlier) >= start).eqNullSafe(True))
         .withColumn("locked_from", F.max(F.when(~F.col("continues"), start)).over(in_order))
         .groupBy(*SERIES_KEY, "locked_from")

@@ -40,7 +40,7 @@ def recall_list(
 
 
 def _patients_to_invite(snapshot: Snapshot) -> DataFrame:
-    facts = series_facts(snapshot, "dose_dates", "exempt", "eligible_again_date")
+    facts = series_facts(snapshot)
     is_next = F.col("dose_position") == doses_given() + 1
     return (
         rule_grid(snapshot, facts, oldest=F.col("maximum_age_days"))

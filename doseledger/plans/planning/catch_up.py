@@ -35,9 +35,9 @@ def _planned_doses(snapshot: Snapshot) -> DataFrame:
     """
     so_far = Window.partitionBy(SERIES_KEY).orderBy("dose_position")
     first_allowed = F.greatest(F.lit(snapshot.as_of), date_at_age("eligible_age_from_days"), "eligible_again_date")
-    bound = F.greatest(F.date_sub(first_allowed, "offset"), F.array_max("dose_dates"))
+    bound = F.greatest(F.date_sub(first_allowed, "offset"), "last_dose_date")
     in_time = F.bool_and(F.col("planned_date") <= F.col("deadline")).over(so_far)
-    facts = series_facts(snapshot, "dose_dates", "exempt", "eligible_again_date")
+    facts = series_facts(snapshot)
     return (
         rule_grid(snapshot, facts, youngest=F.col("opens_days"))
         .filter(~had_dose() & ~is_exempt())

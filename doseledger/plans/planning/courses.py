@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from doseledger.functions.dates import date_at_age
 from doseledger.operators.chains import follow_links
 from doseledger.operators.lookups import as_lookup
+from doseledger.operators.nesting import nest_by
 from doseledger.plans.schedule import position_for
 from doseledger.plans.series.events import SERIES_KEY
-from doseledger.plans.series.ledger import had_dose, patient_ledgers, rule_grid, series_facts
+from doseledger.plans.series.ledger import had_dose, rule_grid, series_facts
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -26,9 +27,10 @@ def next_dose_due(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
     snapshot = Snapshot(spark, source, as_of)
     rules = snapshot.schedule.rules
     next_rules = rules.select(F.col("vaccine_id").alias("next_dose_vaccine_id"), F.struct("*").alias("next"))
-    ledgers = patient_ledgers(snapshot, series_facts(snapshot, "dose_dates", "eligible_again_date"))
+    facts = series_facts(snapshot).select(*SERIES_KEY, "doses", "last_dose_date", "eligible_again_date")
+    ledgers = nest_by(facts, *SERIES_KEY, "ledger").join(snapshot.cohort, "patient_id")
 
-    doses, last_dose_date = F.size("own.dose_dates"), F.array_max("own.dose_dates")
+    doses, last_dose_date = F.col("own.doses"), F.col("own.last_dose_date")
     next_facts = F.try_element_at("ledger", F.col("next.series_id"))
     deadline = date_at_age(F.col("next.maximum_age_days"))
     due_date = F.greatest(
@@ -42,7 +44,7 @@ def next_dose_due(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
         .join(rules, "series_id")
         .filter(F.col("dose_position") == position_for(doses))
         .join(next_rules, "next_dose_vaccine_id")
-        .filter(F.zeroifnull(F.array_size(next_facts["dose_dates"])) < F.col("next.dose_position"))
+        .filter(F.zeroifnull(next_facts["doses"]) < F.col("next.dose_position"))
         .select(
             *SERIES_KEY,
             last_dose_date.alias("last_dose_date"),
@@ -62,7 +64,7 @@ def course_progress(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
     ``steps_after_gap`` counts those had beyond it.
     """
     snapshot = Snapshot(spark, source, as_of)
-    facts = series_facts(snapshot, "dose_dates")
+    facts = series_facts(snapshot)
     steps = rule_grid(snapshot, facts, _course_steps(snapshot), youngest=F.col("course_opens_days"))
     missing_step = F.when(~had_dose(), F.col("step"))
     courses = steps.groupBy("patient_id", "course_id").agg(

@@ -23,7 +23,7 @@ def upcoming_dose_demand(
     """
     snapshot = Snapshot(spark, source, as_of)
     opens = F.col("eligible_age_from_days")
-    facts = series_facts(snapshot, "dose_dates", "exempt")
+    facts = series_facts(snapshot)
     openings = rule_grid(snapshot, facts, youngest=opens - days_in_coming_months(as_of, months), oldest=opens - 1)
     week_start = F.trunc(date_at_age(opens), "week").alias("week_start")
     return openings.groupBy("practice_id", "vaccine_id", week_start).agg(

@@ -9,7 +9,7 @@ from doseledger.functions.codes import ANNUAL
 from doseledger.functions.dates import date_at_age, season_of
 from doseledger.functions.events import is_given
 from doseledger.functions.status import DUE, MISSED, status_aggregates, vaccination_status
-from doseledger.plans.series.events import SERIES_KEY
+from doseledger.plans.series.events import SERIES_KEY, series_records
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -34,12 +34,11 @@ def annual_season_status(spark: SparkSession, source: Source, as_of: date = DEFA
 
     day = F.col("event_date")
     season_events = (
-        snapshot.live_records()
+        series_records(snapshot)
         .filter(day <= as_of)
-        .join(snapshot.schedule.series_codes, "code")
         .join(annual_rules, "series_id", "semi")
         .groupBy(*SERIES_KEY, season_of(day).alias("season"))
-        .agg(*status_aggregates(F.lit(1)), F.max(F.when(is_given(), day)).alias("date_vaccinated"))
+        .agg(F.max(F.when(is_given(), day)).alias("date_vaccinated"), *status_aggregates(F.lit(1)))
     )
 
     status = vaccination_status(required=F.lit(1))

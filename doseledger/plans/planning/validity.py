@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.codes import ANNUAL
 from doseledger.functions.dates import age_on
-from doseledger.plans.series.events import SERIES_KEY, event_days
-from doseledger.plans.series.history import ranked_doses
-from doseledger.plans.series.ledger import collect_dose_dates
+from doseledger.plans.series.events import SERIES_KEY
+from doseledger.plans.series.history import doses, ranked_doses
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -49,9 +48,9 @@ def valid_dose_evaluation(spark: SparkSession, source: Source, as_of: date = DEF
     """
     snapshot = Snapshot(spark, source, as_of)
     histories = (
-        event_days(snapshot)
+        doses(snapshot)
         .groupBy(*SERIES_KEY, "date_of_birth")
-        .agg(collect_dose_dates(as_of).alias("dose_dates"))
+        .agg(F.sort_array(F.collect_list("dose_date")).alias("dose_dates"))
         .join(_series_targets(snapshot), "series_id")
     )
     start = _progress(F.lit(0), F.lit(None).cast("date"), F.array().cast(f"array<{_JUDGED_DOSE}>"))

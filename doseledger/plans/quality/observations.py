@@ -58,7 +58,7 @@ def _check_codes(snapshot: Snapshot) -> DataFrame:
         .when(F.isnull("scheduled"), "unknown_code")
         .when(~F.col("scheduled"), "not_scheduled")
     )
-    coded = lookup_join(snapshot.table("observation"), checkpointed(codes), ["core_concept_id"], "left")
+    coded = lookup_join(snapshot.table("observation"), checkpointed(codes), "core_concept_id", "left")
     return coded.select(*OBSERVATIONS.names, outcome.alias("outcome"))
 
 
@@ -90,7 +90,7 @@ def unknown_code_report(spark: SparkSession, source: Source) -> DataFrame:
     suggestions = known.groupBy(plain_code).agg(F.min("code").alias("suggested_cluster_id"))
     records = snapshot.live_records("observation_id", "recorded_at").filter(F.isnotnull("code"))
     volumes = (
-        lookup_join(records, known, ["code"], "anti")
+        lookup_join(records, known, "code", "anti")
         .groupBy("code")
         .agg(
             F.count_distinct("observation_id").alias("records"),

@@ -24,12 +24,12 @@ def same_day_duplicate_doses(spark: SparkSession, source: Source, as_of: date =
     snapshot = Snapshot(spark, source, as_of)
     given, records, day = is_given(), F.col("records"), F.col("event_date")
     days = (
-        event_days(snapshot)
+        event_days(snapshot, also_by=["code_no"])
         .groupBy(*SERIES_KEY, day, "age_days")
         .agg(
             F.sum(F.when(given, records)).alias("records"),
             F.min(F.when(given, F.col("first_observation_id"))).alias("kept_observation_id"),
-            F.count_if(given).alias("codes"),
+            F.count_if(given).alias("distinct_codes"),
             F.bool_and(given).alias("only_doses"),
         )
     )
@@ -44,7 +44,7 @@ def same_day_duplicate_doses(spark: SparkSession, source: Source, as_of: date =
             day,
             records,
             "kept_observation_id",
-            F.when(F.col("codes") == 1, "same_code").otherwise("mixed_codes").alias("duplicate_kind"),
+            F.when(F.col("distinct_codes") == 1, "same_code").otherwise("mixed_codes").alias("duplicate_kind"),
             (looks_completed & (distinct_doses < required)).alias("inflates_status"),
         )
         .filter(day.isNotNull() & (records > 1))
@@ -60,7 +60,7 @@ def practice_recording_quality(spark: SparkSession, source: Source, as_of: date
     snapshot = Snapshot(spark, source, as_of)
     days_to_entry = F.datediff(utc_date("recorded_at"), "event_date").alias("days_to_entry")
     records = (
-        snapshot.coded_records(snapshot.schedule.series_codes, ["observation_id", "recorded_at"])
+        snapshot.coded_records(snapshot.schedule.series_index(), ["observation_id", "recorded_at"])
         .select("observation_id", "patient_id", "event_date", days_to_entry)
         .distinct()
     )

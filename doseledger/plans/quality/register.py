@@ -33,7 +33,7 @@ def patient_register_audit(spark: SparkSession, source: Source, as_of: date = DE
     }
     has_id = F.isnotnull("patient_id")
     return (
-        lookup_join(register, practices, ["practice_id"], "left")
+        lookup_join(register, practices, "practice_id", "left")
         .groupBy("patient_id")
         .agg(
             F.when(~has_id, F.count("*")).alias("missing_id"),

@@ -2,17 +2,17 @@
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.codes import incompatible_codes, own_codes
-from doseledger.functions.events import YES, is_wrong_product
+from doseledger.functions.events import YES
 from doseledger.operators.chains import follow_links
+from doseledger.operators.joins import union_all
 from doseledger.operators.lookups import as_lookup
 from doseledger.plans.doses.eligibility import dose_eligibility
-from doseledger.plans.doses.events import DOSE_KEY, dose_events
+from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.csv_lines import accepted_rules, parse_schedule_lines
@@ -40,8 +40,7 @@ def schedule_findings(editions: dict[str, DataFrame], known_codes: DataFrame) ->
     - own_code_incompatible, repeated_incompatible: a wrong product is the rule's own code, or listed twice.
     - no_lockout: the rule lists wrong products but locks nobody out for them.
     """
-    labelled = (rules.withColumn("edition", F.lit(name)) for name, rules in editions.items())
-    rules = as_lookup(reduce(lambda all_rules, more: all_rules.unionByName(more), labelled))
+    rules = as_lookup(union_all(edition.withColumn("edition", F.lit(name)) for name, edition in editions.items()))
     return _inconsistent_rules(rules).union(_broken_links(rules)).union(_unknown_codes(rules, known_codes))
 
 
@@ -151,7 +150,7 @@ def _proposed_rules(snapshot: Snapshot) -> DataFrame:
 
 
 def _eligible_patients(snapshot: Snapshot, is_proposal: bool) -> DataFrame:
-    eligibility = dose_eligibility(snapshot, dose_events(snapshot, only=is_wrong_product()))
+    eligibility = dose_eligibility(snapshot)
     eligible = eligibility.filter((F.col("currently_eligible") == YES) & F.isnotnull("patient_id"))
     return eligible.select(*DOSE_KEY, F.lit(is_proposal).alias("is_proposal"))
 

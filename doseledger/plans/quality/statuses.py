@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import age_on, shift_months, utc_date
+from doseledger.functions.events import is_given
 from doseledger.functions.status import status_aggregates, vaccination_status
-from doseledger.plans.doses.status import current_dose_statuses
-from doseledger.plans.series.events import SERIES_KEY, count_by_day, explain_codes
+from doseledger.operators.joins import colocated_join
+from doseledger.plans.doses.status import dose_statuses
+from doseledger.plans.series.events import SERIES_KEY, series_records
 from doseledger.plans.series.ledger import series_grid
 from doseledger.plans.series.status import series_statuses
 from doseledger.plans.snapshot import Snapshot
@@ -26,14 +28,14 @@ def status_report_reconciliation(spark: SparkSession, source: Source, as_of: dat
     snapshot = Snapshot(spark, source, as_of)
     key = ["patient_id", "vaccine_name"]
     by_dose = (
-        current_dose_statuses(snapshot)
+        dose_statuses(snapshot)
         .filter(F.isnotnull("patient_id"))
         .groupBy(key)
         .agg(F.array_join(F.sort_array(F.collect_set("vaccination_status")), "|").alias("dose_statuses"))
     )
     by_series = series_statuses(snapshot).select(*key, F.col("vaccination_status").alias("series_status"))
     return (
-        by_dose.join(by_series, key, "left")
+        colocated_join(by_dose, by_series, *key, "left")
         .groupBy("vaccine_name", "dose_statuses", "series_status")
         .agg(F.count("*").alias("patients"))
         .withColumn("agrees", F.col("dose_statuses").eqNullSafe(F.col("series_status")))
@@ -50,19 +52,25 @@ def status_transitions(
     """
     snapshot = Snapshot(spark, source, as_of)
     then = shift_months(as_of, -months_back)
-    index = snapshot.schedule.series_codes
-    records = snapshot.coded_records(index, ["observation_id", "recorded_at"])
-    days = count_by_day(snapshot, records.withColumn("known_then", utc_date("recorded_at") <= then), ["known_then"])
-
-    counted = {"status_then": F.when(F.col("known_then"), F.col("records")), "status_now": F.col("records")}
-    facts = (F.struct(*status_aggregates(count)).alias(name) for name, count in counted.items())
-    grid = series_grid(snapshot, explain_codes(days, index).groupBy(SERIES_KEY).agg(*facts))
+    known_then = F.col("known_then")
+    facts = (
+        series_records(snapshot, "observation_id", "recorded_at")
+        .select(*SERIES_KEY, "kind", "observation_id", (utc_date("recorded_at") <= then).alias("known_then"))
+        .distinct()
+        .groupBy(SERIES_KEY)
+        .agg(
+            F.bit_or(F.when(known_then, F.col("kind"))).alias("kind_then"),
+            F.count_if(known_then & is_given()).alias("given_then"),
+            *status_aggregates(F.lit(1)),
+        )
+    )
     required, was_open = F.col("required_doses"), age_on(F.lit(then)) >= F.col("opens_days")
-    return grid.groupBy(
-        "series_id",
-        F.when(was_open, vaccination_status(required, within="status_then")).alias("status_then"),
-        vaccination_status(required, within="status_now").alias("status_now"),
-    ).agg(F.count("*").alias("patients"))
+    status_then = F.when(was_open, vaccination_status(required, "kind_then", "given_then"))
+    return (
+        series_grid(snapshot, facts)
+        .groupBy("series_id", status_then.alias("status_then"), vaccination_status(required).alias("status_now"))
+        .agg(F.count("*").alias("patients"))
+    )
 
 
 def status_audit_sample(

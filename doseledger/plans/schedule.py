@@ -11,8 +11,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.codes import dose_count, event_type_at, exact_spelling, incompatible_codes, own_codes
-from doseledger.functions.events import ADMINISTRATION, yes_no
+from doseledger.functions.codes import dose_count, exact_spelling, incompatible_codes, kind_at, own_codes
+from doseledger.functions.events import Kind, kind_labels
 from doseledger.operators.lookups import as_lookup
 from doseledger.sources.tables import TableReader, conform
 
@@ -32,6 +32,11 @@ class Schedule:
         """The code lookup as column ``code_used``, repeats included."""
         return conform(self._read_table("codes_lut"), "codes_lut", ["cluster_id"]).toDF("code_used")
 
+    @cached_property
+    def dose_rules(self) -> DataFrame:
+        """One row per scheduled dose, taken on its own."""
+        return as_lookup(describe_doses(self.table))
+
     @cached_property
     def rules(self) -> DataFrame:
         """One row per scheduled dose, with its place in its series."""
@@ -40,23 +45,43 @@ class Schedule:
     @cached_property
     def series(self) -> DataFrame:
         """One row per series."""
-        columns = ("series_id", "vaccine_name", "required_doses", "opens_days", "closes_days")
+        columns = ("series_id", "vaccine_name", "required_doses", "opens_days", "closes_days", "codes", "reasons")
         return self.rules.filter(F.col("dose_position") == 1).select(*columns)
 
+    def dose_index(self, only: Column | None = None) -> DataFrame:
+        """The result of ``index_by_dose``. ``only`` picks kinds of event before any record is shuffled."""
+        return self._dose_index if only is None else self._dose_index.filter(only)
+
+    def series_index(self, only: Column | None = None) -> DataFrame:
+        """The result of ``index_by_series``, narrowed as for ``dose_index``."""
+        return self._series_index if only is None else self._series_index.filter(only)
+
     @cached_property
-    def dose_codes(self) -> DataFrame:
+    def _dose_index(self) -> DataFrame:
         return as_lookup(index_by_dose(self.table, self.known_codes))
 
     @cached_property
-    def series_codes(self) -> DataFrame:
+    def _series_index(self) -> DataFrame:
         return as_lookup(index_by_series(self.table, self.known_codes))
 
 
+def describe_doses(schedule: DataFrame) -> DataFrame:
+    """Add to each rule its ``dose_count``, and the sorted ``codes`` and ``reasons`` that its events can show."""
+    return schedule.withColumns(
+        {
+            "dose_count": dose_count(),
+            "codes": F.sort_array(own_codes()),
+            "reasons": F.array("incompatible_explanation"),
+        }
+    )
+
+
 def group_into_series(schedule: DataFrame) -> DataFrame:
     """Add to each rule the facts of its series, which is all rules with the same ``vaccine_name``."""
     in_order = Window.partitionBy("vaccine_name").orderBy("dose_count", "vaccine_id")
     series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return schedule.withColumn("dose_count", dose_count()).withColumns(
+    named_codes = F.array_union(own_codes(), incompatible_codes())
+    return schedule.withColumns({"dose_count": dose_count(), "named_codes": named_codes}).withColumns(
         {
             "series_id": F.min("vaccine_id").over(series),
             "dose_position": F.row_number().over(in_order),
@@ -64,6 +89,8 @@ def group_into_series(schedule: DataFrame) -> DataFrame:
             "required_doses": F.max("dose_count").over(series),
             "opens_days": F.min("eligible_age_from_days").over(series),
             "closes_days": F.last("maximum_age_days").over(series),
+            "codes": F.sort_array(F.array_distinct(F.flatten(F.collect_list("named_codes").over(series)))),
+            "reasons": F.sort_array(F.collect_set("incompatible_explanation").over(series)),
         }
     )
 
@@ -78,7 +105,7 @@ def index_by_dose(
     Codes are compared after ``spelling``.
     """
     code = F.col("code")
-    rules = schedule.withColumns(
+    rules = describe_doses(schedule).withColumns(
         {"own": F.transform(own_codes(), spelling), "wrong": F.transform(incompatible_codes(), spelling)}
     )
     matches = (
@@ -87,19 +114,15 @@ def index_by_dose(
         .join(known_codes, code == spelling(F.col("code_used")))
     )
     place, is_listed = F.array_position("own", code), F.isnotnull("listing")
-    return matches.select(
-        "code",
-        "code_used",
-        "vaccine_id",
-        "vaccine_name",
-        "dose_number",
-        event_type_at(place).alias("event_type"),
-        # Only the administered code can be late: a drug record does not say when the dose was given.
-        F.when(place == 1, F.col("maximum_age_days")).alias("late_after_days"),
-        yes_no(is_listed).alias("incorrect_vaccine"),
-        F.when(is_listed, _lockout_months()).alias("lockout_months"),
-        F.when(is_listed, F.col("incompatible_explanation")).alias("incomplete_reason"),
+    meanings = matches.withColumns(
+        {
+            "kind": kind_at(place) + F.when(is_listed, Kind.WRONG_PRODUCT.value).otherwise(0),
+            "terms": F.when(is_listed, _lockout_terms()),
+            # Only the administered code can be late: a drug record does not say when the dose was given.
+            "late_after_days": F.when(place == 1, F.col("maximum_age_days")),
+        }
     )
+    return _as_index(meanings, "vaccine_id", "dose_number", "late_after_days")
 
 
 def index_by_series(schedule: DataFrame, known_codes: DataFrame) -> DataFrame:
@@ -109,25 +132,21 @@ def index_by_series(schedule: DataFrame, known_codes: DataFrame) -> DataFrame:
     terms of the series' first rule that lists it.
     """
     code = F.col("code")
-    named = schedule.select(
-        "*", F.min("vaccine_id").over(Window.partitionBy("vaccine_name")).alias("series_id")
-    ).withColumn("code", F.explode(F.array_union(own_codes(), incompatible_codes())))
-    terms = F.struct(dose_count(), "vaccine_id", _lockout_months().alias("months"), "incompatible_explanation")
-    meanings = named.groupBy("vaccine_name", "series_id", "code").agg(
-        F.min(F.nullifzero(F.array_position(own_codes(), code))).alias("place"),
-        F.min(F.when(F.array_contains(incompatible_codes(), code), terms)).alias("listing"),
-    )
-    is_listed = F.isnotnull("listing")
-    return meanings.join(known_codes, code == F.col("code_used"), "semi").select(
-        "code",
-        code.alias("code_used"),
-        "series_id",
-        "vaccine_name",
-        F.when(is_listed, ADMINISTRATION).otherwise(event_type_at(F.col("place"))).alias("event_type"),
-        yes_no(is_listed).alias("incorrect_vaccine"),
-        F.col("listing.months").alias("lockout_months"),
-        F.col("listing.incompatible_explanation").alias("incomplete_reason"),
+    listing_position = F.when(F.array_contains(incompatible_codes(), code), F.col("dose_position"))
+    stand_in = Kind.ADMINISTRATION | Kind.WRONG_PRODUCT
+    meanings = (
+        group_into_series(schedule)
+        .withColumn("code", F.explode("named_codes"))
+        .groupBy("vaccine_name", "series_id", "codes", "reasons", code)
+        .agg(
+            F.min(F.nullifzero(F.array_position(own_codes(), code))).alias("place"),
+            F.min_by(_lockout_terms(), listing_position).alias("terms"),
+        )
+        .join(known_codes, code == F.col("code_used"), "semi")
+        .withColumn("kind", F.when(F.isnotnull("terms"), stand_in.value).otherwise(kind_at(F.col("place"))))
+        .withColumn("code_used", code)
     )
+    return _as_index(meanings, "series_id")
 
 
 def position_for(rank: Column | str) -> Column:
@@ -135,5 +154,21 @@ def position_for(rank: Column | str) -> Column:
     return F.least(rank, "last_position")
 
 
-def _lockout_months() -> Column:
-    return F.coalesce("ineligibility_period_months", F.lit(0))
+def _lockout_terms() -> Column:
+    """What a rule imposes after a wrong product."""
+    months = F.zeroifnull("ineligibility_period_months").alias("lockout_months")
+    return F.struct(months, F.col("incompatible_explanation").alias("incomplete_reason"))
+
+
+def _as_index(meanings: DataFrame, *own_columns: str) -> DataFrame:
+    """Select the columns that both indexes have."""
+    return meanings.select(
+        "code",
+        "code_used",
+        "vaccine_name",
+        "kind",
+        "terms.*",
+        F.array_position("codes", F.col("code")).cast("int").alias("code_no"),
+        F.array_position("reasons", F.col("terms.incomplete_reason")).cast("int").alias("reason_no"),
+        *own_columns,
+    ).withColumns(kind_labels())

@@ -1,7 +1,7 @@
 """Series-level events: record by record, and condensed to days.
 
 Most jobs need a patient's history in one place, and a placeholder id can own a third of all records.
-``event_days`` makes that safe: it first counts records per patient, code and date, which spreads even
+``event_days`` makes that safe: it first counts records per patient, series and date, which spreads even
 that id over the whole cluster, and only then gathers each patient. What one task receives for a
 patient is then limited by the calendar, however many records there are.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.events import is_given, lockout_end
+from doseledger.operators.joins import hashed_join
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -26,7 +27,10 @@ def series_events(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
     A code on a series' list of wrong products is an incorrect administration of that series, with a
     lockout and an explanation, and can at the same time be a correct dose of another series.
     """
-    return event_records(Snapshot(spark, source, as_of)).select(
+    snapshot = Snapshot(spark, source, as_of)
+    index = snapshot.schedule.series_index()
+    records = snapshot.coded_records(index, ["observation_id"]).distinct()
+    return hashed_join(snapshot.join_patients(records, snapshot.cohort, "semi"), index, "code").select(
         "observation_id",
         "series_id",
         "patient_id",
@@ -34,47 +38,40 @@ def series_events(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
         "event_type",
         "event_date",
         "incorrect_vaccine",
-        "eligible_again_date",
+        lockout_end().alias("eligible_again_date"),
         "incomplete_reason",
         "code_used",
     )
 
 
-def event_records(snapshot: Snapshot, only: Column | None = None) -> DataFrame:
-    """One row per observation and series, with the patient's cohort row. ``only`` picks kinds of event."""
-    index = series_index(snapshot, only)
-    records = snapshot.coded_records(index, ["observation_id"]).distinct()
-    return explain_codes(snapshot.join_patients(records, snapshot.cohort), index)
-
+def series_records(snapshot: Snapshot, *extra: str, only: Column | None = None) -> DataFrame:
+    """Each live observation row, copies included, once per series that names its code.
 
-def event_days(snapshot: Snapshot, only: Column | None = None) -> DataFrame:
-    """``event_records`` condensed by ``count_by_day``."""
-    index = series_index(snapshot, only)
-    return explain_codes(count_by_day(snapshot, snapshot.coded_records(index, ["observation_id"])), index)
+    ``extra`` names more observation columns, and ``only`` picks kinds of event.
+    """
+    return hashed_join(snapshot.live_records(*extra), snapshot.schedule.series_index(only), "code")
 
 
-def count_by_day(snapshot: Snapshot, records: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """One row per cohort patient, code and date, with its distinct ``records`` and their id range.
+def event_days(snapshot: Snapshot, only: Column | None = None, also_by: Sequence[str] = ()) -> DataFrame:
+    """One row per patient, series, ``kind`` and ``event_date``, with the patient's cohort row.
 
-    The result is partitioned by patient, so whatever is then done per patient needs no more shuffles.
-    Telling copies apart costs a shuffle of its own, which Spark omits unless ``records`` is used.
+    ``records`` counts the day's distinct observations. Telling copies apart costs a shuffle of its own,
+    which Spark omits unless that column is used. The result is partitioned by patient, so whatever is
+    then done per patient needs no more shuffles.
     """
-    days = records.groupBy("patient_id", "code", "event_date", *also_by).agg(
-        F.count_distinct("observation_id").alias("records"),
-        F.min("observation_id").alias("first_observation_id"),
-        F.max("observation_id").alias("last_observation_id"),
+    return (
+        series_records(snapshot, "observation_id", only=only)
+        .groupBy(*SERIES_KEY, "kind", "event_date", *also_by)
+        .agg(
+            F.count_distinct("observation_id").alias("records"),
+            F.min("observation_id").alias("first_observation_id"),
+            F.max("observation_id").alias("last_observation_id"),
+            F.max("lockout_months").alias("lockout_months"),
+            F.max("reason_no").alias("reason_no"),
+        )
+        .repartition("patient_id")
+        .join(snapshot.cohort, "patient_id")
     )
-    return days.repartition("patient_id").join(snapshot.cohort, "patient_id")
-
-
-def series_index(snapshot: Snapshot, only: Column | None = None) -> DataFrame:
-    index = snapshot.schedule.series_codes
-    return index if only is None else index.filter(only)
-
-
-def explain_codes(coded: DataFrame, index: DataFrame) -> DataFrame:
-    """Give each coded row once per series that names its code, with what the code means there."""
-    return coded.join(index, "code").withColumn("eligible_again_date", lockout_end())
 
 
 def is_dose(as_of: date) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doseledger.functions.dates import age_on, date_at_age
 from doseledger.functions.events import is_given
 from doseledger.plans.schedule import position_for
-from doseledger.plans.series.events import SERIES_KEY, series_index
+from doseledger.plans.series.events import SERIES_KEY, series_records
 from doseledger.plans.series.ledger import had_dose, rule_grid, series_facts
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -40,7 +40,7 @@ def up_to_date_for_age(spark: SparkSession, source: Source, as_of: date = DEFAUL
     oldest missing dose became available.
     """
     snapshot = Snapshot(spark, source, as_of)
-    grid = rule_grid(snapshot, series_facts(snapshot, "dose_dates"), how="left")
+    grid = rule_grid(snapshot, series_facts(snapshot), how="left")
     missing, too_old = ~had_dose(), F.col("age_days") > F.col("maximum_age_days")
     return grid.groupBy("patient_id").agg(
         F.count("vaccine_id").cast("int").alias("doses_expected"),
@@ -59,10 +59,9 @@ def doses(snapshot: Snapshot, earliest: Sequence[str] = ()) -> DataFrame:
     Records are condensed to doses before a patient's are gathered, as for ``event_days``.
     """
     day = F.col("event_date")
-    records = snapshot.live_records("observation_id", *earliest)
     return (
-        records.filter(day.between(snapshot.earliest_birth, snapshot.as_of))
-        .join(series_index(snapshot, is_given()), "code")
+        series_records(snapshot, "observation_id", *earliest, only=is_given())
+        .filter(day.between(snapshot.earliest_birth, snapshot.as_of))
         .groupBy(*SERIES_KEY, day.alias("dose_date"))
         .agg(F.count_distinct("observation_id").alias("records"), *(F.min(name).alias(name) for name in earliest))
         .repartition("patient_id")

@@ -1,8 +1,8 @@
 """The ledger: a few facts per patient and series, set beside the rules that apply to the patient.
 
 Most reports ask something of every rule that a patient has reached, including those with no records.
-That grid is many times longer than the cohort. So the facts are nested into one row per patient and
-joined to the cohort first, and the grid is produced afterwards, where it is used, without a shuffle.
+That grid is many times longer than the cohort. The cohort and the facts are both partitioned by
+patient, so the grid is produced where it is used and is never shuffled.
 """
 
 from datetime import date
@@ -10,36 +10,39 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.events import is_exemption, is_wrong_product
-from doseledger.operators.nesting import nest_by
-from doseledger.plans.series.events import SERIES_KEY, event_days, explain_codes, is_dose, series_index
+from doseledger.functions.events import is_exemption, is_wrong_product, lockout_end
+from doseledger.functions.status import status_aggregates
+from doseledger.operators.joins import colocated_join
+from doseledger.plans.series.events import SERIES_KEY, event_days, is_dose, series_records
 from doseledger.plans.snapshot import Snapshot
 
 
-def collect_dose_dates(as_of: date) -> Column:
-    """An aggregate: the ascending dates of a patient's doses. The age limit bounds how many there are."""
-    return F.sort_array(F.collect_set(F.when(is_dose(as_of), F.col("event_date"))))
+def dose_aggregates(as_of: date) -> list[Column]:
+    """Over ``event_days``: the number of doses, the last one's date, and all their dates in order.
 
+    There is at most one dose per day of life, so the age limit bounds the list.
+    """
+    day = F.when(is_dose(as_of), F.col("event_date"))
+    return [
+        F.count(day).cast("int").alias("doses"),
+        F.max(day).alias("last_dose_date"),
+        F.sort_array(F.collect_list(day)).alias("dose_dates"),
+    ]
 
-def series_facts(snapshot: Snapshot, *names: str) -> DataFrame:
-    """The named facts for each patient and series with any event."""
-    facts = {
-        "dose_dates": collect_dose_dates(snapshot.as_of),
-        "exempt": F.bool_or(is_exemption()),
-        "eligible_again_date": F.max("eligible_again_date"),
-    }
-    return event_days(snapshot).groupBy(SERIES_KEY).agg(*(facts[name].alias(name) for name in names))
 
+def series_facts(snapshot: Snapshot) -> DataFrame:
+    """Per patient and series with any event: its doses, the latest lockout end and ``status_aggregates``.
 
-def series_lockouts(snapshot: Snapshot) -> DataFrame:
-    """The fact ``eligible_again_date`` alone, which needs only the few records of wrong products."""
-    events = explain_codes(snapshot.live_records(), series_index(snapshot, is_wrong_product()))
-    return events.groupBy(SERIES_KEY).agg(F.max("eligible_again_date").alias("eligible_again_date"))
+    Spark computes only the facts that a query goes on to use.
+    """
+    others = (F.max(lockout_end()).alias("eligible_again_date"), *status_aggregates(F.col("records")))
+    return event_days(snapshot).groupBy(SERIES_KEY).agg(*dose_aggregates(snapshot.as_of), *others)
 
 
-def patient_ledgers(snapshot: Snapshot, facts: DataFrame) -> DataFrame:
-    """The cohort with ``ledger``, a map from ``series_id`` to that series' ``facts``; null without any."""
-    return snapshot.cohort.join(nest_by(facts, "patient_id", "series_id", "ledger"), "patient_id", "left")
+def series_lockouts(snapshot: Snapshot) -> DataFrame:
+    """The fact ``eligible_again_date`` alone, which needs only the few records of wrong products."""
+    records = series_records(snapshot, only=is_wrong_product())
+    return records.groupBy(SERIES_KEY).agg(F.max(lockout_end()).alias("eligible_again_date"))
 
 
 def rule_grid(
@@ -56,9 +59,8 @@ def rule_grid(
     series without events.
     """
     rules = snapshot.schedule.rules if rules is None else rules
-    grid = snapshot.join_by_age(patient_ledgers(snapshot, facts), rules, youngest, oldest, how)
-    entries = grid.withColumn("ledger", F.try_element_at("ledger", "series_id"))
-    return entries.select("*", "ledger.*").drop("ledger")
+    grid = snapshot.join_by_age(snapshot.cohort, rules, youngest, oldest, how)
+    return colocated_join(grid, facts, *SERIES_KEY, "left")
 
 
 def series_grid(snapshot: Snapshot, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -67,7 +69,7 @@ def series_grid(snapshot: Snapshot, facts: DataFrame, how: str = "inner") -> Dat
 
 
 def doses_given() -> Column:
-    return F.zeroifnull(F.array_size("dose_dates"))
+    return F.zeroifnull("doses")
 
 
 def had_dose() -> Column:
@@ -81,4 +83,4 @@ def dose_date(rank: Column) -> Column:
 
 
 def is_exempt() -> Column:
-    return F.col("exempt").eqNullSafe(True)
+    return is_exemption().eqNullSafe(True)

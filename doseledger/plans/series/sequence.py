@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import age_on
-from doseledger.functions.events import is_administration, is_given
+from doseledger.functions.events import is_administration, is_given, kind_labels
+from doseledger.functions.status import code_text
 from doseledger.operators.ordering import number_rows
 from doseledger.plans.schedule import position_for
-from doseledger.plans.series.events import SERIES_KEY, series_index
+from doseledger.plans.series.events import SERIES_KEY, series_records
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -58,25 +59,23 @@ def is_early() -> Column:
 def is_late() -> Column:
     """Past the rule's maximum age. Only the administered code can be late, as at dose level."""
     too_old = age_on("event_date") > F.col("maximum_age_days")
-    return too_old & (F.col("code") == F.col("administered_cluster_id"))
+    return too_old & (code_text("code_no") == F.col("administered_cluster_id"))
 
 
 def record_order() -> list[Column]:
     """The order in which a series' records take its rules, down to records that are interchangeable."""
-    return [F.asc_nulls_last("event_date"), F.asc("code")]
+    return [F.asc_nulls_last("event_date"), F.asc("code_no")]
 
 
 def _sequenced_records(snapshot: Snapshot, only: Column | None = None) -> DataFrame:
     """Rank the records while they are narrow, then add the patient and the rule."""
-    index = series_index(snapshot, only)
-    kinds = index.select("code", "series_id", is_given().alias("given"))
-    records = snapshot.live_records("observation_id").join(kinds, "code").distinct()
+    records = series_records(snapshot, "observation_id", only=only)
+    distinct = records.select("observation_id", *SERIES_KEY, "kind", "code_no", "event_date").distinct()
     order = [*record_order(), "observation_id"]
-    numbered = number_rows(records, [*SERIES_KEY, "given"], order, "number", snapshot.is_busy_patient)
+    numbered = number_rows(distinct, [*SERIES_KEY, "kind"], order, "number", snapshot.is_busy_patient)
     return (
         snapshot.join_patients(numbered, snapshot.cohort)
-        .withColumn("dose_rank", F.when(F.col("given"), F.col("number")))
-        .join(index.select("code", "series_id", "event_type"), ["code", "series_id"])
+        .withColumns({"dose_rank": F.when(is_given(), F.col("number")), **kind_labels()})
         .join(snapshot.schedule.rules, "series_id")
         .filter(F.col("dose_position") == position_for(F.coalesce("dose_rank", F.lit(1))))
     )

@@ -17,7 +17,7 @@ from doseledger.functions.status import (
     vaccination_status,
 )
 from doseledger.plans.schedule import position_for
-from doseledger.plans.series.events import SERIES_KEY, event_days
+from doseledger.plans.series.events import SERIES_KEY, event_days, series_records
 from doseledger.plans.series.ledger import rule_grid, series_grid, series_lockouts
 from doseledger.plans.series.sequence import is_early, is_late, record_order
 from doseledger.plans.snapshot import Snapshot
@@ -70,14 +70,16 @@ def overdue_status_report(spark: SparkSession, source: Source, as_of: date = DEF
     )
 
 
-def series_statuses(snapshot: Snapshot, *more_facts: Column, how: str = "inner") -> DataFrame:
-    """The ``series_grid`` with ``vaccination_status``, for jobs that do not need the report's details.
-
-    ``more_facts`` are further aggregates over the ``event_days`` of each patient and series.
-    """
-    facts = event_days(snapshot).groupBy(SERIES_KEY).agg(*status_aggregates(F.col("records")), *more_facts)
-    grid = series_grid(snapshot, facts, how)
-    return grid.withColumn("vaccination_status", vaccination_status(F.col("required_doses")))
+def series_statuses(snapshot: Snapshot) -> DataFrame:
+    """The ``series_grid`` with ``vaccination_status``: a shorter way for jobs that need no dates or codes."""
+    facts = (
+        series_records(snapshot, "observation_id")
+        .select(*SERIES_KEY, "kind", "observation_id")
+        .distinct()
+        .groupBy(SERIES_KEY)
+        .agg(*status_aggregates(F.lit(1)))
+    )
+    return series_grid(snapshot, facts).withColumn("vaccination_status", vaccination_status(F.col("required_doses")))
 
 
 def series_report(snapshot: Snapshot) -> DataFrame:
@@ -87,7 +89,7 @@ def series_report(snapshot: Snapshot) -> DataFrame:
     facts = (
         _days_with_rules(snapshot)
         .groupBy(SERIES_KEY)
-        .agg(*status_aggregates(counted_once), *history_aggregates(), off_schedule)
+        .agg(off_schedule, *history_aggregates(), *status_aggregates(counted_once))
     )
     return (
         series_grid(snapshot, facts)
@@ -114,11 +116,10 @@ def _days_with_rules(snapshot: Snapshot) -> DataFrame:
     """
     records = F.when(is_given(), F.col("records"))
     so_far = Window.partitionBy(SERIES_KEY).orderBy(record_order()).rowsBetween(Window.unboundedPreceding, 0)
-    rules = snapshot.schedule.rules.drop("vaccine_name")
     return (
-        event_days(snapshot)
+        event_days(snapshot, also_by=["code_no"])
         .withColumn("last_rank", F.when(is_given(), F.sum(records).over(so_far)).otherwise(1))
         .withColumn("first_rank", F.coalesce(F.col("last_rank") - records + 1, F.lit(1)))
-        .join(rules, "series_id")
+        .join(snapshot.schedule.rules, "series_id")
         .filter(F.col("dose_position").between(position_for("first_rank"), position_for("last_rank")))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.codes import exact_spelling
 from doseledger.functions.dates import age_on
+from doseledger.operators.joins import hashed_join
 from doseledger.operators.lookups import fits_broadcast
 from doseledger.operators.ordering import first_row
 from doseledger.operators.ranges import Bands, range_join
@@ -74,7 +75,7 @@ class Snapshot:
     ) -> DataFrame:
         """The live records whose code is in a schedule index. The others never reach a shuffle."""
         records = self.live_records(*extra).withColumn("code", spelling(F.col("code")))
-        return records.join(index.select("code"), "code", "semi")
+        return hashed_join(records, index, "code", "semi")
 
     def is_reportable(self) -> Column:
         """A live register row under the age limit. As a bound on the birth date it reaches the file reader."""
@@ -106,7 +107,7 @@ class Snapshot:
     def join_patients(self, records: DataFrame, patients: DataFrame, how: str = "inner") -> DataFrame:
         """Join single observations to ``patients``, a table with no more rows than the register."""
         if self.register_fits_broadcast:
-            return records.join(F.broadcast(patients), "patient_id", how)
+            return hashed_join(records, F.broadcast(patients), "patient_id", how)
         return salted_join(records, patients, ["patient_id"], how, self.is_busy_patient)
 
     def join_by_age(

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.functions.events import is_wrong_product
-from doseledger.plans.series.events import explain_codes, series_index
+from doseledger.functions.events import is_wrong_product, lockout_end
+from doseledger.operators.joins import hashed_join
 from doseledger.plans.snapshot import Snapshot, as_records
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.schemas import RECORD_COLUMNS
@@ -29,8 +29,8 @@ def stream_wrong_product_alerts(
     """
     snapshot = Snapshot(spark, data_dir, as_of)
     changes = read_feed(spark, data_dir, "observation_changes", ["change_id", *RECORD_COLUMNS])
-    index = series_index(snapshot, is_wrong_product())
-    wrong = snapshot.join_patients(explain_codes(as_records(changes), index), snapshot.cohort, "semi")
+    records = hashed_join(as_records(changes), snapshot.schedule.series_index(is_wrong_product()), "code")
+    wrong = snapshot.join_patients(records, snapshot.cohort, "semi").withColumn("eligible_again_date", lockout_end())
 
     # The state has a row per alert and, with a null series, one per observation for all its changes.
     summaries = (

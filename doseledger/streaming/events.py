@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import utc_date
+from doseledger.operators.joins import hashed_join
 from doseledger.operators.lookups import as_lookup
 from doseledger.plans.doses.events import classify_records
 from doseledger.plans.schedule import index_by_series
@@ -30,7 +31,7 @@ def stream_vaccine_events(
     """
     folder = output_folder(spark, output_dir)
     snapshot = Snapshot(spark, data_dir, as_of)
-    index = snapshot.schedule.dose_codes
+    index = snapshot.schedule.dose_index()
     events = classify_records(snapshot, _new_records(spark, data_dir, index), index, carry=IDENTITY_COLUMNS)
 
     path = f"{folder}/streamed_vaccine_events"
@@ -50,8 +51,7 @@ def stream_daily_activity(spark: SparkSession, data_dir: Folder, output_dir: Fol
 
     key = ["recorded_date", "vaccine_name", "event_type"]
     counts = (
-        _new_records(spark, data_dir, index)
-        .join(index, "code")
+        hashed_join(_new_records(spark, data_dir, index), index, "code")
         .withColumn("recorded_date", utc_date("recorded_at"))
         .groupBy(key)
         .agg(
@@ -73,4 +73,4 @@ def _new_records(spark: SparkSession, data_dir: Folder, index: DataFrame) -> Dat
     Filtering comes first, so the state holds only the ids of vaccine records.
     """
     feed = read_feed(spark, data_dir, "observation", [*RECORD_COLUMNS, "recorded_at"])
-    return as_records(feed).join(index, "code", "semi").dropDuplicates(["observation_id"])
+    return hashed_join(as_records(feed), index, "code", "semi").dropDuplicates(["observation_id"])

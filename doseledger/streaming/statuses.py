@@ -28,7 +28,7 @@ def stream_series_status(
     folder = output_folder(spark, output_dir)
     snapshot = Snapshot(spark, data_dir, as_of)
     changes = read_feed(spark, data_dir, "observation_changes", ["change_id", *RECORD_COLUMNS])
-    index = snapshot.schedule.series_codes
+    index = snapshot.schedule.series_index()
     records = StoredTable(spark, f"{folder}/series_status_records", key=["observation_id"])
     statuses = StoredTable(spark, f"{folder}/series_status", key=SERIES_KEY)
     if not records.exists():

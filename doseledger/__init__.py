@@ -12,13 +12,13 @@ from doseledger.jobs.refresh import full_refresh
 from doseledger.plans.coverage.ages import coverage_at_age_milestones, dose_timeliness, series_dropout, uptake_curve
 from doseledger.plans.coverage.areas import coverage_by_area, practice_coverage_outliers
 from doseledger.plans.coverage.disclosure import publishable_coverage_tables
-from doseledger.plans.coverage.diseases import disease_protection
+from doseledger.plans.coverage.diseases import disease_protection, immunity_gaps
 from doseledger.plans.coverage.months import coverage_month_ends, monthly_activity
 from doseledger.plans.coverage.sketches import approx_dose_age_quantiles, approx_patients_reached
 from doseledger.plans.coverage.visits import coadministration_pairs
 from doseledger.plans.doses.eligibility import eligible_vaccinations
 from doseledger.plans.doses.events import vaccine_events, vaccine_events_loose_codes
-from doseledger.plans.doses.status import vaccination_status_report
+from doseledger.plans.doses.status import dose_status_detail, vaccination_status_report
 from doseledger.plans.doses.summaries import administered_doses, incorrect_vaccines, vaccine_exemptions
 from doseledger.plans.doses.views import publish_views
 from doseledger.plans.models.dropout import second_year_dropout_risk
@@ -62,6 +62,7 @@ __all__ = [
     "vaccine_events",
     "vaccine_events_loose_codes",
     "vaccination_status_report",
+    "dose_status_detail",
     "administered_doses",
     "incorrect_vaccines",
     "vaccine_exemptions",
@@ -103,6 +104,7 @@ __all__ = [
     "practice_coverage_outliers",
     "publishable_coverage_tables",
     "disease_protection",
+    "immunity_gaps",
     "coverage_month_ends",
     "monthly_activity",
     "approx_patients_reached",

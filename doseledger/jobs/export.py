@@ -9,9 +9,10 @@ from doseledger.functions.status import vaccination_status
 from doseledger.plans.series.ledger import series_facts, series_grid
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, output_folder
+from doseledger.sources.workspace import output_folder
 
 
 def patient_record_export(

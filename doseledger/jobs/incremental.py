@@ -11,10 +11,11 @@ from doseledger.operators.lookups import lookup_join
 from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
 from doseledger.plans.snapshot import Snapshot, is_live
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, checkpointed, output_folder
+from doseledger.sources.workspace import checkpointed, output_folder
 
 
 def status_report_incremental(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.plans.snapshot import Snapshot
 from doseledger.sources.csv_lines import accepted_rules, is_accepted, parse_observation_lines, parse_schedule_lines
+from doseledger.sources.files import Folder
 from doseledger.sources.schemas import OBSERVATIONS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, checkpointed, output_folder
+from doseledger.sources.workspace import checkpointed, output_folder
 
 
 def schedule_file_load(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:

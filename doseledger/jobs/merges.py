@@ -7,9 +7,10 @@ from doseledger.operators.changes import never_changed, unapplied_changes
 from doseledger.operators.ordering import first_row, number_rows
 from doseledger.operators.skew import hot_key_test
 from doseledger.plans.snapshot import Snapshot, register_precedence
+from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, output_folder
+from doseledger.sources.workspace import output_folder
 
 TRACKED_COLUMNS = ("date_of_birth", "is_deleted", "practice_id")
 
@@ -31,7 +32,7 @@ def observation_merge(spark: SparkSession, source: Source, output_dir: Folder |
 
 
 def patient_merge(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:
-    """Apply ``patient_changes`` to the stored table ``patient_register``, and return that table.
+    """Apply ``patient_changes`` to the stored table ``patient_identifiable``, and return that table.
 
     The first run starts it from the input with one row per patient of any age, live rows preferred,
     and puts the rows without an id in ``patient_quarantine``. Changes apply as in ``observation_merge``.
@@ -39,7 +40,7 @@ def patient_merge(spark: SparkSession, source: Source, output_dir: Folder | None
     snapshot = Snapshot(spark, source)
     changes = snapshot.table("patient_changes")
     folder = output_folder(spark, output_dir)
-    table = StoredTable(spark, f"{folder}/patient_register", key=["patient_id"])
+    table = StoredTable(spark, f"{folder}/patient_identifiable", key=["patient_id"])
     if not table.exists():
         register = snapshot.table("patient_identifiable")
         StoredTable(spark, f"{folder}/patient_quarantine").replace(register.filter(F.isnull("patient_id")))

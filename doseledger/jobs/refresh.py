@@ -10,9 +10,10 @@ from doseledger.operators.joins import union_all
 from doseledger.plans.doses.views import dose_results
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, output_folder
+from doseledger.sources.workspace import output_folder
 
 SUMMARY_TABLE = "refresh_summary"
 

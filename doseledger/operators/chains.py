@@ -19,7 +19,8 @@ def follow_links(rows: DataFrame, key: str, link: str, within: Sequence[str] = (
     chain, onward = F.col("chain"), F.col("onward")
     unfinished = ~F.array_contains(chain, onward)
     extended = F.coalesce(F.array_union(chain, "sequel"), chain).alias("chain")
-    next_onward = F.when(unfinished, F.col("sequel_onward")).otherwise(onward).alias("onward")
+    first_return = F.get(F.array_intersect("sequel", chain), 0)
+    next_onward = F.when(unfinished, F.coalesce(first_return, "sequel_onward")).otherwise(onward).alias("onward")
 
     chains = rows.select(*within, key, F.array(key).alias("chain"), F.col(link).alias("onward"))
     while not chains.filter(unfinished).isEmpty():

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doseledger.operators.joins import hashed_join
 from doseledger.operators.lookups import as_lookup
 from doseledger.sources.workspace import checkpointed
 
@@ -40,9 +41,9 @@ def number_rows(
     ordinary = _number_in_one_task(rows.filter(~is_hot), group, order, name, neighbours)
     numbered = hot = _number_in_slices(rows.filter(is_hot), group, order, name)
     for alias, (column, distance) in neighbours.items():
-        shifted = numbered.select(*group, (F.col(name) - distance).alias(name), F.col(column).alias(alias))
-        hot = hot.join(shifted, [*group, name], "left")
-    return ordinary.unionByName(hot)
+        shifted = numbered.select("_group", (F.col(name) - distance).alias(name), F.col(column).alias(alias))
+        hot = hot.join(shifted, ["_group", name], "left")
+    return ordinary.unionByName(hot.drop("_group"))
 
 
 def _number_in_one_task(
@@ -61,13 +62,12 @@ def _number_in_slices(
     The slices are checkpointed because they are read twice and their bounds come from a sample.
     """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    sliced = checkpointed(
-        in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    sizes = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("size"), F.max("_place").alias("end"))
-    rows_so_far = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice"))
-    # Structs compare null fields as equal, so a group with a null key finds its offset too.
-    piece = F.struct(*group, "_slice").alias("_piece")
-    offsets = as_lookup(sizes.select(piece, (rows_so_far - F.col("end")).alias("_offset")))
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Structs compare null fields as equal, so a group with a null key joins like any other.
+    sliced = checkpointed(in_order.withColumns(places)).withColumn("_group", F.struct(*group))
+
+    sizes = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("size"), F.max("_place").alias("end"))
+    rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
+    offsets = as_lookup(sizes.select("_group", "_slice", (rows_so_far - F.col("end")).alias("_offset")))
     number = (F.col("_place") + F.col("_offset")).cast("int")
-    return sliced.select("*", piece).join(offsets, "_piece").select(*rows.columns, number.alias(name))
+    return hashed_join(sliced, offsets, ["_group", "_slice"]).select(*rows.columns, "_group", number.alias(name))

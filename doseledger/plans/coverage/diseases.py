@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseledger.plans.coverage.areas import AREA_COLUMNS
 from doseledger.plans.series.ledger import dose_date, doses_given, had_dose, rule_grid, series_facts
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -16,7 +17,38 @@ def disease_protection(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
     All vaccines that cover the disease count. ``protection`` is none, partial or full.
     """
+    return _protection(Snapshot(spark, source, as_of))
+
+
+def immunity_gaps(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, target_percent: int = 95
+) -> DataFrame:
+    """Where an outbreak could spread: patients per district and disease by their ``disease_protection``.
+
+    ``shortfall`` is how many more patients need full protection for the district to reach
+    ``target_percent``. Patients of a missing or unknown practice count under a null region and district.
+    """
     snapshot = Snapshot(spark, source, as_of)
+    levels = {"fully_protected": "full", "partly_protected": "partial", "unprotected": "none"}
+    needed = F.ceil(F.col("patients") * target_percent / 100)
+    return (
+        _protection(snapshot, "practice_id")
+        .groupBy("practice_id", "disease", "protection")
+        .count()
+        .join(snapshot.table("practice", *AREA_COLUMNS), "practice_id", "left")
+        .groupBy("region_name", "district_name", "disease")
+        .agg(
+            F.sum("count").alias("patients"),
+            *(
+                F.sum(F.when(F.col("protection") == level, F.col("count")).otherwise(0)).alias(name)
+                for name, level in levels.items()
+            ),
+        )
+        .withColumn("shortfall", F.greatest(needed - F.col("fully_protected"), F.lit(0)))
+    )
+
+
+def _protection(snapshot: Snapshot, *cohort_columns: str) -> DataFrame:
     rules = snapshot.schedule.rules.withColumn("diseases", _diseases())
     position, received = F.col("dose_position"), F.col("doses_received")
     # Doses beyond the end of a series also answer its last rule.
@@ -26,7 +58,7 @@ def disease_protection(spark: SparkSession, source: Source, as_of: date = DEFAUL
         rule_grid(snapshot, series_facts(snapshot), rules)
         .withColumn("received_on", F.when(had_dose(), dose_date(latest_rank)))
         .withColumn("disease", F.explode("diseases"))
-        .groupBy("patient_id", "disease")
+        .groupBy("patient_id", *cohort_columns, "disease")
         .agg(
             F.count("*").cast("int").alias("doses_expected"),
             F.count("received_on").cast("int").alias("doses_received"),

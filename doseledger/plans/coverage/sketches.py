@@ -10,9 +10,10 @@ from doseledger.operators.lookups import as_lookup
 from doseledger.plans.series.history import doses, ranked_doses
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, output_folder
+from doseledger.sources.workspace import output_folder
 
 # 2^14 HyperLogLog registers take 16 KB and give a standard error of about 0.8%.
 SKETCH_REGISTERS_LOG2 = 14

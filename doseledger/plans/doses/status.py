@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.events import NO, YES
-from doseledger.functions.status import status_columns
+from doseledger.functions.status import code_text, status_columns
 from doseledger.operators.joins import colocated_join
 from doseledger.operators.repeats import repeat_rows
 from doseledger.plans.doses.events import DOSE_KEY
@@ -27,6 +27,7 @@ REPORT_COLUMNS = (
     "incomplete_reason",
     "code_used",
 )
+EVIDENCE_CODES = ("given_code", "incorrect_code", "declined_code", "contraindicated_code")
 
 
 def vaccination_status_report(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -42,6 +43,29 @@ def vaccination_status_report(spark: SparkSession, source: Source, as_of: date =
     return report_rows(statuses, REPORT_ORDER)
 
 
+def dose_status_detail(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The evidence behind ``vaccination_status_report``, once per patient and dose.
+
+    The report repeats rows and does not say which dose of a vaccine a row is about. This answers why a
+    patient has a status: the records counted against those required, the code of each kind of event,
+    and how many ``report_rows`` the dose gives. Register rows without an id are pooled under null.
+    """
+    return dose_statuses(Snapshot(spark, source, as_of)).select(
+        *DOSE_KEY,
+        "vaccine_name",
+        "dose_number",
+        "vaccination_status",
+        F.col("dose_count").alias("required_records"),
+        F.zeroifnull("given_records").alias("given_records"),
+        F.zeroifnull("late_administrations").alias("late_records"),
+        "last_given_date",
+        "last_incorrect_date",
+        "eligible_again_date",
+        *(code_text(f"{name}_no").alias(name) for name in EVIDENCE_CODES),
+        (F.greatest("administrations", F.lit(1)) * F.col("registrations")).alias("report_rows"),
+    )
+
+
 def dose_statuses(snapshot: Snapshot) -> DataFrame:
     """One status per patient and rule whose age is reached, with the counts that ``report_rows`` needs."""
     rules = snapshot.schedule.dose_rules

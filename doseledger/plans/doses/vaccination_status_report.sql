@@ -1,19 +1,12 @@
--- uses: eligible_vaccinations, administered_doses, incorrect_vaccines, vaccine_exemptions
+-- uses: dose_status_detail
 SELECT patient_id, dose.vaccine_name,
-       coalesce(
-           exempt.exemption,
-           if(wrong.code_used IS NULL, NULL, 'Incomplete Course'),
-           if(given.administered_count IS NULL, 'Eligible and Due', NULL),
-           if(given.administered_count < rule.dose_count, 'Missed', 'Completed')
-       ) AS vaccination_status,
-       coalesce(given.last_administered_date, wrong.last_incorrect_date) AS date_vaccinated,
-       coalesce(administration.out_of_schedule, 'No') AS out_of_schedule,
-       wrong.eligible_again_date AS next_eligible_date,
+       coalesce(vaccination_status, 'Eligible and Due') AS vaccination_status,
+       coalesce(last_given_date, detail.last_incorrect_date) AS date_vaccinated,
+       coalesce(out_of_schedule, 'No') AS out_of_schedule,
+       detail.eligible_again_date AS next_eligible_date,
        wrong.incomplete_reason,
-       coalesce(wrong.code_used, given.code_used, exempt.declined_code, exempt.contraindicated_code) AS code_used
+       coalesce(incorrect_code, given_code, declined_code, contraindicated_code) AS code_used
 FROM eligible_vaccinations dose
-JOIN rule_lists rule USING (vaccine_id)
-LEFT JOIN (FROM vaccine_events WHERE event_type = 'Administration') administration USING (patient_id, vaccine_id)
-LEFT JOIN administered_doses given USING (patient_id, vaccine_id)
+LEFT JOIN (FROM vaccine_events WHERE event_type = 'Administration') USING (patient_id, vaccine_id)
+LEFT JOIN dose_status_detail detail USING (patient_id, vaccine_id)
 LEFT JOIN incorrect_vaccines wrong USING (patient_id, vaccine_id)
-LEFT JOIN vaccine_exemptions exempt USING (patient_id, vaccine_id)

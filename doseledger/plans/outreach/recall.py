@@ -13,9 +13,12 @@ from doseledger.operators.skew import hot_key_test
 from doseledger.plans.series.ledger import doses_given, is_exempt, rule_grid, series_facts
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, checkpointed, output_folder
+from doseledger.sources.workspace import checkpointed, output_folder
+
+LIST_ORDER = ("practice_id", "call_order")
 
 
 def recall_list(
@@ -33,9 +36,12 @@ def recall_list(
     if is_large_practice is not None:
         patients = checkpointed(patients)
     calls = number_rows(patients, ["practice_id"], ["deadline", "patient_id"], "call_order", is_large_practice)
+    if is_large_practice is not None:
+        # A long list is written by several tasks; this keeps its files in call order too.
+        calls = calls.repartitionByRange(*LIST_ORDER)
 
     lists = StoredTable(spark, f"{output_folder(spark, output_dir)}/recall_list")
-    lists.replace(calls.sortWithinPartitions("practice_id", "call_order"), partition_by=["practice_id"])
+    lists.replace(calls.sortWithinPartitions(*LIST_ORDER), partition_by=["practice_id"])
     return lists.read()
 
 

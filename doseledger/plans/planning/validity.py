@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.codes import ANNUAL
@@ -13,7 +13,9 @@ from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
 
-VALID = "valid"
+# A verdict travels through the fold as its place in this list, written as one digit.
+VERDICTS = ["valid", "extra", "too_young", "too_soon"]
+VALID, EXTRA, TOO_YOUNG, TOO_SOON = (str(place) for place in range(len(VERDICTS)))
 
 
 def dose_interval_violations(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -47,18 +49,30 @@ def valid_dose_evaluation(spark: SparkSession, source: Source, as_of: date = DEF
     dose dates, at most one per day of the patient's life, are folded in order within one row.
     """
     snapshot = Snapshot(spark, source, as_of)
+    targets = _series_targets(snapshot)
     histories = (
         doses(snapshot)
         .groupBy(*SERIES_KEY, "date_of_birth")
         .agg(F.sort_array(F.collect_list("dose_date")).alias("dose_dates"))
-        .join(_series_targets(snapshot), "series_id")
+        .join(targets, "series_id")
     )
-    start = _progress(F.lit(0), F.lit(None).cast("date"), F.array().cast(f"array<{_JUDGED_DOSE}>"))
-    judged = F.aggregate("dose_dates", start, _judge_next_dose, lambda progress: progress["judged"])
-    return histories.select(*SERIES_KEY, F.inline(judged))
+    start = _progress(F.lit(0), F.lit(None).cast("date"), F.lit(""))
+    digits = F.aggregate("dose_dates", start, _judge_next_dose, lambda progress: F.split(progress["verdicts"], ""))
+    judged = histories.select(*SERIES_KEY, F.inline(F.arrays_zip("dose_dates", digits)).alias("dose_date", "digit"))
 
-
-_JUDGED_DOSE = "struct<dose_date:date, target_vaccine_id:bigint, verdict:string, valid_doses:int>"
+    is_valid = F.col("digit") == VALID
+    valid_so_far = F.count_if(is_valid).over(Window.partitionBy(SERIES_KEY).orderBy("dose_date"))
+    return (
+        judged.withColumn("valid_doses", valid_so_far.cast("int"))
+        .join(targets, "series_id")
+        .select(
+            *SERIES_KEY,
+            "dose_date",
+            _target_after(F.col("valid_doses") - is_valid.cast("int"))["vaccine_id"].alias("target_vaccine_id"),
+            F.get(F.lit(VERDICTS), F.col("digit").cast("int")).alias("verdict"),
+            "valid_doses",
+        )
+    )
 
 
 def _series_targets(snapshot: Snapshot) -> DataFrame:
@@ -70,21 +84,27 @@ def _series_targets(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _progress(valid_doses: Column, last_valid_date: Column, judged: Column) -> Column:
+def _target_after(valid_doses: Column) -> Column:
+    return F.get("targets", F.least(valid_doses, F.col("annual_index")))
+
+
+def _progress(valid_doses: Column, last_valid_date: Column, verdicts: Column) -> Column:
+    """The state of the fold. Its verdicts are text, because appending to an array copies every element."""
     return F.struct(
-        valid_doses.alias("valid_doses"), last_valid_date.alias("last_valid_date"), judged.alias("judged")
+        valid_doses.alias("valid_doses"), last_valid_date.alias("last_valid_date"), verdicts.alias("verdicts")
     )
 
 
 def _judge_next_dose(progress: Column, day: Column) -> Column:
-    target = F.get("targets", F.least(progress["valid_doses"], F.col("annual_index")))
-    verdict = (
-        F.when(target.isNull(), "extra")
-        .when(age_on(day) < target["minimum_age_days"], "too_young")
-        .when(F.datediff(day, progress["last_valid_date"]) < target["minimum_interval_days"], "too_soon")
-        .otherwise(VALID)
+    valid_doses, last_valid_date, verdicts = (progress[name] for name in ("valid_doses", "last_valid_date", "verdicts"))
+    target = _target_after(valid_doses)
+
+    def rejected(verdict: str) -> Column:
+        return _progress(valid_doses, last_valid_date, F.concat(verdicts, F.lit(verdict)))
+
+    return (
+        F.when(target.isNull(), rejected(EXTRA))
+        .when(age_on(day) < target["minimum_age_days"], rejected(TOO_YOUNG))
+        .when(F.datediff(day, last_valid_date) < target["minimum_interval_days"], rejected(TOO_SOON))
+        .otherwise(_progress(valid_doses + 1, day, F.concat(verdicts, F.lit(VALID))))
     )
-    valid_doses = progress["valid_doses"] + (verdict == VALID).cast("int")
-    dose = F.struct(day, target["vaccine_id"], verdict, valid_doses).cast(_JUDGED_DOSE)
-    last_valid_date = F.when(verdict == VALID, day).otherwise(progress["last_valid_date"])
-    return _progress(valid_doses, last_valid_date, F.concat(progress["judged"], F.array(dose)))

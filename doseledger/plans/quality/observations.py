@@ -10,10 +10,11 @@ from doseledger.functions.dates import utc_date
 from doseledger.operators.lookups import lookup_join
 from doseledger.plans.snapshot import Snapshot, is_live
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.schemas import OBSERVATIONS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, checkpointed, output_folder
+from doseledger.sources.workspace import checkpointed, output_folder
 
 # The outcomes that mean a record is faulty, as opposed to merely not of interest.
 FAULTY_OUTCOMES = ("no_code", "unknown_code", "no_patient", "unregistered")

@@ -16,9 +16,10 @@ from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.csv_lines import accepted_rules, parse_schedule_lines
+from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import Folder, output_folder
+from doseledger.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

@@ -87,9 +87,10 @@ def status_audit_sample(
     sizes = statuses.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
 
     ticket = F.sha2(F.concat_ws(":", "patient_id", "vaccine_name"), 256)
+    by_ticket = Window.partitionBy(stratum).orderBy(ticket, "patient_id")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return (
-        statuses.withColumn("draw_order", F.row_number().over(Window.partitionBy(stratum).orderBy(ticket, "patient_id")))
+        statuses.withColumn("draw_order", F.row_number().over(by_ticket))
         .filter(F.col("draw_order") <= per_stratum)
         .join(sizes, stratum)
         .select("patient_id", *stratum, "draw_order", "stratum_size", weight.alias("weight"))

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doseledger.operators.skew import hot_key_test, salted_join
+from doseledger.sources.files import Files, Folder
 
 WHOLE, PART = "whole", "part"
 
-# Reading has to join the parts to the last whole version, so this many are folded into a new one.
+# Reading has to join upserted parts to the last whole version, so this many are folded into a new one.
 MAX_PARTS = 24
 
 _FOLDER = re.compile(r"version=(\d+)$")
@@ -33,27 +34,26 @@ class Version(NamedTuple):
 
 
 class StoredTable:
-    """A table in a folder of any file system that Spark can write to.
+    """A table in a folder. It records how it was written, so reading it takes only its path.
 
     Args:
         key: the columns by which ``upsert`` replaces rows.
         unique: whether a key has a single row. If not, reading guards against keys with very many.
+        file_format: any of Spark's file formats.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: Folder,
         key: Sequence[str] = (),
         unique: bool = True,
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.unique = unique
-        self.file_format = file_format
-        self._files = _Files(spark, path)
+        self.path = str(path)
+        self._layout = {"key": list(key), "unique": unique, "format": file_format}
+        self._files = Files(spark, path)
 
     def versions(self) -> list[Version]:
         """The finished versions that make up the table: the last whole one and the parts after it."""
@@ -66,29 +66,50 @@ class StoredTable:
         return bool(self.versions())
 
     def folders(self) -> list[str]:
-        """Where the current files are, for tools other than Spark. Other version folders can be purged."""
-        return [self._folder(version.number) for version in self.versions()]
+        """Where the current files are, for tools other than Spark. Earlier version folders can be purged."""
+        return [self._folder(version) for version in self.versions()]
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"No finished table in {self.path}")
+        whole, *parts = versions
+        layout = json.loads(self._files.read(f"version={whole.number}/_layout.json"))
+        key, schema = layout["key"], StructType.fromJson(layout["schema"])
+        file_schema = StructType(list(schema)).add("_dropped", "boolean").add("version", "long")
+
+        def scan(some: list[Version]) -> DataFrame:
+            folders = [self._folder(version) for version in some]
+            return self.spark.read.load(folders, layout["format"], file_schema, basePath=self.path)
+
+        rows = scan(versions)
+        if key and parts:
+            newest = scan(parts).groupBy(key).agg(F.max("version").alias("_newest"))
+            rows = salted_join(rows, newest, key, "left", None if layout["unique"] else hot_key_test(rows, key))
+            rows = rows.filter((F.col("version") >= F.zeroifnull("_newest")) & F.isnull("_dropped"))
+        return rows.select(schema.names)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._finish(Version(self._next_number(), WHOLE, ""), schema)
+            self._finish(self._next_version(WHOLE), schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "") -> None:
         """Make ``rows`` the whole table. ``label`` lets a job recognise its own write after a restart."""
-        self._write(rows, WHOLE, partition_by, label)
+        self._write(rows, self._next_version(WHOLE, label), partition_by)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table without a key, creating it if need be."""
-        self._write(rows, PART if self.exists() else WHOLE, partition_by)
+        self._write(rows, self._next_version(PART if self.exists() else WHOLE), partition_by)
 
     def upsert(self, rows: DataFrame, dropped_keys: DataFrame | None = None) -> None:
         """In one step, replace the stored rows of every key in ``rows`` or ``dropped_keys`` by ``rows``."""
         self.create_if_missing(rows.schema)
         if dropped_keys is not None:
-            tombstones = dropped_keys.select(*self.key, F.lit(True).alias("_dropped"))
+            tombstones = dropped_keys.select(*self._layout["key"], F.lit(True).alias("_dropped"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._write(rows, PART)
+        self._write(rows, self._next_version(PART))
         if len(self.versions()) > MAX_PARTS:
             self.compact()
 
@@ -96,69 +117,21 @@ class StoredTable:
         """Fold the parts into one whole version, which makes reading a plain scan again."""
         self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"No finished table in {self.path}")
-        whole, *parts = versions
-        schema = StructType.fromJson(json.loads(self._files.read(f"version={whole.number}/_schema.json")))
-        rows = self._scan(versions, schema)
-        if self.key and parts:
-            newest = self._scan(parts, schema).groupBy(self.key).agg(F.max("version").alias("newest"))
-            is_hot = None if self.unique else hot_key_test(rows, self.key)
-            superseded = F.col("version") < F.col("newest")
-            rows = salted_join(rows, newest, self.key, "left", is_hot)
-            rows = rows.filter(~superseded.eqNullSafe(True) & F.col("_dropped").isNull())
-        return rows.select(schema.names)
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/version={number}"
+    def _folder(self, version: Version) -> str:
+        return f"{self.path}/version={version.number}"
 
-    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
-        extended = StructType(list(schema)).add("_dropped", "boolean").add("version", "long")
-        folders = [self._folder(version.number) for version in versions]
-        return self.spark.read.load(folders, self.file_format, extended, basePath=self.path)
+    def _next_version(self, kind: str, label: str = "") -> Version:
+        """Folders that a stopped write left behind keep their numbers."""
+        taken = (int(_FOLDER.search(path)[1]) for path in self._files.matching("version=*"))
+        return Version(max(taken, default=0) + 1, kind, label)
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), label: str = "") -> None:
-        version = Version(self._next_number(), kind, label)
+    def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.partitionBy(*partition_by).option("ignoreNullFields", False)
-        writer.save(self._folder(version.number), self.file_format)
+        writer.save(self._folder(version), self._layout["format"])
         self._finish(version, rows.schema)
 
-    def _next_number(self) -> int:
-        """Folders that a stopped write left behind keep their numbers."""
-        taken = (int(_FOLDER.search(path)[1]) for path in self._files.matching("version=*"))
-        return max(taken, default=0) + 1
-
     def _finish(self, version: Version, schema: StructType) -> None:
         if version.kind == WHOLE:
-            self._files.create(f"version={version.number}/_schema.json", schema.json())
+            layout = self._layout | {"schema": schema.jsonValue()}
+            self._files.create(f"version={version.number}/_layout.json", json.dumps(layout))
         self._files.create(f"version={version.number}/_finished.{version.kind}.{version.label}".rstrip("."))
-
-
-class _Files:
-    """The few file operations that the DataFrame API lacks, relative to one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._new_path(folder)
-        self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def matching(self, pattern: str) -> list[str]:
-        found = self._system.globStatus(self._new_path(self._folder, pattern))
-        return [status.getPath().toString() for status in found or ()]
-
-    def create(self, name: str, text: str = "") -> None:
-        stream = self._system.create(self._new_path(self._folder, name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._new_path(self._folder, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()

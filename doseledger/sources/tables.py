@@ -7,13 +7,19 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doseledger.sources.files import Files, Folder
 from doseledger.sources.schemas import SCHEDULE, TABLES
+from doseledger.sources.store import StoredTable
+
+# One folder, or several to search in order. A folder holds a table as <name>.parquet, or as the
+# stored table <name> that one of the jobs wrote.
+Folders = Folder | Sequence[Folder]
 
 TableReader = Callable[[str], DataFrame]
 
-# Where a job finds its input: a folder of <table>.parquet, or any function from a table's name to
-# its rows, such as ``spark.table``.
-Source = str | os.PathLike | TableReader
+# Where a batch job finds its input: in folders, or through any function from a table's name to its
+# rows, such as ``spark.table``.
+Source = Folders | TableReader
 
 # Stored types that are converted to a declared type on reading.
 CONVERTIBLE_TYPES = {
@@ -24,12 +30,8 @@ CONVERTIBLE_TYPES = {
 }
 
 
-class InputSchemaError(ValueError):
-    """An input table lacks a column that the job needs, or stores it as the wrong type."""
-
-
-def table_path(folder: str | os.PathLike, name: str) -> str:
-    return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
+class InputError(ValueError):
+    """An input table is missing, lacks a column that the job needs, or stores one as the wrong type."""
 
 
 def table_reader(spark: SparkSession, source: Source, **replacements: DataFrame) -> TableReader:
@@ -39,16 +41,31 @@ def table_reader(spark: SparkSession, source: Source, **replacements: DataFrame)
     def read(name: str) -> DataFrame:
         if name in replacements:
             return replacements[name]
-        return source(name) if callable(source) else spark.read.parquet(table_path(source, name))
+        if callable(source):
+            return source(name)
+        found = find_table(spark, source, name)
+        return found.read() if isinstance(found, StoredTable) else spark.read.parquet(found)
 
     return read
 
 
+def find_table(spark: SparkSession, folders: Folders, name: str) -> str | StoredTable:
+    """The Parquet path or stored table of that name in the first folder that has one."""
+    searched = [os.fspath(folders)] if isinstance(folders, Folder) else [os.fspath(folder) for folder in folders]
+    for folder in searched:
+        if Files(spark, folder).exists(f"{name}.parquet"):
+            return f"{folder}/{name}.parquet"
+        stored = StoredTable(spark, f"{folder}/{name}")
+        if stored.exists():
+            return stored
+    raise InputError(f"Table {name} was not found in {', '.join(searched)}")
+
+
 def conform(table: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFrame:
     """Select ``columns`` (default: all) of an input table as their declared types.
 
     Raises:
-        InputSchemaError: naming every one of them that is missing or mistyped.
+        InputError: naming every one of them that is missing or mistyped.
     """
     stored_types = dict(table.dtypes)
     selection, faults = [], []
@@ -61,7 +78,7 @@ def conform(table: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFra
         else:
             faults.append(f"{column} should be {declared} but is {stored or 'missing'}")
     if faults:
-        raise InputSchemaError(f"Table {name} cannot be used: {'; '.join(faults)}")
+        raise InputError(f"Table {name} cannot be used: {'; '.join(faults)}")
     return table.selectExpr(*selection)
 
 

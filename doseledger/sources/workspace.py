@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-Folder = str | os.PathLike
+from doseledger.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:

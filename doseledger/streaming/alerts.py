@@ -9,9 +9,11 @@ from doseledger.functions.events import is_wrong_product, lockout_end
 from doseledger.operators.joins import hashed_join
 from doseledger.plans.snapshot import Snapshot, as_records
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
-from doseledger.sources.workspace import Folder, checkpointed, output_folder
+from doseledger.sources.tables import Folders
+from doseledger.sources.workspace import checkpointed, output_folder
 from doseledger.streaming.feeds import read_feed, run_stream
 
 ALERT_KEY = ["observation_id", "series_id"]
@@ -19,7 +21,7 @@ ALERT_DETAILS = ("patient_id", "code_used", "event_date", "eligible_again_date")
 
 
 def stream_wrong_product_alerts(
-    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Folders, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep the table ``wrong_product_alerts`` current from ``observation_changes``, and return it.
 
@@ -27,8 +29,8 @@ def stream_wrong_product_alerts(
     cohort patient. The alert has the details of the newest such change. It is open while that is
     also the observation's newest change of all, and withdrawn once a correction or deletion follows.
     """
-    snapshot = Snapshot(spark, data_dir, as_of)
-    changes = read_feed(spark, data_dir, "observation_changes", ["change_id", *RECORD_COLUMNS])
+    snapshot = Snapshot(spark, source, as_of)
+    changes = read_feed(spark, source, "observation_changes", ["change_id", *RECORD_COLUMNS])
     records = hashed_join(as_records(changes), snapshot.schedule.series_index(is_wrong_product()), "code")
     wrong = snapshot.join_patients(records, snapshot.cohort, "semi").withColumn("eligible_again_date", lockout_end())
 

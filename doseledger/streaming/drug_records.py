@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from doseledger.operators.lookups import as_lookup
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.plans.snapshot import Snapshot, as_records
+from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
-from doseledger.sources.workspace import Folder, checkpointed, output_folder
+from doseledger.sources.tables import Folders
+from doseledger.sources.workspace import checkpointed, output_folder
 from doseledger.streaming.feeds import read_feed, run_stream
 
 CONFIRM_WITHIN_DAYS = 7
@@ -19,7 +21,7 @@ PERIOD_KEY = ["patient_id", "vaccine_name", "period"]
 
 
 def stream_unconfirmed_drug_records(
-    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None
+    spark: SparkSession, source: Folders, output_dir: Folder | None = None
 ) -> DataFrame:
     """Keep and return the table ``unconfirmed_drug_records``: vaccines issued but not recorded as given.
 
@@ -28,11 +30,11 @@ def stream_unconfirmed_drug_records(
     after, and takes the drug record off the list when it does.
     """
     folder = output_folder(spark, output_dir)
-    feed = as_records(read_feed(spark, data_dir, "observation", RECORD_COLUMNS))
+    feed = as_records(read_feed(spark, source, "observation", RECORD_COLUMNS))
     records = (
         feed.dropna(subset=["patient_id", "event_date"])
         .withColumnRenamed("code", "code_used")
-        .join(_index_by_role(Snapshot(spark, data_dir)), "code_used")
+        .join(_index_by_role(Snapshot(spark, source)), "code_used")
     )
     administrations = StoredTable(spark, f"{folder}/administration_periods")
     unconfirmed = StoredTable(spark, f"{folder}/unconfirmed_drug_records", LIST_KEY)

@@ -12,16 +12,18 @@ from doseledger.plans.doses.events import classify_records
 from doseledger.plans.schedule import index_by_series
 from doseledger.plans.snapshot import Snapshot, as_records
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
-from doseledger.sources.workspace import Folder, output_folder
+from doseledger.sources.tables import Folders
+from doseledger.sources.workspace import output_folder
 from doseledger.streaming.feeds import read_feed, run_stream
 
 IDENTITY_COLUMNS = ("observation_id", "recorded_at")
 
 
 def stream_vaccine_events(
-    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Folders, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Append the ``vaccine_events`` of each arriving observation, once, and return all that are stored.
 
@@ -30,28 +32,28 @@ def stream_vaccine_events(
     lookup and the schedule are read when the job starts.
     """
     folder = output_folder(spark, output_dir)
-    snapshot = Snapshot(spark, data_dir, as_of)
+    snapshot = Snapshot(spark, source, as_of)
     index = snapshot.schedule.dose_index()
-    events = classify_records(snapshot, _new_records(spark, data_dir, index), index, carry=IDENTITY_COLUMNS)
+    events = classify_records(snapshot, _new_records(spark, source, index), index, carry=IDENTITY_COLUMNS)
 
     path = f"{folder}/streamed_vaccine_events"
     run_stream(spark, events.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
     return spark.read.schema(events.schema).parquet(path)
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, source: Folders, output_dir: Folder | None = None) -> DataFrame:
     """Keep the table ``daily_activity`` current: vaccine records per UTC day of entry, vaccine and type.
 
     Records of any patient count, and lists of wrong products play no part. ``backdated`` records are
     about an earlier day than their entry. Each batch writes only the counts that it changed.
     """
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, source)
     own_codes_only = snapshot.schedule.table.withColumn("incompatible_cluster_ids", F.lit(""))
     index = as_lookup(index_by_series(own_codes_only, snapshot.schedule.known_codes))
 
     key = ["recorded_date", "vaccine_name", "event_type"]
     counts = (
-        hashed_join(_new_records(spark, data_dir, index), index, "code")
+        hashed_join(_new_records(spark, source, index), index, "code")
         .withColumn("recorded_date", utc_date("recorded_at"))
         .groupBy(key)
         .agg(
@@ -67,10 +69,10 @@ def stream_daily_activity(spark: SparkSession, data_dir: Folder, output_dir: Fol
     return table.read()
 
 
-def _new_records(spark: SparkSession, data_dir: Folder, index: DataFrame) -> DataFrame:
+def _new_records(spark: SparkSession, source: Folders, index: DataFrame) -> DataFrame:
     """The stream of live records with a code in ``index``, each the first time that it arrives.
 
     Filtering comes first, so the state holds only the ids of vaccine records.
     """
-    feed = read_feed(spark, data_dir, "observation", [*RECORD_COLUMNS, "recorded_at"])
+    feed = read_feed(spark, source, "observation", [*RECORD_COLUMNS, "recorded_at"])
     return hashed_join(as_records(feed), index, "code", "semi").dropDuplicates(["observation_id"])

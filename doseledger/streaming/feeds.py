@@ -1,6 +1,5 @@
 """Reading an input table's files as a stream, and running a stream."""
 
-import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -9,8 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from doseledger.settings import STREAM_FILES_PER_BATCH, STREAM_INTERVAL_SECONDS
 from doseledger.sources.schemas import TABLES
-from doseledger.sources.tables import conform, table_path
-from doseledger.sources.workspace import Folder
+from doseledger.sources.tables import Folders, InputError, conform, find_table
 
 # State that never expires must live on disk rather than on the heap. A session's own choice is respected.
 STATE_STORE_OPTIONS = {
@@ -22,13 +20,16 @@ STATE_STORE_OPTIONS = {
 }
 
 
-def read_feed(spark: SparkSession, data_dir: Folder, name: str, columns: Sequence[str]) -> DataFrame:
-    """Stream the files of an input table, present and future, as its declared ``columns``.
+def read_feed(spark: SparkSession, source: Folders, name: str, columns: Sequence[str]) -> DataFrame:
+    """Stream the Parquet files of an input table, present and future, as its declared ``columns``.
 
     Files that are already there are checked against the declaration before the stream starts.
     """
+    path = find_table(spark, source, name)
+    if not isinstance(path, str):
+        raise InputError(f"Table {name} must be plain Parquet to be read as a stream")
     try:
-        schema = spark.read.parquet(table_path(data_dir, name)).schema
+        schema = spark.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -36,8 +37,8 @@ def read_feed(spark: SparkSession, data_dir: Folder, name: str, columns: Sequenc
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH.of(spark))
     # By default the file source skips files a week older than the newest, as a restored file can be.
     reader = reader.option("maxFileAge", "36500d")
-    # As a pattern, the path may be a single file as well as a folder.
-    return conform(reader.parquet(f"{os.fspath(data_dir)}/{{{name}.parquet}}"), name, columns)
+    # Written as a pattern, the path may be a single file as well as a folder.
+    return conform(reader.parquet(path.removesuffix("parquet") + "{parquet}"), name, columns)
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

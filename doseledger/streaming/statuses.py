@@ -10,14 +10,16 @@ from doseledger.plans.series.events import SERIES_KEY
 from doseledger.plans.series.status import series_report
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
+from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
-from doseledger.sources.workspace import Folder, checkpointed, output_folder
+from doseledger.sources.tables import Folders
+from doseledger.sources.workspace import checkpointed, output_folder
 from doseledger.streaming.feeds import read_feed, run_stream
 
 
 def stream_series_status(
-    spark: SparkSession, data_dir: Folder, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, source: Folders, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Keep a stored ``series_status_report`` current from ``observation_changes``, and return it.
 
@@ -26,13 +28,14 @@ def stream_series_status(
     each batch recomputes the patients who gained or lost a record.
     """
     folder = output_folder(spark, output_dir)
-    snapshot = Snapshot(spark, data_dir, as_of)
-    changes = read_feed(spark, data_dir, "observation_changes", ["change_id", *RECORD_COLUMNS])
+    snapshot = Snapshot(spark, source, as_of)
+    changes = read_feed(spark, source, "observation_changes", ["change_id", *RECORD_COLUMNS])
     index = snapshot.schedule.series_index()
     records = StoredTable(spark, f"{folder}/series_status_records", key=["observation_id"])
     statuses = StoredTable(spark, f"{folder}/series_status", key=SERIES_KEY)
     if not records.exists():
-        records.replace(never_changed(vaccine_records(snapshot.table("observation", *RECORD_COLUMNS), index).distinct()))
+        starting_records = vaccine_records(snapshot.table("observation", *RECORD_COLUMNS), index)
+        records.replace(never_changed(starting_records.distinct()))
     if not statuses.exists():
         statuses.replace(series_report(snapshot.replacing(observation=records.read())))
 

@@ -31,7 +31,7 @@ AWKWARD_SCHEDULE = [
     # One code in several roles, and a loop of links that two courses run into.
     rule(6, "boost", "Booster", 380, 800, next_dose_vaccine_id=7, minimum_interval_days=90)
     | {"drug_cluster_id": "BOOST_GIVEN", "declined_cluster_id": "BOOST_BARRED"},
-    rule(7, "Boost", "9999999999", 1200, 9300, next_dose_vaccine_id=6, contraindicated_cluster_id=None)
+    rule(7, "Boost", "9999999999", 1200, 9300, next_dose_vaccine_id=16, contraindicated_cluster_id=None)
     | wrong_products("BOOST_DRUG,BOOST_DRUG", None, None),
     # An Annual rule between two others.
     rule(11, "Year", "1", 500, 3000, next_dose_vaccine_id=404),
@@ -40,10 +40,12 @@ AWKWARD_SCHEDULE = [
     # A reversed window, a dose due before birth, and a series that requires more doses than it has rules.
     rule(14, "Évian", "Annual", 300, 200, incompatible_cluster_ids=""),
     rule(15, "Early", "0", -20, 10, drug_cluster_id=None),
-    rule(16, "Kay", "4", 0, 9000, administered_cluster_id="K_GIVEN") | wrong_products("K_GIVEN ", 12, "padded"),
+    rule(16, "Kay", "4", 0, 9000, administered_cluster_id="K_GIVEN", next_dose_vaccine_id=6)
+    | wrong_products("K_GIVEN ", 12, "padded"),
 ]
 
-STRAY_CODES = ["", "VISIT", "tri_given", "Tri_Given  ", " TRI_GIVEN", "TRI_GIVEN\t", "évian_given", "K_GIVEN"]
+STRAY_CODES = ["", "VISIT", "tri_given", "Tri_Given  ", " TRI_GIVEN", "TRI_GIVEN\t"]
+STRAY_CODES += ["évian_given", "\N{KELVIN SIGN}_GIVEN"]
 AGES = [-400, -21, -20, -1, 0, 10, 11, 39, 40, 59, 60, 69, 85, 200, 290, 364, 365, 366, 395, 400, 401, 699, 729, 730]
 AGES += [790, 1190, 1432, 1826, 2500, 4990, 9095, 9123, 9124, 9125, 20000]
 EVENT_AGES = [-30, -1, 0, 34, 35, 40, 60, 63, 68, 70, 70, 77, 78, 98, 100, 130, 300, 364, 365, 400, 401, 411, 729]
@@ -52,7 +54,8 @@ FIXED_DAYS = [date(2023, 1, 31), date(2023, 6, 30), date(2023, 8, 31), date(2023
 FIXED_DAYS += [date(2023, 12, 30), date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1)]
 
 BAD_FIELDS = ["", "NULL", '""', '"NULL"', "null", '"', 'a"b', '"a"b', '"a,""b"""', '""""', "1,2", " 1", "+1", "-1"]
-BAD_FIELDS += ["2", "01", '"1"', "1\n", "١", "2147483648", "9" * 19, "2023-02-29", "2024-02-29", "2024-2-1"]
+BAD_FIELDS += ["2", "01", '"1"', "1\n", "\N{ARABIC-INDIC DIGIT ONE}", "2147483648", "9" * 19]
+BAD_FIELDS += ["2023-02-29", "2024-02-29", "2024-2-1"]
 BAD_FIELDS += ["0000-01-01", "1500-02-28", "2024-02-01 24:00:00", "2024-02-01 10:00:60", "2024-02-01T10:00:00"]
 BAD_FIELDS += ["2024-03-10 02:30:00", '"' + 'long, ""note"" ' * 3000 + '"']
 
@@ -70,7 +73,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 class _Maker(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
-        ids = [f"p{number}" for number in range(110)] + ["", "P1", "p1 ", "～", "\U0001f600"]
+        ids = [f"p{number}" for number in range(110)] + ["", "P1", "p1 ", "\N{FULLWIDTH TILDE}", "\U0001f600"]
         self.births = {patient_id: days_ago(self.choice(AGES)) for patient_id in ids}
         self.births[PLACEHOLDER] = days_ago(3000)
         self.codes = codes_of(AWKWARD_SCHEDULE)
@@ -126,7 +129,8 @@ class _Maker(random.Random):
 
     def observation(self, observation_id: int) -> dict:
         patient_id = PLACEHOLDER if self.random() < 1 / 3 else self.choice(list(self.births))
-        weights = [1 if code.endswith(("REFUSED", "BARRED")) else 5 for code in self.codes]
+        dose_weight = 0 if patient_id.endswith("0") else 5
+        weights = [1 if code.endswith(("REFUSED", "BARRED")) else dose_weight for code in self.codes]
         day = self.births[patient_id] + timedelta(days=self.choice(EVENT_AGES))
         day = self.choice([day, day, day, self.choice(FIXED_DAYS)])
         entered = datetime(day.year, day.month, day.day, self.choice([0, 23]), tzinfo=UTC)
@@ -150,7 +154,8 @@ class _Maker(random.Random):
         proposal = [each | self.sometimes({}, {"maximum_age_days": 380}) for each in AWKWARD_SCHEDULE[:-1]]
         proposal[0] |= wrong_products("TRI_GIVEN", 18, "longer")
         proposal += [rule(30, "Tri", "4", 300, 2500, next_dose_vaccine_id=9), *self.choices(AWKWARD_SCHEDULE[:5], k=4)]
-        texts = [",".join(SCHEDULE.names), "", None, *(self.spoiled_line(each, SCHEDULE.names, 0.3) for each in proposal)]
+        texts = [",".join(SCHEDULE.names), "", None]
+        texts += [self.spoiled_line(each, SCHEDULE.names, 0.3) for each in proposal]
         return [{"line_no": number, "line_text": text} for number, text in enumerate(texts)]
 
     def extract_lines(self, observations: list[dict]) -> list[dict]:
@@ -162,6 +167,8 @@ class _Maker(random.Random):
 def _csv_field(value: object) -> str:
     if value is None:
         return ""
+    if isinstance(value, datetime):
+        return f"{value:%Y-%m-%d %H:%M:%S}"
     text = io.StringIO()
-    csv.writer(text, lineterminator="").writerow([f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value])
+    csv.writer(text, lineterminator="").writerow([value])
     return text.getvalue()

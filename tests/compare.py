@@ -43,7 +43,8 @@ def assert_matches_definition(result: DataFrame, folder: str | os.PathLike, name
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ("timestamp" if pa.types.is_timestamp(each) else str(each) for each in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def _split_rows(table: pa.Table) -> list[tuple[str, list[float]]]:

@@ -23,6 +23,7 @@ INCOMPLETE = "Incomplete Course"
 MISSED = "Missed"
 COMPLETED = "Completed"
 DUE = "Eligible and Due"
+STATUSES = (CONTRAINDICATED, DECLINED, INCOMPLETE, MISSED, COMPLETED, DUE)
 
 # More than any code_no, so that day * _CODES_PER_DAY + code_no sorts by day and then by code.
 _CODES_PER_DAY = 2**32

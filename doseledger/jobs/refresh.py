@@ -50,16 +50,16 @@ def refreshed_table(spark: SparkSession, output_dir: Folder, name: str, as_of: d
 
 
 def _totals(name: str, as_of: date, result: DataFrame) -> DataFrame:
-    """Counting per patient and vaccine first keeps the two distinct counts off the repeated rows."""
     flag = "currently_eligible" if "currently_eligible" in result.columns else "out_of_schedule"
-    pairs = result.groupBy("patient_id", "vaccine_name").agg(
+    patients = result.groupBy("patient_id").agg(
         F.count("*").alias("row_count"), F.count_if(F.col(flag) == YES).alias("flagged_rows")
     )
-    return pairs.select(
+    vaccines = result.select("vaccine_name").distinct()
+    return patients.unionByName(vaccines, allowMissingColumns=True).select(
         F.lit(name).alias("result_name"),
         F.lit(as_of).alias("as_of_date"),
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
-        F.count_distinct("patient_id").alias("patients"),
-        F.count_distinct("vaccine_name").alias("vaccines"),
+        F.count("patient_id").alias("patients"),
+        F.count("vaccine_name").alias("vaccines"),
         F.zeroifnull(F.sum("flagged_rows")).alias("flagged_rows"),
     )

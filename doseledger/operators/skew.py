@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.operators.joins import hashed_join
-from doseledger.settings import HOT_KEY_ROWS
+from doseledger.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # Any key outside the largest thousand holds under a thousandth of the rows and is shuffled as usual.
 MAX_HOT_KEYS = 1000
@@ -38,7 +38,7 @@ def salted_join(
     """
     if is_hot is None:
         return rows.join(other, list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SHUFFLE_PARTITIONS.of(rows.sparkSession)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     replicated = other.withColumn("_salt", F.explode(every_salt))

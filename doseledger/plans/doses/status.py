@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.events import NO, YES
@@ -68,17 +68,22 @@ def dose_status_detail(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 def dose_statuses(snapshot: Snapshot) -> DataFrame:
     """One status per patient and rule whose age is reached, with the counts that ``report_rows`` needs."""
-    rules = snapshot.schedule.dose_rules
-    reached = (
-        snapshot.join_by_age(birth_dates(snapshot), rules)
-        .groupBy(DOSE_KEY)
-        .agg(F.sum("registrations").alias("registrations"))
-    )
-    return (
-        colocated_join(reached, dose_summaries(snapshot), *DOSE_KEY, "left")
-        .join(rules, "vaccine_id")
-        .withColumns(status_columns(required=F.col("dose_count")))
+    doses = colocated_join(_reached_doses(snapshot), dose_summaries(snapshot), *DOSE_KEY, "left")
+    return doses.withColumns(status_columns(required=F.col("dose_count")))
+
+
+def _reached_doses(snapshot: Snapshot) -> DataFrame:
+    """One row per patient and rule, with the number of the patient's ``registrations`` old enough for it.
+
+    If a patient's register rows disagree on the birth date, the youngest that has reached the rule
+    stands for itself and all older ones.
+    """
+    oldest_first = Window.partitionBy("patient_id").orderBy("date_of_birth")
+    births = birth_dates(snapshot).withColumns(
+        {"registrations": F.sum("registrations").over(oldest_first), "next_age": F.lead("age_days").over(oldest_first)}
     )
+    is_youngest = F.isnull("next_age") | (F.col("next_age") < F.col("eligible_age_from_days"))
+    return snapshot.join_by_age(births, snapshot.schedule.dose_rules).filter(is_youngest)
 
 
 def report_rows(statuses: DataFrame, order: Sequence[str] = ()) -> DataFrame:

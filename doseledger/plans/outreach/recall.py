@@ -12,7 +12,7 @@ from doseledger.operators.ordering import number_rows
 from doseledger.operators.skew import hot_key_test
 from doseledger.plans.series.ledger import doses_given, is_exempt, rule_grid, series_facts
 from doseledger.plans.snapshot import Snapshot
-from doseledger.settings import DEFAULT_AS_OF
+from doseledger.settings import DEFAULT_AS_OF, SHUFFLE_PARTITIONS
 from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
@@ -31,17 +31,14 @@ def recall_list(
     folder per practice, in call order; patients without a practice form a list of their own.
     """
     snapshot = Snapshot(spark, source, as_of)
-    patients = _patients_to_invite(snapshot)
-    is_large_practice = hot_key_test(snapshot.registrations("practice_id"), ["practice_id"])
-    if is_large_practice is not None:
-        patients = checkpointed(patients)
-    calls = number_rows(patients, ["practice_id"], ["deadline", "patient_id"], "call_order", is_large_practice)
-    if is_large_practice is not None:
-        # A long list is written by several tasks; this keeps its files in call order too.
-        calls = calls.repartitionByRange(*LIST_ORDER)
+    patients = checkpointed(_patients_to_invite(snapshot))
+    is_long_list = hot_key_test(patients, ["practice_id"])
+    calls = number_rows(patients, ["practice_id"], ["deadline", "patient_id"], "call_order", is_long_list)
+    # Ranges let several tasks write one long list, and keep its files in call order too.
+    in_order = calls.repartitionByRange(SHUFFLE_PARTITIONS.of(spark), *LIST_ORDER).sortWithinPartitions(*LIST_ORDER)
 
     lists = StoredTable(spark, f"{output_folder(spark, output_dir)}/recall_list")
-    lists.replace(calls.sortWithinPartitions(*LIST_ORDER), partition_by=["practice_id"])
+    lists.replace(in_order, partition_by=["practice_id"])
     return lists.read()
 
 

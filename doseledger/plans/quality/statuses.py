@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.dates import age_on, shift_months, utc_date
 from doseledger.functions.events import is_given
-from doseledger.functions.status import status_aggregates, vaccination_status
+from doseledger.functions.status import STATUSES, status_aggregates, vaccination_status
 from doseledger.operators.joins import colocated_join
 from doseledger.plans.doses.status import dose_statuses
 from doseledger.plans.series.events import SERIES_KEY, series_records
@@ -27,11 +27,12 @@ def status_report_reconciliation(spark: SparkSession, source: Source, as_of: dat
     """
     snapshot = Snapshot(spark, source, as_of)
     key = ["patient_id", "vaccine_name"]
+    occurring = (F.when(F.bool_or(F.col("vaccination_status") == status), status) for status in sorted(STATUSES))
     by_dose = (
         dose_statuses(snapshot)
         .filter(F.isnotnull("patient_id"))
         .groupBy(key)
-        .agg(F.array_join(F.sort_array(F.collect_set("vaccination_status")), "|").alias("dose_statuses"))
+        .agg(F.concat_ws("|", *occurring).alias("dose_statuses"))
     )
     by_series = series_statuses(snapshot).select(*key, F.col("vaccination_status").alias("series_status"))
     return (

@@ -30,6 +30,9 @@ BROADCAST_ROWS = Setting("spark.doseledger.broadcastRows", 250_000)
 # A key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.doseledger.hotKeyRows", 100_000)
 
+# Spark's own setting, which is also the number of tasks that a hot key is spread over.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
 # The most files that a streaming job takes into one batch.
 STREAM_FILES_PER_BATCH = Setting("spark.doseledger.stream.filesPerBatch", 10_000)
 

@@ -48,8 +48,7 @@ def stream_wrong_product_alerts(
     )
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/wrong_product_alerts", ALERT_KEY)
     table.create_if_missing(summaries.withColumn("alert_state", F.lit("")).schema)
-    writer = summaries.writeStream.outputMode("update").foreachBatch(lambda batch, _: _update_alerts(table, batch))
-    run_stream(spark, writer, f"{table.path}_checkpoint")
+    run_stream(summaries, lambda changed: _update_alerts(table, changed), f"{table.path}_checkpoint")
     return table.read().drop("last_change_id")
 
 

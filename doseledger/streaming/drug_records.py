@@ -40,7 +40,7 @@ def stream_unconfirmed_drug_records(
     unconfirmed = StoredTable(spark, f"{folder}/unconfirmed_drug_records", LIST_KEY)
     unconfirmed.create_if_missing(records.select(LIST_COLUMNS).schema)
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         administrations.append(_summarise_periods(batch.filter("is_administered")))
         listed = unconfirmed.read().withColumn("is_listed", F.lit(True))
         arrived = batch.filter("is_drug").select(*LIST_COLUMNS, F.lit(False).alias("is_listed"))
@@ -49,7 +49,7 @@ def stream_unconfirmed_drug_records(
         additions = changes.filter(~F.col("is_confirmed")).select(LIST_COLUMNS)
         unconfirmed.upsert(additions, dropped_keys=changes.filter("is_confirmed"))
 
-    run_stream(spark, records.writeStream.foreachBatch(apply_batch), f"{unconfirmed.path}_checkpoint")
+    run_stream(records, apply_batch, f"{unconfirmed.path}_checkpoint")
     return unconfirmed.read()
 
 

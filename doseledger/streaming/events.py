@@ -1,8 +1,14 @@
-"""Events and daily counts from the stream of observations."""
+"""Events and daily counts from the stream of observations.
+
+A record can be sent again at any time, so every id has to be remembered. The stored tables do that
+better than streaming state would: ``dropDuplicates`` sends all copies of a record to one task, and
+would keep a second copy of every id. Copies share their day of entry, so a batch is compared only with
+the stored rows of its own days.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import utc_date
@@ -19,7 +25,8 @@ from doseledger.sources.tables import Folders
 from doseledger.sources.workspace import output_folder
 from doseledger.streaming.feeds import read_feed, run_stream
 
-IDENTITY_COLUMNS = ("observation_id", "recorded_at")
+IDENTITY_COLUMNS = ("observation_id", "recorded_at", "recorded_date")
+ACTIVITY_KEY = ["recorded_date", "vaccine_name", "event_type"]
 
 
 def stream_vaccine_events(
@@ -27,52 +34,74 @@ def stream_vaccine_events(
 ) -> DataFrame:
     """Append the ``vaccine_events`` of each arriving observation, once, and return all that are stored.
 
-    The events carry ``observation_id`` and ``recorded_at``. They go to the Parquet folder
-    ``streamed_vaccine_events``, whose log makes each batch visible exactly once. The register, the code
-    lookup and the schedule are read when the job starts.
+    The events go to the table ``streamed_vaccine_events`` with their ``observation_id`` and
+    ``recorded_at``. The register, the code lookup and the schedule are those found when the job starts.
     """
-    folder = output_folder(spark, output_dir)
     snapshot = Snapshot(spark, source, as_of)
     index = snapshot.schedule.dose_index()
-    events = classify_records(snapshot, _new_records(spark, source, index), index, carry=IDENTITY_COLUMNS)
+    records = _vaccine_feed(spark, source, index)
+    events = StoredTable(spark, f"{output_folder(spark, output_dir)}/streamed_vaccine_events")
+    events.create_if_missing(classify_records(snapshot, records, index, IDENTITY_COLUMNS).schema)
+
+    def append_events(batch: DataFrame) -> None:
+        new_records = _not_yet_stored(batch, events.read().filter(_entered_on_days_of(batch)))
+        events.append(classify_records(snapshot, new_records, index, IDENTITY_COLUMNS))
 
-    path = f"{folder}/streamed_vaccine_events"
-    run_stream(spark, events.writeStream.format("parquet").option("path", path), f"{path}_checkpoint")
-    return spark.read.schema(events.schema).parquet(path)
+    run_stream(records, append_events, f"{events.path}_checkpoint")
+    return events.read().drop("recorded_date")
 
 
 def stream_daily_activity(spark: SparkSession, source: Folders, output_dir: Folder | None = None) -> DataFrame:
     """Keep the table ``daily_activity`` current: vaccine records per UTC day of entry, vaccine and type.
 
     Records of any patient count, and lists of wrong products play no part. ``backdated`` records are
-    about an earlier day than their entry. Each batch writes only the counts that it changed.
+    about an earlier day than their entry. Each batch adds its new records to ``daily_activity_records``
+    and counts the days that it touched again from there.
     """
-    snapshot = Snapshot(spark, source)
-    own_codes_only = snapshot.schedule.table.withColumn("incompatible_cluster_ids", F.lit(""))
-    index = as_lookup(index_by_series(own_codes_only, snapshot.schedule.known_codes))
-
-    key = ["recorded_date", "vaccine_name", "event_type"]
-    counts = (
-        hashed_join(_new_records(spark, source, index), index, "code")
-        .withColumn("recorded_date", utc_date("recorded_at"))
-        .groupBy(key)
+    folder = output_folder(spark, output_dir)
+    schedule = Snapshot(spark, source).schedule
+    own_codes_only = schedule.table.withColumn("incompatible_cluster_ids", F.lit(""))
+    index = as_lookup(index_by_series(own_codes_only, schedule.known_codes))
+    records = _vaccine_feed(spark, source, index).select("observation_id", "recorded_date", "code", "event_date")
+
+    seen = StoredTable(spark, f"{folder}/daily_activity_records")
+    seen.create_if_missing(records.schema)
+    activity = StoredTable(spark, f"{folder}/daily_activity", ACTIVITY_KEY)
+    activity.create_if_missing(_count_activity(records, index).schema)
+
+    def update_counts(batch: DataFrame) -> None:
+        on_touched_days = _entered_on_days_of(batch)
+        seen.append(_not_yet_stored(batch, seen.read().filter(on_touched_days)))
+        activity.upsert(_count_activity(seen.read().filter(on_touched_days), index))
+
+    run_stream(records, update_counts, f"{activity.path}_checkpoint")
+    return activity.read()
+
+
+def _vaccine_feed(spark: SparkSession, source: Folders, index: DataFrame) -> DataFrame:
+    """The stream of live records whose code is in ``index``, with the UTC day of their entry."""
+    feed = as_records(read_feed(spark, source, "observation", [*RECORD_COLUMNS, "recorded_at"]))
+    return hashed_join(feed, index, "code", "semi").withColumn("recorded_date", utc_date("recorded_at"))
+
+
+def _entered_on_days_of(batch: DataFrame) -> Column:
+    """True on the batch's days of entry. As a literal list they let the Parquet reader skip other days."""
+    days = batch.select("recorded_date").distinct().collect()
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for (day,) in days)
+    return F.expr(f"recorded_date IN ({literals})") if days else F.lit(False)
+
+
+def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return batch.distinct().join(stored, "observation_id", "anti")
+
+
+def _count_activity(records: DataFrame, index: DataFrame) -> DataFrame:
+    return (
+        hashed_join(records, index, "code")
+        .groupBy(ACTIVITY_KEY)
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.col("event_date") < F.col("recorded_date")).alias("backdated"),
             F.count_if(F.isnull("event_date")).alias("undated"),
         )
     )
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/daily_activity", key)
-    table.create_if_missing(counts.schema)
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    run_stream(spark, writer, f"{table.path}_checkpoint")
-    return table.read()
-
-
-def _new_records(spark: SparkSession, source: Folders, index: DataFrame) -> DataFrame:
-    """The stream of live records with a code in ``index``, each the first time that it arrives.
-
-    Filtering comes first, so the state holds only the ids of vaccine records.
-    """
-    feed = read_feed(spark, source, "observation", [*RECORD_COLUMNS, "recorded_at"])
-    return hashed_join(as_records(feed), index, "code", "semi").dropDuplicates(["observation_id"])

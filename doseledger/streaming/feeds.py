@@ -1,10 +1,9 @@
 """Reading an input table's files as a stream, and running a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from doseledger.settings import STREAM_FILES_PER_BATCH, STREAM_INTERVAL_SECONDS
 from doseledger.sources.schemas import TABLES
@@ -41,8 +40,13 @@ def read_feed(spark: SparkSession, source: Folders, name: str, columns: Sequence
     return conform(reader.parquet(path.removesuffix("parquet") + "{parquet}"), name, columns)
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process the files that have arrived and return; or, if an interval is set, run until stopped."""
+def run_stream(rows: DataFrame, store_batch: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Pass each batch of new or updated ``rows`` to ``store_batch``, which must be safe to repeat.
+
+    Returns once the files at hand are processed; or, if an interval is set, runs until it is stopped.
+    """
+    spark = rows.sparkSession
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store_batch(batch))
     interval = STREAM_INTERVAL_SECONDS.of(spark)
     trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
     defaulted = STATE_STORE_OPTIONS.keys() - spark.conf.getAll.keys()

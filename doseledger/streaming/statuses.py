@@ -39,7 +39,7 @@ def stream_series_status(
     if not statuses.exists():
         statuses.replace(series_report(snapshot.replacing(observation=records.read())))
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    def apply_batch(batch: DataFrame) -> None:
         stored = records.read()
         updates = checkpointed(unapplied_changes(batch, stored, "observation_id"))
         touched = patients_named_in(replaced_records(stored, updates), vaccine_records(updates, index))
@@ -49,5 +49,5 @@ def stream_series_status(
         statuses.upsert(series_report(changed))
         records.upsert(updates)
 
-    run_stream(spark, changes.writeStream.foreachBatch(apply_batch), f"{statuses.path}_checkpoint")
+    run_stream(changes, apply_batch, f"{statuses.path}_checkpoint")
     return statuses.read()

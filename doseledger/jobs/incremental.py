@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doseledger.operators.changes import newest_changes, overlay
-from doseledger.operators.joins import hashed_join, union_all
-from doseledger.operators.lookups import lookup_join
+from doseledger.operators.joins import union_all
 from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
-from doseledger.plans.snapshot import Snapshot, is_live
+from doseledger.plans.snapshot import Snapshot
+from doseledger.plans.touched import narrowed_snapshot, patients_named_in, states_of, vaccine_records
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
@@ -17,61 +18,49 @@ from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
 from doseledger.sources.workspace import checkpointed, output_folder
 
+APPLIED_CHANGES = StructType().add("feed", "string").add("change_id", "long")
+
 
 def status_report_incremental(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Bring the stored ``vaccination_status_report`` of one date up to date with both change feeds.
 
-    The first run stores the report of the unchanged inputs. The feeds hold all changes since those
-    inputs were taken. The rows of each touched patient are replaced in one step, and all other rows
-    are neither computed nor written again. Returns the stored report.
+    The first run stores the report of the unchanged inputs, and the feeds hold all changes since those
+    inputs were taken. Each run replaces, in one step, the rows of the patients whom its new changes
+    touch. All other rows are neither computed nor written again. Returns the stored report.
     """
     snapshot = Snapshot(spark, source, as_of)
     record_changes = snapshot.table("observation_changes", "change_id", *RECORD_COLUMNS)
     patient_changes = snapshot.table("patient_changes")
-    path = f"{output_folder(spark, output_dir)}/live_{REPORT_VIEW}/{as_of.isoformat()}"
-    report = StoredTable(spark, path, key=["patient_id"], unique=False)
+    folder = f"{output_folder(spark, output_dir)}/incremental/{as_of.isoformat()}"
+    report = StoredTable(spark, f"{folder}/{REPORT_VIEW}", key=["patient_id"], unique=False)
     if not report.exists():
         report.replace(report_rows(dose_statuses(snapshot)))
+    applied = StoredTable(spark, f"{folder}/applied_changes")
+    applied.create_if_missing(APPLIED_CHANGES)
 
-    index = snapshot.schedule.dose_index()
-    records = vaccine_records(snapshot.table("observation", *RECORD_COLUMNS), index)
     new_records = checkpointed(newest_changes(record_changes, "observation_id"))
     new_patients = checkpointed(newest_changes(patient_changes, "patient_id"))
-    # Overtaken changes count too: an earlier run may have applied them.
-    touched = patients_named_in(
-        replaced_records(records, new_records), vaccine_records(record_changes, index), new_patients
-    )
+    pending_records = _not_applied(new_records, "observation_changes", applied)
+    pending_patients = _not_applied(new_patients, "patient_changes", applied)
+
+    index = snapshot.schedule.dose_index()
+    records = vaccine_records(snapshot.table("observation", *RECORD_COLUMNS), index)
+    # The stored report may rest on any earlier state of a record, not only on the one in the input.
+    all_states = records.union(vaccine_records(record_changes, index).select(*RECORD_COLUMNS))
+    touched = patients_named_in(states_of(all_states, pending_records), pending_patients)
     changed = narrowed_snapshot(
         snapshot,
         touched,
         overlay(snapshot.table("patient_identifiable"), new_patients, "patient_id"),
         overlay(records, new_records, "observation_id"),
     )
+    # The report comes first: after a stop between the two writes, the same rows are written again.
     report.upsert(report_rows(dose_statuses(changed)), dropped_keys=touched)
+    applied.append(union_all(pending.select(APPLIED_CHANGES.names) for pending in (pending_records, pending_patients)))
     return report.read()
 
 
-def vaccine_records(observations: DataFrame, index: DataFrame) -> DataFrame:
-    """The observations, or changes to them, that can bear on a status."""
-    codes = index.select(F.col("code").alias("core_concept_id"))
-    return hashed_join(observations.filter(is_live()), codes, "core_concept_id", "semi")
-
-
-def replaced_records(records: DataFrame, updates: DataFrame) -> DataFrame:
-    """The states that ``updates`` supersede. Their patients lose a record, even if it moves to another."""
-    return lookup_join(records, updates.select("observation_id"), "observation_id", "semi")
-
-
-def patients_named_in(*tables: DataFrame) -> DataFrame:
-    return checkpointed(union_all(table.select("patient_id") for table in tables).dropna().distinct())
-
-
-def narrowed_snapshot(snapshot: Snapshot, patients: DataFrame, register: DataFrame, records: DataFrame) -> Snapshot:
-    """A snapshot of the given register and records that holds only ``patients``."""
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return checkpointed(lookup_join(rows, patients, "patient_id", "semi"))
-
-    return snapshot.replacing(patient_identifiable=theirs(register), observation=theirs(records))
+def _not_applied(changes: DataFrame, feed: str, applied: StoredTable) -> DataFrame:
+    return changes.withColumn("feed", F.lit(feed)).join(applied.read(), APPLIED_CHANGES.names, "anti")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.operators.lookups import as_lookup
+from doseledger.operators.lookups import computed_once
 
 
 def follow_links(rows: DataFrame, key: str, link: str, within: Sequence[str] = ()) -> DataFrame:
@@ -26,5 +26,5 @@ def follow_links(rows: DataFrame, key: str, link: str, within: Sequence[str] = (
     while not chains.filter(unfinished).isEmpty():
         sequels = chains.toDF(*within, "onward", "sequel", "sequel_onward")
         joined = chains.join(sequels, [*within, "onward"], "left")
-        chains = as_lookup(joined.select(*within, key, extended, next_onward))
+        chains = computed_once(joined.select(*within, key, extended, next_onward))
     return chains.withColumnRenamed("onward", "loops_to")

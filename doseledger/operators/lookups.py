@@ -1,6 +1,6 @@
 """Broadcasting behind a size check."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.operators.joins import hashed_join
@@ -10,20 +10,26 @@ from doseledger.sources.workspace import checkpointed
 
 MAX_LOOKUP_ROWS = 20_000
 MAX_LOOKUP_BYTES = 8 * 1024 * 1024
+MAX_LISTED_DATES = 1000
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Compute a table of rules once, so that the plans that join it need not derive it again.
+def computed_once(table: DataFrame) -> DataFrame:
+    """Compute a table of rules now, so that the plans that use it need not derive it again.
 
-    If it proves small, it is kept in memory and marked for broadcast, as is whatever is selected or
-    filtered from it. Otherwise it is checkpointed and joins like any other table.
+    It is kept in memory if it proves to be within the row and byte bounds, and is checkpointed if not.
     """
     spark = table.sparkSession
     max_rows = min(MAX_LOOKUP_ROWS, BROADCAST_ROWS.of(spark))
     head = table.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_LOOKUP_BYTES:
         return checkpointed(table)
-    return F.broadcast(spark.createDataFrame(head))
+    return spark.createDataFrame(head)
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """``computed_once``, marked for broadcast if it proved small. Whatever is selected from it keeps the mark."""
+    computed = computed_once(table)
+    return F.broadcast(computed) if computed.isLocal() else computed
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -39,3 +45,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     if fits_broadcast(lookup):
         return hashed_join(rows, F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, [key], how, hot_key_test(rows, [key]))
+
+
+def covers_dates_of(rows: DataFrame, column: str) -> Column:
+    """A condition that is true at least for every date in a column of ``rows``.
+
+    Up to a bound it lists the dates, which lets the Parquet reader skip the rest of another table.
+    Beyond that it is simply true.
+    """
+    dates = rows.select(column).dropna().distinct().select(F.col(column).cast("string")).take(MAX_LISTED_DATES + 1)
+    if not 0 < len(dates) <= MAX_LISTED_DATES:
+        return F.lit(bool(dates))
+    literals = ", ".join(f"DATE '{day}'" for (day,) in dates)
+    return F.expr(f"{column} IN ({literals})")

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.events import NO, YES
+from doseledger.functions.events import NO, YES, is_administration
 from doseledger.functions.status import code_text, status_columns
 from doseledger.operators.joins import colocated_join
 from doseledger.operators.repeats import repeat_rows
-from doseledger.plans.doses.events import DOSE_KEY
-from doseledger.plans.doses.summaries import birth_dates, dose_summaries
+from doseledger.plans.doses.events import DOSE_KEY, is_out_of_schedule
+from doseledger.plans.doses.summaries import counted_events, registration_counts, summarise_doses
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -68,18 +68,24 @@ def dose_status_detail(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 def dose_statuses(snapshot: Snapshot) -> DataFrame:
     """One status per patient and rule whose age is reached, with the counts that ``report_rows`` needs."""
-    doses = colocated_join(_reached_doses(snapshot), dose_summaries(snapshot), *DOSE_KEY, "left")
+    births = registration_counts(snapshot, "date_of_birth", "age_days").repartition("patient_id")
+    summaries = summarise_doses(
+        counted_events(snapshot, births),
+        F.sum(F.when(is_administration(), F.col("events"))).alias("administrations"),
+        F.sum(F.when(is_out_of_schedule(), F.col("events"))).alias("late_administrations"),
+    )
+    doses = colocated_join(_reached_doses(snapshot, births), summaries, *DOSE_KEY, "left")
     return doses.withColumns(status_columns(required=F.col("dose_count")))
 
 
-def _reached_doses(snapshot: Snapshot) -> DataFrame:
+def _reached_doses(snapshot: Snapshot, births: DataFrame) -> DataFrame:
     """One row per patient and rule, with the number of the patient's ``registrations`` old enough for it.
 
     If a patient's register rows disagree on the birth date, the youngest that has reached the rule
     stands for itself and all older ones.
     """
     oldest_first = Window.partitionBy("patient_id").orderBy("date_of_birth")
-    births = birth_dates(snapshot).withColumns(
+    births = births.withColumns(
         {"registrations": F.sum("registrations").over(oldest_first), "next_age": F.lead("age_days").over(oldest_first)}
     )
     is_youngest = F.isnull("next_age") | (F.col("next_age") < F.col("eligible_age_from_days"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from doseledger.functions.events import (
     CONTRAINDICATED,
     DECLINED,
-    is_administration,
     is_contraindication,
     is_exemption,
     is_given,
@@ -16,7 +15,7 @@ from doseledger.functions.events import (
 )
 from doseledger.functions.status import code_text, history_aggregates, is_locked_out, reason_text, status_aggregates
 from doseledger.operators.joins import hashed_join
-from doseledger.plans.doses.events import DOSE_KEY, is_out_of_schedule
+from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -28,7 +27,7 @@ def administered_doses(spark: SparkSession, source: Source, as_of: date = DEFAUL
     Unlike the status report, this includes rules whose age the patient has not reached. Of several
     codes on the latest date the greatest is shown; if no record is dated, neither date nor code is.
     """
-    return _summaries_with_texts(Snapshot(spark, source, as_of), only=is_given()).select(
+    return _summaries(Snapshot(spark, source, as_of), only=is_given()).select(
         *DOSE_KEY,
         F.col("given_records").alias("administered_count"),
         F.col("last_given_date").alias("last_administered_date"),
@@ -41,7 +40,7 @@ def incorrect_vaccines(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
     Each column is the greatest of its kind, so the values of a row can come from different events.
     """
-    return _summaries_with_texts(Snapshot(spark, source, as_of), only=is_wrong_product()).select(
+    return _summaries(Snapshot(spark, source, as_of), only=is_wrong_product()).select(
         *DOSE_KEY,
         "last_incorrect_date",
         "eligible_again_date",
@@ -56,7 +55,7 @@ def vaccine_exemptions(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
     A contraindication outranks a refusal, and a later dose lifts neither.
     """
-    return _summaries_with_texts(Snapshot(spark, source, as_of), only=is_exemption()).select(
+    return _summaries(Snapshot(spark, source, as_of), only=is_exemption()).select(
         *DOSE_KEY,
         F.when(is_contraindication(), CONTRAINDICATED).otherwise(DECLINED).alias("exemption"),
         code_text("declined_code_no").alias("declined_code"),
@@ -65,34 +64,29 @@ def vaccine_exemptions(spark: SparkSession, source: Source, as_of: date = DEFAUL
     )
 
 
-def dose_summaries(snapshot: Snapshot, only: Column | None = None) -> DataFrame:
-    """The ``vaccine_events`` of the kinds in ``only``, summed up per patient and rule.
+def registration_counts(snapshot: Snapshot, *also_by: str) -> DataFrame:
+    """The number of ``registrations`` per patient, or per patient and the ``also_by`` columns."""
+    return snapshot.registrations().groupBy("patient_id", *also_by).agg(F.count("*").alias("registrations"))
 
-    The events themselves are never listed. Records are counted per day and register rows per birth
-    date, and the two counts are multiplied. That leaves few rows even of a placeholder patient, so
-    each patient can be finished in one task. The result is partitioned by patient.
+
+def counted_events(snapshot: Snapshot, registrations: DataFrame, only: Column | None = None) -> DataFrame:
+    """The ``vaccine_events`` of the kinds in ``only``, with equal ones as one row that counts its ``events``.
+
+    Records are counted per day and multiplied by the ``registration_counts``. That leaves few rows even
+    of a placeholder patient, so the result can be, and is, partitioned by patient.
     """
     index = snapshot.schedule.dose_index(only)
-    days = snapshot.coded_records(index).groupBy("patient_id", "code", "event_date").agg(F.count("*").alias("records"))
-    events = F.col("records") * F.col("registrations")
-    return (
-        hashed_join(days.repartition("patient_id").join(birth_dates(snapshot), "patient_id"), index, "code")
-        .groupBy(DOSE_KEY)
-        .agg(
-            F.sum(F.when(is_administration(), events)).alias("administrations"),
-            F.sum(F.when(is_out_of_schedule(), events)).alias("late_administrations"),
-            F.max("event_date").alias("last_event_date"),
-            *history_aggregates(),
-            *status_aggregates(events),
-        )
-    )
+    days = snapshot.coded_records(index).groupBy("patient_id", "code", "event_date").count()
+    registered = days.repartition("patient_id").join(registrations, "patient_id")
+    return hashed_join(registered, index, "code").withColumn("events", F.col("count") * F.col("registrations"))
 
 
-def birth_dates(snapshot: Snapshot) -> DataFrame:
-    """The number of ``registrations`` per patient and birth date, partitioned by patient."""
-    rows = snapshot.registrations().groupBy("patient_id", "date_of_birth", "age_days")
-    return rows.agg(F.count("*").alias("registrations")).repartition("patient_id")
+def summarise_doses(events: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """Sum up ``counted_events`` per patient and rule, all kinds of event in one pass."""
+    return events.groupBy(DOSE_KEY).agg(*more_aggregates, *history_aggregates(), *status_aggregates(F.col("events")))
 
 
-def _summaries_with_texts(snapshot: Snapshot, only: Column) -> DataFrame:
-    return dose_summaries(snapshot, only).join(snapshot.schedule.dose_rules, "vaccine_id")
+def _summaries(snapshot: Snapshot, only: Column) -> DataFrame:
+    events = counted_events(snapshot, registration_counts(snapshot), only)
+    summaries = summarise_doses(events, F.max("event_date").alias("last_event_date"))
+    return summaries.join(snapshot.schedule.dose_rules, "vaccine_id")

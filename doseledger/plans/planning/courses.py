@@ -79,15 +79,12 @@ def course_progress(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
 
 def _course_steps(snapshot: Snapshot) -> DataFrame:
     """One row per course and rule in it, with ``step`` counting from 0."""
-    rules = snapshot.schedule.rules
-    starts = rules.join(rules.select(F.col("next_dose_vaccine_id").alias("vaccine_id")), "vaccine_id", "anti")
+    rules, link = snapshot.schedule.table, "next_dose_vaccine_id"
+    starts = rules.join(rules.select(F.col(link).alias("vaccine_id")), "vaccine_id", "anti")
     steps = (
-        follow_links(rules, "vaccine_id", "next_dose_vaccine_id")
+        follow_links(rules, "vaccine_id", link)
         .join(starts, "vaccine_id")
-        .select(
-            F.col("vaccine_id").alias("course_id"),
-            F.col("eligible_age_from_days").alias("course_opens_days"),
-            F.posexplode("chain").alias("step", "step_vaccine_id"),
-        )
+        .select("vaccine_id", "eligible_age_from_days", F.posexplode("chain"))
+        .toDF("course_id", "course_opens_days", "step", "vaccine_id")
     )
-    return as_lookup(steps.withColumnRenamed("step_vaccine_id", "vaccine_id").join(rules, "vaccine_id"))
+    return as_lookup(steps.join(snapshot.schedule.rules, "vaccine_id"))

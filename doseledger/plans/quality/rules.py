@@ -10,7 +10,7 @@ from doseledger.functions.codes import incompatible_codes, own_codes
 from doseledger.functions.events import YES
 from doseledger.operators.chains import follow_links
 from doseledger.operators.joins import union_all
-from doseledger.operators.lookups import as_lookup
+from doseledger.operators.lookups import as_lookup, computed_once
 from doseledger.plans.doses.eligibility import dose_eligibility
 from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import Snapshot
@@ -41,7 +41,7 @@ def schedule_findings(editions: dict[str, DataFrame], known_codes: DataFrame) ->
     - own_code_incompatible, repeated_incompatible: a wrong product is the rule's own code, or listed twice.
     - no_lockout: the rule lists wrong products but locks nobody out for them.
     """
-    rules = as_lookup(union_all(edition.withColumn("edition", F.lit(name)) for name, edition in editions.items()))
+    rules = computed_once(union_all(edition.withColumn("edition", F.lit(name)) for name, edition in editions.items()))
     return _inconsistent_rules(rules).union(_broken_links(rules)).union(_unknown_codes(rules, known_codes))
 
 
@@ -92,13 +92,13 @@ def incompatible_code_usage(spark: SparkSession, source: Source) -> DataFrame:
     snapshot = Snapshot(spark, source)
     code = F.col("code")
     known = snapshot.schedule.known_codes.distinct()
-    items = as_lookup(
+    items = computed_once(
         snapshot.schedule.table.select("*", F.posexplode(incompatible_codes()).alias("place", "code"))
         .join(known, code == F.col("code_used"), "left")
         .withColumn("detectable", F.array_contains(own_codes(), F.col("code_used")).eqNullSafe(True))
     )
     usage = (
-        snapshot.coded_records(items, ["observation_id"])
+        snapshot.coded_records(as_lookup(items.select("code")), ["observation_id"])
         .groupBy(code)
         .agg(F.count_distinct("observation_id").alias("records"), F.count_distinct("patient_id").alias("patients"))
     )
@@ -124,7 +124,7 @@ def schedule_change_impact(
     no view is published and nothing in force is touched.
     """
     current = Snapshot(spark, source, as_of)
-    proposal = as_lookup(_proposed_rules(current))
+    proposal = computed_once(_proposed_rules(current))
     findings = StoredTable(spark, f"{output_folder(spark, output_dir)}/proposed_schedule_findings")
     findings.replace(schedule_findings({"proposed": proposal}, current.schedule.known_codes))
     log.info("Findings on the proposed schedule are in %s", findings.path)

@@ -1,0 +1,32 @@
+"""Finding the patients whom changes touch, so that a report can be recomputed for them alone."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doseledger.operators.joins import hashed_join, union_all
+from doseledger.operators.lookups import lookup_join
+from doseledger.plans.snapshot import Snapshot, is_live
+from doseledger.sources.workspace import checkpointed
+
+
+def vaccine_records(observations: DataFrame, index: DataFrame) -> DataFrame:
+    """The observations, or changes to them, that can bear on a status."""
+    codes = index.select(F.col("code").alias("core_concept_id"))
+    return hashed_join(observations.filter(is_live()), codes, "core_concept_id", "semi")
+
+
+def states_of(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of ``records`` that are about an updated observation. A move touches the old patient too."""
+    return lookup_join(records, updates.select("observation_id"), "observation_id", "semi")
+
+
+def patients_named_in(*tables: DataFrame) -> DataFrame:
+    return checkpointed(union_all(table.select("patient_id") for table in tables).dropna().distinct())
+
+
+def narrowed_snapshot(snapshot: Snapshot, patients: DataFrame, register: DataFrame, records: DataFrame) -> Snapshot:
+    """A snapshot of the given register and records that holds only ``patients``."""
+    return snapshot.replacing(
+        patient_identifiable=lookup_join(register, patients, "patient_id", "semi"),
+        observation=lookup_join(records, patients, "patient_id", "semi"),
+    )

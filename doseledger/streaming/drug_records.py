@@ -1,9 +1,16 @@
-"""Matching drug records with administration records as both arrive."""
+"""Matching drug records with administration records as both arrive.
+
+Time is cut into periods just so long that any two days of one lie within the matching limit. All that
+is kept of a patient's administrations in a period is the span of their dates and of their ids. A drug
+record is then compared with three such summaries, those of its own period and the two next to it,
+however many administrations its patient has.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.operators.lookups import as_lookup
+from doseledger.operators.joins import hashed_join
+from doseledger.operators.lookups import as_lookup, covers_dates_of
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.plans.snapshot import Snapshot, as_records
 from doseledger.sources.files import Folder
@@ -14,10 +21,11 @@ from doseledger.sources.workspace import checkpointed, output_folder
 from doseledger.streaming.feeds import read_feed, run_stream
 
 CONFIRM_WITHIN_DAYS = 7
+PERIOD_DAYS = CONFIRM_WITHIN_DAYS + 1
 
 LIST_KEY = ["observation_id", "vaccine_name"]
 LIST_COLUMNS = [*LIST_KEY, "patient_id", "event_date", "code_used"]
-PERIOD_KEY = ["patient_id", "vaccine_name", "period"]
+PERIOD_KEY = ["patient_id", "vaccine_name", "period_start"]
 
 
 def stream_unconfirmed_drug_records(
@@ -30,26 +38,28 @@ def stream_unconfirmed_drug_records(
     after, and takes the drug record off the list when it does.
     """
     folder = output_folder(spark, output_dir)
-    feed = as_records(read_feed(spark, source, "observation", RECORD_COLUMNS))
-    records = (
-        feed.dropna(subset=["patient_id", "event_date"])
-        .withColumnRenamed("code", "code_used")
-        .join(_index_by_role(Snapshot(spark, source)), "code_used")
-    )
+    feed = as_records(read_feed(spark, source, "observation", RECORD_COLUMNS)).withColumnRenamed("code", "code_used")
+    index = _index_by_role(Snapshot(spark, source))
+    records = hashed_join(feed.dropna(subset=["patient_id", "event_date"]), index, "code_used")
+
     administrations = StoredTable(spark, f"{folder}/administration_periods")
     unconfirmed = StoredTable(spark, f"{folder}/unconfirmed_drug_records", LIST_KEY)
     unconfirmed.create_if_missing(records.select(LIST_COLUMNS).schema)
 
-    def apply_batch(batch: DataFrame) -> None:
-        administrations.append(_summarise_periods(batch.filter("is_administered")))
+    def update_list(batch: DataFrame) -> None:
+        administrations.append(_merge_periods(_as_periods(batch.filter("is_administered"))))
         listed = unconfirmed.read().withColumn("is_listed", F.lit(True))
         arrived = batch.filter("is_drug").select(*LIST_COLUMNS, F.lit(False).alias("is_listed"))
-        verdicts = _check_confirmations(listed.union(arrived), administrations.read())
+        near_batch = covers_dates_of(_with_nearby_periods(batch.select("event_date").distinct()), "period_start")
+        verdicts = _check_confirmations(
+            _with_nearby_periods(listed.union(arrived)).filter(near_batch),
+            _merge_periods(administrations.read().filter(near_batch)),
+        )
         changes = checkpointed(verdicts.filter(F.col("is_listed") == F.col("is_confirmed")))
         additions = changes.filter(~F.col("is_confirmed")).select(LIST_COLUMNS)
         unconfirmed.upsert(additions, dropped_keys=changes.filter("is_confirmed"))
 
-    run_stream(records, apply_batch, f"{unconfirmed.path}_checkpoint")
+    run_stream(records, update_list, f"{unconfirmed.path}_checkpoint")
     return unconfirmed.read()
 
 
@@ -64,40 +74,37 @@ def _index_by_role(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _period(day: str) -> Column:
-    """Periods are just so long that any two days of one lie within the limit of each other."""
-    return F.floor(F.unix_date(day) / (CONFIRM_WITHIN_DAYS + 1))
+def _period_start() -> Column:
+    return F.date_sub("event_date", F.pmod(F.unix_date("event_date"), F.lit(PERIOD_DAYS)))
 
 
-def _summarise_periods(administrations: DataFrame) -> DataFrame:
-    """All that matters about a period's administrations: the span of their dates and of their ids."""
-    return (
-        administrations.withColumn("period", _period("event_date"))
-        .groupBy(PERIOD_KEY)
-        .agg(*_spans("event_date", "event_date", "observation_id", "observation_id"))
-    )
+def _as_periods(administrations: DataFrame) -> DataFrame:
+    spans = {
+        "first_date": F.col("event_date"),
+        "last_date": F.col("event_date"),
+        "first_id": F.col("observation_id"),
+        "last_id": F.col("observation_id"),
+    }
+    return administrations.withColumns({"period_start": _period_start(), **spans})
 
 
-def _spans(first_date: str, last_date: str, first_id: str, last_id: str) -> list[Column]:
-    return [
-        F.min(first_date).alias("first_date"),
-        F.max(last_date).alias("last_date"),
-        F.min(first_id).alias("first_id"),
-        F.max(last_id).alias("last_id"),
-    ]
+def _merge_periods(periods: DataFrame) -> DataFrame:
+    return periods.groupBy(PERIOD_KEY).agg(
+        *(F.min(name).alias(name) for name in ("first_date", "first_id")),
+        *(F.max(name).alias(name) for name in ("last_date", "last_id")),
+    )
 
 
-def _check_confirmations(drug_records: DataFrame, periods: DataFrame) -> DataFrame:
-    """One row per distinct drug record with ``is_confirmed``.
+def _with_nearby_periods(records: DataFrame) -> DataFrame:
+    starts = (F.date_add(_period_start(), days) for days in (-PERIOD_DAYS, 0, PERIOD_DAYS))
+    return records.withColumn("period_start", F.explode(F.array(*starts)))
 
-    Each is compared with three summaries, those of its own period and the two next to it, however
-    many administrations its patient has.
-    """
-    periods = periods.groupBy(PERIOD_KEY).agg(*_spans("first_date", "last_date", "first_id", "last_id"))
-    own_period, own_id = _period("event_date"), F.col("observation_id")
-    probes = drug_records.withColumn("period", F.explode(F.sequence(own_period - 1, own_period + 1)))
-    days_apart = F.greatest(F.datediff("first_date", "event_date"), F.datediff("event_date", "last_date"))
+
+def _check_confirmations(probes: DataFrame, periods: DataFrame) -> DataFrame:
+    """One row per distinct drug record among the ``probes``, with ``is_confirmed``."""
+    own_id = F.col("observation_id")
     has_other_record = (F.col("first_id") != own_id) | (F.col("last_id") != own_id)
+    days_apart = F.greatest(F.datediff("first_date", "event_date"), F.datediff("event_date", "last_date"))
     confirms = (has_other_record & (days_apart <= CONFIRM_WITHIN_DAYS)).eqNullSafe(True)
     return (
         salted_join(probes, periods, PERIOD_KEY, "left", hot_key_test(probes, PERIOD_KEY))

@@ -8,12 +8,12 @@ the stored rows of its own days.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import utc_date
 from doseledger.operators.joins import hashed_join
-from doseledger.operators.lookups import as_lookup
+from doseledger.operators.lookups import as_lookup, covers_dates_of
 from doseledger.plans.doses.events import classify_records
 from doseledger.plans.schedule import index_by_series
 from doseledger.plans.snapshot import Snapshot, as_records
@@ -44,7 +44,7 @@ def stream_vaccine_events(
     events.create_if_missing(classify_records(snapshot, records, index, IDENTITY_COLUMNS).schema)
 
     def append_events(batch: DataFrame) -> None:
-        new_records = _not_yet_stored(batch, events.read().filter(_entered_on_days_of(batch)))
+        new_records = _not_yet_stored(batch, events.read().filter(covers_dates_of(batch, "recorded_date")))
         events.append(classify_records(snapshot, new_records, index, IDENTITY_COLUMNS))
 
     run_stream(records, append_events, f"{events.path}_checkpoint")
@@ -70,7 +70,7 @@ def stream_daily_activity(spark: SparkSession, source: Folders, output_dir: Fold
     activity.create_if_missing(_count_activity(records, index).schema)
 
     def update_counts(batch: DataFrame) -> None:
-        on_touched_days = _entered_on_days_of(batch)
+        on_touched_days = covers_dates_of(batch, "recorded_date")
         seen.append(_not_yet_stored(batch, seen.read().filter(on_touched_days)))
         activity.upsert(_count_activity(seen.read().filter(on_touched_days), index))
 
@@ -84,13 +84,6 @@ def _vaccine_feed(spark: SparkSession, source: Folders, index: DataFrame) -> Dat
     return hashed_join(feed, index, "code", "semi").withColumn("recorded_date", utc_date("recorded_at"))
 
 
-def _entered_on_days_of(batch: DataFrame) -> Column:
-    """True on the batch's days of entry. As a literal list they let the Parquet reader skip other days."""
-    days = batch.select("recorded_date").distinct().collect()
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for (day,) in days)
-    return F.expr(f"recorded_date IN ({literals})") if days else F.lit(False)
-
-
 def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.distinct().join(stored, "observation_id", "anti")
 

@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseledger.jobs.incremental import narrowed_snapshot, patients_named_in, replaced_records, vaccine_records
 from doseledger.operators.changes import never_changed, overlay, unapplied_changes
 from doseledger.plans.series.events import SERIES_KEY
 from doseledger.plans.series.status import series_report
 from doseledger.plans.snapshot import Snapshot
+from doseledger.plans.touched import narrowed_snapshot, patients_named_in, states_of, vaccine_records
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
@@ -24,8 +24,8 @@ def stream_series_status(
     """Keep a stored ``series_status_report`` current from ``observation_changes``, and return it.
 
     A correction can lower a status, so statuses cannot be updated from the changes alone. The job keeps
-    the vaccine records in a table of their own, where one patient's may span any number of files, and
-    each batch recomputes the patients who gained or lost a record.
+    the vaccine records in ``series_status_records``, and each batch recomputes from them the rows in
+    ``series_status`` of the patients who gained or lost a record.
     """
     folder = output_folder(spark, output_dir)
     snapshot = Snapshot(spark, source, as_of)
@@ -42,7 +42,7 @@ def stream_series_status(
     def apply_batch(batch: DataFrame) -> None:
         stored = records.read()
         updates = checkpointed(unapplied_changes(batch, stored, "observation_id"))
-        touched = patients_named_in(replaced_records(stored, updates), vaccine_records(updates, index))
+        touched = patients_named_in(states_of(stored, updates), vaccine_records(updates, index))
         updated = overlay(stored, updates, "observation_id")
         changed = narrowed_snapshot(snapshot, touched, snapshot.table("patient_identifiable"), updated)
         # Statuses first: until the records are written too, a replay finds the same updates to apply.

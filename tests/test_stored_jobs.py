@@ -117,8 +117,10 @@ def test_an_incremental_update_writes_only_the_touched_patients(spark, tmp_path)
         ("newcomer", "Completed"),
         ("receiver", "Completed"),
     ]
-    (update,) = (tmp_path / "out").rglob("version=2")
-    assert set(pq.read_table(update)["patient_id"].to_pylist()) == {"donor", "receiver", "leaver", "newcomer"}
+    doseledger.status_report_incremental(spark, source, tmp_path / "out")
+    table = StoredTable(spark, tmp_path / "out/incremental/2024-01-31/vaccination_status_report")
+    written = [set(pq.read_table(folder)["patient_id"].to_pylist()) for folder in table.folders()[1:]]
+    assert written == [{"donor", "receiver", "leaver", "newcomer"}, set()]
 
 
 def test_an_incremental_report_follows_a_growing_feed(spark, awkward_dir, tmp_path):
@@ -128,6 +130,8 @@ def test_an_incremental_report_follows_a_growing_feed(spark, awkward_dir, tmp_pa
         "patient_changes": read("patient_changes").filter("change_id < 40"),
     }
     doseledger.status_report_incremental(spark, table_reader(spark, read, **earlier), tmp_path)
+    with stopping_while_writing("applied_changes"):
+        doseledger.status_report_incremental(spark, awkward_dir, tmp_path)
     for _ in range(2):
         report = doseledger.status_report_incremental(spark, awkward_dir, tmp_path)
         assert_matches_definition(report, awkward_dir, "status_report_incremental")

@@ -18,6 +18,8 @@ CODE_MEANINGS = {
 # The dose_number of a rule that is to be repeated every season.
 ANNUAL = "Annual"
 
+MAX_BIGINT = 2**63 - 1
+
 
 def own_codes() -> Column:
     """A rule's four codes in order of precedence, nulls included."""
@@ -35,10 +37,15 @@ def incompatible_codes() -> Column:
     return F.when(listed != "", F.split(listed, ",")).otherwise(F.array())
 
 
-def dose_count() -> Column:
-    """The doses that a rule stands for: its ``dose_number``, or 1 for a label such as Booster."""
+def required_records() -> Column:
+    """The administrations that complete a rule on its own: its ``dose_number``, or 1 for a label like Booster."""
     label = F.col("dose_number")
-    return F.when(label.rlike(r"\A[0-9]{1,9}\z"), label.try_cast("int")).otherwise(1)
+    return F.when(label.rlike(r"\A[0-9]+\z"), F.coalesce(label.try_cast("bigint"), F.lit(MAX_BIGINT))).otherwise(1)
+
+
+def dose_count() -> Column:
+    """The number that orders a rule within its series. There, more than nine digits count as a label too."""
+    return F.when(F.length("dose_number") <= 9, required_records().cast("int")).otherwise(1)
 
 
 def ascii_lower(code: Column) -> Column:

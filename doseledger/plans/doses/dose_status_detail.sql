@@ -4,9 +4,9 @@ SELECT patient_id, vaccine_id, vaccine_name, dose_number,
            exemption,
            if(wrong.code_used IS NULL, NULL, 'Incomplete Course'),
            if(administered_count IS NULL, 'Eligible and Due', NULL),
-           if(administered_count < dose_count, 'Missed', 'Completed')
+           if(administered_count < required_records, 'Missed', 'Completed')
        ) AS vaccination_status,
-       dose_count AS required_records,
+       required_records,
        coalesce(administered_count, 0) AS given_records,
        late_records,
        last_administered_date AS last_given_date, last_incorrect_date, eligible_again_date,

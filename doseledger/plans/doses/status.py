@@ -55,7 +55,7 @@ def dose_status_detail(spark: SparkSession, source: Source, as_of: date = DEFAUL
         "vaccine_name",
         "dose_number",
         "vaccination_status",
-        F.col("dose_count").alias("required_records"),
+        "required_records",
         F.zeroifnull("given_records").alias("given_records"),
         F.zeroifnull("late_administrations").alias("late_records"),
         "last_given_date",
@@ -75,7 +75,7 @@ def dose_statuses(snapshot: Snapshot) -> DataFrame:
         F.sum(F.when(is_out_of_schedule(), F.col("events"))).alias("late_administrations"),
     )
     doses = colocated_join(_reached_doses(snapshot, births), summaries, *DOSE_KEY, "left")
-    return doses.withColumns(status_columns(required=F.col("dose_count")))
+    return doses.withColumns(status_columns(F.col("required_records")))
 
 
 def _reached_doses(snapshot: Snapshot, births: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import age_on
 from doseledger.functions.events import is_refusal
+from doseledger.plans.schedule import position_for
 from doseledger.plans.series.events import SERIES_KEY, event_days, is_dose
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -17,10 +18,10 @@ from doseledger.sources.workspace import checkpointed
 
 YEAR_DAYS = 365
 
-# A dose from about four months on shows that the family came back after the first appointments.
-LATER_INFANCY_DAYS = 112
+# Beyond this, a longer mean delay says nothing more about a family.
+MAX_DELAY_DAYS = 60
 
-FEATURES = ["log_doses", "series_started", "series_refused", "came_back"]
+FEATURES = ["log_doses", "delay_days", "has_refused"]
 REGULARISATION = 0.01
 
 
@@ -29,9 +30,9 @@ def second_year_dropout_risk(
 ) -> DataFrame:
     """The ``risk`` that a child aged one or more gets no dose at all in their second year of life.
 
-    A logistic regression on the first year's doses and refusals is fitted to the patients born before
-    ``train_born_before``, and scores all the others. ``dropped_out`` is what happened, or null while the
-    second year is still running, so the result is also a held-out test of the model.
+    A logistic regression on the first year's doses, their mean delay and any refusal is fitted to the
+    patients born before ``train_born_before``, and scores all the others. ``dropped_out`` is what happened,
+    or null while the second year is still running, so the result is also a held-out test of the model.
     """
     children = checkpointed(_first_year_histories(Snapshot(spark, source, as_of)))
     is_training = F.col("date_of_birth") < train_born_before
@@ -43,23 +44,20 @@ def _first_year_histories(snapshot: Snapshot) -> DataFrame:
     """Each child's outcome and features. The features see only events dated before the first birthday."""
     age, dose = age_on("event_date"), is_dose(snapshot.as_of)
     in_first_year = age < YEAR_DAYS
+    rank = F.row_number().over(Window.partitionBy(*SERIES_KEY, dose).orderBy("event_date"))
+    delay = F.avg(F.when(dose & in_first_year, age - F.col("eligible_age_from_days"))).cast("int")
     histories = (
         event_days(snapshot)
         .filter(age < 2 * YEAR_DAYS)
-        .groupBy(SERIES_KEY)
-        .agg(
-            F.count_if(dose & in_first_year).alias("doses"),
-            F.bool_or(is_refusal() & in_first_year).alias("refused"),
-            F.bool_or(dose & in_first_year & (age >= LATER_INFANCY_DAYS)).alias("came_back"),
-            F.bool_or(dose & ~in_first_year).alias("stayed"),
-        )
+        .withColumn("rank", rank)
+        .join(snapshot.schedule.rules, "series_id")
+        .filter(F.col("dose_position") == position_for("rank"))
         .groupBy("patient_id")
         .agg(
-            F.sum("doses").cast("int").alias("first_year_doses"),
-            F.count_if(F.col("doses") > 0).alias("series_started"),
-            F.count_if("refused").alias("series_refused"),
-            F.bool_or("came_back").cast("int").alias("came_back"),
-            F.bool_or("stayed").cast("int").alias("stayed"),
+            F.count_if(dose & in_first_year).cast("int").alias("first_year_doses"),
+            F.least(F.greatest(delay, F.lit(0)), F.lit(MAX_DELAY_DAYS)).alias("delay_days"),
+            F.bool_or(is_refusal() & in_first_year).cast("int").alias("has_refused"),
+            F.bool_or(dose & ~in_first_year).cast("int").alias("stayed"),
         )
     )
     return (

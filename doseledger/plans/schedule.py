@@ -11,7 +11,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.codes import dose_count, exact_spelling, incompatible_codes, kind_at, own_codes
+from doseledger.functions.codes import (
+    dose_count,
+    exact_spelling,
+    incompatible_codes,
+    kind_at,
+    own_codes,
+    required_records,
+)
 from doseledger.functions.events import Kind, kind_labels
 from doseledger.operators.lookups import as_lookup
 from doseledger.sources.tables import TableReader, conform
@@ -66,10 +73,10 @@ class Schedule:
 
 
 def describe_doses(schedule: DataFrame) -> DataFrame:
-    """Add to each rule its ``dose_count``, and the sorted ``codes`` and ``reasons`` that its events can show."""
+    """Add to each rule its ``required_records``, and the sorted ``codes`` and ``reasons`` that its events can show."""
     return schedule.withColumns(
         {
-            "dose_count": dose_count(),
+            "required_records": required_records(),
             "codes": F.sort_array(own_codes()),
             "reasons": F.array("incompatible_explanation"),
         }

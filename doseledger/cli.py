@@ -13,8 +13,6 @@ from doseledger.session import start_session
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import InputError
 
-log = logging.getLogger(__name__)
-
 PREVIEW_ROWS = 20
 
 
@@ -73,10 +71,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if arguments.output is None:
         result.show(PREVIEW_ROWS, truncate=False)
-        return
-    if not _stores_tables(job):
+    elif not _stores_tables(job):
         StoredTable(spark, f"{arguments.output}/{arguments.job}").replace(result)
-    log.info("%s finished; its tables are in %s", arguments.job, arguments.output)
 
 
 def _summary(documented: object) -> str:

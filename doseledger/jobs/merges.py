@@ -82,7 +82,7 @@ def patient_register_history(spark: SparkSession, source: Source, output_dir: Fo
     table.replace(
         versions.select(
             "patient_id",
-            "version_no",
+            F.col("version_no").cast("int"),
             "state.*",
             "change_id",
             F.col("updated_at").alias("valid_from"),

@@ -11,6 +11,7 @@ def hashed_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     """An inner, left, semi or anti join that finds its matches by a 64-bit hash of the key columns.
 
     Spark probes a broadcast table, and sorts, much faster by one number than by text or several columns.
+    The keys themselves are still compared, and must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     their_keys = {key: f"_their_{key}" for key in keys}

@@ -18,18 +18,22 @@ def computed_once(table: DataFrame) -> DataFrame:
 
     It is kept in memory if it proves to be within the row and byte bounds, and is checkpointed if not.
     """
-    spark = table.sparkSession
-    max_rows = min(MAX_LOOKUP_ROWS, BROADCAST_ROWS.of(spark))
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_LOOKUP_BYTES:
-        return checkpointed(table)
-    return spark.createDataFrame(head)
+    small = _in_memory(table)
+    return checkpointed(table) if small is None else small
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
-    """``computed_once``, marked for broadcast if it proved small. Whatever is selected from it keeps the mark."""
-    computed = computed_once(table)
-    return F.broadcast(computed) if computed.isLocal() else computed
+    """Like ``computed_once``, but a small table, and whatever is selected from it, is marked for broadcast."""
+    small = _in_memory(table)
+    return checkpointed(table) if small is None else F.broadcast(small)
+
+
+def _in_memory(table: DataFrame) -> DataFrame | None:
+    """A copy of the whole table in memory, or None if it is too large."""
+    max_rows = min(MAX_LOOKUP_ROWS, BROADCAST_ROWS.of(table.sparkSession))
+    head = table.limit(max_rows + 1).toArrow()
+    fits = head.num_rows <= max_rows and head.nbytes <= MAX_LOOKUP_BYTES
+    return table.sparkSession.createDataFrame(head) if fits else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:

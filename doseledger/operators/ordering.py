@@ -30,7 +30,7 @@ def number_rows(
     is_hot: Column | None,
     neighbours: Neighbours | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1 as column ``name``, and fetch values from neighbouring rows.
+    """Number each group's rows from 1 as bigint column ``name``, and fetch values from neighbouring rows.
 
     This gives what ``row_number``, ``lag`` and ``lead`` give, but the groups that meet ``is_hot``
     are sorted by many tasks instead of one. ``order`` must have no ties within a group.
@@ -51,7 +51,7 @@ def _number_in_one_task(
 ) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     fetched = {alias: F.lead(column, distance).over(window) for alias, (column, distance) in neighbours.items()}
-    return rows.withColumns({name: F.row_number().over(window), **fetched})
+    return rows.withColumns({name: F.row_number().over(window).cast("bigint"), **fetched})
 
 
 def _number_in_slices(
@@ -69,5 +69,5 @@ def _number_in_slices(
     sizes = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("size"), F.max("_place").alias("end"))
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
     offsets = as_lookup(sizes.select("_group", "_slice", (rows_so_far - F.col("end")).alias("_offset")))
-    number = (F.col("_place") + F.col("_offset")).cast("int")
+    number = F.col("_place") + F.col("_offset")
     return hashed_join(sliced, offsets, ["_group", "_slice"]).select(*rows.columns, "_group", number.alias(name))

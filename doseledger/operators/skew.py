@@ -1,5 +1,6 @@
 """Finding keys with very many rows, and spreading them over many tasks."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from doseledger.operators.joins import hashed_join
 from doseledger.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
+log = logging.getLogger(__name__)
+
 # Any key outside the largest thousand holds under a thousandth of the rows and is shuffled as usual.
 MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -24,6 +27,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key_hash = F.xxhash64(*keys)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
     hot = sampled.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    log.info("Found %d hot values of %s", len(hot), ", ".join(keys))
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 

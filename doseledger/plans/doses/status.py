@@ -38,9 +38,9 @@ def vaccination_status_report(spark: SparkSession, source: Source, as_of: date =
     A dose has one row per administration recorded for it, which differ only in ``out_of_schedule``,
     or one row if there is none. The rows are also published as the view ``vaccination_status_report``.
     """
-    statuses = dose_statuses(Snapshot(spark, source, as_of))
-    report_rows(statuses).createOrReplaceTempView(REPORT_VIEW)
-    return report_rows(statuses, REPORT_ORDER)
+    report = report_rows(dose_statuses(Snapshot(spark, source, as_of)), REPORT_ORDER)
+    report.createOrReplaceTempView(REPORT_VIEW)
+    return report
 
 
 def dose_status_detail(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -67,7 +67,10 @@ def dose_status_detail(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 
 def dose_statuses(snapshot: Snapshot) -> DataFrame:
-    """One status per patient and rule whose age is reached, with the counts that ``report_rows`` needs."""
+    """One status per patient and rule whose age is reached, with the counts that ``report_rows`` needs.
+
+    The observations are read once, and the list of reached doses is never shuffled.
+    """
     births = registration_counts(snapshot, "date_of_birth", "age_days").repartition("patient_id")
     summaries = summarise_doses(
         counted_events(snapshot, births),

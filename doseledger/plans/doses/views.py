@@ -27,8 +27,8 @@ STATUS_SUMMARY_SQL = f"""
 def publish_views(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish events, eligibility and status as session views, and summarise the statuses per vaccine.
 
-    The views are named after the jobs that give the same rows. They store nothing, and publishing
-    again replaces them.
+    The views are named after the jobs that give the same rows. They store nothing, have no row
+    order, and are replaced by publishing again.
     """
     for name, rows in dose_results(Snapshot(spark, source, as_of)).items():
         rows.createOrReplaceTempView(name)

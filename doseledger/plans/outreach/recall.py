@@ -34,6 +34,7 @@ def recall_list(
     patients = checkpointed(_patients_to_invite(snapshot))
     is_long_list = hot_key_test(patients, ["practice_id"])
     calls = number_rows(patients, ["practice_id"], ["deadline", "patient_id"], "call_order", is_long_list)
+    calls = calls.withColumn("call_order", F.col("call_order").cast("int"))
     # Ranges let several tasks write one long list, and keep its files in call order too.
     in_order = calls.repartitionByRange(SHUFFLE_PARTITIONS.of(spark), *LIST_ORDER).sortWithinPartitions(*LIST_ORDER)
 

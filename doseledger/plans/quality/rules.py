@@ -1,6 +1,5 @@
 """Checks on the schedule in force and on its proposed next edition."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,6 @@ from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
 from doseledger.sources.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
 
 def schedule_validation(spark: SparkSession, source: Source) -> DataFrame:
     """The ``schedule_findings`` of the current edition and of the one proposed in ``schedule_file``."""
@@ -127,7 +124,6 @@ def schedule_change_impact(
     proposal = computed_once(_proposed_rules(current))
     findings = StoredTable(spark, f"{output_folder(spark, output_dir)}/proposed_schedule_findings")
     findings.replace(schedule_findings({"proposed": proposal}, current.schedule.known_codes))
-    log.info("Findings on the proposed schedule are in %s", findings.path)
 
     now, proposed = F.col("now"), F.col("proposed")
     counts = (

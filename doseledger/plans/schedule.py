@@ -168,7 +168,12 @@ def _lockout_terms() -> Column:
 
 
 def _as_index(meanings: DataFrame, *own_columns: str) -> DataFrame:
-    """Select the columns that both indexes have."""
+    """Select the columns that both indexes have.
+
+    ``lockout_months`` and ``incomplete_reason`` are null unless the code is a wrong product. ``code_no``
+    and ``reason_no`` are places in the sorted ``codes`` and ``reasons`` of the rule or series: they sort
+    like the texts, and stand in for them through shuffles.
+    """
     return meanings.select(
         "code",
         "code_used",

@@ -29,7 +29,7 @@ def dose_sequence(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
         "patient_id",
         "event_type",
         "event_date",
-        "dose_rank",
+        F.col("dose_rank").cast("int"),
         "vaccine_id",
         "dose_number",
     )

@@ -3,10 +3,11 @@
 Every write goes to a new folder, ``<table>/version=<n>``, and counts only once a marker file stands
 in it. A version is either the whole table or a part that adds to the versions before it. Nothing is
 overwritten or deleted, so a job can stop at any point and queries that are still reading an older
-version carry on undisturbed. A table has one writer at a time.
+version carry on undisturbed. A table has one writer at a time, and no column named ``version``.
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.sources.files import Files, Folder
 
+log = logging.getLogger(__name__)
+
 WHOLE, PART = "whole", "part"
 
 # Reading has to join upserted parts to the last whole version, so this many are folded into a new one.
@@ -135,3 +138,4 @@ class StoredTable:
             layout = self._layout | {"schema": schema.jsonValue()}
             self._files.create(f"version={version.number}/_layout.json", json.dumps(layout))
         self._files.create(f"version={version.number}/_finished.{version.kind}.{version.label}".rstrip("."))
+        log.info("Stored %s (%s)", self._folder(version), version.kind)

@@ -2,12 +2,14 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import doseledger
-from doseledger.settings import STREAM_FILES_PER_BATCH
+from doseledger.settings import STREAM_FILES_PER_BATCH, STREAM_INTERVAL_SECONDS
 from doseledger.streaming.feeds import STATE_STORE_OPTIONS
 from tests.builders import patient, record, rows, write_tables
 from tests.clinic import write_clinic
@@ -28,7 +30,10 @@ class Arrivals:
         """Each file is stamped a year older than the one before, as if restored from a backup."""
         for _ in range(files):
             stamp = len(self.waiting) * 365 * 86_400
-            os.utime(shutil.copy(self.waiting.pop(), self.inbox), (stamp, stamp))
+            copy = Path(shutil.copy(self.waiting.pop(), self.source))
+            os.utime(copy, (stamp, stamp))
+            # Linking makes the file appear whole, as a running stream requires.
+            (self.inbox / copy.name).hardlink_to(copy)
 
 
 @pytest.fixture
@@ -80,6 +85,23 @@ def test_a_stream_can_start_empty_and_ignores_a_record_sent_again_in_a_later_run
     assert session.conf.getAll.keys().isdisjoint(STATE_STORE_OPTIONS)
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(session, awkward_dir, tmp_path):
+    session.conf.set(STREAM_INTERVAL_SECONDS.key, 1)
+    arrivals = Arrivals(awkward_dir, "observation", tmp_path / "in")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(doseledger.stream_daily_activity, session, arrivals.source, tmp_path / "out")
+        while not session.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            arrivals.deliver(3)
+            query.processAllAvailable()
+            assert not job.done()
+        finally:
+            query.stop()
+        assert_matches_definition(job.result(), awkward_dir, "stream_daily_activity")
+
+
 def test_an_alert_follows_the_newest_change_whatever_arrives_last(session, tmp_path):
     child = patient("child", 200)
     wrong = record(child, "TRIO_DRUG", 60)

@@ -28,7 +28,8 @@ from doseledger.plans.models.segments import patient_uptake_segments
 from doseledger.plans.outreach.contacts import missed_opportunities, zero_dose_patients
 from doseledger.plans.outreach.follow_up import doses_after_contraindication, lockout_periods, refusal_reversals
 from doseledger.plans.outreach.recall import recall_list
-from doseledger.plans.planning.catch_up import catch_up_plan, catch_up_visit_bundles
+from doseledger.plans.planning.appointments import catch_up_visit_bundles
+from doseledger.plans.planning.catch_up import catch_up_plan
 from doseledger.plans.planning.courses import course_progress, next_dose_due
 from doseledger.plans.planning.outlook import eligibility_rollover, upcoming_dose_demand
 from doseledger.plans.planning.seasons import annual_season_status
@@ -86,8 +87,8 @@ __all__ = [
     "lockout_periods",
     "recall_list",
     # Planning
-    "catch_up_plan",
     "catch_up_visit_bundles",
+    "catch_up_plan",
     "next_dose_due",
     "course_progress",
     "upcoming_dose_demand",

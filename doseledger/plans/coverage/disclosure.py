@@ -21,6 +21,9 @@ def publishable_coverage_tables(
     hidden so that no hidden row, and no unsafe sum of hidden rows, can be found by subtracting the
     published rows from the totals above them. Hidden rows stay in the table, ``suppressed`` and with
     null figures; the table does not say which of the two reasons applied.
+
+    This protects one edition against exact subtraction. It does not stop a reader from bounding a hidden
+    figure, or from comparing the editions of different dates.
     """
     areas = suppress_areas(_area_counts(Snapshot(spark, source, as_of)), min_count)
     figures = {

@@ -1,13 +1,11 @@
-"""Dates for the doses that patients still lack, and appointments that bundle them."""
+"""Dates for the doses that patients still lack."""
 
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.dates import date_at_age
-from doseledger.functions.text import id_list
 from doseledger.plans.series.events import SERIES_KEY
 from doseledger.plans.series.ledger import had_dose, is_exempt, rule_grid, series_facts
 from doseledger.plans.snapshot import Snapshot
@@ -21,12 +19,12 @@ def catch_up_plan(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_
     Series that were refused or are contraindicated are left out. ``planned_date`` is null for a dose
     that cannot be given by its ``deadline``, and for all later doses of that series.
     """
-    return _planned_doses(Snapshot(spark, source, as_of)).select(
+    return planned_doses(Snapshot(spark, source, as_of)).select(
         "patient_id", "vaccine_id", "series_id", "dose_position", "planned_date", "deadline"
     )
 
 
-def _planned_doses(snapshot: Snapshot) -> DataFrame:
+def planned_doses(snapshot: Snapshot) -> DataFrame:
     """Plan each series' missing doses in order, without a loop.
 
     ``offset`` is the least number of days from the last dose given to this one. Moved back by its
@@ -47,89 +45,3 @@ def _planned_doses(snapshot: Snapshot) -> DataFrame:
         .withColumn("planned_date", F.date_add(F.max(bound).over(so_far), "offset"))
         .withColumn("planned_date", F.when(in_time, F.col("planned_date")))
     )
-
-
-@dataclass(frozen=True)
-class VisitPolicy:
-    """What makes a set of appointments acceptable. Each limit yields only to save a dose from expiring.
-
-    Attributes:
-        max_doses: the most doses given at one visit.
-        max_wait_days: the longest that a new visit is put off so that other doses can join it.
-        min_days_apart: the least gap between a patient's visits.
-    """
-
-    max_doses: int = 4
-    max_wait_days: int = 28
-    min_days_apart: int = 7
-
-
-def catch_up_visit_bundles(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: VisitPolicy = VisitPolicy()
-) -> DataFrame:
-    """Bundle the doses of ``catch_up_plan`` into few appointments: one row per patient and visit.
-
-    Every dose that the plan can date is booked exactly once, no earlier than planned, by its deadline,
-    and at least its minimum interval after the dose before it. ``longest_wait_days`` is the most that
-    a dose of the visit was put off, and ``over_limit`` marks a visit that exceeds ``max_doses`` because
-    a dose would otherwise expire.
-
-    Doses are booked one by one, most pressing first, into the earliest suitable visit so far or else a
-    new one. A patient has at most one dose per rule, so this runs within a row.
-    """
-    queues = (
-        _bookable_doses(Snapshot(spark, source, as_of), policy)
-        .groupBy("patient_id", "practice_id")
-        .agg(F.sort_array(F.collect_list("dose")).alias("queue"))
-    )
-    nothing_booked = F.array().cast(f"array<{_BOOKING}>")
-    bookings = F.aggregate("queue", nothing_booked, lambda booked, dose: _book(booked, dose, policy))
-    visits = (
-        queues.select("patient_id", "practice_id", F.inline(bookings))
-        .groupBy("patient_id", "practice_id", "visit_date")
-        .agg(
-            F.count("*").cast("int").alias("doses"),
-            id_list(F.collect_list("vaccine_id")).alias("vaccine_ids"),
-            F.min("deadline").alias("deadline"),
-            F.max(F.datediff("visit_date", "planned_date")).alias("longest_wait_days"),
-        )
-    )
-    visit_no = F.row_number().over(Window.partitionBy("patient_id").orderBy("visit_date"))
-    return visits.withColumns({"over_limit": F.col("doses") > policy.max_doses, "visit_no": visit_no})
-
-
-_BOOKING = "struct<visit_date:date, series_id:bigint, vaccine_id:bigint, planned_date:date, deadline:date>"
-
-
-def _bookable_doses(snapshot: Snapshot, policy: VisitPolicy) -> DataFrame:
-    """The dated doses as structs that sort most pressing first, which keeps each series in order.
-
-    ``last_chance`` is the latest day that still leaves time for the series' later doses.
-    """
-    from_here_on = (
-        Window.partitionBy(SERIES_KEY).orderBy("dose_position").rowsBetween(0, Window.unboundedFollowing)
-    )
-    last_chance = F.date_add(F.min(F.date_sub("deadline", "offset")).over(from_here_on), "offset")
-    wait_until = F.least("last_chance", F.date_add("planned_date", policy.max_wait_days)).alias("wait_until")
-    dose = F.struct(wait_until, "last_chance", "vaccine_id", "series_id", "planned_date", "deadline", "gap_days")
-    dated = _planned_doses(snapshot).filter(F.isnotnull("planned_date"))
-    return dated.withColumn("last_chance", last_chance).select("patient_id", "practice_id", dose.alias("dose"))
-
-
-def _book(booked: Column, dose: Column, policy: VisitPolicy) -> Column:
-    """Add one dose to a patient's bookings."""
-    days = booked["visit_date"]
-    same_series = F.filter(booked, lambda other: other["series_id"] == dose["series_id"])
-    ready = F.greatest(dose["planned_date"], F.date_add(F.array_max(same_series["visit_date"]), dose["gap_days"]))
-
-    def suits(day: Column) -> Column:
-        has_room = F.size(F.filter(days, lambda other: other == day)) < policy.max_doses
-        return day.between(ready, dose["last_chance"]) & has_room
-
-    worth_waiting_for = F.filter("queue.planned_date", lambda day: day <= dose["wait_until"])
-    new_visit = F.greatest(
-        ready, F.array_max(worth_waiting_for), F.date_add(F.array_max(days), policy.min_days_apart)
-    )
-    visit_date = F.coalesce(F.array_min(F.filter(days, suits)), F.least(new_visit, dose["last_chance"]))
-    booking = F.struct(visit_date, dose["series_id"], dose["vaccine_id"], dose["planned_date"], dose["deadline"])
-    return F.concat(booked, F.array(booking.cast(_BOOKING)))

@@ -6,7 +6,7 @@ from itertools import pairwise, product
 import pytest
 
 import doseledger
-from doseledger.plans.planning.catch_up import VisitPolicy
+from doseledger.plans.planning.appointments import VisitPolicy
 from tests.builders import codes_of, days_ago, lookup, patient, rows, rule
 from tests.clinic import write_clinic
 from tests.compare import defined_rows
@@ -45,6 +45,15 @@ def test_every_planned_dose_is_booked_once_within_its_limits(spark, request, tab
     assert sum(visit.over_limit for visit in visits) <= len(visits) / 100
 
 
+def test_bundling_saves_visits_within_the_longest_wait(spark, sample_dir):
+    plan = {(dose["patient_id"], dose["planned_date"]) for dose in defined_rows(sample_dir, "catch_up_plan")}
+    unbundled = Counter(patient_id for patient_id, day in plan if day)
+    policy = VisitPolicy(max_doses=99, min_days_apart=1)
+    visits = doseledger.catch_up_visit_bundles(spark, sample_dir, policy=policy).collect()
+    assert Counter(visit.patient_id for visit in visits) < unbundled
+    assert max(visit.longest_wait_days for visit in visits) <= policy.max_wait_days
+
+
 def test_short_waits_give_as_few_visits_as_trying_every_date(spark, tmp_path):
     schedule = [
         rule(1, "A", "1", 50, 140),

@@ -1,7 +1,7 @@
 """Plain SQL definitions of the results.
 
 Beside the code of each job with an exact result lies a ``.sql`` file that states that result as
-directly as possible, in DuckDB's dialect, for the default reporting date and with no regard for speed.
+directly as possible, in DuckDB's dialect, for the default settings and with no regard for speed.
 Spark never runs them; the tests hold the jobs to them.
 
 A first line ``-- uses: a, b`` names the definitions that a file builds on. ``a AS observation`` makes

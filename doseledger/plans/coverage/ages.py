@@ -49,8 +49,8 @@ def series_dropout(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS
 
     Only patients past the dose's maximum age count, by birth year, so the figures are final.
     """
-    snapshot = Snapshot(spark, source, as_of)
     position = F.col("dose_position")
+    snapshot = Snapshot(spark, source, as_of).for_series_with(position > 1)
     later_rules = snapshot.schedule.rules.filter(position > 1)
     too_old = F.col("maximum_age_days").cast("long") + 1
     return (

@@ -67,7 +67,7 @@ def lockout_periods(spark: SparkSession, source: Source, as_of: date = DEFAULT_A
     A period runs from ``locked_from`` up to, but not including, ``eligible_again_date``. Lockouts merge
     if they overlap or one starts on the day that another ends.
     """
-    snapshot = Snapshot(spark, source, as_of)
+    snapshot = Snapshot(spark, source, as_of).for_series_with(F.col("ineligibility_period_months") > 0)
     start, end = F.col("locked_from"), F.col("eligible_again_date")
     during = F.filter("dose_dates", lambda day: (day >= start) & (day < end))
     afterwards = F.filter("dose_dates", lambda day: day >= end)

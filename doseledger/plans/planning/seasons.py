@@ -21,8 +21,9 @@ def annual_season_status(spark: SparkSession, source: Source, as_of: date = DEFA
     Only the events dated in a season count for it, so one dose or one refusal does not settle the
     vaccine for good. A season without events is Missed, or due if it is the current one.
     """
-    snapshot = Snapshot(spark, source, as_of)
-    annual_rules = snapshot.schedule.rules.filter(F.col("dose_number") == ANNUAL)
+    is_annual = F.col("dose_number") == ANNUAL
+    snapshot = Snapshot(spark, source, as_of).for_series_with(is_annual)
+    annual_rules = snapshot.schedule.rules.filter(is_annual)
 
     first_age, last_age = F.col("eligible_age_from_days"), F.least("maximum_age_days", "age_days")
     seasons = F.sequence(season_of(date_at_age(first_age)), season_of(date_at_age(last_age)))
@@ -36,7 +37,6 @@ def annual_season_status(spark: SparkSession, source: Source, as_of: date = DEFA
     season_events = (
         series_records(snapshot)
         .filter(day <= as_of)
-        .join(annual_rules, "series_id", "semi")
         .groupBy(*SERIES_KEY, season_of(day).alias("season"))
         .agg(F.max(F.when(is_given(), day)).alias("date_vaccinated"), *status_aggregates(F.lit(1)))
     )

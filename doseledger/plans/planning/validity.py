@@ -24,9 +24,10 @@ def dose_interval_violations(spark: SparkSession, source: Source, as_of: date =
     The gap runs from the previous dose whether or not that one was valid; ``valid_dose_evaluation``
     takes the stricter view.
     """
+    snapshot = Snapshot(spark, source, as_of).for_series_with(F.col("minimum_interval_days") > 0)
     days_short = F.col("minimum_interval_days") - F.col("gap_days")
     return (
-        ranked_doses(Snapshot(spark, source, as_of))
+        ranked_doses(snapshot)
         .filter(days_short > 0)
         .select(
             *SERIES_KEY,

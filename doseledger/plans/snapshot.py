@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.codes import exact_spelling
@@ -14,7 +14,7 @@ from doseledger.operators.lookups import fits_broadcast
 from doseledger.operators.ordering import first_row
 from doseledger.operators.ranges import Bands, range_join
 from doseledger.operators.skew import hot_key_test, salted_join
-from doseledger.plans.schedule import Schedule
+from doseledger.plans.schedule import Schedule, group_into_series
 from doseledger.settings import AGE_LIMIT_DAYS, DEFAULT_AS_OF
 from doseledger.sources.tables import Source, conform, table_reader
 
@@ -58,6 +58,12 @@ class Snapshot:
             other.schedule = self.schedule
         return other
 
+    def for_series_with(self, rule_condition: Column) -> "Snapshot":
+        """Keep only the series in which some rule meets the condition. The others' records are never shuffled."""
+        is_wanted = F.bool_or(rule_condition).over(Window.partitionBy("vaccine_name"))
+        rules = group_into_series(self.schedule.table).withColumn("is_wanted", is_wanted)
+        return self.replacing(immunisation_schedule=rules.filter("is_wanted"))
+
     def table(self, name: str, *columns: str) -> DataFrame:
         """The named columns of an input table, or all of them, checked against their declared types."""
         return conform(self._read_table(name), name, columns)

@@ -14,7 +14,7 @@ from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Folders
 from doseledger.sources.workspace import checkpointed, output_folder
-from doseledger.streaming.feeds import read_feed, run_stream
+from doseledger.streaming.feeds import arrived_so_far, read_feed, run_stream
 
 ALERT_KEY = ["observation_id", "series_id"]
 ALERT_DETAILS = ("patient_id", "code_used", "event_date", "eligible_again_date")
@@ -29,7 +29,9 @@ def stream_wrong_product_alerts(
     cohort patient. The alert has the details of the newest such change. It is open while that is
     also the observation's newest change of all, and withdrawn once a correction or deletion follows.
     """
-    snapshot = Snapshot(spark, source, as_of)
+    # The feed stands in for the observations, so that busy patients are looked for in it.
+    feed_so_far = arrived_so_far(spark, source, "observation_changes")
+    snapshot = Snapshot(spark, source, as_of).replacing(observation=feed_so_far)
     changes = read_feed(spark, source, "observation_changes", ["change_id", *RECORD_COLUMNS])
     records = hashed_join(as_records(changes), snapshot.schedule.series_index(is_wrong_product()), "code")
     wrong = snapshot.join_patients(records, snapshot.cohort, "semi").withColumn("eligible_again_date", lockout_end())

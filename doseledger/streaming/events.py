@@ -23,7 +23,7 @@ from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Folders
 from doseledger.sources.workspace import output_folder
-from doseledger.streaming.feeds import read_feed, run_stream
+from doseledger.streaming.feeds import empty_batch, read_feed, run_stream
 
 IDENTITY_COLUMNS = ("observation_id", "recorded_at", "recorded_date")
 ACTIVITY_KEY = ["recorded_date", "vaccine_name", "event_type"]
@@ -41,13 +41,15 @@ def stream_vaccine_events(
     index = snapshot.schedule.dose_index()
     records = _vaccine_feed(spark, source, index)
     events = StoredTable(spark, f"{output_folder(spark, output_dir)}/streamed_vaccine_events")
-    events.create_if_missing(classify_records(snapshot, records, index, IDENTITY_COLUMNS).schema)
 
     def append_events(batch: DataFrame) -> None:
-        new_records = _not_yet_stored(batch, events.read().filter(covers_dates_of(batch, "recorded_date")))
-        events.append(classify_records(snapshot, new_records, index, IDENTITY_COLUMNS))
+        # The batch stands in for the observations, so that busy patients are looked for in it alone.
+        current = snapshot.replacing(observation=batch)
+        events.append(classify_records(current, _not_yet_stored(batch, events), index, IDENTITY_COLUMNS))
 
     run_stream(records, append_events, f"{events.path}_checkpoint")
+    if not events.exists():
+        append_events(empty_batch(records))
     return events.read().drop("recorded_date")
 
 
@@ -65,14 +67,12 @@ def stream_daily_activity(spark: SparkSession, source: Folders, output_dir: Fold
     records = _vaccine_feed(spark, source, index).select("observation_id", "recorded_date", "code", "event_date")
 
     seen = StoredTable(spark, f"{folder}/daily_activity_records")
-    seen.create_if_missing(records.schema)
     activity = StoredTable(spark, f"{folder}/daily_activity", ACTIVITY_KEY)
     activity.create_if_missing(_count_activity(records, index).schema)
 
     def update_counts(batch: DataFrame) -> None:
-        on_touched_days = covers_dates_of(batch, "recorded_date")
-        seen.append(_not_yet_stored(batch, seen.read().filter(on_touched_days)))
-        activity.upsert(_count_activity(seen.read().filter(on_touched_days), index))
+        seen.append(_not_yet_stored(batch, seen))
+        activity.upsert(_count_activity(_same_days(batch, seen), index))
 
     run_stream(records, update_counts, f"{activity.path}_checkpoint")
     return activity.read()
@@ -84,8 +84,14 @@ def _vaccine_feed(spark: SparkSession, source: Folders, index: DataFrame) -> Dat
     return hashed_join(feed, index, "code", "semi").withColumn("recorded_date", utc_date("recorded_at"))
 
 
-def _not_yet_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    return batch.distinct().join(stored, "observation_id", "anti")
+def _same_days(batch: DataFrame, table: StoredTable) -> DataFrame:
+    """The table's rows of whole days of entry, among them all those of the batch."""
+    return table.read().filter(covers_dates_of(batch, "recorded_date"))
+
+
+def _not_yet_stored(batch: DataFrame, table: StoredTable) -> DataFrame:
+    records = batch.distinct()
+    return records.join(_same_days(batch, table), "observation_id", "anti") if table.exists() else records
 
 
 def _count_activity(records: DataFrame, index: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doseledger.settings import STREAM_FILES_PER_BATCH, STREAM_INTERVAL_SECONDS
 from doseledger.sources.schemas import TABLES
@@ -24,20 +25,37 @@ def read_feed(spark: SparkSession, source: Folders, name: str, columns: Sequence
 
     Files that are already there are checked against the declaration before the stream starts.
     """
-    path = find_table(spark, source, name)
-    if not isinstance(path, str):
-        raise InputError(f"Table {name} must be plain Parquet to be read as a stream")
-    try:
-        schema = spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        schema = TABLES[name]
+    schema = arrived_so_far(spark, source, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH.of(spark))
     # By default the file source skips files a week older than the newest, as a restored file can be.
     reader = reader.option("maxFileAge", "36500d")
     # Written as a pattern, the path may be a single file as well as a folder.
-    return conform(reader.parquet(path.removesuffix("parquet") + "{parquet}"), name, columns)
+    pattern = _feed_path(spark, source, name).removesuffix("parquet") + "{parquet}"
+    return conform(reader.parquet(pattern), name, columns)
+
+
+def arrived_so_far(spark: SparkSession, source: Folders, name: str) -> DataFrame:
+    """A feed's present files as a table. Unlike other inputs, a feed may have none yet."""
+    path = _feed_path(spark, source, name)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def _feed_path(spark: SparkSession, source: Folders, name: str) -> str:
+    path = find_table(spark, source, name)
+    if not isinstance(path, str):
+        raise InputError(f"Table {name} must be plain Parquet to be read as a stream")
+    return path
+
+
+def empty_batch(rows: DataFrame) -> DataFrame:
+    """A batch of a stream's columns without rows, which lets a job create its table before any file arrives."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+    return rows.sparkSession.range(0).select(*nulls)
 
 
 def run_stream(rows: DataFrame, store_batch: Callable[[DataFrame], None], checkpoint: str) -> None:

@@ -30,8 +30,12 @@ def defined_rows(folder: str | os.PathLike, name: str) -> list[dict]:
 
 
 def assert_matches_definition(result: DataFrame, folder: str | os.PathLike, name: str) -> None:
+    assert_matches_sql(result, folder, definition(name))
+
+
+def assert_matches_sql(result: DataFrame, folder: str | os.PathLike, sql: str) -> None:
     """The same columns, types and rows, repeats included, in any row order."""
-    actual, expected = result.toArrow(), query_tables(folder, definition(name))
+    actual, expected = result.toArrow(), query_tables(folder, sql)
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _split_rows(actual), _split_rows(expected)
     surplus = Counter(exact for exact, _ in actual_rows)

@@ -1,15 +1,17 @@
 """Every job with an exact result gives the rows of its SQL definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 import doseledger
-from doseledger.definitions import definition_files
+from doseledger.definitions import definition, definition_files
+from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.schemas import TABLES
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
-from tests.compare import assert_matches_definition, defined_rows
+from tests.compare import assert_matches_definition, assert_matches_sql, defined_rows
 from tests.sessions import LARGE_TABLE_SETTINGS, session_with
 
 DEFINED_JOBS = [name for name in doseledger.__all__ if name in definition_files()]
@@ -40,6 +42,13 @@ def test_job_matches_its_definition(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize("name", ["vaccination_status_report", "overdue_status_report", "catch_up_plan"])
+def test_another_reporting_date(spark, awkward_dir, name):
+    as_of = date(2023, 9, 15)
+    sql = definition(name).replace(DEFAULT_AS_OF.isoformat(), as_of.isoformat())
+    assert_matches_sql(getattr(doseledger, name)(spark, awkward_dir, as_of=as_of), awkward_dir, sql)
+
+
 def test_the_awkward_tables_give_every_definition_rows(awkward_dir):
     assert [name for name in DEFINED_JOBS if not defined_rows(awkward_dir, name)] == []
 

@@ -12,7 +12,14 @@ from doseledger.operators.centiles import centile, with_running_totals
 from doseledger.operators.chains import follow_links
 from doseledger.operators.clustering import fit_centres
 from doseledger.operators.joins import colocated_join, hashed_join
-from doseledger.operators.lookups import MAX_LOOKUP_BYTES, MAX_LOOKUP_ROWS, as_lookup, lookup_join
+from doseledger.operators.lookups import (
+    MAX_LISTED_DATES,
+    MAX_LOOKUP_BYTES,
+    MAX_LOOKUP_ROWS,
+    as_lookup,
+    covers_dates_of,
+    lookup_join,
+)
 from doseledger.operators.ordering import first_row, number_rows
 from doseledger.operators.ranges import Bands, range_join
 from doseledger.operators.repeats import repeat_rows
@@ -83,6 +90,14 @@ def test_a_lookup_is_broadcast_only_within_its_bounds(spark):
     assert not is_broadcast(as_lookup(spark.range(2).select(F.repeat(F.col("id").cast("string"), MAX_LOOKUP_BYTES))))
 
 
+@pytest.mark.parametrize(("listed", "covered"), [(0, 0), (3, 3), (MAX_LISTED_DATES + 1, 2 * MAX_LISTED_DATES)])
+def test_a_date_filter_never_loses_a_date(spark, listed, covered):
+    def days(count):
+        return spark.range(count).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+
+    assert days(2 * MAX_LISTED_DATES).filter(covers_dates_of(days(listed), "day")).count() == covered
+
+
 def test_numbering_in_slices_equals_a_window(skewed):
     window = Window.partitionBy("key").orderBy(F.desc("value"))
     expected = skewed.select("*", *(each.over(window) for each in (F.row_number(), F.lag("value"), F.lead("value"))))

@@ -85,6 +85,15 @@ def test_a_stream_can_start_empty_and_ignores_a_record_sent_again_in_a_later_run
     assert session.conf.getAll.keys().isdisjoint(STATE_STORE_OPTIONS)
 
 
+@pytest.mark.parametrize(
+    ("name", "feed"), [("stream_vaccine_events", "observation"), ("stream_wrong_product_alerts", "observation_changes")]
+)
+def test_with_a_large_register_a_stream_still_needs_only_its_own_feed(large_spark, awkward_dir, tmp_path, name, feed):
+    source = shutil.copytree(awkward_dir, tmp_path / "in", ignore=shutil.ignore_patterns("observation*"))
+    (source / f"{feed}.parquet").mkdir()
+    assert getattr(doseledger, name)(large_spark, source).count() == 0
+
+
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(session, awkward_dir, tmp_path):
     session.conf.set(STREAM_INTERVAL_SECONDS.key, 1)
     arrivals = Arrivals(awkward_dir, "observation", tmp_path / "in")

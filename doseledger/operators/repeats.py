@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A row's copies are dealt out to tasks in blocks, and travel through a sort in shorter runs.
-BLOCK_COPIES = 4096
+from doseledger.settings import HOT_KEY_ROWS
+
+# This many copies travel through a sort as one row.
 RUN_COPIES = 4
 
 
 def repeat_rows(counted: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Give each row as many times as its column ``copies`` says, sorted by ``order`` if there is one.
 
-    A row with billions of copies is written out by many tasks. The sort ends in the numbers of the
-    block and the run, so that it can divide equal rows between partitions too.
+    Copies are dealt out in blocks, so a row with billions of them is written out by many tasks. The sort
+    ends in the numbers of the block and the run, so that it can divide equal rows between partitions too.
     """
-    blocks = _split(counted.filter(F.col("copies") > 0), BLOCK_COPIES, "_block")
+    blocks = _split(counted.filter(F.col("copies") > 0), HOT_KEY_ROWS.of(counted.sparkSession), "_block")
     spread = blocks.repartition(*blocks.columns)
     if order:
         spread = _split(spread, RUN_COPIES, "_run").orderBy(*order, "_block", "_run")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.operators.lookups import as_lookup
+from doseledger.operators.lookups import lookup_join
 from doseledger.plans.series.history import doses, ranked_doses
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -47,11 +47,11 @@ def approx_dose_age_quantiles(
 ) -> DataFrame:
     """Estimated ``centiles`` of the age at which each rule's dose is given, per region of the practice."""
     snapshot = Snapshot(spark, source, as_of)
+    regions = snapshot.table("practice", "practice_id", "region_name")
     ages = F.percentile_approx("dose_age_days", [centile / 100 for centile in centiles], CENTILE_ACCURACY)
     by_centile = F.map_from_arrays(F.lit(list(centiles)), ages)
     return (
-        ranked_doses(snapshot)
-        .join(as_lookup(snapshot.table("practice", "practice_id", "region_name")), "practice_id", "left")
+        lookup_join(ranked_doses(snapshot), regions, "practice_id", "left")
         .groupBy("vaccine_id", "region_name")
         .agg(F.count("*").alias("doses"), by_centile.alias("ages"))
         .select("*", F.explode("ages").alias("centile", "approx_age_days"))

@@ -41,7 +41,7 @@ def dose_interval_violations(spark: SparkSession, source: Source, as_of: date =
 
 
 def valid_dose_evaluation(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Judge each dose against the first rule of its series that no earlier valid dose has satisfied.
+    """Check each dose against the first rule of its series that no earlier valid dose has satisfied.
 
     The verdict is extra (no rule is left), too_young, too_soon (after the previous valid dose) or valid.
     Only a valid dose moves the target on, and an Annual rule stays the target for good.

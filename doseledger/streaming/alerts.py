@@ -55,7 +55,7 @@ def stream_wrong_product_alerts(
 
 
 def _update_alerts(table: StoredTable, summaries: DataFrame) -> None:
-    """Judge again every alert, new or stored, whose observation changed in this batch."""
+    """Set the state of every alert, new or stored, whose observation changed in this batch."""
     summaries = checkpointed(summaries)
     is_alert = F.isnotnull("series_id")
     newest = summaries.filter(~is_alert).select("observation_id", F.col("last_change_id").alias("newest_id"))

@@ -63,6 +63,11 @@ def test_hot_keys_are_found_null_included(skewed):
     assert hot_key_test(skewed, ["value"]) is None
 
 
+def test_at_the_default_settings_a_sample_finds_a_key_with_a_third_of_the_rows(spark):
+    table = spark.range(600_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50).alias("key"))
+    assert rows(table.filter(hot_key_test(table, ["key"])).distinct()) == [(-1,)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_joins_give_the_rows_of_a_plain_join(skewed, labels, how):
     expected = rows(skewed.join(labels, "key", how))

@@ -39,13 +39,14 @@ from doseledger.plans.quality.observations import (
     observation_exclusion_audit,
     unknown_code_report,
 )
+from doseledger.plans.quality.proposals import schedule_change_impact
 from doseledger.plans.quality.recording import (
     late_recording_revisions,
     practice_recording_quality,
     same_day_duplicate_doses,
 )
 from doseledger.plans.quality.register import patient_register_audit
-from doseledger.plans.quality.rules import incompatible_code_usage, schedule_change_impact, schedule_validation
+from doseledger.plans.quality.rules import incompatible_code_usage, schedule_validation
 from doseledger.plans.quality.statuses import status_audit_sample, status_report_reconciliation, status_transitions
 from doseledger.plans.series.events import series_events
 from doseledger.plans.series.history import dose_history, up_to_date_for_age
@@ -115,13 +116,13 @@ __all__ = [
     "observation_exclusion_audit",
     "unknown_code_report",
     "approx_dominant_values",
+    "schedule_change_impact",
     "same_day_duplicate_doses",
     "practice_recording_quality",
     "late_recording_revisions",
     "patient_register_audit",
     "schedule_validation",
     "incompatible_code_usage",
-    "schedule_change_impact",
     "status_report_reconciliation",
     "status_transitions",
     "status_audit_sample",

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.plans.snapshot import Snapshot
-from doseledger.sources.csv_lines import accepted_rules, is_accepted, parse_observation_lines, parse_schedule_lines
+from doseledger.sources.csv_lines import (
+    accepted_rules,
+    is_accepted,
+    parse_observation_lines,
+    parse_schedule_lines,
+    rejected_rule_lines,
+)
 from doseledger.sources.files import Folder
 from doseledger.sources.schemas import OBSERVATIONS
 from doseledger.sources.store import StoredTable
@@ -20,8 +26,7 @@ def schedule_file_load(spark: SparkSession, source: Source, output_dir: Folder |
     folder = output_folder(spark, output_dir)
     lines = checkpointed(parse_schedule_lines(Snapshot(spark, source).table("schedule_file")))
 
-    rejected = lines.filter(~is_accepted()).select("line_no", "line_text", "reject_reason")
-    StoredTable(spark, f"{folder}/schedule_quarantine").replace(rejected)
+    StoredTable(spark, f"{folder}/schedule_quarantine").replace(rejected_rule_lines(lines))
     schedule = StoredTable(spark, f"{folder}/immunisation_schedule")
     schedule.replace(accepted_rules(lines))
     return schedule.read()

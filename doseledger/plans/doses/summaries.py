@@ -73,7 +73,7 @@ def counted_events(snapshot: Snapshot, registrations: DataFrame, only: Column |
     """The ``vaccine_events`` of the kinds in ``only``, with equal ones as one row that counts its ``events``.
 
     Records are counted per day and multiplied by the ``registration_counts``. That leaves few rows even
-    of a placeholder patient, so the result can be, and is, partitioned by patient.
+    of a placeholder patient, so it is safe to partition the result by patient.
     """
     index = snapshot.schedule.dose_index(only)
     days = snapshot.coded_records(index).groupBy("patient_id", "code", "event_date").count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.codes import ascii_lower, own_codes
 from doseledger.functions.dates import utc_date
+from doseledger.operators.joins import hashed_join
 from doseledger.operators.lookups import lookup_join
 from doseledger.plans.snapshot import Snapshot, is_live
 from doseledger.settings import DEFAULT_AS_OF
@@ -130,8 +131,7 @@ def approx_dominant_values(spark: SparkSession, source: Source, min_percent: flo
     )
     # The broadcast holds at most HASH_BUCKETS rows per column, whatever the size of the table.
     return (
-        cells.filter(F.isnotnull("column_value"))
-        .join(F.broadcast(buckets), ["column_name", "bucket"])
+        hashed_join(cells.filter(F.isnotnull("column_value")), F.broadcast(buckets), ["column_name", "bucket"])
         .groupBy("column_name", "column_value", "total_rows")
         .count()
         .filter(is_dominant)

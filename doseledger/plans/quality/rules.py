@@ -1,31 +1,22 @@
 """Checks on the schedule in force and on its proposed next edition."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.codes import incompatible_codes, own_codes
-from doseledger.functions.events import YES
 from doseledger.operators.chains import follow_links
 from doseledger.operators.joins import union_all
 from doseledger.operators.lookups import as_lookup, computed_once
-from doseledger.plans.doses.eligibility import dose_eligibility
-from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import Snapshot
-from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.csv_lines import accepted_rules, parse_schedule_lines
-from doseledger.sources.files import Folder
-from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import output_folder
 
 
 def schedule_validation(spark: SparkSession, source: Source) -> DataFrame:
     """The ``schedule_findings`` of the current edition and of the one proposed in ``schedule_file``."""
     snapshot = Snapshot(spark, source)
-    editions = {"current": snapshot.schedule.table, "proposed": _proposed_rules(snapshot)}
-    return schedule_findings(editions, snapshot.schedule.known_codes)
+    proposal = accepted_rules(parse_schedule_lines(snapshot.table("schedule_file")))
+    return schedule_findings({"current": snapshot.schedule.table, "proposed": proposal}, snapshot.schedule.known_codes)
 
 
 def schedule_findings(editions: dict[str, DataFrame], known_codes: DataFrame) -> DataFrame:
@@ -109,54 +100,3 @@ def incompatible_code_usage(spark: SparkSession, source: Source) -> DataFrame:
         F.zeroifnull("records").alias("records"),
         F.zeroifnull("patients").alias("patients"),
     )
-
-
-def schedule_change_impact(
-    spark: SparkSession, source: Source, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Per rule of either edition, the patients who gain or lose current eligibility under the proposed one.
-
-    ``rule_change`` is added, removed, changed or same. Events and lockouts follow each edition's own
-    rules. The proposal's ``schedule_findings`` are stored as the table ``proposed_schedule_findings``;
-    no view is published and nothing in force is touched.
-    """
-    current = Snapshot(spark, source, as_of)
-    proposal = computed_once(_proposed_rules(current))
-    findings = StoredTable(spark, f"{output_folder(spark, output_dir)}/proposed_schedule_findings")
-    findings.replace(schedule_findings({"proposed": proposal}, current.schedule.known_codes))
-
-    now, proposed = F.col("now"), F.col("proposed")
-    counts = (
-        _eligible_patients(current, is_proposal=False)
-        .union(_eligible_patients(current.replacing(immunisation_schedule=proposal), is_proposal=True))
-        .groupBy(DOSE_KEY)
-        .agg(F.bool_or(~F.col("is_proposal")).alias("now"), F.bool_or("is_proposal").alias("proposed"))
-        .groupBy("vaccine_id")
-        .agg(
-            F.count_if(now).alias("eligible_now"),
-            F.count_if(proposed).alias("eligible_proposed"),
-            F.count_if(~now).alias("gained"),
-            F.count_if(~proposed).alias("lost"),
-        )
-    )
-    return _rule_changes(current.schedule.table, proposal).join(counts, "vaccine_id", "left").fillna(0)
-
-
-def _proposed_rules(snapshot: Snapshot) -> DataFrame:
-    return accepted_rules(parse_schedule_lines(snapshot.table("schedule_file")))
-
-
-def _eligible_patients(snapshot: Snapshot, is_proposal: bool) -> DataFrame:
-    eligibility = dose_eligibility(snapshot)
-    eligible = eligibility.filter((F.col("currently_eligible") == YES) & F.isnotnull("patient_id"))
-    return eligible.select(*DOSE_KEY, F.lit(is_proposal).alias("is_proposal"))
-
-
-def _rule_changes(current: DataFrame, proposal: DataFrame) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old == new, "same").otherwise("changed")
-    return (
-        current.select("vaccine_id", F.struct("*").alias("old"))
-        .join(proposal.select("vaccine_id", F.struct("*").alias("new")), "vaccine_id", "full")
-        .select("vaccine_id", change.alias("rule_change"))
-    )

@@ -39,6 +39,11 @@ def accepted_rules(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.filter(is_accepted()).select(SCHEDULE.names)
 
 
+def rejected_rule_lines(parsed_lines: DataFrame) -> DataFrame:
+    """The lines that ``accepted_rules`` leaves out, with their reasons."""
+    return parsed_lines.filter(~is_accepted()).select("line_no", "line_text", "reject_reason")
+
+
 def parse_observation_lines(lines: DataFrame) -> DataFrame:
     """Give each line of an extract, headers and blanks aside, its typed values or a ``reject_reason``.
 

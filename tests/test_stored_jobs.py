@@ -226,4 +226,5 @@ def test_weighing_a_proposed_schedule_stores_its_findings_and_publishes_nothing(
     doseledger.schedule_change_impact(session, sample_dir, tmp_path)
     findings = [tuple(row.values()) for row in defined_rows(sample_dir, "schedule_validation")]
     assert rows(stored("proposed_schedule_findings").read()) == sorted(row for row in findings if row[0] == "proposed")
+    assert stored("proposed_schedule_quarantine").read().count() > 0
     assert session.catalog.listTables() == []

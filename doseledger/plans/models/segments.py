@@ -27,8 +27,8 @@ def patient_uptake_segments(
     """Divide patients into ``segments`` by the shares of their series completed, declined and begun late.
 
     The segments are found by k-means, starting from equal bands of ``completed_share``, and are numbered
-    from the highest completion down. They tend to be the punctual, the delaying, the refusing and the
-    absent. Patients for whom no series has opened are left out.
+    from the highest completion down. What each stands for, such as punctual or delaying, is to be read
+    from its mean shares. Patients for whom no series has opened are left out.
     """
     patients = checkpointed(_uptake_shares(Snapshot(spark, source, as_of)))
     profiles = checkpointed(patients.groupBy(SHARES).count())

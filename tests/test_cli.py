@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,7 +19,8 @@ def source(spark, tmp_path):
 
 def test_every_job_is_a_documented_command():
     listing = build_parser().format_help()
-    assert all(name in listing for name in doseledger.__all__)
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in doseledger.__all__ if name not in listing or f"`{name}`" not in readme] == []
 
 
 def test_a_result_is_shown_unless_it_is_stored(spark, source, tmp_path, capsys):

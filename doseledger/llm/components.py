@@ -1,0 +1,39 @@
+"""Connected components by alternating star contractions.
+
+The method is that of Kiveris et al., "Connected components in MapReduce and beyond". It needs only each
+node's least neighbour, so no task ever gathers a component or the neighbours of a node.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from doseledger.llm.runtime import Store
+from doseledger.operators.skew import hot_key_test, salted_join
+
+
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
+    """Turn links from ``id`` to a smaller ``root`` into one link per id, to the smallest that it can reach.
+
+    The smallest id of a component has no row. Each pass is written to a table, so none is ever computed twice.
+    """
+    links = store(links.distinct())
+    while not _are_stars(links):
+        above = _least_neighbours(links).withColumnRenamed("id", "root")
+        lifted = salted_join(links, above, ["root"], "left", hot_key_test(links, ["root"]))
+        lifted = lifted.select("id", F.coalesce("least", "root").alias("root"))
+        # A node keeps the link to its least neighbour, and hands its other smaller neighbours over to that one.
+        moved = F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root"))
+        gathered = lifted.join(_least_neighbours(lifted), "id").select(moved.alias("id"), F.col("least").alias("root"))
+        links = store(gathered.distinct())
+    return links
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("id").agg(F.min("root").alias("least"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that links to a smaller one has no other link."""
+    ends = links.select(F.posexplode(F.array("root", "id")).alias("is_leaf", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
+    return nodes.filter((F.col("is_leaf") == 1) & (F.col("links") > 1)).count() == 0

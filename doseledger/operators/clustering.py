@@ -4,6 +4,7 @@ Spark ML's KMeans picks its own random start. Starting from a known division ins
 repeatable, and never worse than that division.
 """
 
+import warnings
 from collections.abc import Sequence
 from math import dist
 
@@ -16,20 +17,23 @@ MAX_ITERATIONS = 100
 SAME_POINT_DISTANCE = 1e-9
 
 
-def fit_centres(points: DataFrame, features: Sequence[str], weight: str, start: Column, k: int) -> list[Centre]:
+def fit_centres(
+    points: DataFrame, features: Sequence[str], weight: str, start: Column, k: int, max_iterations: int = MAX_ITERATIONS
+) -> list[Centre]:
     """Refine the at most ``k`` groups of ``start`` until no point moves, and give their means, greatest first.
 
     There are fewer than ``k`` centres only if there are fewer distinct points. ``points`` is read once
-    per iteration, so it should be stored.
+    per iteration, so it should be stored. If points still move after ``max_iterations``, a warning says so.
     """
     means = [(F.sum(F.col(name) * F.col(weight)) / F.sum(weight)).alias(name) for name in features]
     group, centres = start, []
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         moved = [tuple(row) for row in points.groupBy(group.alias("group")).agg(*means).drop("group").collect()]
         moved = sorted(_fill_up(moved, points, features, k), reverse=True)
         if len(moved) == len(centres) and all(dist(*pair) < SAME_POINT_DISTANCE for pair in zip(moved, centres)):
-            break
+            return centres
         group, centres = nearest_centre(features, moved), moved
+    warnings.warn(f"The groups had not settled after {max_iterations} iterations.", RuntimeWarning, stacklevel=2)
     return centres
 
 

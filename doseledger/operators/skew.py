@@ -11,22 +11,26 @@ from doseledger.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 log = logging.getLogger(__name__)
 
-# Any key outside the largest thousand holds under a thousandth of the rows and is shuffled as usual.
-MAX_HOT_KEYS = 1000
+# A hot key holds at least one part in this many of a shuffle partition's even share, which bounds their number.
+PARTS_OF_A_SHARE = 4
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the hot keys of ``rows``, or None if there are none.
 
-    The keys are estimated from a sample. That decides only where rows are processed, never what the
-    result is. The condition applies to any table with the same key columns, null keys included.
+    A key is hot if it has very many rows, both in number and as a share of all. The keys are estimated from
+    a sample. That decides only where rows are processed, never what the result is. The condition applies to
+    any table with the same key columns, null keys included.
     """
     hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     key_hash = F.xxhash64(*keys)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    hot = sampled.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    parts = PARTS_OF_A_SHARE * max(SHUFFLE_PARTITIONS.of(rows.sparkSession), SHUFFLE_PARTITIONS.default)
+    sampled = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    # The total comes first, and no more than ``parts`` keys can each hold a part of it.
+    large = sampled.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"), "key_hash").take(parts + 1)
+    hot = [row for row in large[1:] if row["count"] * parts >= large[0]["count"]]
     log.info("Found %d hot values of %s", len(hot), ", ".join(keys))
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 

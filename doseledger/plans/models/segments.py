@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doseledger.functions.dates import age_on
 from doseledger.functions.events import DECLINED
 from doseledger.functions.status import COMPLETED, status_aggregates, vaccination_status
-from doseledger.operators.clustering import fit_centres, nearest_centre
+from doseledger.operators.clustering import MAX_ITERATIONS, fit_centres, nearest_centre
 from doseledger.plans.series.events import SERIES_KEY, event_days, is_dose
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -22,18 +22,23 @@ DELAYED_AFTER_DAYS = 30
 
 
 def patient_uptake_segments(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, segments: int = 4
+    spark: SparkSession,
+    source: Source,
+    as_of: date = DEFAULT_AS_OF,
+    segments: int = 4,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Divide patients into ``segments`` by the shares of their series completed, declined and begun late.
 
     The segments are found by k-means, starting from equal bands of ``completed_share``, and are numbered
     from the highest completion down. What each stands for, such as punctual or delaying, is to be read
-    from its mean shares. Patients for whom no series has opened are left out.
+    from its mean shares. Patients for whom no series has opened are left out. A warning is given if the
+    segments have not settled after ``max_iterations``.
     """
     patients = checkpointed(_uptake_shares(Snapshot(spark, source, as_of)))
     profiles = checkpointed(patients.groupBy(SHARES).count())
     band = F.least(F.floor(F.col("completed_share") * segments), F.lit(segments - 1))
-    centres = fit_centres(profiles, SHARES, "count", band, segments)
+    centres = fit_centres(profiles, SHARES, "count", band, segments, max_iterations)
     return patients.withColumn("segment", nearest_centre(SHARES, centres))
 
 

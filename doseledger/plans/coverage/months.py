@@ -30,7 +30,7 @@ def coverage_month_ends(
     those of them who had the dose by then. The table ``coverage_month_ends`` has a folder per snapshot.
     Months that are stored already are kept as they are; all missing ones are computed in one pass.
     """
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/coverage_month_ends")
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/coverage_month_ends", partition_by="month_end")
     open_month = (as_of + timedelta(days=1)).replace(day=1)
     wanted = {shift_months(open_month, -back) - timedelta(days=1) for back in range(months)}
     is_wanted = F.col("month_end").isin(wanted)
@@ -38,7 +38,7 @@ def coverage_month_ends(
     stored = table.read().filter(is_wanted).select("month_end").distinct().collect() if table.exists() else []
     missing = wanted - {row.month_end for row in stored}
     if missing:
-        table.append(_coverage_on(Snapshot(spark, source, as_of), sorted(missing)), partition_by=["month_end"])
+        table.append(_coverage_on(Snapshot(spark, source, as_of), sorted(missing)))
     return table.read().filter(is_wanted)
 
 

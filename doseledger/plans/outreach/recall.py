@@ -38,8 +38,8 @@ def recall_list(
     # Ranges let several tasks write one long list, and keep its files in call order too.
     in_order = calls.repartitionByRange(SHUFFLE_PARTITIONS.of(spark), *LIST_ORDER).sortWithinPartitions(*LIST_ORDER)
 
-    lists = StoredTable(spark, f"{output_folder(spark, output_dir)}/recall_list")
-    lists.replace(in_order, partition_by=["practice_id"])
+    lists = StoredTable(spark, f"{output_folder(spark, output_dir)}/recall_list", partition_by="practice_id")
+    lists.replace(in_order, keep_order=True)
     return lists.read()
 
 

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,12 @@ class Files:
         finally:
             stream.close()
 
+    def settle(self, name: str, choose: Callable[[], object]) -> str:
+        """The folder's value for a name, chosen on first use. It is part of a file's name, so never half-written."""
+        if not self.matching(f"_{name}=*"):
+            self.create(f"_{name}={choose()}")
+        return self.matching(f"_{name}=*")[0].rpartition("=")[2]
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._folder, name))
         try:

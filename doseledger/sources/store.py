@@ -1,16 +1,20 @@
 """Result tables on plain files that readers never see half-written.
 
 Every write goes to a new folder, ``<table>/version=<n>``, and counts only once a marker file stands
-in it. A version is either the whole table or a part that adds to the versions before it. Nothing is
-overwritten or deleted, so a job can stop at any point and queries that are still reading an older
-version carry on undisturbed. A table has one writer at a time, and no column named ``version``.
+in it. A version is the whole table, a part that adds to the versions before it, or a fold that stands in
+for all earlier folders of the partitions it holds. Nothing is overwritten or deleted, so a job can stop at
+any point and queries that are still reading an older version carry on undisturbed. A table has one writer
+at a time, and no column named ``version``.
 """
 
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import zip_longest
+from math import inf
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +25,16 @@ from doseledger.sources.files import Files, Folder
 
 log = logging.getLogger(__name__)
 
-WHOLE, PART = "whole", "part"
+WHOLE, PART, FOLD = "whole", "part", "fold"
 
-# Reading has to join upserted parts to the last whole version, so this many are folded into a new one.
+# A partition that has come to lie in this many folders is folded into one before the next part is written.
 MAX_PARTS = 24
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DEFAULT_LAYOUT = {"key": [], "unique": True, "format": "parquet", "partition_by": None}
 _FOLDER = re.compile(r"version=(\d+)$")
-_MARKER = re.compile(rf"version=(\d+)/_finished\.({WHOLE}|{PART})\.?(.*)$")
+_PARTITION = re.compile(r"version=(\d+)/([^/=]+=([^/]*))$")
+_MARKER = re.compile(rf"version=(\d+)/_finished\.({WHOLE}|{PART}|{FOLD})\.?(.*)$")
 
 
 class Version(NamedTuple):
@@ -37,33 +44,44 @@ class Version(NamedTuple):
 
 
 class StoredTable:
-    """A table in a folder. It records how it was written, so reading it takes only its path.
+    """A table in a folder. It records how it was written, so reading or adding to it takes only its path.
 
     Args:
-        key: the columns by which ``upsert`` replaces rows.
+        key: the columns by which ``upsert`` replaces rows. A key must keep to one partition.
         unique: whether a key has a single row. If not, reading guards against keys with very many.
         file_format: any of Spark's file formats.
+        partition_by: a column with few values, each of which gets folders of its own.
+        up_to: ignore versions after this one.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: Folder,
-        key: Sequence[str] = (),
-        unique: bool = True,
-        file_format: str = "parquet",
+        key: Sequence[str] | None = None,
+        unique: bool | None = None,
+        file_format: str | None = None,
+        partition_by: str | None = None,
+        up_to: float = inf,
     ):
         self.spark = spark
         self.path = str(path)
-        self._layout = {"key": list(key), "unique": unique, "format": file_format}
+        chosen = {"key": key, "unique": unique, "format": file_format, "partition_by": partition_by}
+        self._chosen = {name: value for name, value in chosen.items() if value is not None}
+        self._up_to = up_to
         self._files = Files(spark, path)
 
     def versions(self) -> list[Version]:
-        """The finished versions that make up the table: the last whole one and the parts after it."""
+        """The finished versions that make up the table: the last whole one and those after it."""
         markers = (_MARKER.search(path) for path in self._files.matching("version=*/_finished.*"))
-        finished = sorted(Version(int(marker[1]), marker[2], marker[3]) for marker in markers)
-        start = max((version.number for version in finished if version.kind == WHOLE), default=0)
-        return [version for version in finished if version.number >= start]
+        finished = sorted(Version(int(mark[1]), mark[2], mark[3]) for mark in markers if int(mark[1]) <= self._up_to)
+        standing = [one for one, after in zip_longest(finished, finished[1:]) if not (after and _redoes(one, after))]
+        start = max((version.number for version in standing if version.kind == WHOLE), default=0)
+        return [version for version in standing if version.number >= start]
+
+    def last_version(self) -> Version:
+        """The newest finished version; number 0 if there is none."""
+        return max(self.versions(), default=Version(0, WHOLE, ""))
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -72,21 +90,27 @@ class StoredTable:
         """Where the current files are, for tools other than Spark. Earlier version folders can be purged."""
         return [self._folder(version) for version in self.versions()]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        versions = self.versions()
-        if not versions:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        name = F.coalesce(F.col(self._layout()["partition_by"]).cast("string"), F.lit(_NULL_PARTITION))
+        return {row[0] for row in rows.select(name).distinct().collect()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or only some ``partitions``, as it is now. Later writes do not change the returned rows."""
+        if not self.exists():
             raise FileNotFoundError(f"No finished table in {self.path}")
-        whole, *parts = versions
-        layout = json.loads(self._files.read(f"version={whole.number}/_layout.json"))
+        layout = self._layout()
         key, schema = layout["key"], StructType.fromJson(layout["schema"])
         file_schema = StructType(list(schema)).add("_dropped", "boolean").add("version", "long")
+        wanted = (places for name, places in self._partitions().items() if partitions is None or name in partitions)
+        kinds = {folder: kind for places in wanted for folder, kind in places.items()}
+        if not kinds:
+            return self.spark.range(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in schema))
 
-        def scan(some: list[Version]) -> DataFrame:
-            folders = [self._folder(version) for version in some]
-            return self.spark.read.load(folders, layout["format"], file_schema, basePath=self.path)
+        def scan(folders: Collection[str]) -> DataFrame:
+            return self.spark.read.load(list(folders), layout["format"], file_schema, basePath=self.path)
 
-        rows = scan(versions)
+        rows, parts = scan(kinds), [folder for folder, kind in kinds.items() if kind == PART]
         if key and parts:
             newest = scan(parts).groupBy(key).agg(F.max("version").alias("_newest"))
             rows = salted_join(rows, newest, key, "left", None if layout["unique"] else hot_key_test(rows, key))
@@ -96,29 +120,65 @@ class StoredTable:
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._finish(self._next_version(WHOLE), schema)
+            self._finish(self._next_version(WHOLE), self._layout() | {"schema": schema.jsonValue()})
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "") -> None:
-        """Make ``rows`` the whole table. ``label`` lets a job recognise its own write after a restart."""
-        self._write(rows, self._next_version(WHOLE, label), partition_by)
+    def replace(self, rows: DataFrame, label: str = "", keep_order: bool = False) -> None:
+        """Make ``rows`` the whole table. They are gathered by partition first, unless ``keep_order`` is set."""
+        self._write(rows, self._next_version(WHOLE, label), self._layout() | self._chosen, keep_order)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table without a key, creating it if need be."""
-        self._write(rows, self._next_version(PART if self.exists() else WHOLE), partition_by)
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows to a table without a key, creating it if need be.
 
-    def upsert(self, rows: DataFrame, dropped_keys: DataFrame | None = None) -> None:
+        A part with the same ``label`` as the one just before it takes that one's place. That lets a job which
+        was stopped between two tables write the first again.
+        """
+        if self._layout()["key"]:
+            raise ValueError(f"Table {self.path} has a key, so rows must be upserted.")
+        self._add_part(rows, rows.schema, label)
+
+    def upsert(self, rows: DataFrame, dropped_keys: DataFrame | None = None, label: str = "") -> None:
         """In one step, replace the stored rows of every key in ``rows`` or ``dropped_keys`` by ``rows``."""
-        self.create_if_missing(rows.schema)
+        layout, schema = self._layout(), rows.schema
+        if not layout["key"]:
+            raise ValueError(f"Table {self.path} has no key to upsert by.")
         if dropped_keys is not None:
-            tombstones = dropped_keys.select(*self._layout["key"], F.lit(True).alias("_dropped"))
+            address = filter(None, dict.fromkeys([*layout["key"], layout["partition_by"]]))
+            tombstones = dropped_keys.select(*address, F.lit(True).alias("_dropped"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._write(rows, self._next_version(PART))
-        if len(self.versions()) > MAX_PARTS:
-            self.compact()
+        self._add_part(rows, schema, label)
 
     def compact(self) -> None:
-        """Fold the parts into one whole version, which makes reading a plain scan again."""
-        self.replace(self.read())
+        """Fold everything into one whole version with the same layout and label. Reading is then a plain scan."""
+        self._write(self.read(), self._next_version(WHOLE, self.last_version().label), self._layout())
+
+    def _add_part(self, rows: DataFrame, schema: StructType, label: str) -> None:
+        self.create_if_missing(schema)
+        layout, versions = self._layout(), self.versions()
+        if len(versions) >= MAX_PARTS and not _redoes(versions[-1], Version(0, PART, label)):
+            crowded = {name for name, places in self._partitions().items() if len(places) >= MAX_PARTS}
+            if crowded:
+                fold = self._next_version(FOLD if layout["partition_by"] else WHOLE, versions[-1].label)
+                self._write(self.read(crowded), fold, layout)
+        self._write(rows, self._next_version(PART, label), layout)
+
+    def _layout(self) -> dict:
+        """As stored; what the constructor was given applies only to a table that does not exist yet."""
+        versions = self.versions()
+        stored = versions and json.loads(self._files.read(f"version={versions[0].number}/_layout.json"))
+        return _DEFAULT_LAYOUT | (stored or self._chosen)
+
+    def _partitions(self) -> dict[str, dict[str, str]]:
+        """The current folders of each partition, with their kinds. An unpartitioned table is one partition."""
+        versions, column = {version.number: version for version in self.versions()}, self._layout()["partition_by"]
+        if not column:
+            return {"": {self._folder(version): version.kind for version in versions.values()}}
+        found = map(_PARTITION.search, self._files.matching(f"version=*/{column}=*"))
+        partitions: dict[str, dict[str, str]] = {}
+        for number, folder, name in sorted((int(match[1]), match[2], unquote(match[3])) for match in found):
+            if version := versions.get(number):
+                earlier = partitions.get(name, {}) if version.kind == PART else {}
+                partitions[name] = earlier | {f"{self._folder(version)}/{folder}": version.kind}
+        return partitions
 
     def _folder(self, version: Version) -> str:
         return f"{self.path}/version={version.number}"
@@ -128,14 +188,20 @@ class StoredTable:
         taken = (int(_FOLDER.search(path)[1]) for path in self._files.matching("version=*"))
         return Version(max(taken, default=0) + 1, kind, label)
 
-    def _write(self, rows: DataFrame, version: Version, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.partitionBy(*partition_by).option("ignoreNullFields", False)
-        writer.save(self._folder(version), self._layout["format"])
-        self._finish(version, rows.schema)
+    def _write(self, rows: DataFrame, version: Version, layout: dict, keep_order: bool = False) -> None:
+        columns = [layout["partition_by"]] if layout["partition_by"] else []
+        # Rebalancing gives a small partition one file, and still shares a large one out among tasks.
+        arranged = rows.hint("rebalance", *columns) if columns and not keep_order else rows
+        writer = arranged.write.partitionBy(*columns).option("ignoreNullFields", False)
+        writer.save(self._folder(version), layout["format"])
+        self._finish(version, layout | {"schema": rows.schema.jsonValue()})
 
-    def _finish(self, version: Version, schema: StructType) -> None:
+    def _finish(self, version: Version, layout: dict) -> None:
         if version.kind == WHOLE:
-            layout = self._layout | {"schema": schema.jsonValue()}
             self._files.create(f"version={version.number}/_layout.json", json.dumps(layout))
         self._files.create(f"version={version.number}/_finished.{version.kind}.{version.label}".rstrip("."))
         log.info("Stored %s (%s)", self._folder(version), version.kind)
+
+
+def _redoes(earlier: Version, later: Version) -> bool:
+    return earlier.kind == later.kind == PART and earlier.label == later.label != ""

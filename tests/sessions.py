@@ -1,8 +1,9 @@
 """Session settings and injected failures that several test modules share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -34,3 +35,17 @@ def stopping_while_writing(table_name: str, after_writes: int = 0) -> Iterator[N
 
     with patch.object(StoredTable, "_finish", finish_or_stop), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil files on purpose for a while, so that a job which opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

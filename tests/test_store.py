@@ -58,15 +58,45 @@ def test_parts_are_folded_into_a_whole_version(spark, frame, tmp_path, monkeypat
     table = StoredTable(spark, tmp_path, key=["key"])
     for value, key in enumerate("aba"):
         table.upsert(frame((key, value)))
-    (only_folder,) = table.folders()
-    assert rows(spark.read.parquet(only_folder)) == rows(table.read()) == [("a", 2), ("b", 1)]
+    assert [rows(spark.read.parquet(folder)) for folder in table.folders()] == [[("a", 0), ("b", 1)], [("a", 2)]]
+    assert rows(table.read()) == [("a", 2), ("b", 1)]
 
 
-def test_a_partitioned_table_keeps_its_columns_with_or_without_rows(spark, frame, tmp_path):
+def test_compacting_by_path_alone_keeps_key_format_and_partitioning(spark, frame, tmp_path):
+    StoredTable(spark, tmp_path, ["key"], file_format="json", partition_by="key").upsert(frame(("a", 1), ("b", 2)))
+    table = StoredTable(spark, tmp_path)
+    table.compact()
+    assert {file.parent.name for file in Path(*table.folders()).glob("*/part-*.json")} == {"key=a", "key=b"}
+    table.upsert(frame(("a", 3)), dropped_keys=frame(("b", 0)))
+    assert rows(table.read()) == [("a", 3)]
+    with pytest.raises(ValueError, match="has a key"):
+        table.append(frame(("a", 4)))
+
+
+def test_only_crowded_partitions_are_folded(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 3)
+    table = StoredTable(spark, tmp_path, partition_by="key")
+    table.append(frame(("quiet", 0), ("a/b", 0)))
+    for value in range(1, 6):
+        table.append(frame(("a/b", value)))
+    busy = table.read(table.partitions_of(frame(("a/b", 0))))
+    assert rows(busy) == [("a/b", value) for value in range(6)] and len(busy.inputFiles()) <= 3
+    assert len(list(tmp_path.glob("*/key=quiet"))) == 1 and table.read().count() == 7
+
+
+def test_a_part_written_again_under_its_label_counts_once(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
     table = StoredTable(spark, tmp_path)
-    table.append(frame(), partition_by=["key"])
+    for value, label in enumerate("aabbbc"):
+        table.append(frame((label, value)), label)
+    assert rows(table.read()) == [("a", 1), ("b", 4), ("c", 5)]
+
+
+def test_a_partitioned_table_keeps_its_columns_with_or_without_rows(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by="key")
+    table.append(frame())
     assert table.read().dtypes == frame().dtypes
-    table.append(frame(("007", 1), (None, 2)), partition_by=["key"])
+    table.append(frame(("007", 1), (None, 2)))
     assert rows(table.read()) == [(None, 2), ("007", 1)]
 
 

@@ -2,11 +2,12 @@
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doseledger.sources.absent_columns import files_without
 from doseledger.sources.files import Files, Folder
 from doseledger.sources.schemas import SCHEDULE, TABLES
 from doseledger.sources.store import StoredTable
@@ -29,6 +30,8 @@ CONVERTIBLE_TYPES = {
     "timestamp": {"timestamp_ntz"},
 }
 
+_ABSENT_FROM = "absent_from"
+
 
 class InputError(ValueError):
     """An input table is missing, lacks a column that the job needs, or stores one as the wrong type."""
@@ -44,11 +47,19 @@ def table_reader(spark: SparkSession, source: Source, **replacements: DataFrame)
         if callable(source):
             return source(name)
         found = find_table(spark, source, name)
-        return found.read() if isinstance(found, StoredTable) else spark.read.parquet(found)
+        return found.read() if isinstance(found, StoredTable) else read_parquet(spark, found, name)
 
     return read
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Open an input table. A column that some file lacks is tagged, so that only jobs which need it stop."""
+    table = spark.read.parquet(path)
+    for column, file in files_without(table, path, TABLES[name].names).items():
+        table = table.withMetadata(column, {_ABSENT_FROM: file})
+    return table
+
+
 def find_table(spark: SparkSession, folders: Folders, name: str) -> str | StoredTable:
     """The Parquet path or stored table of that name in the first folder that has one."""
     searched = [os.fspath(folders)] if isinstance(folders, Folder) else [os.fspath(folder) for folder in folders]
@@ -61,7 +72,9 @@ def find_table(spark: SparkSession, folders: Folders, name: str) -> str | Stored
     raise InputError(f"Table {name} was not found in {', '.join(searched)}")
 
 
-def conform(table: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFrame:
+def conform(
+    table: DataFrame, name: str, columns: Sequence[str] = (), convertible: Mapping[str, set[str]] = CONVERTIBLE_TYPES
+) -> DataFrame:
     """Select ``columns`` (default: all) of an input table as their declared types.
 
     Raises:
@@ -71,9 +84,11 @@ def conform(table: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFra
     selection, faults = [], []
     for column in columns or TABLES[name].names:
         declared, stored = TABLES[name][column].dataType.simpleString(), stored_types.get(column)
-        if stored == declared:
+        if stored and _ABSENT_FROM in table.schema[column].metadata:
+            faults.append(f"{column} is missing from {table.schema[column].metadata[_ABSENT_FROM]}")
+        elif stored == declared:
             selection.append(column)
-        elif stored in CONVERTIBLE_TYPES.get(declared, ()):
+        elif stored in convertible.get(declared, ()):
             selection.append(f"CAST({column} AS {declared}) AS {column}")
         else:
             faults.append(f"{column} should be {declared} but is {stored or 'missing'}")

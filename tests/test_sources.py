@@ -4,6 +4,7 @@ import csv
 import io
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ import doseledger
 from doseledger.sources.csv_lines import parse_observation_lines, parse_schedule_lines
 from doseledger.sources.schemas import SCHEDULE
 from doseledger.sources.tables import InputError, read_schedule_csv, snake_case_columns, table_reader
-from tests.builders import patient, record, rows, rule
+from tests.builders import patient, record, rows, rule, write_tables
 from tests.clinic import CLINIC_SCHEDULE, write_clinic
 
 
@@ -40,6 +41,21 @@ def test_every_missing_or_mistyped_column_is_named(spark, clinic):
         doseledger.vaccine_events(spark, table_reader(spark, clinic, observation=spoiled))
 
 
+@pytest.mark.parametrize("column", ["is_deleted", "patient_id", "clinical_effective_date"])
+def test_a_later_file_without_a_needed_column_is_named(spark, clinic, column):
+    folder = f"{clinic}/observation.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns(column), f"{folder}/second.parquet")
+    with pytest.raises(InputError, match=f"{column} is missing from .*second.parquet"):
+        doseledger.vaccine_events(spark, clinic)
+
+
+def test_unneeded_columns_nulls_and_extreme_values_in_other_files_do_no_harm(spark, clinic, tmp_path):
+    folder, child = f"{clinic}/observation.parquet", patient("child", 200)
+    pq.write_table(pq.read_table(folder).drop_columns(["note", "recorded_at"]), f"{folder}/second.parquet")
+    write_tables(tmp_path, observation=[record(child, "TRIO_GIVEN", 60, is_deleted=flag) for flag in (None, -2147483641)])
+    assert doseledger.vaccine_events(spark, clinic).count() == 6
+
+
 def test_a_missing_table_is_named(spark, clinic):
     with pytest.raises(InputError, match="practice was not found"):
         doseledger.patient_register_audit(spark, clinic)

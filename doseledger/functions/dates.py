@@ -10,6 +10,11 @@ SECONDS_PER_DAY = 86_400
 SEASON_START_MONTH = 9
 
 
+def date_literal(day: date) -> Column:
+    """Unlike ``lit``, this also takes years of fewer than four digits."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def age_on(day: Column | str) -> Column:
     return F.datediff(day, "date_of_birth")
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doseledger.jobs.record_book import RecordBook
 from doseledger.operators.changes import newest_changes, overlay
 from doseledger.operators.joins import union_all
 from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
 from doseledger.plans.snapshot import Snapshot
-from doseledger.plans.touched import narrowed_snapshot, patients_named_in, states_of, vaccine_records
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
@@ -26,41 +26,39 @@ def status_report_incremental(
 ) -> DataFrame:
     """Bring the stored ``vaccination_status_report`` of one date up to date with both change feeds.
 
-    The first run stores the report of the unchanged inputs, and the feeds hold all changes since those
-    inputs were taken. Each run replaces, in one step, the rows of the patients whom its new changes
-    touch. All other rows are neither computed nor written again. Returns the stored report.
+    The first run reads the observations, once, and stores the report of the unchanged inputs. The feeds hold
+    all changes since those inputs were taken. Each run replaces, in one step, the rows of the patients whom its
+    new changes touch. All other rows are neither computed nor written again, and a run with nothing new reads
+    only the feeds. Returns the stored report.
     """
     snapshot = Snapshot(spark, source, as_of)
     record_changes = snapshot.table("observation_changes", "change_id", *RECORD_COLUMNS)
     patient_changes = snapshot.table("patient_changes")
     folder = f"{output_folder(spark, output_dir)}/incremental/{as_of.isoformat()}"
+    book = RecordBook(snapshot, f"{folder}/record_book", snapshot.schedule.dose_index(), count_copies=True)
     report = StoredTable(spark, f"{folder}/{REPORT_VIEW}", key=["patient_id"], unique=False)
     if not report.exists():
-        report.replace(report_rows(dose_statuses(snapshot)))
+        report.replace(report_rows(dose_statuses(snapshot, book.days_of())))
     applied = StoredTable(spark, f"{folder}/applied_changes")
     applied.create_if_missing(APPLIED_CHANGES)
 
-    new_records = checkpointed(newest_changes(record_changes, "observation_id"))
-    new_patients = checkpointed(newest_changes(patient_changes, "patient_id"))
-    pending_records = _not_applied(new_records, "observation_changes", applied)
-    pending_patients = _not_applied(new_patients, "patient_changes", applied)
+    pending_records = _not_applied(record_changes, "observation_changes", applied)
+    pending_patients = _not_applied(patient_changes, "patient_changes", applied)
 
-    index = snapshot.schedule.dose_index()
-    records = vaccine_records(snapshot.table("observation", *RECORD_COLUMNS), index)
-    # The stored report may rest on any earlier state of a record, not only on the one in the input.
-    all_states = records.union(vaccine_records(record_changes, index).select(*RECORD_COLUMNS))
-    touched = patients_named_in(states_of(all_states, pending_records), pending_patients)
-    changed = narrowed_snapshot(
-        snapshot,
-        touched,
-        overlay(snapshot.table("patient_identifiable"), new_patients, "patient_id"),
-        overlay(records, new_records, "observation_id"),
-    )
-    # The report comes first: after a stop between the two writes, the same rows are written again.
-    report.upsert(report_rows(dose_statuses(changed)), dropped_keys=touched)
-    applied.append(union_all(pending.select(APPLIED_CHANGES.names) for pending in (pending_records, pending_patients)))
+    def update_report(by_records: DataFrame) -> None:
+        touched = checkpointed(by_records.union(pending_patients.select("patient_id").dropna()).distinct())
+        new_patients = newest_changes(patient_changes, "patient_id").join(touched, "patient_id", "semi")
+        register = overlay(book.register_of(touched), checkpointed(new_patients), "patient_id")
+        statuses = dose_statuses(snapshot.replacing(patient_identifiable=register), book.days_of(touched))
+        report.upsert(report_rows(statuses), dropped_keys=touched)
+
+    pending = union_all(changes.select(APPLIED_CHANGES.names) for changes in (pending_records, pending_patients))
+    if not pending.isEmpty():
+        # The report comes first: after a stop between the two writes, the same rows are written again.
+        book.apply(pending_records, update_report)
+        applied.append(pending.distinct())
     return report.read()
 
 
 def _not_applied(changes: DataFrame, feed: str, applied: StoredTable) -> DataFrame:
-    return changes.withColumn("feed", F.lit(feed)).join(applied.read(), APPLIED_CHANGES.names, "anti")
+    return checkpointed(changes.withColumn("feed", F.lit(feed)).join(applied.read(), APPLIED_CHANGES.names, "anti"))

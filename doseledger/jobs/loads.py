@@ -35,27 +35,25 @@ def schedule_file_load(spark: SparkSession, source: Source, output_dir: Folder |
 def observation_extract_load(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:
     """Land the lines of ``observation_extract``, and return the outcome of every line landed so far.
 
-    Sound lines are added to the table ``landed_observations``, which has the columns of ``observation``
-    and the ``line_id`` they came from. The others are added to ``extract_quarantine`` with their file,
-    text and reason. A line that a table already holds is not added again.
+    Sound lines are added to the table ``observation`` in the folder ``landed``, which any job can take as a
+    source; ``landed_lines`` ties the same values to their ``line_id``. The other lines are added to
+    ``extract_quarantine`` with their file, text and reason. A line that was landed before is not added again.
     """
     folder = output_folder(spark, output_dir)
     lines = checkpointed(parse_observation_lines(Snapshot(spark, source).table("observation_extract")))
+    accepted, rejected = (StoredTable(spark, f"{folder}/{name}") for name in ("landed_lines", "extract_quarantine"))
 
-    accepted = _add_new_lines(
-        StoredTable(spark, f"{folder}/landed_observations"),
-        lines.filter(is_accepted()).select(*OBSERVATIONS.names, "line_id"),
-    )
-    rejected = _add_new_lines(
-        StoredTable(spark, f"{folder}/extract_quarantine"),
-        lines.filter(~is_accepted()).select("line_id", "file_name", "line_text", "reject_reason"),
-    )
-    outcomes = accepted.unionByName(rejected, allowMissingColumns=True)
+    sound = _new_lines(accepted, lines.filter(is_accepted()).select(*OBSERVATIONS.names, "line_id"))
+    # If the job stops before the lines are noted, the next run's rows take the place of these.
+    load = str(int(accepted.last_version().label or 0) + 1)
+    StoredTable(spark, f"{folder}/landed/observation").append(sound.drop("line_id"), label=load)
+    accepted.append(sound, label=load)
+    faulty = lines.filter(~is_accepted()).select("line_id", "file_name", "line_text", "reject_reason")
+    rejected.append(_new_lines(rejected, faulty))
+
+    outcomes = accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
     return outcomes.select("line_id", "reject_reason", *OBSERVATIONS.names)
 
 
-def _add_new_lines(table: StoredTable, lines: DataFrame) -> DataFrame:
-    if table.exists():
-        lines = lines.join(table.read(), "line_id", "anti").select(lines.columns)
-    table.append(lines)
-    return table.read()
+def _new_lines(table: StoredTable, lines: DataFrame) -> DataFrame:
+    return lines.join(table.read(), "line_id", "anti").select(lines.columns) if table.exists() else lines

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.operators.changes import never_changed, unapplied_changes
+from doseledger.operators.changes import never_changed, overlay, unapplied_changes
 from doseledger.operators.ordering import first_row, number_rows
 from doseledger.operators.skew import hot_key_test
 from doseledger.plans.snapshot import Snapshot, register_precedence
 from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import output_folder
+from doseledger.sources.workspace import checkpointed, output_folder
 
 TRACKED_COLUMNS = ("date_of_birth", "is_deleted", "practice_id")
 
@@ -18,16 +18,21 @@ TRACKED_COLUMNS = ("date_of_birth", "is_deleted", "practice_id")
 def observation_merge(spark: SparkSession, source: Source, output_dir: Folder | None = None) -> DataFrame:
     """Apply ``observation_changes`` to the stored table ``observation``, and return that table.
 
-    The first run starts it from the input, one row per ``observation_id``. After that only changed
-    rows are written. Soft-deleted records stay, and ``last_change_id`` is the change that a row came
-    from. The result is the same however the changes are repeated, ordered or divided between runs.
+    The first run starts it from the input, one row per ``observation_id``. Soft-deleted records
+    stay, and ``last_change_id`` is the change that a row came from. The result is the same however the
+    changes are repeated, ordered or divided between runs.
+
+    Every report reads this table, so changes are folded in as they are applied and a read is a plain scan.
+    A run without new changes writes nothing.
     """
     snapshot = Snapshot(spark, source)
     changes = snapshot.table("observation_changes")
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/observation", key=["observation_id"])
     if not table.exists():
         table.replace(never_changed(snapshot.table("observation").distinct()))
-    table.upsert(unapplied_changes(changes, table.read(), "observation_id"))
+    updates = checkpointed(unapplied_changes(changes, table.read(), "observation_id"))
+    if not updates.isEmpty():
+        table.replace(overlay(table.read(), updates, "observation_id"))
     return table.read()
 
 

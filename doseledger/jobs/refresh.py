@@ -1,12 +1,16 @@
 """The scheduled run that stores the three dose-level results for one date."""
 
 from datetime import date
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.functions.events import YES
 from doseledger.operators.joins import union_all
+from doseledger.plans.doses.eligibility import ELIGIBILITY_VIEW
+from doseledger.plans.doses.events import EVENTS_VIEW
+from doseledger.plans.doses.status import REPORT_VIEW
 from doseledger.plans.doses.views import dose_results
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -15,6 +19,7 @@ from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
 from doseledger.sources.workspace import output_folder
 
+RESULT_TABLES = (EVENTS_VIEW, ELIGIBILITY_VIEW, REPORT_VIEW)
 SUMMARY_TABLE = "refresh_summary"
 
 
@@ -24,29 +29,42 @@ def full_refresh(
     """Store events, eligibility and the status report as of one date, and return a row of totals for each.
 
     The inputs' columns are checked before anything is written. The results carry an ``as_of_date``
-    column, and ``refreshed_table`` opens them.
+    column, and ``refreshed_tables`` opens them.
 
-    The totals are stored last and mark the run as complete. Starting again after a stop keeps the
-    tables that the run had finished; running again after a complete run replaces that date's results.
+    The totals are stored last, under a label that names the versions of the three results. Only that makes
+    them visible, all at once. Until then readers see the whole of the run before, and a restart after a
+    stop builds all three again, since the inputs may have changed. Other dates are never touched.
     """
     results = dose_results(Snapshot(spark, source, as_of))
     folder = output_folder(spark, output_dir)
-    summary = refreshed_table(spark, folder, SUMMARY_TABLE, as_of)
-    run = f"run{max((version.number for version in summary.versions()), default=0) + 1}"
-
-    totals = []
-    for name, rows in results.items():
-        table = refreshed_table(spark, folder, name, as_of)
-        if not any(version.label == run for version in table.versions()):
-            table.replace(rows.withColumn("as_of_date", F.lit(as_of)), label=run)
+    totals, versions = [], []
+    for name in RESULT_TABLES:
+        table = StoredTable(spark, _table_path(folder, name, as_of))
+        table.replace(results[name].withColumn("as_of_date", F.lit(as_of)))
         totals.append(_totals(name, as_of, table.read()))
-    summary.replace(union_all(totals))
+        versions.append(str(table.last_version().number))
+    summary = refreshed_table(spark, folder, SUMMARY_TABLE, as_of)
+    summary.replace(union_all(totals), label="-".join(versions))
     return summary.read()
 
 
 def refreshed_table(spark: SparkSession, output_dir: Folder, name: str, as_of: date) -> StoredTable:
-    """Where ``full_refresh`` keeps a result. Each date is a table of its own, so runs never touch other dates."""
-    return StoredTable(spark, f"{output_dir}/{name}/{as_of.isoformat()}")
+    """The summary, or one result as the last complete ``full_refresh`` of that date left it."""
+    if name == SUMMARY_TABLE:
+        return StoredTable(spark, _table_path(output_dir, name, as_of))
+    return refreshed_tables(spark, output_dir, as_of)[name]
+
+
+def refreshed_tables(spark: SparkSession, output_dir: Folder, as_of: date) -> dict[str, StoredTable]:
+    """All three results of one complete run, even if another run ends while they are being read."""
+    label = refreshed_table(spark, output_dir, SUMMARY_TABLE, as_of).last_version().label
+    versions = map(int, label.split("-")) if label else repeat(0)
+    paths = {name: _table_path(output_dir, name, as_of) for name in RESULT_TABLES}
+    return {name: StoredTable(spark, paths[name], up_to=version) for name, version in zip(RESULT_TABLES, versions)}
+
+
+def _table_path(output_dir: Folder, name: str, as_of: date) -> str:
+    return f"{output_dir}/{name}/{as_of.isoformat()}"
 
 
 def _totals(name: str, as_of: date, result: DataFrame) -> DataFrame:

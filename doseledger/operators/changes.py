@@ -30,4 +30,4 @@ def unapplied_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFr
 
 def overlay(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """``rows`` with all rows of each updated key replaced by its one row of ``updates``."""
-    return lookup_join(rows, updates.select(key), key, "anti").unionByName(updates.select(rows.columns))
+    return updates.select(rows.columns).unionByName(lookup_join(rows, updates.select(key), key, "anti"))

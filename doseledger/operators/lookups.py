@@ -10,7 +10,7 @@ from doseledger.sources.workspace import checkpointed
 
 MAX_LOOKUP_ROWS = 20_000
 MAX_LOOKUP_BYTES = 8 * 1024 * 1024
-MAX_LISTED_DATES = 1000
+BITMAP_WORDS = 1 << 20
 
 
 def computed_once(table: DataFrame) -> DataFrame:
@@ -51,14 +51,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     return salted_join(rows, lookup, [key], how, hot_key_test(rows, [key]))
 
 
-def covers_dates_of(rows: DataFrame, column: str) -> Column:
-    """A condition that is true at least for every date in a column of ``rows``.
+def flag_possible_matches(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for every row whose key is in ``lookup``, and false for most others.
 
-    Up to a bound it lists the dates, which lets the Parquet reader skip the rest of another table.
-    Beyond that it is simply true.
+    It comes from a bitmap of fixed size, so wide rows can be thinned out before a join that has to shuffle them.
     """
-    dates = rows.select(column).dropna().distinct().select(F.col(column).cast("string")).take(MAX_LISTED_DATES + 1)
-    if not 0 < len(dates) <= MAX_LISTED_DATES:
-        return F.lit(bool(dates))
-    literals = ", ".join(f"DATE '{day}'" for (day,) in dates)
-    return F.expr(f"{column} IN ({literals})")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+    bit = F.expr(f"shiftleft(1L, CAST(xxhash64({key}) & 63 AS int))")
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.zeroifnull("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")

@@ -66,14 +66,15 @@ def dose_status_detail(spark: SparkSession, source: Source, as_of: date = DEFAUL
     )
 
 
-def dose_statuses(snapshot: Snapshot) -> DataFrame:
+def dose_statuses(snapshot: Snapshot, days: DataFrame | None = None) -> DataFrame:
     """One status per patient and rule whose age is reached, with the counts that ``report_rows`` needs.
 
-    The observations are read once, and the list of reached doses is never shuffled.
+    The observations are read once, or not at all if their counts per ``DAY_KEY`` are given as ``days``. The list
+    of reached doses is never shuffled.
     """
     births = registration_counts(snapshot, "date_of_birth", "age_days").repartition("patient_id")
     summaries = summarise_doses(
-        counted_events(snapshot, births),
+        counted_events(snapshot, births, days=days),
         F.sum(F.when(is_administration(), F.col("events"))).alias("administrations"),
         F.sum(F.when(is_out_of_schedule(), F.col("events"))).alias("late_administrations"),
     )

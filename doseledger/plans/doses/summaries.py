@@ -16,7 +16,7 @@ from doseledger.functions.events import (
 from doseledger.functions.status import code_text, history_aggregates, is_locked_out, reason_text, status_aggregates
 from doseledger.operators.joins import hashed_join
 from doseledger.plans.doses.events import DOSE_KEY
-from doseledger.plans.snapshot import Snapshot
+from doseledger.plans.snapshot import DAY_KEY, Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
 
@@ -69,14 +69,18 @@ def registration_counts(snapshot: Snapshot, *also_by: str) -> DataFrame:
     return snapshot.registrations().groupBy("patient_id", *also_by).agg(F.count("*").alias("registrations"))
 
 
-def counted_events(snapshot: Snapshot, registrations: DataFrame, only: Column | None = None) -> DataFrame:
+def counted_events(
+    snapshot: Snapshot, registrations: DataFrame, only: Column | None = None, days: DataFrame | None = None
+) -> DataFrame:
     """The ``vaccine_events`` of the kinds in ``only``, with equal ones as one row that counts its ``events``.
 
     Records are counted per day and multiplied by the ``registration_counts``. That leaves few rows even
-    of a placeholder patient, so it is safe to partition the result by patient.
+    of a placeholder patient, so it is safe to partition the result by patient. ``days`` stands in for the
+    observations if they have been counted already.
     """
     index = snapshot.schedule.dose_index(only)
-    days = snapshot.coded_records(index).groupBy("patient_id", "code", "event_date").count()
+    if days is None:
+        days = snapshot.coded_records(index).groupBy(DAY_KEY).count()
     registered = days.repartition("patient_id").join(registrations, "patient_id")
     return hashed_join(registered, index, "code").withColumn("events", F.col("count") * F.col("registrations"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doseledger.functions.codes import ascii_lower, own_codes
 from doseledger.functions.dates import utc_date
 from doseledger.operators.joins import hashed_join
-from doseledger.operators.lookups import lookup_join
+from doseledger.operators.lookups import flag_possible_matches, lookup_join
 from doseledger.plans.snapshot import Snapshot, is_live
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
@@ -35,19 +35,29 @@ def observation_exclusion_audit(
     """
     snapshot = Snapshot(spark, source, as_of)
     checked = _check_codes(snapshot)
-    is_faulty = F.col("outcome").isin(*FAULTY_OUTCOMES)
-
-    quarantine = StoredTable(spark, f"{output_folder(spark, output_dir)}/observation_quarantine")
-    quarantine.replace(_check_patients(snapshot, checked.filter(F.isnull("outcome") | is_faulty)).filter(is_faulty))
-    return (
-        _check_patients(snapshot, checked)
-        .groupBy(F.year(utc_date("recorded_at")).alias("recorded_year"), "outcome")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("observation_id").alias("records"))
+    is_open, is_faulty = F.isnull("outcome"), F.col("outcome").isin(*FAULTY_OUTCOMES)
+    year = F.year(utc_date("recorded_at")).alias("recorded_year")
+    # Copies agree in every column, so the distinct records of these groups can be added up.
+    tallies = checkpointed(
+        checked.groupBy(year, "outcome", F.when(is_open, F.col("patient_id")).alias("patient_id")).agg(
+            F.count("*").alias("row_count"), F.count_distinct("observation_id").alias("records")
+        )
     )
+    by_patient = checkpointed(_check_patients(snapshot, tallies.filter(is_open)))
+
+    strangers = by_patient.filter(is_faulty).select("patient_id", F.col("outcome").alias("verdict")).distinct()
+    suspects = flag_possible_matches(checked, strangers, "patient_id", "may_be_stranger")
+    suspects = suspects.filter(is_faulty | (is_open & F.col("may_be_stranger")))
+    judged = lookup_join(suspects, strangers, "patient_id", "left")
+    faulty = judged.select(*OBSERVATIONS.names, F.coalesce("outcome", "verdict").alias("outcome")).filter(is_faulty)
+    StoredTable(spark, f"{output_folder(spark, output_dir)}/observation_quarantine").replace(faulty)
+
+    totals = (F.sum(column).alias(column) for column in ("row_count", "records"))
+    return tallies.filter(~is_open).unionByName(by_patient).groupBy("recorded_year", "outcome").agg(*totals)
 
 
 def _check_codes(snapshot: Snapshot) -> DataFrame:
-    """The observations with the ``outcome`` that their flag or code decides, or null if those are in order."""
+    """The observations with the ``outcome`` that a row decides by itself, or null if it depends on the register."""
     scheduled = snapshot.schedule.table.select(F.explode(own_codes()).alias("scheduled_code"))
     codes = (
         snapshot.schedule.known_codes.join(scheduled, F.col("code_used") == F.col("scheduled_code"), "left")
@@ -59,26 +69,25 @@ def _check_codes(snapshot: Snapshot) -> DataFrame:
         .when(F.isnull("core_concept_id"), "no_code")
         .when(F.isnull("scheduled"), "unknown_code")
         .when(~F.col("scheduled"), "not_scheduled")
+        .when(F.isnull("patient_id"), "no_patient")
     )
     coded = lookup_join(snapshot.table("observation"), checkpointed(codes), "core_concept_id", "left")
     return coded.select(*OBSERVATIONS.names, outcome.alias("outcome"))
 
 
-def _check_patients(snapshot: Snapshot, checked: DataFrame) -> DataFrame:
-    """Settle the outcomes that ``_check_codes`` left open."""
+def _check_patients(snapshot: Snapshot, tallies: DataFrame) -> DataFrame:
+    """Settle the outcomes that ``_check_codes`` left open. A patient has one row a year here, so none is hot."""
     patients = (
         snapshot.table("patient_identifiable", "patient_id", "date_of_birth", "is_deleted")
         .groupBy("patient_id")
         .agg(F.bool_or(snapshot.is_reportable().eqNullSafe(True)).alias("in_cohort"))
     )
     outcome = (
-        F.when(F.isnull("patient_id"), "no_patient")
-        .when(F.isnull("in_cohort"), "unregistered")
+        F.when(F.isnull("in_cohort"), "unregistered")
         .when(F.col("in_cohort"), "used")
         .otherwise("outside_cohort")
     )
-    joined = snapshot.join_patients(checked, patients, "left")
-    return joined.select(*OBSERVATIONS.names, F.coalesce("outcome", outcome).alias("outcome"))
+    return tallies.join(patients, "patient_id", "left").withColumn("outcome", outcome).drop("in_cohort")
 
 
 def unknown_code_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.dates import age_on, date_at_age
+from doseledger.functions.dates import age_on, date_at_age, date_literal
 from doseledger.functions.events import is_given
 from doseledger.plans.schedule import position_for
 from doseledger.plans.series.events import SERIES_KEY, series_records
@@ -61,7 +61,7 @@ def doses(snapshot: Snapshot, earliest: Sequence[str] = ()) -> DataFrame:
     day = F.col("event_date")
     return (
         series_records(snapshot, "observation_id", *earliest, only=is_given())
-        .filter(day.between(snapshot.earliest_birth, snapshot.as_of))
+        .filter(day.between(date_literal(snapshot.earliest_birth), snapshot.as_of))
         .groupBy(*SERIES_KEY, day.alias("dose_date"))
         .agg(F.count_distinct("observation_id").alias("records"), *(F.min(name).alias(name) for name in earliest))
         .repartition("patient_id")

@@ -16,6 +16,7 @@ from doseledger.functions.status import (
     status_columns,
     vaccination_status,
 )
+from doseledger.operators.joins import hashed_join
 from doseledger.plans.schedule import position_for
 from doseledger.plans.series.events import SERIES_KEY, event_days, series_records
 from doseledger.plans.series.ledger import rule_grid, series_grid, series_lockouts
@@ -82,12 +83,17 @@ def series_statuses(snapshot: Snapshot) -> DataFrame:
     return series_grid(snapshot, facts).withColumn("vaccination_status", vaccination_status(F.col("required_doses")))
 
 
-def series_report(snapshot: Snapshot) -> DataFrame:
-    """The rows of ``series_status_report``."""
+def series_report(snapshot: Snapshot, days: DataFrame | None = None) -> DataFrame:
+    """The rows of ``series_status_report``; from ``days``, if the distinct records are counted per ``DAY_KEY``."""
+    if days is None:
+        events = event_days(snapshot, also_by=["code_no"])
+    else:
+        of_cohort = days.withColumnRenamed("count", "records").join(snapshot.cohort, "patient_id")
+        events = hashed_join(of_cohort, snapshot.schedule.series_index().drop("vaccine_name"), "code")
     off_schedule = F.bool_or(is_administration() & (is_early() | is_late())).alias("off_schedule")
     counted_once = F.when(F.col("dose_position") == position_for("first_rank"), F.col("records"))
     facts = (
-        _days_with_rules(snapshot)
+        _days_with_rules(snapshot, events)
         .groupBy(SERIES_KEY)
         .agg(off_schedule, *history_aggregates(), *status_aggregates(counted_once))
     )
@@ -108,7 +114,7 @@ def series_report(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _days_with_rules(snapshot: Snapshot) -> DataFrame:
+def _days_with_rules(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     """Each of the ``event_days`` once for every rule that one of its records takes.
 
     Records with the same date and code are interchangeable, so it is enough to know the span of ranks
@@ -117,8 +123,7 @@ def _days_with_rules(snapshot: Snapshot) -> DataFrame:
     records = F.when(is_given(), F.col("records"))
     so_far = Window.partitionBy(SERIES_KEY).orderBy(record_order()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        event_days(snapshot, also_by=["code_no"])
-        .withColumn("last_rank", F.when(is_given(), F.sum(records).over(so_far)).otherwise(1))
+        events.withColumn("last_rank", F.when(is_given(), F.sum(records).over(so_far)).otherwise(1))
         .withColumn("first_rank", F.coalesce(F.col("last_rank") - records + 1, F.lit(1)))
         .join(snapshot.schedule.rules, "series_id")
         .filter(F.col("dose_position").between(position_for("first_rank"), position_for("last_rank")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.codes import exact_spelling
-from doseledger.functions.dates import age_on
+from doseledger.functions.dates import age_on, date_literal
 from doseledger.operators.joins import hashed_join
 from doseledger.operators.lookups import fits_broadcast
 from doseledger.operators.ordering import first_row
@@ -20,6 +20,9 @@ from doseledger.sources.tables import Source, conform, table_reader
 
 AGE_BAND_DAYS = 365
 
+# Records that agree in these columns are interchangeable in the status reports, which need only their count.
+DAY_KEY = ["patient_id", "code", "event_date"]
+
 
 def is_live() -> Column:
     """Not soft-deleted. A row whose flag is unknown is not live."""
@@ -54,10 +57,17 @@ class Snapshot:
     def replacing(self, **tables: DataFrame) -> "Snapshot":
         """The same date with some tables exchanged."""
         other = Snapshot(self.spark, table_reader(self.spark, self._read_table, **tables), self.as_of)
+        other.earliest_birth = self.earliest_birth
         if tables.keys().isdisjoint({"immunisation_schedule", "codes_lut"}):
             other.schedule = self.schedule
         return other
 
+    def of_any_age(self) -> "Snapshot":
+        """The same without the age limit, for reports on years in which today's adults were young."""
+        other = self.replacing()
+        other.earliest_birth = date.min
+        return other
+
     def for_series_with(self, rule_condition: Column) -> "Snapshot":
         """Keep only the series in which some rule meets the condition. The others' records are never shuffled."""
         is_wanted = F.bool_or(rule_condition).over(Window.partitionBy("vaccine_name"))
@@ -85,7 +95,7 @@ class Snapshot:
 
     def is_reportable(self) -> Column:
         """A live register row under the age limit. As a bound on the birth date it reaches the file reader."""
-        return is_live() & (F.col("date_of_birth") >= self.earliest_birth)
+        return is_live() & (F.col("date_of_birth") >= date_literal(self.earliest_birth))
 
     def registrations(self, *extra: str) -> DataFrame:
         """The reportable register rows with ``age_days``. Repeated rows and null ids stay."""

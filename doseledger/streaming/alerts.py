@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.events import is_wrong_product, lockout_end
 from doseledger.operators.joins import hashed_join
+from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.plans.snapshot import Snapshot, as_records
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
@@ -14,7 +15,7 @@ from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Folders
 from doseledger.sources.workspace import checkpointed, output_folder
-from doseledger.streaming.feeds import arrived_so_far, read_feed, run_stream
+from doseledger.streaming.feeds import hold_to_date, read_feed, run_stream
 
 ALERT_KEY = ["observation_id", "series_id"]
 ALERT_DETAILS = ("patient_id", "code_used", "event_date", "eligible_again_date")
@@ -28,38 +29,48 @@ def stream_wrong_product_alerts(
     An observation gets an alert for a series once any of its changes shows a wrong product for a
     cohort patient. The alert has the details of the newest such change. It is open while that is
     also the observation's newest change of all, and withdrawn once a correction or deletion follows.
+    The date is that of the first run; another date needs another output folder.
     """
-    # The feed stands in for the observations, so that busy patients are looked for in it.
-    feed_so_far = arrived_so_far(spark, source, "observation_changes")
-    snapshot = Snapshot(spark, source, as_of).replacing(observation=feed_so_far)
+    snapshot = Snapshot(spark, source, as_of)
     changes = read_feed(spark, source, "observation_changes", ["change_id", *RECORD_COLUMNS])
-    records = hashed_join(as_records(changes), snapshot.schedule.series_index(is_wrong_product()), "code")
-    wrong = snapshot.join_patients(records, snapshot.cohort, "semi").withColumn("eligible_again_date", lockout_end())
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/wrong_product_alerts", ALERT_KEY)
+    hold_to_date(table, as_of)
+    cohort = checkpointed(snapshot.cohort.select("patient_id"))
+    wrong = hashed_join(as_records(changes), snapshot.schedule.series_index(is_wrong_product()), "code")
 
-    # The state has a row per alert and, with a null series, one per observation for all its changes.
-    summaries = (
-        wrong.select(*ALERT_KEY, "change_id", F.struct(*ALERT_DETAILS).alias("details"))
+    # The state has a row per alert and patient and, with a null series, one per observation for all its changes.
+    sightings = (
+        wrong.withColumn("eligible_again_date", lockout_end())
+        .select(*ALERT_KEY, "change_id", *ALERT_DETAILS)
         .unionByName(changes.select("observation_id", "change_id"), allowMissingColumns=True)
-        .groupBy(ALERT_KEY)
-        .agg(
-            F.min("change_id").alias("first_change_id"),
-            F.max("change_id").alias("last_change_id"),
-            F.max_by("details", "change_id").alias("details"),
-        )
-        .select(*ALERT_KEY, "first_change_id", "last_change_id", "details.*")
+        .withColumns({"first_change_id": F.col("change_id"), "last_change_id": F.col("change_id")})
     )
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/wrong_product_alerts", ALERT_KEY)
+    summaries = _sum_up(sightings, "patient_id")
     table.create_if_missing(summaries.withColumn("alert_state", F.lit("")).schema)
-    run_stream(summaries, lambda changed: _update_alerts(table, changed), f"{table.path}_checkpoint")
+    run_stream(summaries, lambda changed: _update_alerts(table, changed, cohort), f"{table.path}_checkpoint")
     return table.read().drop("last_change_id")
 
 
-def _update_alerts(table: StoredTable, summaries: DataFrame) -> None:
-    """Set the state of every alert, new or stored, whose observation changed in this batch."""
+def _sum_up(sightings: DataFrame, *also_by: str) -> DataFrame:
+    spans = sightings.groupBy(*ALERT_KEY, *also_by).agg(
+        F.min("first_change_id").alias("first_change_id"),
+        F.max("last_change_id").alias("last_change_id"),
+        F.max_by(F.struct(*ALERT_DETAILS), "last_change_id").alias("details"),
+    )
+    return spans.select(*ALERT_KEY, "first_change_id", "last_change_id", "details.*")
+
+
+def _update_alerts(table: StoredTable, summaries: DataFrame, cohort: DataFrame) -> None:
+    """Set the state of every alert, new or stored, whose observation changed in this batch.
+
+    The cohort is joined here rather than in the stream, so that each batch's own busy patients are spread.
+    """
     summaries = checkpointed(summaries)
     is_alert = F.isnotnull("series_id")
     newest = summaries.filter(~is_alert).select("observation_id", F.col("last_change_id").alias("newest_id"))
-    raised = summaries.filter(is_alert)
-    alerts = table.read().drop("alert_state").join(raised, ALERT_KEY, "anti").unionByName(raised)
+    suspected = summaries.filter(is_alert)
+    raised = salted_join(suspected, cohort, ["patient_id"], "semi", hot_key_test(suspected, ["patient_id"]))
+    earlier = table.read().drop("alert_state").join(newest, "observation_id", "semi")
+    alerts = _sum_up(earlier.unionByName(raised)).join(newest, "observation_id")
     state = F.when(F.col("last_change_id") == F.col("newest_id"), "open").otherwise("withdrawn")
-    table.upsert(alerts.join(newest, "observation_id").withColumn("alert_state", state).drop("newest_id"))
+    table.upsert(alerts.withColumn("alert_state", state).drop("newest_id"))

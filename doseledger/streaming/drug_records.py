@@ -3,14 +3,16 @@
 Time is cut into periods just so long that any two days of one lie within the matching limit. All that
 is kept of a patient's administrations in a period is the span of their dates and of their ids. A drug
 record is then compared with three such summaries, those of its own period and the two next to it,
-however many administrations its patient has.
+however many administrations its patient has. Both tables are partitioned by month, and a batch looks only
+at its own patients in the months around its dates.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseledger.functions.dates import month_of
 from doseledger.operators.joins import hashed_join
-from doseledger.operators.lookups import as_lookup, covers_dates_of
+from doseledger.operators.lookups import as_lookup, lookup_join
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.plans.snapshot import Snapshot, as_records
 from doseledger.sources.files import Folder
@@ -42,25 +44,30 @@ def stream_unconfirmed_drug_records(
     index = _index_by_role(Snapshot(spark, source))
     records = hashed_join(feed.dropna(subset=["patient_id", "event_date"]), index, "code_used")
 
-    administrations = StoredTable(spark, f"{folder}/administration_periods")
-    unconfirmed = StoredTable(spark, f"{folder}/unconfirmed_drug_records", LIST_KEY)
-    unconfirmed.create_if_missing(records.select(LIST_COLUMNS).schema)
+    administrations = StoredTable(spark, f"{folder}/administration_periods", partition_by="month")
+    unconfirmed = StoredTable(spark, f"{folder}/unconfirmed_drug_records", LIST_KEY, partition_by="month")
+    unconfirmed.create_if_missing(records.select(*LIST_COLUMNS, month_of("event_date").alias("month")).schema)
 
     def update_list(batch: DataFrame) -> None:
-        administrations.append(_merge_periods(_as_periods(batch.filter("is_administered"))))
-        listed = unconfirmed.read().withColumn("is_listed", F.lit(True))
+        periods = _merge_periods(_as_periods(batch.filter("is_administered")))
+        administrations.append(periods.withColumn("month", month_of("period_start")))
+        months = unconfirmed.partitions_of(batch.select(F.explode(_nearby_months()).alias("month")))
+        patients = checkpointed(batch.select("patient_id").distinct())
+
+        def near_batch(table: StoredTable) -> DataFrame:
+            return lookup_join(table.read(months), patients, "patient_id", "semi")
+
+        listed = near_batch(unconfirmed).select(*LIST_COLUMNS, F.lit(True).alias("is_listed"))
         arrived = batch.filter("is_drug").select(*LIST_COLUMNS, F.lit(False).alias("is_listed"))
-        near_batch = covers_dates_of(_with_nearby_periods(batch.select("event_date").distinct()), "period_start")
-        verdicts = _check_confirmations(
-            _with_nearby_periods(listed.union(arrived)).filter(near_batch),
-            _merge_periods(administrations.read().filter(near_batch)),
-        )
+        probes = _with_nearby_periods(listed.union(arrived))
+        verdicts = _check_confirmations(probes, _merge_periods(near_batch(administrations)))
         changes = checkpointed(verdicts.filter(F.col("is_listed") == F.col("is_confirmed")))
-        additions = changes.filter(~F.col("is_confirmed")).select(LIST_COLUMNS)
+        changes = changes.withColumn("month", month_of("event_date"))
+        additions = changes.filter(~F.col("is_confirmed")).select(*LIST_COLUMNS, "month")
         unconfirmed.upsert(additions, dropped_keys=changes.filter("is_confirmed"))
 
     run_stream(records, update_list, f"{unconfirmed.path}_checkpoint")
-    return unconfirmed.read()
+    return unconfirmed.read().drop("month")
 
 
 def _index_by_role(snapshot: Snapshot) -> DataFrame:
@@ -100,6 +107,11 @@ def _with_nearby_periods(records: DataFrame) -> DataFrame:
     return records.withColumn("period_start", F.explode(F.array(*starts)))
 
 
+def _nearby_months() -> Column:
+    """The months in which a record that matches this one can lie, or its period can start."""
+    return F.array(*(month_of(F.date_add("event_date", days)) for days in (-2 * PERIOD_DAYS, CONFIRM_WITHIN_DAYS)))
+
+
 def _check_confirmations(probes: DataFrame, periods: DataFrame) -> DataFrame:
     """One row per distinct drug record among the ``probes``, with ``is_confirmed``."""
     own_id = F.col("observation_id")

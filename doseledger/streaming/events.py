@@ -2,8 +2,8 @@
 
 A record can be sent again at any time, so every id has to be remembered. The stored tables do that
 better than streaming state would: ``dropDuplicates`` sends all copies of a record to one task, and
-would keep a second copy of every id. Copies share their day of entry, so a batch is compared only with
-the stored rows of its own days.
+would keep a second copy of every id. Copies share their day of entry, so the tables are partitioned by
+month of entry, and a batch reads only its own months and is compared only with its own days.
 """
 
 from datetime import date
@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.functions.dates import utc_date
+from doseledger.functions.dates import month_of, utc_date
 from doseledger.operators.joins import hashed_join
-from doseledger.operators.lookups import as_lookup, covers_dates_of
+from doseledger.operators.lookups import as_lookup
 from doseledger.plans.doses.events import classify_records
 from doseledger.plans.schedule import index_by_series
 from doseledger.plans.snapshot import Snapshot, as_records
@@ -23,9 +23,9 @@ from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Folders
 from doseledger.sources.workspace import output_folder
-from doseledger.streaming.feeds import empty_batch, read_feed, run_stream
+from doseledger.streaming.feeds import empty_batch, hold_to_date, read_feed, run_stream
 
-IDENTITY_COLUMNS = ("observation_id", "recorded_at", "recorded_date")
+IDENTITY_COLUMNS = ("observation_id", "recorded_at", "recorded_date", "month")
 ACTIVITY_KEY = ["recorded_date", "vaccine_name", "event_type"]
 
 
@@ -36,11 +36,13 @@ def stream_vaccine_events(
 
     The events go to the table ``streamed_vaccine_events`` with their ``observation_id`` and
     ``recorded_at``. The register, the code lookup and the schedule are those found when the job starts.
+    The date is that of the first run; another date needs another output folder.
     """
     snapshot = Snapshot(spark, source, as_of)
     index = snapshot.schedule.dose_index()
     records = _vaccine_feed(spark, source, index)
-    events = StoredTable(spark, f"{output_folder(spark, output_dir)}/streamed_vaccine_events")
+    events = StoredTable(spark, f"{output_folder(spark, output_dir)}/streamed_vaccine_events", partition_by="month")
+    hold_to_date(events, as_of)
 
     def append_events(batch: DataFrame) -> None:
         # The batch stands in for the observations, so that busy patients are looked for in it alone.
@@ -50,7 +52,7 @@ def stream_vaccine_events(
     run_stream(records, append_events, f"{events.path}_checkpoint")
     if not events.exists():
         append_events(empty_batch(records))
-    return events.read().drop("recorded_date")
+    return events.read().drop("recorded_date", "month")
 
 
 def stream_daily_activity(spark: SparkSession, source: Folders, output_dir: Folder | None = None) -> DataFrame:
@@ -64,9 +66,9 @@ def stream_daily_activity(spark: SparkSession, source: Folders, output_dir: Fold
     schedule = Snapshot(spark, source).schedule
     own_codes_only = schedule.table.withColumn("incompatible_cluster_ids", F.lit(""))
     index = as_lookup(index_by_series(own_codes_only, schedule.known_codes))
-    records = _vaccine_feed(spark, source, index).select("observation_id", "recorded_date", "code", "event_date")
+    records = _vaccine_feed(spark, source, index).drop("patient_id", "recorded_at")
 
-    seen = StoredTable(spark, f"{folder}/daily_activity_records")
+    seen = StoredTable(spark, f"{folder}/daily_activity_records", partition_by="month")
     activity = StoredTable(spark, f"{folder}/daily_activity", ACTIVITY_KEY)
     activity.create_if_missing(_count_activity(records, index).schema)
 
@@ -79,14 +81,16 @@ def stream_daily_activity(spark: SparkSession, source: Folders, output_dir: Fold
 
 
 def _vaccine_feed(spark: SparkSession, source: Folders, index: DataFrame) -> DataFrame:
-    """The stream of live records whose code is in ``index``, with the UTC day of their entry."""
+    """The stream of live records whose code is in ``index``, with the UTC day and month of their entry."""
     feed = as_records(read_feed(spark, source, "observation", [*RECORD_COLUMNS, "recorded_at"]))
-    return hashed_join(feed, index, "code", "semi").withColumn("recorded_date", utc_date("recorded_at"))
+    day = utc_date("recorded_at")
+    return hashed_join(feed, index, "code", "semi").withColumns({"recorded_date": day, "month": month_of(day)})
 
 
 def _same_days(batch: DataFrame, table: StoredTable) -> DataFrame:
-    """The table's rows of whole days of entry, among them all those of the batch."""
-    return table.read().filter(covers_dates_of(batch, "recorded_date"))
+    """The table's rows of the batch's days of entry."""
+    days = as_lookup(batch.select("recorded_date", "month").distinct())
+    return table.read(table.partitions_of(days)).join(days, "recorded_date", "semi")
 
 
 def _not_yet_stored(batch: DataFrame, table: StoredTable) -> DataFrame:

@@ -1,14 +1,19 @@
 """Reading an input table's files as a stream, and running a stream."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from doseledger.settings import STREAM_FILES_PER_BATCH, STREAM_INTERVAL_SECONDS
+from doseledger.sources.absent_columns import failing_on_marks, with_marks
+from doseledger.sources.files import Files
 from doseledger.sources.schemas import TABLES
-from doseledger.sources.tables import Folders, InputError, conform, find_table
+from doseledger.sources.store import StoredTable
+from doseledger.sources.tables import Folders, InputError, conform, find_table, read_parquet
 
 # State that never expires must live on disk rather than on the heap. A session's own choice is respected.
 STATE_STORE_OPTIONS = {
@@ -23,26 +28,36 @@ STATE_STORE_OPTIONS = {
 def read_feed(spark: SparkSession, source: Folders, name: str, columns: Sequence[str]) -> DataFrame:
     """Stream the Parquet files of an input table, present and future, as its declared ``columns``.
 
-    Files that are already there are checked against the declaration before the stream starts.
+    Files that are already there are checked against the declaration before the stream starts. One that
+    arrives later without a column stops the stream before any of its batch is stored.
     """
-    schema = arrived_so_far(spark, source, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH.of(spark))
+    path, declared = _feed_path(spark, source, name), StructType([TABLES[name][column] for column in columns])
+    _check_present_files(spark, path, name, columns)
+    reader = spark.readStream.schema(with_marks(declared))
     # By default the file source skips files a week older than the newest, as a restored file can be.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.options(maxFilesPerTrigger=STREAM_FILES_PER_BATCH.of(spark), maxFileAge="36500d")
     # Written as a pattern, the path may be a single file as well as a folder.
-    pattern = _feed_path(spark, source, name).removesuffix("parquet") + "{parquet}"
-    return conform(reader.parquet(pattern), name, columns)
+    return failing_on_marks(reader.parquet(path.removesuffix("parquet") + "{parquet}"))
 
 
-def arrived_so_far(spark: SparkSession, source: Folders, name: str) -> DataFrame:
-    """A feed's present files as a table. Unlike other inputs, a feed may have none yet."""
-    path = _feed_path(spark, source, name)
+def hold_to_date(table: StoredTable, as_of: date) -> None:
+    """Record the date of a stream's table. Batches rewrite only some of its rows, so the date cannot change.
+
+    Raises:
+        InputError: if the table was started with another date.
+    """
+    started_with = Files(table.spark, table.path).settle("as_of", as_of.isoformat)
+    if started_with != as_of.isoformat():
+        raise InputError(f"{table.path} is kept as of {started_with}; use another output folder for {as_of}")
+
+
+def _check_present_files(spark: SparkSession, path: str, name: str, columns: Sequence[str]) -> None:
+    """Unlike other inputs, a feed may have no files yet, and its types cannot be converted on reading."""
     try:
-        return spark.read.parquet(path)
+        conform(read_parquet(spark, path, name), name, columns, convertible={})
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def _feed_path(spark: SparkSession, source: Folders, name: str) -> str:

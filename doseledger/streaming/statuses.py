@@ -4,18 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseledger.operators.changes import never_changed, overlay, unapplied_changes
+from doseledger.jobs.record_book import RecordBook
 from doseledger.plans.series.events import SERIES_KEY
 from doseledger.plans.series.status import series_report
 from doseledger.plans.snapshot import Snapshot
-from doseledger.plans.touched import narrowed_snapshot, patients_named_in, states_of, vaccine_records
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
 from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Folders
-from doseledger.sources.workspace import checkpointed, output_folder
-from doseledger.streaming.feeds import read_feed, run_stream
+from doseledger.sources.workspace import output_folder
+from doseledger.streaming.feeds import hold_to_date, read_feed, run_stream
 
 
 def stream_series_status(
@@ -24,30 +23,22 @@ def stream_series_status(
     """Keep a stored ``series_status_report`` current from ``observation_changes``, and return it.
 
     A correction can lower a status, so statuses cannot be updated from the changes alone. The job keeps
-    the vaccine records in ``series_status_records``, and each batch recomputes from them the rows in
-    ``series_status`` of the patients who gained or lost a record.
+    a ``RecordBook`` in ``series_status_records``, and each batch recomputes from it the rows in
+    ``series_status`` of the patients who gained or lost a record. The register and the date are those of
+    the first run; another date needs another output folder.
     """
     folder = output_folder(spark, output_dir)
     snapshot = Snapshot(spark, source, as_of)
     changes = read_feed(spark, source, "observation_changes", ["change_id", *RECORD_COLUMNS])
-    index = snapshot.schedule.series_index()
-    records = StoredTable(spark, f"{folder}/series_status_records", key=["observation_id"])
     statuses = StoredTable(spark, f"{folder}/series_status", key=SERIES_KEY)
-    if not records.exists():
-        starting_records = vaccine_records(snapshot.table("observation", *RECORD_COLUMNS), index)
-        records.replace(never_changed(starting_records.distinct()))
+    hold_to_date(statuses, as_of)
+    book = RecordBook(snapshot, f"{folder}/series_status_records", snapshot.schedule.series_index(), count_copies=False)
     if not statuses.exists():
-        statuses.replace(series_report(snapshot.replacing(observation=records.read())))
-
-    def apply_batch(batch: DataFrame) -> None:
-        stored = records.read()
-        updates = checkpointed(unapplied_changes(batch, stored, "observation_id"))
-        touched = patients_named_in(states_of(stored, updates), vaccine_records(updates, index))
-        updated = overlay(stored, updates, "observation_id")
-        changed = narrowed_snapshot(snapshot, touched, snapshot.table("patient_identifiable"), updated)
-        # Statuses first: until the records are written too, a replay finds the same updates to apply.
-        statuses.upsert(series_report(changed))
-        records.upsert(updates)
-
-    run_stream(changes, apply_batch, f"{statuses.path}_checkpoint")
+        statuses.replace(series_report(snapshot, book.days_of()))
+
+    def update_statuses(touched: DataFrame) -> None:
+        narrowed = snapshot.replacing(patient_identifiable=book.register_of(touched))
+        statuses.upsert(series_report(narrowed, book.days_of(touched)))
+
+    run_stream(changes, lambda batch: book.apply(batch, update_statuses), f"{statuses.path}_checkpoint")
     return statuses.read()

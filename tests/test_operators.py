@@ -13,11 +13,10 @@ from doseledger.operators.chains import follow_links
 from doseledger.operators.clustering import fit_centres
 from doseledger.operators.joins import colocated_join, hashed_join
 from doseledger.operators.lookups import (
-    MAX_LISTED_DATES,
     MAX_LOOKUP_BYTES,
     MAX_LOOKUP_ROWS,
     as_lookup,
-    covers_dates_of,
+    flag_possible_matches,
     lookup_join,
 )
 from doseledger.operators.ordering import first_row, number_rows
@@ -95,12 +94,14 @@ def test_a_lookup_is_broadcast_only_within_its_bounds(spark):
     assert not is_broadcast(as_lookup(spark.range(2).select(F.repeat(F.col("id").cast("string"), MAX_LOOKUP_BYTES))))
 
 
-@pytest.mark.parametrize(("listed", "covered"), [(0, 0), (3, 3), (MAX_LISTED_DATES + 1, 2 * MAX_LISTED_DATES)])
-def test_a_date_filter_never_loses_a_date(spark, listed, covered):
-    def days(count):
-        return spark.range(count).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+def test_a_bitmap_flags_every_match_and_few_others(spark):
+    flagged = flag_possible_matches(spark.range(100_000), spark.range(20_000), "id", "flag").filter("flag")
+    assert flagged.filter("id < 20000").count() == 20_000 and flagged.count() < 20_200
 
-    assert days(2 * MAX_LISTED_DATES).filter(covers_dates_of(days(listed), "day")).count() == covered
+
+def test_among_very_many_large_keys_only_those_with_a_share_are_hot(session):
+    table = session.range(100_000).select(F.when(F.col("id") < 40_000, -1).otherwise(F.col("id") % 3000).alias("key"))
+    assert rows(table.filter(hot_key_test(table, ["key"])).distinct()) == [(-1,)]
 
 
 def test_numbering_in_slices_equals_a_window(skewed):
@@ -166,3 +167,9 @@ def test_links_are_followed_to_any_length_and_stop_at_loops(spark):
 def test_clustering_weighs_points_and_fills_empty_groups(spark, k, expected):
     points = spark.createDataFrame([(0.0, 3), (1.0, 1), (10.0, 1)], "x double, weight int")
     assert fit_centres(points, ["x"], "weight", F.lit(0), k) == expected
+
+
+def test_clustering_warns_if_it_is_cut_short(spark):
+    points = spark.createDataFrame([(0.0, 3), (1.0, 1), (10.0, 1)], "x double, weight int")
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        fit_centres(points, ["x"], "weight", F.lit(0), 2, max_iterations=1)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import doseledger
-from doseledger.jobs.refresh import SUMMARY_TABLE, refreshed_table
+from doseledger.jobs.refresh import RESULT_TABLES, SUMMARY_TABLE, refreshed_table
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.schemas import OBSERVATIONS
 from doseledger.sources.store import StoredTable
@@ -17,7 +17,7 @@ from doseledger.sources.tables import InputError, table_reader
 from tests.builders import patient, record, rows, write_tables
 from tests.clinic import write_clinic
 from tests.compare import assert_matches_definition, defined_rows
-from tests.sessions import stopping_while_writing
+from tests.sessions import stopping_while_writing, unreadable
 
 
 @pytest.fixture
@@ -32,21 +32,39 @@ def test_a_refresh_checks_its_inputs_before_writing(spark, awkward_dir, tmp_path
     assert list(tmp_path.iterdir()) == []
 
 
-def test_a_stopped_refresh_resumes_where_it_was(spark, awkward_dir, tmp_path):
+def test_a_stopped_first_refresh_shows_nothing_until_it_is_completed(spark, awkward_dir, tmp_path):
     def table(name):
         return refreshed_table(spark, tmp_path, name, DEFAULT_AS_OF)
 
     with stopping_while_writing("eligible_vaccinations"):
         doseledger.full_refresh(spark, awkward_dir, tmp_path)
-    events_before = table("vaccine_events").folders()
-    assert events_before and not table("eligible_vaccinations").exists() and not table(SUMMARY_TABLE).exists()
+    assert not any(table(name).exists() for name in (*RESULT_TABLES, SUMMARY_TABLE))
 
     assert_matches_definition(doseledger.full_refresh(spark, awkward_dir, tmp_path), awkward_dir, "full_refresh")
-    assert table("vaccine_events").folders() == events_before
-    for name in ("vaccine_events", "eligible_vaccinations", "vaccination_status_report"):
+    for name in RESULT_TABLES:
         assert_matches_definition(table(name).read().drop("as_of_date"), awkward_dir, name)
 
 
+def test_a_stopped_rerun_leaves_the_earlier_run_whole_and_restarts_from_the_new_inputs(spark, tmp_path):
+    def contents(folder):
+        names = (*RESULT_TABLES, SUMMARY_TABLE)
+        return [rows(refreshed_table(spark, tmp_path / folder, name, DEFAULT_AS_OF).read()) for name in names]
+
+    child = patient("child", 200)
+    source = write_clinic(tmp_path / "in", [child], [record(child, "TRIO_GIVEN", 60)])
+    doseledger.full_refresh(spark, source, tmp_path / "out")
+    earlier = contents("out")
+    write_tables(tmp_path / "in", observation=[record(child, "TRIO_GIVEN", 90)])
+    with stopping_while_writing("eligible_vaccinations"):
+        doseledger.full_refresh(spark, source, tmp_path / "out")
+    assert contents("out") == earlier
+
+    write_tables(tmp_path / "in", observation=[record(child, "TRIO_GIVEN", 120)])
+    for folder in ("out", "clean"):
+        doseledger.full_refresh(spark, source, tmp_path / folder)
+    assert contents("out") == contents("clean") != earlier
+
+
 def test_a_second_refresh_replaces_only_its_own_date(spark, tmp_path):
     child, output, other_day = patient("child", 200), tmp_path / "out", date(2024, 2, 1)
     source = write_clinic(tmp_path / "in", [child], [record(child, "TRIO_GIVEN", 60)])
@@ -120,7 +138,27 @@ def test_an_incremental_update_writes_only_the_touched_patients(spark, tmp_path)
     doseledger.status_report_incremental(spark, source, tmp_path / "out")
     table = StoredTable(spark, tmp_path / "out/incremental/2024-01-31/vaccination_status_report")
     written = [set(pq.read_table(folder)["patient_id"].to_pylist()) for folder in table.folders()[1:]]
-    assert written == [{"donor", "receiver", "leaver", "newcomer"}, set()]
+    assert written == [{"donor", "receiver", "leaver", "newcomer"}]
+
+
+def test_a_later_update_reads_no_input_table_and_only_its_own_buckets(spark, tmp_path):
+    children = [patient(str(number), 60) for number in range(40)]
+    records = [record(child, "TRIO_GIVEN", 55) for child in children]
+    source = write_clinic(tmp_path / "in", children, records, observation_changes=[], patient_changes=[])
+    doseledger.status_report_incremental(spark, source, tmp_path / "out")
+    write_tables(tmp_path / "in", observation_changes=[records[0] | {"change_id": 1, "is_deleted": 1}])
+
+    book = tmp_path.glob("out/**/record_book/**/*.parquet")
+    other_buckets = [file for file in book if "0" not in pq.ParquetFile(file).read()["patient_id"].to_pylist()]
+    with unreadable([*other_buckets, *tmp_path.glob("in/observation.parquet/*"), *tmp_path.glob("in/*able.parquet/*")]):
+        for _ in range(2):
+            report = doseledger.status_report_incremental(spark, source, tmp_path / "out")
+    assert rows(report.filter("vaccine_name = 'Trio' AND vaccination_status <> 'Completed'"), "patient_id") == [("0",)]
+
+
+def test_reading_merged_observations_is_a_plain_scan(large_spark, awkward_dir, tmp_path):
+    merged = doseledger.observation_merge(large_spark, awkward_dir, tmp_path)
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_incremental_report_follows_a_growing_feed(spark, awkward_dir, tmp_path):
@@ -130,6 +168,9 @@ def test_an_incremental_report_follows_a_growing_feed(spark, awkward_dir, tmp_pa
         "patient_changes": read("patient_changes").filter("change_id < 40"),
     }
     doseledger.status_report_incremental(spark, table_reader(spark, read, **earlier), tmp_path)
+    overtaken = read("observation_changes").filter("change_id < 450")
+    with stopping_while_writing("records"):
+        doseledger.status_report_incremental(spark, table_reader(spark, read, observation_changes=overtaken), tmp_path)
     with stopping_while_writing("applied_changes"):
         doseledger.status_report_incremental(spark, awkward_dir, tmp_path)
     for _ in range(2):
@@ -150,12 +191,17 @@ def test_extract_lines_are_landed_once_across_overlapping_and_stopped_loads(spar
     some_lines = table_reader(spark, awkward_dir)("observation_extract").filter("line_id < 400")
     first_delivery = table_reader(spark, awkward_dir, observation_extract=some_lines)
     doseledger.observation_extract_load(spark, first_delivery, tmp_path)
-    with stopping_while_writing("extract_quarantine"):
-        doseledger.observation_extract_load(spark, awkward_dir, tmp_path)
+    for table in ("landed_lines", "extract_quarantine"):
+        with stopping_while_writing(table):
+            doseledger.observation_extract_load(spark, awkward_dir, tmp_path)
     outcomes = doseledger.observation_extract_load(spark, awkward_dir, tmp_path)
 
     assert_matches_definition(outcomes, awkward_dir, "observation_extract_load")
-    assert stored("landed_observations").read().columns == [*OBSERVATIONS.names, "line_id"]
+    landed = table_reader(spark, tmp_path / "landed")("observation")
+    assert landed.columns == OBSERVATIONS.names
+    assert rows(landed) == rows(outcomes.filter("reject_reason IS NULL"), *OBSERVATIONS.names)
+    events = doseledger.vaccine_events
+    assert 0 < events(spark, [tmp_path / "landed", awkward_dir]).count() < events(spark, awkward_dir).count()
     assert stored("extract_quarantine").read().dropna().count() == outcomes.dropna(subset="reject_reason").count()
 
 

@@ -4,17 +4,23 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 import doseledger
 from doseledger.settings import STREAM_FILES_PER_BATCH, STREAM_INTERVAL_SECONDS
+from doseledger.sources.tables import InputError
+from doseledger.streaming import alerts, feeds
 from doseledger.streaming.feeds import STATE_STORE_OPTIONS
 from tests.builders import patient, record, rows, write_tables
 from tests.clinic import write_clinic
 from tests.compare import assert_matches_definition
-from tests.sessions import session_with, stopping_while_writing
+from tests.sessions import session_with, stopping_while_writing, unreadable
 
 
 class Arrivals:
@@ -46,7 +52,7 @@ def session(spark):
     [
         ("stream_daily_activity", "observation", "daily_activity"),
         ("stream_wrong_product_alerts", "observation_changes", "wrong_product_alerts"),
-        ("stream_series_status", "observation_changes", "series_status_records"),
+        ("stream_series_status", "observation_changes", "records"),
         ("stream_unconfirmed_drug_records", "observation", "unconfirmed_drug_records"),
     ],
 )
@@ -118,8 +124,8 @@ def test_an_alert_follows_the_newest_change_whatever_arrives_last(session, tmp_p
 
     def alert_after(change):
         write_tables(tmp_path / "in", observation_changes=[wrong | change])
-        alerts = doseledger.stream_wrong_product_alerts(session, source, tmp_path / "out")
-        return rows(alerts, "first_change_id", "alert_state")
+        raised = doseledger.stream_wrong_product_alerts(session, source, tmp_path / "out")
+        return rows(raised, "first_change_id", "alert_state")
 
     assert alert_after({"change_id": 3, "core_concept_id": "TRIO_GIVEN"}) == []
     assert alert_after({"change_id": 2}) == [(2, "withdrawn")]
@@ -138,3 +144,48 @@ def test_a_drug_record_leaves_the_list_when_an_administration_within_a_week_arri
     write_tables(tmp_path / "in", observation=drugs)
     left = doseledger.stream_unconfirmed_drug_records(session, source, tmp_path / "out")
     assert rows(left, "patient_id") == sorted((f"{age}/{gap}",) for age, gap in children if abs(gap) == 8)
+
+
+@pytest.mark.parametrize("name", ["stream_vaccine_events", "stream_daily_activity", "stream_unconfirmed_drug_records"])
+def test_a_batch_of_over_a_thousand_dates_leaves_other_months_alone(session, tmp_path, name):
+    child = patient("child", 2000)
+    early = [record(child, code, age) for code, age in (("DROPS_DRUG", 10), ("DROPS_GIVEN", 50))]
+    source = write_clinic(tmp_path / "in", [child], early)
+    getattr(doseledger, name)(session, source, tmp_path / "out")
+    early_files = set(tmp_path.glob("out/*/*/month=2018-*/*.parquet"))
+
+    later = [record(child, "DROPS_DRUG" if age % 20 else "DROPS_GIVEN", age) for age in range(900, 2000)]
+    write_tables(tmp_path / "in", observation=later)
+    with unreadable(early_files):
+        result = getattr(doseledger, name)(session, source, tmp_path / "out")
+    assert set(tmp_path.glob("out/*/*/month=2018-*/*.parquet")) == early_files
+    assert_matches_definition(result, source, name)
+
+
+@pytest.mark.parametrize("name", ["stream_vaccine_events", "stream_series_status", "stream_wrong_product_alerts"])
+def test_a_stream_refuses_to_go_on_as_of_another_date(session, tmp_path, name):
+    source = write_clinic(tmp_path / "in", [patient("child", 200)], [], observation_changes=[])
+    getattr(doseledger, name)(session, source, tmp_path / "out")
+    with pytest.raises(InputError, match="kept as of 2024-01-31"):
+        getattr(doseledger, name)(session, source, tmp_path / "out", as_of=date(2024, 2, 1))
+
+
+def test_a_file_without_a_column_stops_a_stream_before_or_after_its_start(session, tmp_path):
+    source = write_clinic(tmp_path / "in", [], [record(patient("child", 200), "DROPS_GIVEN", 60)])
+    inbox = tmp_path / "in/observation.parquet"
+    pq.write_table(pq.read_table(inbox).drop_columns("is_deleted"), inbox / "second.parquet")
+    with pytest.raises(InputError, match="is_deleted is missing from .*second.parquet"):
+        doseledger.stream_daily_activity(session, source)
+    with patch.object(feeds, "_check_present_files"), pytest.raises(StreamingQueryException, match="is_deleted is miss"):
+        doseledger.stream_daily_activity(session, source)
+
+
+def test_alerts_spread_a_placeholder_that_shows_only_in_a_later_batch(large_spark, tmp_path):
+    large_spark.conf.set(STREAM_FILES_PER_BATCH.key, 1)
+    placeholder = patient("placeholder", 200)
+    source = write_clinic(tmp_path, [placeholder], [], observation_changes=[])
+    os.utime(next(tmp_path.glob("observation_changes.parquet/*")), (1, 1))
+    write_tables(tmp_path, observation_changes=[record(placeholder, "TRIO_DRUG", 60, change_id=n) for n in range(50)])
+    with patch.object(alerts, "salted_join", wraps=alerts.salted_join) as join:
+        assert doseledger.stream_wrong_product_alerts(large_spark, source).count() == 50
+    assert [call.args[-1] is not None for call in join.call_args_list] == [False, True]

@@ -48,6 +48,9 @@ from doseledger.plans.quality.recording import (
 from doseledger.plans.quality.register import patient_register_audit
 from doseledger.plans.quality.rules import incompatible_code_usage, schedule_validation
 from doseledger.plans.quality.statuses import status_audit_sample, status_report_reconciliation, status_transitions
+from doseledger.plans.registers.flows import practice_coverage_flows
+from doseledger.plans.registers.matching import placeholder_record_matching
+from doseledger.plans.registers.timeline import registration_timeline
 from doseledger.plans.series.events import series_events
 from doseledger.plans.series.history import dose_history, up_to_date_for_age
 from doseledger.plans.series.population import cohort_patients, vaccine_series
@@ -112,6 +115,10 @@ __all__ = [
     "approx_patients_reached",
     "approx_dose_age_quantiles",
     "coadministration_pairs",
+    # Practice lists and identity
+    "registration_timeline",
+    "practice_coverage_flows",
+    "placeholder_record_matching",
     # Data quality
     "observation_exclusion_audit",
     "unknown_code_report",

@@ -93,4 +93,11 @@ TABLES = {
     "immunisation_schedule": SCHEDULE,
     "schedule_file": _columns(line_no=BIGINT, line_text=TEXT),
     "practice": _columns(practice_id=BIGINT, practice_name=TEXT, district_name=TEXT, region_name=TEXT),
+    "practice_registration": _columns(
+        registration_id=BIGINT, patient_id=TEXT, practice_id=BIGINT, start_date=DATE, end_date=DATE
+    ),
+    "patient_identity": _columns(patient_id=TEXT, given_name=TEXT, family_name=TEXT, postcode=TEXT),
+    "unmatched_details": _columns(
+        observation_id=BIGINT, given_name=TEXT, family_name=TEXT, date_of_birth=DATE, postcode=TEXT, practice_id=BIGINT
+    ),
 }

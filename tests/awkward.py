@@ -13,7 +13,7 @@ from pathlib import Path
 from doseledger.sources.schemas import OBSERVATIONS, SCHEDULE
 from tests.builders import codes_of, days_ago, lookup, noon, rule, write_tables, wrong_products
 
-PLACEHOLDER = "placeholder"
+PLACEHOLDER = "P000000000000"
 FILES_PER_TABLE = 3
 
 AWKWARD_SCHEDULE = [
@@ -52,6 +52,7 @@ EVENT_AGES = [-30, -1, 0, 34, 35, 40, 60, 63, 68, 70, 70, 77, 78, 98, 100, 130,
 EVENT_AGES += [730, 901, 950, 1101, 1300, 2001, 5001]
 FIXED_DAYS = [date(2023, 1, 31), date(2023, 6, 30), date(2023, 8, 31), date(2023, 9, 1), date(2023, 11, 30)]
 FIXED_DAYS += [date(2023, 12, 30), date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1)]
+NAMES = ["a", "É", "an", "Ann", "ann a", "Anya", "nna", "Hannah", "hanna", "Johanna", "Jóhanna", "Johannah", " ", None]
 
 BAD_FIELDS = ["", "NULL", '""', '"NULL"', "null", '"', 'a"b', '"a"b', '"a,""b"""', '""""', "1,2", " 1", "+1", "-1"]
 BAD_FIELDS += ["2", "01", '"1"', "1\n", "\N{ARABIC-INDIC DIGIT ONE}", "2147483648", "9" * 19]
@@ -61,7 +62,7 @@ BAD_FIELDS += ["2024-03-10 02:30:00", '"' + 'long, ""note"" ' * 3000 + '"']
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:
-    """Write all nine input tables, each shuffled and divided between several files."""
+    """Write all the input tables, each shuffled and divided between several files."""
     maker = _Maker(seed)
     for name, table in maker.tables().items():
         maker.shuffle(table)
@@ -102,6 +103,11 @@ class _Maker(random.Random):
                 ]
             ),
             "observation_extract": self.extract_lines(observations[:500]),
+            "practice_registration": self.with_copies([self.period(number) for number in range(700)]),
+            "patient_identity": self.with_copies([self.details(self.anyone()) for _ in range(300)]),
+            "unmatched_details": self.with_copies(
+                [self.details(self.anyone()) | {"observation_id": row["observation_id"]} for row in observations[:2000]]
+            ),
         }
 
     def sometimes(self, usual: object, *others: object) -> object:
@@ -144,6 +150,29 @@ class _Maker(random.Random):
             "note": self.sometimes(None, "", 'said "ouch", twice', "größer "),
         }
 
+    def anyone(self) -> str | None:
+        return self.sometimes(self.choice(list(self.births)), None, "stranger", PLACEHOLDER, *["p1"] * 5)
+
+    def period(self, registration_id: int) -> dict:
+        start = days_ago(self.choice(AGES) + self.choice([0, 1, 31, 32]))
+        return {
+            "registration_id": registration_id,
+            "patient_id": self.anyone(),
+            "practice_id": self.sometimes(self.choice([1, 2, 3]), None, 99),
+            "start_date": self.sometimes(start, None, date(1900, 1, 1)),
+            "end_date": self.sometimes(start + timedelta(days=self.choice([-1, 0, 1, 30, 365, 700, 4000])), None),
+        }
+
+    def details(self, patient_id: str | None) -> dict:
+        return {
+            "patient_id": patient_id,
+            "given_name": self.choice(NAMES),
+            "family_name": self.choice(NAMES),
+            "postcode": self.choice(["QA 1", "qa1", "QB 2", "", None]),
+            "date_of_birth": self.births.get(patient_id),
+            "practice_id": self.choice([1, 2, 3, None]),
+        }
+
     def spoiled_line(self, row: dict, columns: list[str], chance: float) -> str:
         fields = [_csv_field(row.get(column)) for column in columns]
         if self.random() < chance:

@@ -22,8 +22,10 @@ def publishable_coverage_tables(
     published rows from the totals above them. Hidden rows stay in the table, ``suppressed`` and with
     null figures; the table does not say which of the two reasons applied.
 
-    This protects one edition against exact subtraction. It does not stop a reader from bounding a hidden
-    figure, or from comparing the editions of different dates.
+    What is protected is how many completed. Series that open at the same age have the same ``patients``, so
+    that figure of a hidden row may be printed under another series, or follow from the rows of several.
+    The protection holds against exact subtraction within one edition. It does not stop a reader from bounding
+    a hidden figure, or from comparing the editions of different dates.
     """
     areas = suppress_areas(_area_counts(Snapshot(spark, source, as_of)), min_count)
     figures = {

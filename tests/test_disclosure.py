@@ -91,3 +91,17 @@ def test_published_figures_are_true_and_safe(spark, request, tables):
     for series in by_series(table):
         attacker = Attacker(series)
         assert not any(attacker.can_work_out(row) for row in series if row.suppressed)
+
+
+def test_all_series_together_give_away_no_small_figure(spark, larger_sample_dir):
+    """Series that open at the same age count the same patients, so a figure shown for one is known for all."""
+    opening = {row["series_id"]: row["opens_days"] for row in defined_rows(larger_sample_dir, "vaccine_series")}
+    truth = {(row["series_id"], place(row)): row for row in defined_rows(larger_sample_dir, "coverage_by_area")}
+    table = doseledger.publishable_coverage_tables(spark, larger_sample_dir).collect()
+    shown = {(opening[row.series_id], place(row)) for row in table if not row.suppressed}
+    for series in by_series(table):
+        pooled = [row.asDict() | {"suppressed": (opening[row.series_id], place(row)) not in shown} for row in series]
+        attacker = Attacker(pooled)
+        for row in series:
+            if attacker.can_work_out(row) and place(row) != (None, None, None):
+                assert truth[row.series_id, place(row)]["patients"] >= MIN_COUNT

@@ -7,7 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 
 import doseledger
-from tests.sessions import session_with
+from doseledger.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from tests.sessions import LARGE_TABLE_SETTINGS, session_with
 
 # Job -> shuffles in its plan when only the schedule's lookups are broadcast.
 SHUFFLES = {
@@ -21,13 +22,16 @@ SHUFFLES = {
     "disease_protection": 4,
 }
 
+# The schedule's lookups still fit a broadcast, as they do at any scale, but the register does not.
+LARGE_REGISTER_SETTINGS = LARGE_TABLE_SETTINGS | {BROADCAST_ROWS.key: 500, HOT_KEY_ROWS.key: 1000}
+
 
 @pytest.fixture(scope="module")
 def plan_of(spark, sample_dir):
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
-    session = session_with(spark, settings)
 
-    def explain(name):
+    def explain(name, as_if_large=False):
+        session = session_with(spark, settings | (LARGE_REGISTER_SETTINGS if as_if_large else {}))
         with redirect_stdout(io.StringIO()) as text:
             getattr(doseledger, name)(session, sample_dir).explain()
         return text.getvalue()
@@ -48,6 +52,15 @@ def test_observations_are_read_once_and_every_join_has_a_key(plan_of, name):
     assert len(re.findall(r"\bExchange ", plan)) == SHUFFLES[name]
 
 
+@pytest.mark.parametrize("name", [*SHUFFLES, "vaccine_events", "series_events"])
+def test_with_a_large_register_scans_stay_narrow_and_single_records_are_salted(plan_of, name):
+    plan = plan_of(name, as_if_large=True)
+    (scan,) = scans_of(plan, "observation")
+    assert "EqualTo(is_deleted,0)" in scan and "note" not in scan and "recorded_at" not in scan
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan)
+    assert ("_salt" in plan) == name.endswith("_events")
+
+
 def test_the_age_limit_reaches_the_file_reader(plan_of):
     (scan,) = scans_of(plan_of("vaccine_events"), "patient_identifiable")
     assert "GreaterThanOrEqual(date_of_birth,1999-02-07)" in scan

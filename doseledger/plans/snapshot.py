@@ -136,6 +136,6 @@ class Snapshot:
     ) -> DataFrame:
         """Join patients to the rules for their ``age_days``; by default, to all that they have reached."""
         youngest = F.col("eligible_age_from_days") if youngest is None else youngest
-        oldest = F.lit(self.age_limit_days) if oldest is None else oldest
+        oldest = F.lit((self.as_of - self.earliest_birth).days + 1) if oldest is None else oldest
         bands = Bands(AGE_BAND_DAYS, self.age_limit_days)
         return range_join(patients, F.col("age_days"), rules, youngest, oldest, bands, how)

@@ -52,10 +52,11 @@ def with_marks(schema: StructType, attempt: int = 0) -> StructType:
 
 def failing_on_marks(rows: DataFrame) -> DataFrame:
     """Make rows that are read ``with_marks`` stop the query at a file that lacks a column."""
-    absent = F.coalesce(*(F.when(test, name) for name, test in _mark_tests(rows.schema, 0).items()))
-    message = F.format_string("Column %s is missing from %s", absent, F.col("_metadata.file_path"))
-    checked = rows.filter(F.assert_true(absent.isNull(), message).isNull())
-    return checked.select(*(F.col(name).alias(name, metadata={"checked": True}) for name in rows.columns))
+    columns = []
+    for name, is_absent in _mark_tests(rows.schema, 0).items():
+        error = F.raise_error(F.concat(F.lit(f"Column {name} is missing from "), "_metadata.file_path"))
+        columns.append(F.when(is_absent, error).otherwise(F.col(name)).alias(name))
+    return rows.select(columns)
 
 
 def _mark_tests(schema: StructType, attempt: int) -> dict[str, Column]:

@@ -134,7 +134,10 @@ class StoredTable:
         """
         if self._layout()["key"]:
             raise ValueError(f"Table {self.path} has a key, so rows must be upserted.")
-        self._add_part(rows, rows.schema, label)
+        if label or self.exists():
+            self._add_part(rows, rows.schema, label)
+        else:
+            self.replace(rows)
 
     def upsert(self, rows: DataFrame, dropped_keys: DataFrame | None = None, label: str = "") -> None:
         """In one step, replace the stored rows of every key in ``rows`` or ``dropped_keys`` by ``rows``."""

@@ -88,7 +88,8 @@ def test_no_link_is_lost_however_blocks_are_tiled(spark, threshold, words, tile_
 def test_odd_rows(large_spark):
     a, b = prose(1, 40), prose(2, 40)
     docs = [*enumerate(ODD_TEXTS * 2), (None, a), (60, a), (60, b), (60, b), (61, f"{a} more"), (59, b), (62, "É")]
-    docs += [(63, "é"), (64, "ONE"), (65, prose(3, 30_000)), (66, prose(3, 29_000)), *((n, "a b") for n in range(70, 99))]
+    docs += [(63, "é"), (64, "ONE"), (65, prose(3, 30_000)), (66, prose(3, 29_000))]
+    docs += [(n, "a b") for n in range(70, 99)]
     assert_exact(large_spark, docs)
 
 

@@ -59,7 +59,8 @@ def test_partitioning_changes_nothing_and_sequences_join_up(spark):
     docs = frame(spark, [(n, prose(n, n % 40)) for n in range(200)])
     placed = pack_documents(docs, PATH, 64, 0, stream_documents=70)
     assert sorted_rows(placed) == sorted_rows(pack_documents(docs.repartition(7), PATH, 64, 0, stream_documents=70))
-    sequences, pieces = {row.sequence_id: row.token_ids for row in assemble_sequences(placed).collect()}, placed.collect()
+    sequences = {row.sequence_id: row.token_ids for row in assemble_sequences(placed).collect()}
+    pieces = placed.collect()
     assert {number: len(ids) // 4 for number, ids in sequences.items()} == fills(pieces, 64)
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.token_ids) for piece in pieces)
 

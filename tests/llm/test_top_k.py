@@ -15,7 +15,8 @@ def table(spark, rows):
 
 def brute_force(matrix, query_ids, k):
     for query in query_ids:
-        best = sorted((-score, other) for other, score in enumerate((matrix @ matrix[query]).tolist()) if other != query)
+        scores = (matrix @ matrix[query]).tolist()
+        best = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(best[:k], 1))
 
 

@@ -58,7 +58,7 @@ def similar_groups(
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     with interim_tables(docs.sparkSession) as store:
         sets = shingle_sets(texts, words, least, store)
-        roots = _link_sets(sets.dropna(subset="digest"), least, tile_places, store)
+        roots = _link_rows(sets.dropna(subset="digest"), least, tile_places, store)
         result = sets.select("id", "size").join(roots, "id", "left").select("id", "size", F.coalesce("root", "id"))
         return stored(result.toDF("doc_id", "n_shingles", "component_id"))
 
@@ -78,17 +78,25 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id
     return kept.select("row.*")
 
 
-def _link_sets(sets: DataFrame, least: Fraction, tile_places: int, store: Store) -> DataFrame:
+def _link_rows(sets: DataFrame, least: Fraction, tile_places: int, store: Store) -> DataFrame:
+    """Each id's ``root``. Copies take no part in the search or the contraction, and then follow their original."""
     described = (F.first(column).alias(column) for column in ("size", "shared", "commonness"))
     distinct = store(sets.groupBy("digest").agg(F.min("id").alias("id"), *described))
-    originals = distinct.select("digest", F.col("id").alias("root"))
-    copies = _spread_join(sets.select("digest", "id"), originals, "digest").filter("id > root").select("id", "root")
+    originals = distinct.select("digest", F.col("id").alias("original"))
+    traced = store(_spread_join(sets.select("digest", "id"), originals, "digest").select("id", "original").distinct())
+    earliest = traced.groupBy("id").agg(F.min("original").alias("earliest"))
+    # An id with several texts joins their originals.
+    bridges = traced.join(earliest, "id").filter("original > earliest").select("original", "earliest")
+    roots = _link_sets(distinct, bridges.toDF("id", "root"), least, tile_places, store).toDF("earliest", "root")
+    return _spread_join(earliest, roots, "earliest", "left").select("id", F.coalesce("root", "earliest").alias("root"))
 
+
+def _link_sets(distinct: DataFrame, known: DataFrame, least: Fraction, tile_places: int, store: Store) -> DataFrame:
     members = store(_block_members(distinct, least))
     sizes = members.groupBy("leader").agg(F.sum("places").alias("total"), F.count("*").alias("members"))
     members = store(_spread_join(members, sizes.filter(F.col("members") > 1), "leader"))
     first_tiles = _overlapping_tiles(members, tile_places).withColumn("root", F.col("id"))
-    roots = connected_components(copies.union(_search(first_tiles, distinct, least)), store)
+    roots = connected_components(known.union(_search(first_tiles, distinct, least)), store)
 
     divided = members.filter(F.col("total") > tile_places)
     if divided.isEmpty():
@@ -156,8 +164,8 @@ def _remaining_tiles(members: DataFrame, tile_places: int) -> DataFrame:
     return met.select("leader", tile.alias("tile"), "id", "variant", "root")
 
 
-def _spread_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    return salted_join(rows, lookup, [key], "inner", hot_key_test(rows, [key]))
+def _spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return salted_join(rows, lookup, [key], how, hot_key_test(rows, [key]))
 
 
 def _search(tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from doseledger.llm import jaccard_join
 from doseledger.llm.components import connected_components
 from doseledger.llm.divide_skip import InvertedList, divide_skip
 from doseledger.llm.jaccard_join import keep_one_per_group, similar_groups
@@ -93,6 +94,19 @@ def test_odd_rows(large_spark):
     assert_exact(large_spark, docs)
 
 
+def test_copies_stay_out_of_the_contraction_and_follow_their_original(spark, monkeypatch):
+    a, b, contracted = prose(1, 40), prose(2, 40), []
+
+    def counting(links, store):
+        contracted.append(links.distinct().count())
+        return connected_components(links, store)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", counting)
+    copies = [(n, a if n % 2 else b) for n in range(2, 200)]
+    assert_exact(spark, [(1, f"{a} more"), *copies, (300, a), (300, b)])
+    assert contracted == [2]
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])
 def test_nothing_to_link(spark, docs):
     assert_exact(spark, docs)

@@ -101,5 +101,5 @@ def report_rows(statuses: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     late = F.zeroifnull("late_administrations")
     others = F.greatest("administrations", F.lit(1)) - late
     by_flag = F.stack(F.lit(2), F.lit(YES), late, F.lit(NO), others).alias("out_of_schedule", "events")
-    copies = F.col("events") * F.col("registrations")
-    return repeat_rows(statuses.select("*", by_flag).select(*REPORT_COLUMNS, copies.alias("copies")), order)
+    copies = (F.col("events") * F.col("registrations")).alias("copies")
+    return repeat_rows(statuses.select("*", by_flag).select(*REPORT_COLUMNS, copies), "patient_id", order)

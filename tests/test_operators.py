@@ -127,10 +127,17 @@ def test_first_row_puts_nulls_last_at_every_level(session):
 def test_repeated_rows_are_complete_sorted_and_spread(session):
     counts = {"c": 4097, "none": 0, "b": 150_000, "a": 1, "d": 5}
     counted = session.createDataFrame(list(counts.items()), "name string, copies long")
-    in_order = repeat_rows(counted, ["name"])
+    in_order = repeat_rows(counted, "name", ["name"])
     assert [row.name for row in in_order.collect()] == sorted(Counter(counts).elements())
     assert largest_partition_share(in_order) < 0.3
-    assert largest_partition_share(repeat_rows(counted)) < 0.3
+    assert largest_partition_share(repeat_rows(counted, "name")) < 0.3
+
+
+def test_rows_with_few_copies_stay_in_the_partition_of_their_key(session):
+    counted = session.range(500).withColumn("copies", F.col("id") % 16).repartition("id")
+    repeated = repeat_rows(counted.withColumn("home", F.spark_partition_id()), "id")
+    stayed = repeated.select(F.col("home") == F.spark_partition_id())
+    assert rows(stayed) == [(True,)] * sum(number % 16 for number in range(500))
 
 
 def test_a_range_join_equals_comparing_every_pair(session):

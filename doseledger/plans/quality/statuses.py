@@ -16,7 +16,6 @@ from doseledger.plans.series.status import series_statuses
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import checkpointed
 
 
 def status_report_reconciliation(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -84,7 +83,7 @@ def status_audit_sample(
     """
     stratum = ["series_id", "vaccination_status"]
     report = series_statuses(Snapshot(spark, source, as_of))
-    statuses = checkpointed(report.select("patient_id", "vaccine_name", *stratum))
+    statuses = report.select("patient_id", "vaccine_name", *stratum)
     sizes = statuses.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
 
     ticket = F.sha2(F.concat_ws(":", "patient_id", "vaccine_name"), 256)

@@ -23,6 +23,7 @@ from doseledger.llm.divide_skip import InvertedList, divide_skip
 from doseledger.llm.runtime import Store, interim_tables, ship_library, stored
 from doseledger.llm.shingles import shingle_sets
 from doseledger.operators.skew import hot_key_test, salted_join
+from doseledger.settings import SHUFFLE_PARTITIONS
 
 # A document takes up one place in a tile, and one more for each time it has this many shingles.
 SHINGLES_PER_PLACE = 1000
@@ -45,7 +46,8 @@ def similar_groups(
 
     Equal sets are searched once. A block larger than ``tile_places`` is first searched in overlapping tiles,
     which connects a family of near copies in linear time. Only the members still outside the block's largest
-    component are then searched against all the others, tile by tile. Pairs that are already connected are
+    component are then searched against all the others, tile by tile. A member with too many shingles of its own
+    to link with even the smallest set of a block leaves that block. Pairs that are already connected are
     skipped, and no other link is lost.
 
     Returns:
@@ -93,8 +95,11 @@ def _link_rows(sets: DataFrame, least: Fraction, tile_places: int, store: Store)
 
 def _link_sets(distinct: DataFrame, known: DataFrame, least: Fraction, tile_places: int, store: Store) -> DataFrame:
     members = store(_block_members(distinct, least))
-    sizes = members.groupBy("leader").agg(F.sum("places").alias("total"), F.count("*").alias("members"))
-    members = store(_spread_join(members, sizes.filter(F.col("members") > 1), "leader"))
+    blocks = members.groupBy("leader").agg(
+        F.sum("places").alias("total"), F.count("*").alias("members"), F.min("size").alias("smallest")
+    )
+    members = _spread_join(members, blocks.filter(F.col("members") > 1), "leader").filter("largest_partner >= smallest")
+    members = store(members.select("leader", "id", "variant", "places", "total"))
     first_tiles = _overlapping_tiles(members, tile_places).withColumn("root", F.col("id"))
     roots = connected_components(known.union(_search(first_tiles, distinct, least)), store)
 
@@ -109,7 +114,7 @@ def _link_sets(distinct: DataFrame, known: DataFrame, least: Fraction, tile_plac
 
 
 def _block_members(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The ``leader`` of each block that a set joins, and the ``places`` that it takes up there.
+    """The ``leader`` of each block that a set joins, its ``places`` there, and the size of its ``largest_partner``.
 
     A set shares at least ``least`` of itself with any partner, and more with one that is no smaller. So the
     first shingle that a pair shares lies within a short prefix of the smaller set and a longer prefix of the
@@ -120,9 +125,12 @@ def _block_members(sets: DataFrame, least: Fraction) -> DataFrame:
         overlap = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
         return (F.size("shared") - overlap + 1).cast("int")
 
+    part, whole = least.numerator, least.denominator
     postings = sets.select(
         "id",
+        "size",
         "commonness",
+        F.expr(f"size(shared) * {part + whole}L DIV {part} - size").alias("largest_partner"),
         F.xxhash64("digest").alias("variant"),
         F.expr(f"1 + size DIV {SHINGLES_PER_PLACE}").alias("places"),
         prefix(2 * least / (1 + least)).alias("short_prefix"),
@@ -132,7 +140,8 @@ def _block_members(sets: DataFrame, least: Fraction) -> DataFrame:
     # The most typical member of a family is the one most likely to link with all the others.
     leader = F.max_by("id", F.struct("commonness", "id")).alias("leader")
     leaders = postings.filter(F.col("place") < F.col("short_prefix")).groupBy("shingle").agg(leader)
-    return _spread_join(postings, leaders, "shingle").select("leader", "id", "variant", "places").distinct()
+    led = _spread_join(postings, leaders, "shingle")
+    return led.select("leader", "id", "variant", "places", "size", "largest_partner").distinct()
 
 
 def _overlapping_tiles(members: DataFrame, tile_places: int) -> DataFrame:
@@ -171,7 +180,9 @@ def _spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 def _search(tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Links between the ``root`` values of each tile's members, enough to connect all that belong together."""
     filled = tiles.join(sets.withColumn("variant", F.xxhash64("digest")), ["id", "variant"])
-    ordered = filled.repartition("leader", "tile").sortWithinPartitions("leader", "tile", F.desc("commonness"), "id")
+    # Tiles cost far more time than their bytes suggest, so Spark must not merge small partitions.
+    dealt = filled.repartition(SHUFFLE_PARTITIONS.of(tiles.sparkSession), "leader", "tile")
+    ordered = dealt.sortWithinPartitions("leader", "tile", F.desc("commonness"), "id")
     columns = ordered.select("leader", "tile", "root", "size", "shared")
     return columns.mapInArrow(partial(_search_tiles, least), "id long, root long")
 
@@ -208,6 +219,7 @@ def connect(members: list[Member], least: Fraction) -> list[int]:
 
     roots, sizes = [member.root for member in members], [member.size for member in members]
     part, whole, smallest = least.numerator, least.denominator, min(sizes)
+    largest_partners = [len(member.shared) * (part + whole) // part - member.size for member in members]
 
     def overlap(size: int, other_size: int) -> int:
         return -(-part * (size + other_size) // (part + whole))
@@ -215,16 +227,19 @@ def connect(members: list[Member], least: Fraction) -> list[int]:
     def required(query: int, other: int) -> int:
         return overlap(sizes[query], sizes[other])
 
-    def next_unconnected(query: int, other: int) -> int:
+    def sizes_fit(query: int, other: int) -> bool:
+        return sizes[other] <= largest_partners[query] and sizes[query] <= largest_partners[other]
+
+    def next_open(query: int, other: int) -> int:
         other = max(other, query + 1)
-        while other < len(roots) and roots[other] == roots[query]:
+        while other < len(roots) and (roots[other] == roots[query] or not sizes_fit(query, other)):
             other += 1
         return other
 
     for query, (size, lists) in enumerate(zip(sizes, lists_of)):
-        if next_unconnected(query, 0) < len(roots):
+        if next_open(query, 0) < len(roots):
             threshold = overlap(size, max(smallest, -(-part * size // whole)))
-            for other in divide_skip(lists, threshold, partial(required, query), partial(next_unconnected, query)):
+            for other in divide_skip(lists, threshold, partial(required, query), partial(next_open, query)):
                 kept, dropped = sorted((roots[query], roots[other]))
                 roots[:] = [kept if root == dropped else root for root in roots]
     return roots

@@ -107,6 +107,20 @@ def test_copies_stay_out_of_the_contraction_and_follow_their_original(spark, mon
     assert contracted == [2]
 
 
+def test_texts_with_too_much_of_their_own_are_not_searched(spark, monkeypatch):
+    template, search, searched = prose(1, 104), jaccard_join._search, set()
+
+    def recording(tiles, sets, least):
+        searched.update(row.id for row in tiles.collect())
+        return search(tiles, sets, least)
+
+    monkeypatch.setattr(jaccard_join, "_search", recording)
+    # With 100 shingles in common, two texts link while they have at most 33 of their own between them.
+    own_words = [10, 12, 23, 24, *[30] * 40]
+    assert_exact(spark, [(n, f"{template} {prose(n + 2, own)}") for n, own in enumerate(own_words)], tile_places=8)
+    assert searched == {0, 1, 2}
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])
 def test_nothing_to_link(spark, docs):
     assert_exact(spark, docs)

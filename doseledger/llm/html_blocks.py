@@ -35,14 +35,22 @@ ENDED_BY = {
 # Elements, and words in a class, id or role, by which authors mark page furniture and the article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog disqus masthead modal newsletter notice
+    pagination popup promo related replies reply respond share signup social sponsor sponsored subscribe""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-# A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:has|with|no|tag|category)[-_]\S*")
+# Words that name either furniture or, as in "content-sidebar-wrap", the layout of a wrapper round the whole page.
+LAYOUT_WORDS = frozenset("footer menu nav navbar navigation sidebar".split())
+
+# A class such as "has-sidebar", "tag-social" or "comments-open" describes an element without saying what it is.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<![^\s_-])(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]+[-_](?:open|closed|enabled|disabled|free)(?!\S))"
+)
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|replies|reply)|comments \(\d+\)|reader comments|leave a (?:comment|reply)", re.IGNORECASE
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -53,7 +61,7 @@ class Zone(Enum):
     NAMED_CONTENT = auto()
     ARTICLE = auto()
     ARTICLE_HEADER = auto()
-    FORM = auto()
+    WRAPPER = auto()
     FURNITURE = auto()
 
 
@@ -71,9 +79,12 @@ class Block(NamedTuple):
     distance: int
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space collapsed. Any string is accepted."""
-    reader = _BlockReader()
+def read_blocks(html: str, unwrap: bool = False) -> list[Block]:
+    """The blocks in page order, with references decoded and white space collapsed. Any string is accepted.
+
+    With ``unwrap``, marked content counts even inside a form or an element that is named after a layout.
+    """
+    reader = _BlockReader(unwrap)
     # The standard parser refuses marked sections that it does not know, and references of thousands of digits.
     reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! [")))
     reader.close()
@@ -95,8 +106,9 @@ class _Element:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, unwrap: bool):
         super().__init__()
+        self._unwrap = unwrap
         self.blocks: list[Block] = []
         self._stack = [_Element("", 0, 0, 0, Zone.UNMARKED, False, False)]
         self._places: dict[str, list[int]] = defaultdict(list)
@@ -121,7 +133,7 @@ class _BlockReader(HTMLParser):
         # A heading's id repeats its wording, and classes within running text only style it.
         if tag in HEADINGS or tag in ("html", "body") or stack[outer.holder].tag in RUNNING_TEXT:
             names = ""
-        zone, is_hidden = _zone_of(tag, names, outer.zone), is_hidden or outer.is_hidden
+        zone, is_hidden = _zone_of(tag, names, outer.zone, self._unwrap), is_hidden or outer.is_hidden
         holder, depth = outer.holder, outer.depth
         if tag in BLOCK_TAGS or tag in TEXTLESS_TAGS or zone is not outer.zone:
             holder, depth = len(stack), depth + 1
@@ -150,6 +162,8 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             place = self._stack[-1].holder
             holder, parent = self._stack[place], self._stack[max(place - 1, 0)]
+            if holder.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text):
+                holder.zone = parent.zone = Zone.FURNITURE
             distance = self._last_depth + holder.depth - 2 * self._common_depth
             link_share = self._link_length / len(text)
             self.blocks.append(Block(text, holder.tag, holder.zone, link_share, parent.number, distance))
@@ -166,7 +180,7 @@ class _BlockReader(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _zone_of(tag: str, names: str, outer: Zone) -> Zone:
+def _zone_of(tag: str, names: str, outer: Zone, unwrap: bool) -> Zone:
     """Furniture stays furniture all the way down, since teasers and comments are often marked as articles.
 
     Some sites wrap everything in a form or a layout element, so the main element ends any zone, and an
@@ -177,12 +191,14 @@ def _zone_of(tag: str, names: str, outer: Zone) -> Zone:
         return Zone.NAMED_CONTENT
     if outer is Zone.FURNITURE or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         return Zone.FURNITURE
+    if words & LAYOUT_WORDS:
+        return Zone.WRAPPER if unwrap else Zone.FURNITURE
     if tag == "header" or "header" in words:
         return Zone.ARTICLE_HEADER if outer in (*CONTENT_ZONES, Zone.ARTICLE_HEADER) else Zone.FURNITURE
     if tag == "form":
-        return Zone.FORM
+        return Zone.WRAPPER
     if tag == "article":
         return Zone.ARTICLE
-    if words & ARTICLE_WORDS and outer is Zone.UNMARKED:
+    if words & ARTICLE_WORDS and (outer is Zone.UNMARKED or (unwrap and outer is Zone.WRAPPER)):
         return Zone.NAMED_CONTENT
     return outer

@@ -70,7 +70,11 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
 
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
-    blocks = read_blocks(html)
+    """A page that seems to have no content may lie wholly in a wrapper that was taken for furniture."""
+    return _content_of(read_blocks(html), weights) or _content_of(read_blocks(html, unwrap=True), weights)
+
+
+def _content_of(blocks: list[Block], weights: Sequence[float]) -> str:
     terminals = []
     for block, markup in zip(blocks, _markup_odds(blocks)):
         wording = sum(map(mul, weights, _features(block)))
@@ -94,8 +98,12 @@ def _features(block: Block) -> tuple[int, ...]:
 
 
 def _markup_odds(blocks: list[Block]) -> Iterator[float]:
-    """Only the most explicit mark of content on a page counts for a block, and it counts against the rest."""
-    zones = {block.zone for block in blocks}
+    """Only the most explicit mark of content on a page counts for a block, and it counts against the rest.
+
+    A mark on nothing but links is a teaser's, and yields to any other.
+    """
+    marked = [block for block in blocks if block.zone in CONTENT_ZONES]
+    zones = {block.zone for block in marked if block.link_share < 1} or {block.zone for block in marked}
     if Zone.ARTICLE in zones:
         content, odds = Zone.ARTICLE, IN_ARTICLE
     elif Zone.NAMED_CONTENT in zones:

@@ -29,6 +29,15 @@ PAGES = [
     f"<table><tr><td>{LINKS}<td>{FIRST}<br>{SECOND}<tr><td><a href=/x>Contact</a></table>",
     f"<title>{NOISE}</title><script>'</p>{NOISE}'</script><!-- {NOISE} -->{STORY}<p hidden>{NOISE}<style>p{{}}</style>",
     f"<form><nav>{LINKS}</nav><article>{STORY}{LINKS}<p style='display: none'>{NOISE}</p></article></form>",
+    f"<div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar>{NOISE}</div></div>",
+    f"<div class='site right-sidebar'>{LINKS}<div class=entry-content>{STORY}</div><aside>{NOISE}</aside></div>",
+    f"<form>{LINKS}<div id=content>{STORY}</div><div id=footer>{NOISE}</div></form>",
+    f"<div class=menu>{LINKS}<article>{STORY}</article><div id=comments><article>{NOISE}</article></div>",
+    f"<article>{STORY}</article><div class=sidebar><article><p>{NOISE}</article></div>",
+    f"<article class='post comments-open'>{STORY}</article><div id=comments>{NOISE}</div>",
+    f"<main>{STORY}</main><div><article><h3><a href=/x>Another story</a></h3></article></div>",
+    f"<div role=dialog><p>{NOISE}</div><main>{STORY}<div id=disqus_thread><p>{NOISE}</div></main>",
+    f"<div>{STORY}</div><div><h3>2 Comments</h3><div><p>{NOISE}</div><div><p>{NOISE}</div></div>",
 ]
 
 
@@ -56,6 +65,14 @@ def test_only_the_story_is_kept(page, fitted):
     assert main_text(page) == main_text(page, fitted) == f"{FIRST}\n{SECOND}"
 
 
+def test_comments_do_not_stand_in_for_a_missing_article():
+    assert main_text(f"<div class=right-sidebar><div id=comments><article><p>{NOISE}</article></div></div>") == ""
+
+
+def test_a_section_about_comments_stays():
+    assert main_text(f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}</article>") == f"{FIRST}\nComments\n{SECOND}"
+
+
 def test_a_doubtful_block_follows_its_neighbours():
     assert main_text("<p>Nobody was hurt.</p>") == ""
     assert main_text(f"<p>{FIRST}<p>Nobody was hurt.<p>{SECOND}") == f"{FIRST}\nNobody was hurt.\n{SECOND}"

@@ -24,7 +24,7 @@ from doseledger.llm.arrays import (
     reduce_ranges,
     starts_character,
 )
-from doseledger.llm.runtime import map_texts, readable, ship_library
+from doseledger.llm.runtime import lean_task, map_texts, readable, ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -68,7 +68,7 @@ def fit_languages(
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / float(1 << 52) < shares[number]
     sample = labelled.filter(is_drawn).select(number.alias("language"), readable("text").alias("text")).distinct()
 
-    counts = sample.mapInArrow(_count_features, "language int, kind int, feature binary, count double")
+    counts = sample.mapInArrow(lean_task(_count_features), "language int, kind int, feature binary, count double")
     counts = counts.groupBy("language", "kind", "feature").agg(F.sum("count").alias("count"))
     frequency = F.col("count") / F.sum("count").over(Window.partitionBy("language", "kind"))
     kept = counts.withColumn("ratio", frequency * max_features).filter(F.col("ratio") >= 1)

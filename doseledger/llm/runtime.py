@@ -1,4 +1,4 @@
-"""What the operators need from a cluster: their code on the executors, and room for interim tables."""
+"""What the operators need from a cluster: their code on the executors, lean workers, and room for interim tables."""
 
 import io
 import os
@@ -18,6 +18,7 @@ from doseledger.llm.arrays import bounded_slices
 from doseledger.sources.workspace import output_folder
 
 Store = Callable[[DataFrame], DataFrame]
+BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_library = weakref.WeakSet()
@@ -43,10 +44,39 @@ def map_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], text
         for texts in batches:
             for part in bounded_slices(texts):
                 yield shared.value(texts[part])
+        release_memory()
 
     return in_slices(readable(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    # This trims the C heap, from which numpy allocates too.
+    pa.system_memory_pool().release_unused()
+
+
+def lean_task(task: BatchTask) -> BatchTask:
+    """A function for ``mapInArrow`` that releases its working memory after each partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
+def lean_group(compute: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function for ``applyInArrow`` that releases its working memory after each group."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = compute(group)
+        release_memory()
+        return result
+
+    return run
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import the library even where it is installed only beside the application."""
     context = spark.sparkContext

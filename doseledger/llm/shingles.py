@@ -28,7 +28,7 @@ from doseledger.llm.arrays import (
     owners,
     ranges,
 )
-from doseledger.llm.runtime import Store, readable
+from doseledger.llm.runtime import Store, lean_group, lean_task, readable
 
 # Bytes of text per counting task, which is about a million shingles.
 BUCKET_BYTES = 6 << 20
@@ -58,9 +58,10 @@ def shingle_sets(texts: DataFrame, words: int, least_shared: Fraction, store: St
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     # A task that is run again must form the same chunks, in whatever order its rows arrive.
     ordered = texts.select("id", readable("text").alias("text")).sortWithinPartitions("id", "text")
-    sent = ordered.mapInArrow(partial(_send, words, ceil(total_bytes / BUCKET_BYTES)), _PARCEL_COLUMNS)
-    answered = store(sent.groupBy("bucket").applyInArrow(_answer, _PARCEL_COLUMNS))
-    return store(answered.groupBy("chunk").applyInArrow(lambda parcels: _assemble(parcels, least_shared), _SET_COLUMNS))
+    sent = ordered.mapInArrow(lean_task(partial(_send, words, ceil(total_bytes / BUCKET_BYTES))), _PARCEL_COLUMNS)
+    answered = store(sent.groupBy("bucket").applyInArrow(lean_group(_answer), _PARCEL_COLUMNS))
+    assemble = lean_group(partial(_assemble, least_shared=least_shared))
+    return store(answered.groupBy("chunk").applyInArrow(assemble, _SET_COLUMNS))
 
 
 def hash_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

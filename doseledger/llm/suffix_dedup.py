@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from doseledger.llm.arrays import binary_array, equal_runs, flat_bytes, offsets_of
 from doseledger.llm.loser_trees import as_strings, common_prefixes, merge_runs
-from doseledger.llm.runtime import readable, ship_library, stored
+from doseledger.llm.runtime import lean_group, lean_task, readable, ship_library, stored
 from doseledger.llm.suffix_matches import FINDING, collapse_copies, covered_spans, shared_windows
 from doseledger.llm.suffixes import SEED, SEED_SLOTS, Suffixes, Texts, anchored_suffixes, decode_runs, front_code
 
@@ -129,10 +129,11 @@ class MergeSort:
     def findings(self, texts: DataFrame) -> DataFrame:
         crowded = texts.sparkSession.sparkContext.broadcast(self.crowded_slots(texts))
         # A task that is run again must form the same batches, in whatever order its rows arrive.
-        parcels = texts.sortWithinPartitions("doc", "variant").mapInArrow(partial(self._sort, crowded), _PARCEL_COLUMNS)
+        ordered = texts.sortWithinPartitions("doc", "variant")
+        parcels = ordered.mapInArrow(lean_task(partial(self._sort, crowded)), _PARCEL_COLUMNS)
         for level in range(1, self.levels):
             parcels = self._pass_on(parcels, level)
-        return parcels.groupBy("group").applyInArrow(lambda group: self._conclude(group), _FINDING_COLUMNS)
+        return parcels.groupBy("group").applyInArrow(lean_group(self._conclude), _FINDING_COLUMNS)
 
     def crowded_slots(self, texts: DataFrame) -> np.ndarray:
         def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +180,7 @@ class MergeSort:
             sender = group["group"][0].as_py() // self.branching**level
             return pa.table(self._parcels(suffixes, order, findings, level + 1, sender))
 
-        return parcels.groupBy("group").applyInArrow(merge_and_divide, _PARCEL_COLUMNS)
+        return parcels.groupBy("group").applyInArrow(lean_group(merge_and_divide), _PARCEL_COLUMNS)
 
     def _conclude(self, group: pa.Table) -> pa.Table:
         suffixes, order, prefixes, findings = self._merge(group)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from doseledger.llm.jaccard_join import keep_one_per_group, similar_groups
 from doseledger.llm.language import fit_languages, keep_identified
 from doseledger.llm.queries import read_table, training_pieces
-from doseledger.llm.runtime import readable, stored
+from doseledger.llm.runtime import readable
 from doseledger.llm.suffix_dedup import find_repeats, kept_text, repeated_bytes
 from doseledger.session import start_session
+from doseledger.sources.workspace import stored
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

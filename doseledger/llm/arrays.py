@@ -45,6 +45,13 @@ def reduce_ranges(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray)
     return reduced
 
 
+def padded_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Lists of whole numbers, without nulls, as the rows of a matrix. Shorter ones end in zeros."""
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from doseledger.llm.runtime import readable, ship_library
+from doseledger.llm.runtime import readable
+from doseledger.sources.workspace import ship_library
 
 # A digest has one cell in each third of a table. This many cells recover about a dozen differences.
 CELLS = 24

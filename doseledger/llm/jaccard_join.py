@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.llm.components import connected_components
 from doseledger.llm.divide_skip import InvertedList, divide_skip
-from doseledger.llm.runtime import Store, interim_tables, ship_library, stored
 from doseledger.llm.shingles import shingle_sets
+from doseledger.operators.components import connected_components
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.settings import SHUFFLE_PARTITIONS
+from doseledger.sources.workspace import Store, interim_tables, ship_library, stored
 
 # A document takes up one place in a tile, and one more for each time it has this many shingles.
 SHINGLES_PER_PLACE = 1000

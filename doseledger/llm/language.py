@@ -24,7 +24,8 @@ from doseledger.llm.arrays import (
     reduce_ranges,
     starts_character,
 )
-from doseledger.llm.runtime import lean_task, map_texts, readable, ship_library
+from doseledger.llm.runtime import lean_task, map_texts, readable
+from doseledger.sources.workspace import ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from doseledger.llm.html_blocks import CONTENT_ZONES, HEADINGS, Block, Zone, read_blocks
 from doseledger.llm.min_cut import source_side
-from doseledger.llm.runtime import map_texts, readable, ship_library
+from doseledger.llm.runtime import map_texts, readable
+from doseledger.sources.workspace import ship_library
 
 # The weights of ``_features`` before any page has been seen, and how firmly fitting holds on to them.
 PRIOR_WEIGHTS = (-3.0, 1.0, -1.2, 1.0, -3.0)

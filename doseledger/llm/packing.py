@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from doseledger.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges
 from doseledger.llm.byte_pairs import TOKEN_ID, BytePairVocabulary, load_vocabulary
-from doseledger.llm.runtime import map_texts, ship_library
+from doseledger.llm.runtime import map_texts
+from doseledger.sources.workspace import ship_library
 
 # Documents per independent packer. Fewer give more tasks, but each packer leaves its last sequences unfilled.
 STREAM_DOCUMENTS = 16_384

@@ -1,28 +1,17 @@
-"""What the operators need from a cluster: their code on the executors, lean workers, and room for interim tables."""
+"""Running the operators' Python steps on executors: whole texts in bounded slices, by lean workers."""
 
-import io
 import os
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.llm.arrays import bounded_slices
-from doseledger.sources.workspace import output_folder
+from doseledger.sources.workspace import ship_library
 
-Store = Callable[[DataFrame], DataFrame]
 BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_contexts_with_library = weakref.WeakSet()
-
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
@@ -75,64 +64,3 @@ def lean_group(compute: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table],
         return result
 
     return run
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import the library even where it is installed only beside the application."""
-    context = spark.sparkContext
-    if context in _contexts_with_library:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_modules(archive, resources.files("doseledger"), "doseledger")
-    location = f"{output_folder(spark, None)}/doseledger-modules.zip"
-    system, path = _resolve(spark, location)
-    stream = system.create(path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path.toString())
-    _contexts_with_library.add(context)
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
-    return _write_and_read(rows, output_folder(rows.sparkSession, None))
-
-
-@contextmanager
-def interim_tables(spark: SparkSession) -> Iterator[Store]:
-    """Gives a function like ``stored`` whose tables lie in a new folder, which is removed on leaving."""
-    folder = output_folder(spark, None)
-    try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        system, path = _resolve(spark, folder)
-        system.delete(path, True)
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Nothing reads the shuffle files behind a written table again, so Spark is told to release them."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _resolve(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system, system.makeQualified(path)
-
-
-def _add_modules(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_modules(archive, entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())

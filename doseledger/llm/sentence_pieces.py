@@ -15,7 +15,8 @@ from sentencepiece import SentencePieceProcessor
 
 from doseledger.llm.agenda import merge_by_agenda
 from doseledger.llm.arrays import binary_array, concatenated, flat_bytes, offsets_of
-from doseledger.llm.runtime import map_texts, ship_library
+from doseledger.llm.runtime import map_texts
+from doseledger.sources.workspace import ship_library
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 

@@ -28,7 +28,8 @@ from doseledger.llm.arrays import (
     owners,
     ranges,
 )
-from doseledger.llm.runtime import Store, lean_group, lean_task, readable
+from doseledger.llm.runtime import lean_group, lean_task, readable
+from doseledger.sources.workspace import Store
 
 # Bytes of text per counting task, which is about a million shingles.
 BUCKET_BYTES = 6 << 20

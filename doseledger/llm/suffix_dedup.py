@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from doseledger.llm.arrays import binary_array, equal_runs, flat_bytes, offsets_of
 from doseledger.llm.loser_trees import as_strings, common_prefixes, merge_runs
-from doseledger.llm.runtime import lean_group, lean_task, readable, ship_library, stored
+from doseledger.llm.runtime import lean_group, lean_task, readable
 from doseledger.llm.suffix_matches import FINDING, collapse_copies, covered_spans, shared_windows
 from doseledger.llm.suffixes import SEED, SEED_SLOTS, Suffixes, Texts, anchored_suffixes, decode_runs, front_code
+from doseledger.sources.workspace import ship_library, stored
 
 MAX_WINDOW = 1000
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.llm.arrays import equal_runs, ranges
-from doseledger.llm.runtime import ship_library, stored
+from doseledger.sources.workspace import ship_library, stored
 
 # The partial sum covers the leading singular directions that hold this share of the vectors' energy.
 HEAD_ENERGY = 0.85

@@ -32,6 +32,12 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(draw.choices("abcdefghilmnoprstué", k=draw.randint(2, 8))) for _ in range(words))
 
 
+def long_text(size: int) -> str:
+    """Lines of prose, some hundred different ones in turn, of about ``size`` characters in all."""
+    lines = "".join(f"{prose(seed, 20)}\n" for seed in range(9000, 9300))
+    return (lines * (size // len(lines) + 1))[:size]
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)
 

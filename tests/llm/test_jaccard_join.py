@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from doseledger.llm import jaccard_join
-from doseledger.llm.components import connected_components
 from doseledger.llm.divide_skip import InvertedList, divide_skip
 from doseledger.llm.jaccard_join import keep_one_per_group, similar_groups
 from doseledger.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
-from doseledger.llm.runtime import stored
+from doseledger.operators.components import connected_components
+from doseledger.sources.workspace import stored
 from tests.llm.corpus import ODD_TEXTS, frame, prose, sorted_rows, sql_rows
 
 

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 import numpy as np
 
 import corpus_pipeline
-from doseledger.llm.runtime import interim_tables, stored
+from doseledger.sources.workspace import interim_tables, stored
 from tests.llm.corpus import prose
 from tests.llm.test_byte_pairs import LIBRARY
 from tests.llm.test_packing import fills

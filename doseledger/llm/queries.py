@@ -1,6 +1,8 @@
 """The operators with their production settings, each over one whole table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.llm.byte_pairs import count_tokens
@@ -9,10 +11,14 @@ from doseledger.llm.language import fit_languages, identify_languages
 from doseledger.llm.main_text import extract_main_text, fit_block_classifier
 from doseledger.llm.packing import pack_documents
 from doseledger.llm.runtime import readable, tokenizer_file
+from doseledger.llm.scoring import score_documents
 from doseledger.llm.sentence_pieces import encode_pieces
 from doseledger.llm.sharding import interleave_shards
 from doseledger.llm.suffix_dedup import find_repeats, kept_bytes, repeated_bytes
 from doseledger.llm.top_k import quantised, top_inner_products
+from doseledger.llm.vector_codes import encode_vectors, train_codebooks
+from doseledger.operators.lookups import lookup_join
+from doseledger.sources.workspace import stored
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -23,12 +29,18 @@ RECORD_OVERHEAD_BYTES = 16
 NEIGHBOURS = 20
 QUERY_ID_STEP = 20
 VECTOR_SCALE = 64
+CODE_SCALE, CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS = 256, 16, 64, 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(one_in: int) -> Column:
+    """True for the documents that are kept out of training, so that a model can be measured on them."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in).eqNullSafe(1)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot. Shards have equal row counts and the corpus's mixture of sources."""
     data = readable("text").cast("binary")
@@ -61,9 +73,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A third of the documents is held out of training, to measure accuracy."""
     docs = read_table(spark, folder, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
-    identified = identify_languages(docs, fit_languages(docs.filter(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    identified = identify_languages(docs, fit_languages(docs.filter(~held_out(3))))
+    return identified.select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +159,23 @@ WITH RECURSIVE words AS (
 )
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability by context trees and by word counts. A fifth is held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", held_out(5).alias("held_out"), "text")
+    return score_documents(docs, learn_from=~F.col("held_out")).drop("text")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as sixteen bytes, what that loses of it and of its whole label, and a digest of the codebooks."""
+    embedding = quantised("embedding", CODE_SCALE).alias("embedding")
+    # Structs compare null fields as equal, so the rows without a label join as one group.
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.struct("label").alias("label"), embedding)
+    codebooks = train_codebooks(vectors, CODE_PARTS, CODE_ENTRIES, CODE_ROUNDS)
+    coded = stored(encode_vectors(vectors, codebooks).drop("embedding"))
+    labels = stored(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
+    return lookup_join(coded, labels, "label", "inner").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -1,5 +1,7 @@
 """Defaults, and the session settings that change them (``--conf spark.doseledger.…``)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,6 +32,12 @@ BROADCAST_ROWS = Setting("spark.doseledger.broadcastRows", 250_000)
 # A key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.doseledger.hotKeyRows", 100_000)
 
+# Up to this many keys of an update are handed to the Parquet reader. A larger update scans and joins instead.
+PUSHED_KEYS = Setting("spark.doseledger.pushedKeys", 20_000)
+
+# The least rows in an id range of a merged table. Ranges grow with the square root of a large table.
+RANGE_ROWS = Setting("spark.doseledger.rangeRows", 32_768)
+
 # Spark's own setting, which is also the number of tasks that a hot key is spread over.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
@@ -38,3 +46,14 @@ STREAM_FILES_PER_BATCH = Setting("spark.doseledger.stream.filesPerBatch", 10_000
 
 # How often a streaming job looks for new files. With 0 it processes those at hand and returns.
 STREAM_INTERVAL_SECONDS = Setting("spark.doseledger.stream.intervalSeconds", 0)
+
+
+@contextmanager
+def set_for_now(spark: SparkSession, key: str, value: bool | int) -> Iterator[None]:
+    """Change one of Spark's own session settings for the queries that run within the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -13,6 +13,7 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doseledger.settings import set_for_now
 from doseledger.sources.files import Folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -67,9 +68,9 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
-    return _write_and_read(rows, output_folder(rows.sparkSession, None))
+def stored(rows: DataFrame, path: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table, by default in the shared folder, which outlives any executor."""
+    return _write_and_read(rows, output_folder(rows.sparkSession, path))
 
 
 @contextmanager
@@ -86,12 +87,8 @@ def interim_tables(spark: SparkSession) -> Iterator[Store]:
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Nothing reads the shuffle files behind a written table again, so Spark is told to release them."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with set_for_now(spark, _RELEASE_SHUFFLES, True):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,10 +1,12 @@
 """Session settings and injected failures that several test modules share."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -49,3 +51,21 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
     finally:
         for file, content in contents.items():
             file.write_bytes(content)
+
+
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that tasks have ``read``, ``written`` and ``shuffled`` by the time the block is left."""
+    context, work, group = spark.sparkContext, Counter(), uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark forgets skipped stages first, and those did no work.
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())

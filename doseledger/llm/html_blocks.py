@@ -1,10 +1,8 @@
-"""Reading a page as blocks of visible text, each with what the markup says about it."""
+"""Reading a page as blocks of visible text, each with its place in the tree of elements."""
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from enum import Enum, auto
-from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -32,88 +30,87 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, and words in a class, id or role, by which authors mark page furniture and the article.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment commentlist comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus masthead modal newsletter notice
-    pagination popup promo related replies reply respond share signup social sponsor sponsored subscribe""".split()
-)
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
-# Words that name either furniture or, as in "content-sidebar-wrap", the layout of a wrapper round the whole page.
-LAYOUT_WORDS = frozenset("footer menu nav navbar navigation sidebar".split())
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
-# A class such as "has-sidebar", "tag-social" or "comments-open" describes an element without saying what it is.
-_DESCRIPTIVE_CLASS = re.compile(
-    r"(?<![^\s_-])(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]+[-_](?:open|closed|enabled|disabled|free)(?!\S))"
-)
-_COMMENTS_HEADING = re.compile(
-    r"\d+ (?:comments?|replies|reply)|comments \(\d+\)|reader comments|leave a (?:comment|reply)", re.IGNORECASE
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# No character's number has more than seven digits after its leading zeros, so eight decode as any more would.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-class Zone(Enum):
-    UNMARKED = auto()
-    NAMED_CONTENT = auto()
-    ARTICLE = auto()
-    ARTICLE_HEADER = auto()
-    WRAPPER = auto()
-    FURNITURE = auto()
 
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
+    """An element with the totals of its subtree. ``holder_depth`` is that of the nearest block-level element."""
 
-CONTENT_ZONES = (Zone.NAMED_CONTENT, Zone.ARTICLE)
+    tag: str
+    names: str
+    parent: "Element | None"
+    depth: int
+    holder_depth: int
+    is_hidden: bool
+    is_link: bool
+    first_block: int
+    blocks: int = 0
+    link_blocks: int = 0
+    length: int = 0
+    link_length: int = 0
+    tags: int = 1
 
 
 class Block(NamedTuple):
-    """``distance`` counts the steps through the tree from the block before. Siblings have the same ``parent``."""
+    """``holder`` is the block-level element that the text stands in, and ``inner`` the deepest round all of it."""
 
     text: str
-    tag: str
-    zone: Zone
-    link_share: float
-    parent: int
-    distance: int
+    link_length: int
+    holder: Element
+    inner: Element
+
+    @property
+    def container(self) -> Element:
+        """What the block shares with its siblings."""
+        return self.holder if self.holder.blocks > 1 else self.holder.parent or self.holder
 
 
-def read_blocks(html: str, unwrap: bool = False) -> list[Block]:
-    """The blocks in page order, with references decoded and white space collapsed. Any string is accepted.
+class Page(NamedTuple):
+    """Both lists are in page order, so an element comes after its parent. The first stands for the page itself."""
 
-    With ``unwrap``, marked content counts even inside a form or an element that is named after a layout.
-    """
-    reader = _BlockReader(unwrap)
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def read_page(html: str) -> Page:
+    """Read any string, with references decoded and white space collapsed. Inline elements never end a block."""
+    reader = _PageReader()
     # The standard parser refuses marked sections that it does not know, and references of thousands of digits.
-    reader.feed(_OVERLONG_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! [")))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    for element in reversed(reader.elements):
+        if parent := element.parent:
+            parent.blocks += element.blocks
+            parent.link_blocks += element.link_blocks
+            parent.length += element.length
+            parent.link_length += element.link_length
+            parent.tags += element.tags
+    return Page(reader.blocks, [element for element in reader.elements if element.blocks])
 
 
-@dataclass(slots=True)
-class _Element:
-    """An open element. ``holder`` is the place in the stack of the nearest block-level one, itself included."""
-
-    tag: str
-    number: int
-    holder: int
-    depth: int
-    zone: Zone
-    is_hidden: bool
-    is_link: bool
+def common_ancestor(one: Element, other: Element) -> Element:
+    while one is not other:
+        one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
+    return one
 
 
-class _BlockReader(HTMLParser):
-    def __init__(self, unwrap: bool):
+class _PageReader(HTMLParser):
+    def __init__(self):
         super().__init__()
-        self._unwrap = unwrap
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, 0, 0, Zone.UNMARKED, False, False)]
+        self.elements = [Element("", "", None, 0, 0, False, False, 0)]
+        self._stack = self.elements.copy()
         self._places: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._opened = self._link_length = self._last_depth = self._common_depth = 0
+        self._inner: Element | None = None
+        self._link_length = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         stack = self._stack
@@ -121,84 +118,55 @@ class _BlockReader(HTMLParser):
             if tag in ("br", "hr") and not stack[-1].is_hidden:
                 self.end_block()
             return
-        while tag in ENDED_BY.get(stack[stack[-1].holder].tag, ()) and stack[-1].tag not in TEXTLESS_TAGS:
-            self._close_from(stack[-1].holder)
+        while tag in ENDED_BY.get(stack[stack[-1].holder_depth].tag, ()) and stack[-1].tag not in TEXTLESS_TAGS:
+            self._close_from(stack[-1].holder_depth)
 
         outer, names, is_hidden, is_link = stack[-1], "", tag in TEXTLESS_TAGS, False
         for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop"):
-                names += f" {value or ''}"
+            if name in NAMING_ATTRIBUTES and value:
+                names += f" {value}"
             is_hidden |= name == "hidden" or (name == "style" and bool(_HIDING_STYLE.search(value or "")))
             is_link |= name == "href"
-        # A heading's id repeats its wording, and classes within running text only style it.
-        if tag in HEADINGS or tag in ("html", "body") or stack[outer.holder].tag in RUNNING_TEXT:
-            names = ""
-        zone, is_hidden = _zone_of(tag, names, outer.zone, self._unwrap), is_hidden or outer.is_hidden
-        holder, depth = outer.holder, outer.depth
-        if tag in BLOCK_TAGS or tag in TEXTLESS_TAGS or zone is not outer.zone:
-            holder, depth = len(stack), depth + 1
+        is_hidden, is_link, holder_depth = is_hidden or outer.is_hidden, is_link or outer.is_link, outer.holder_depth
+        if tag in BLOCK_TAGS or tag in TEXTLESS_TAGS:
+            holder_depth = len(stack)
             if not is_hidden:
                 self.end_block()
-        self._opened += 1
         self._places[tag].append(len(stack))
-        stack.append(_Element(tag, self._opened, holder, depth, zone, is_hidden, is_link or outer.is_link))
+        stack.append(Element(tag, names, outer, len(stack), holder_depth, is_hidden, is_link, len(self.blocks)))
+        self.elements.append(stack[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if places := self._places.get(tag):
             place = places[-1]
-            if self._stack[place].holder in (place, self._stack[-1].holder):
+            if self._stack[place].holder_depth in (place, self._stack[-1].holder_depth):
                 self._close_from(place)
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
-        if not element.is_hidden:
-            self._parts.append(data)
+        if element.is_hidden:
+            return
+        self._parts.append(data)
+        if not data.isspace():
+            inner = self._inner or element
+            while inner.depth > element.depth or self._stack[inner.depth] is not inner:
+                inner = inner.parent
+            self._inner = inner
             if element.is_link:
                 self._link_length += len(" ".join(data.split()))
 
     def end_block(self) -> None:
-        if not self._parts:
-            return
-        if text := " ".join("".join(self._parts).split()):
-            place = self._stack[-1].holder
-            holder, parent = self._stack[place], self._stack[max(place - 1, 0)]
-            if holder.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text):
-                holder.zone = parent.zone = Zone.FURNITURE
-            distance = self._last_depth + holder.depth - 2 * self._common_depth
-            link_share = self._link_length / len(text)
-            self.blocks.append(Block(text, holder.tag, holder.zone, link_share, parent.number, distance))
-            self._last_depth = self._common_depth = holder.depth
-        self._parts, self._link_length = [], 0
+        if (inner := self._inner) and (text := " ".join("".join(self._parts).split())):
+            self.blocks.append(Block(text, self._link_length, self._stack[inner.holder_depth], inner))
+            inner.blocks += 1
+            inner.link_blocks += 2 * self._link_length > len(text)
+            inner.length += len(text)
+            inner.link_length += self._link_length
+        self._parts, self._inner, self._link_length = [], None, 0
 
     def _close_from(self, place: int) -> None:
         stack = self._stack
-        if not stack[place].is_hidden and stack[place].holder == place:
+        if not stack[place].is_hidden and stack[place].holder_depth == place:
             self.end_block()
         while len(stack) > place:
             self._places[stack.pop().tag].pop()
-        self._common_depth = min(self._common_depth, stack[-1].depth)
-
-
-@lru_cache(maxsize=4096)
-def _zone_of(tag: str, names: str, outer: Zone, unwrap: bool) -> Zone:
-    """Furniture stays furniture all the way down, since teasers and comments are often marked as articles.
-
-    Some sites wrap everything in a form or a layout element, so the main element ends any zone, and an
-    article ends a form.
-    """
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-    if tag == "main":
-        return Zone.NAMED_CONTENT
-    if outer is Zone.FURNITURE or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
-        return Zone.FURNITURE
-    if words & LAYOUT_WORDS:
-        return Zone.WRAPPER if unwrap else Zone.FURNITURE
-    if tag == "header" or "header" in words:
-        return Zone.ARTICLE_HEADER if outer in (*CONTENT_ZONES, Zone.ARTICLE_HEADER) else Zone.FURNITURE
-    if tag == "form":
-        return Zone.WRAPPER
-    if tag == "article":
-        return Zone.ARTICLE
-    if words & ARTICLE_WORDS and (outer is Zone.UNMARKED or (unwrap and outer is Zone.WRAPPER)):
-        return Zone.NAMED_CONTENT
-    return outer

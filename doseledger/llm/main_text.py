@@ -3,150 +3,163 @@
 Each block of text is a node. A classifier's log odds that it is content become its capacity from the source
 or to the sink, and edges make it costly to part blocks that are adjacent or siblings. The minimum cut is the
 labelling that offends least against both, so a doubtful block follows its surroundings.
+
+The classifier looks twice. It first judges every block alone, to find the one that is most surely content.
+It then judges each by how it lies to that anchor, which is what tells an article from comments that read like one.
 """
 
-import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import partial
-from operator import mul
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import repeat
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.llm.html_blocks import CONTENT_ZONES, HEADINGS, Block, Zone, read_blocks
+from doseledger.llm.block_features import Features, PageFeatures, mark_of
+from doseledger.llm.html_blocks import Block, Element, Page, common_ancestor, read_page
+from doseledger.llm.logistic import fit_logistic
 from doseledger.llm.min_cut import source_side
 from doseledger.llm.runtime import map_texts, readable
-from doseledger.sources.workspace import ship_library
+from doseledger.sources.workspace import interim_tables, ship_library
 
-# The weights of ``_features`` before any page has been seen, and how firmly fitting holds on to them.
-PRIOR_WEIGHTS = (-3.0, 1.0, -1.2, 1.0, -3.0)
-PRIOR_STRENGTH = 50.0
+Weights = dict[str, float]
 
-# Log odds. The wording counts for no more than its limit, so it cannot overrule explicit markup.
-WORDING_LIMIT = 3.0
-IN_ARTICLE, IN_NAMED_CONTENT, BESIDE_CONTENT, IN_FURNITURE = 6.0, 2.8, -4.0, -9.0
+# An example is its features, joined by spaces; the log odds that come on top of theirs; and its label.
+Examples = Iterable[tuple[str, float, bool]]
+_EXAMPLE = ["features", "pull", "is_content"]
 
-# What it costs to part adjacent siblings (less for blocks further apart in the tree), and any successive siblings.
-ADJACENT_COST, SIBLING_COST = 0.9, 0.5
+# A tag or name word is learned only if at least this many sample pages have it.
+LEAST_PAGES = 3
+PAGES_PER_TASK = 500
 
 # Capacities are whole thousandths, so that flows add up exactly.
 _UNIT = 1000
 
-# Wording of legal and consent notices, which is telling only in a short block.
-_NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|terms of (?:use|service)|sign (?:in|up)|subscribe")
-_NOTICE_LENGTH = 200
-_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
+@dataclass(frozen=True)
+class BlockClassifier:
+    """The weights of both looks, and the log odds that it costs to part two blocks.
 
-def fit_block_classifier(pages: DataFrame, html: str = "html", sample_pages: int = 2000) -> tuple[float, ...]:
-    """Learn from wording alone to tell blocks in articles from blocks in marked page furniture.
+    Attributes:
+        adjacent_cost: for adjacent siblings; less for adjacent blocks that lie further apart in the tree.
+        sibling_cost: for successive siblings, whatever lies between them.
+    """
 
-    The markup supplies the labels, and the logistic model carries them over to pages that lack such markup.
-    About ``sample_pages`` distinct pages are drawn by their hash. Without examples of both classes the result
-    is ``PRIOR_WEIGHTS``.
+    alone: Weights
+    around: Weights
+    adjacent_cost: float = 0.7
+    sibling_cost: float = 0.3
+
+    @cached_property
+    def vocabulary(self) -> frozenset[str]:
+        return frozenset(map(mark_of, self.alone))
+
+    def features(self, page: Page) -> Iterable[Features]:
+        if not page.blocks:
+            return []
+        features = PageFeatures(page, self.vocabulary)
+        return features.around(_log_odds(self.alone, features.alone()))
+
+    def main_text(self, html: str) -> str:
+        page = read_page(html)
+        terminals = [round(_UNIT * odds) for odds in _log_odds(self.around, self.features(page))]
+        is_content = source_side(terminals, self._smoothness_edges(page.blocks))
+        return "\n".join(block.text for block, kept in zip(page.blocks, is_content) if kept)
+
+    def main_texts(self, pages: pa.Array) -> pa.Array:
+        return pa.array(map(self.main_text, pages.to_pylist()), pa.string())
+
+    def examples(self, page: Page, labels: list[bool]) -> Examples:
+        """Neighbours pull a block towards their true labels, so the weights are fitted to work with the edges."""
+        pulls = [0] * len(labels)
+        for a, b, cost in self._smoothness_edges(page.blocks):
+            pulls[a] += cost if labels[b] else -cost
+            pulls[b] += cost if labels[a] else -cost
+        return zip(map(_joined, self.features(page)), (round(pull / _UNIT, 1) for pull in pulls), labels)
+
+    def _smoothness_edges(self, blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+        last_child: dict[Element, int] = {}
+        for number, block in enumerate(blocks):
+            container = block.container
+            if number:
+                before = blocks[number - 1].container
+                steps = before.depth + container.depth - 2 * common_ancestor(before, container).depth
+                yield number - 1, number, round(_UNIT * self.adjacent_cost * 2 / (2 + steps))
+            if container in last_child:
+                yield last_child[container], number, round(_UNIT * self.sibling_cost)
+            last_child[container] = number
+
+
+def fit_block_classifier(
+    labelled: DataFrame, html: str = "html", main_text: str = "main_text", sample_pages: int = 6000
+) -> BlockClassifier:
+    """Learn the weights of wording, markup and text density together, from pages whose main text is known.
+
+    A block is content if it is a line of ``main_text``. ``page_layouts.composed_pages`` gives such pages in many
+    layouts; add any labelled pages of your own. The ``sample_pages`` distinct pages with the smallest hashes are
+    learned from. Nulls are empty texts, and a classifier that has seen no block keeps nothing.
     """
-    ship_library(pages.sparkSession)
-    one_in = max(1, -(-pages.count() // sample_pages))
-    sample = pages.filter(F.xxhash64(html) % one_in == 0).select(readable(html).alias("html")).distinct()
-    examples = sample.mapInArrow(_count_examples, "features array<long>, is_content boolean, count long")
-    # The features take a few hundred combinations of values, however many pages there are.
-    tally = sorted(examples.groupBy("features", "is_content").agg(F.sum("count")).collect())
-    if len({row.is_content for row in tally}) < 2:
-        return PRIOR_WEIGHTS
-    return _fit_logistic(*(np.array(column, float) for column in zip(*tally)))
-
-
-def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS, html: str = "html") -> DataFrame:
+    ship_library(labelled.sparkSession)
+    pages = labelled.select(readable(html).alias("html"), readable(main_text).alias("main_text")).distinct()
+    drawn = pages.orderBy(F.xxhash64("html", "main_text")).limit(sample_pages)
+    with interim_tables(labelled.sparkSession) as store:
+        sample = store(drawn.repartition(-(-sample_pages // PAGES_PER_TASK)))
+        marks = _tally(sample, _page_marks).filter(pc.field("count") >= LEAST_PAGES)["features"]
+        alone = _fit(_tally(sample, partial(_blocks_alone, frozenset(marks.to_pylist()))))
+        return BlockClassifier(alone, _fit(_tally(sample, BlockClassifier(alone, {}).examples)))
+
+
+def extract_main_text(pages: DataFrame, classifier: BlockClassifier, html: str = "html") -> DataFrame:
     """Add ``text``: the content blocks of the whole page, in order, joined by newlines.
 
     Character references are decoded and white space within a block becomes one space. A line break element
     ends a block. Broken markup is read as far as it goes. A page that is null, empty or all boilerplate gives
     the empty text, and a block that the cut leaves undecided is boilerplate. Every row is read on its own,
-    and nothing is shuffled.
+    repeated or not, nothing is shuffled, and an empty table gives no rows. A very long page is read whole, at
+    about two kilobytes of memory per element.
     """
-    return pages.withColumn("text", map_texts(pages.sparkSession, partial(_extract, tuple(weights)), html, "string"))
+    return pages.withColumn("text", map_texts(pages.sparkSession, classifier.main_texts, html, "string"))
 
 
-def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
-    """A page that seems to have no content may lie wholly in a wrapper that was taken for furniture."""
-    return _content_of(read_blocks(html), weights) or _content_of(read_blocks(html, unwrap=True), weights)
+def _log_odds(weights: Weights, blocks: Iterable[Features]) -> list[float]:
+    """Rounding makes the sums independent of the order of the features."""
+    return [round(sum(map(weights.get, features, repeat(0))), 6) for features in blocks]
 
 
-def _content_of(blocks: list[Block], weights: Sequence[float]) -> str:
-    terminals = []
-    for block, markup in zip(blocks, _markup_odds(blocks)):
-        wording = sum(map(mul, weights, _features(block)))
-        if block.tag in HEADINGS and not block.link_share:
-            wording = max(wording, 0)
-        terminals.append(round(_UNIT * (markup + max(-WORDING_LIMIT, min(wording, WORDING_LIMIT)))))
-    is_content = source_side(terminals, _smoothness_edges(blocks))
-    return "\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
+def _joined(features: Features) -> str:
+    return " ".join(sorted(features))
 
 
-def _extract(weights: Sequence[float], pages: pa.Array) -> pa.Array:
-    return pa.array([main_text(html, weights) for html in pages.to_pylist()], pa.string())
+def _page_marks(page: Page, _: list[bool]) -> Examples:
+    return ((mark, 0.0, False) for mark in PageFeatures(page).marks())
 
 
-def _features(block: Block) -> tuple[int, ...]:
-    """A constant, doublings of length, quarters of link text, a sentence's end, and the wording of a notice."""
-    text = block.text
-    is_notice = len(text) <= _NOTICE_LENGTH and _NOTICE.search(text.lower()) is not None
-    length = min((len(text) // 12).bit_length(), 7)
-    return 1, length, round(4 * block.link_share), int(text.endswith(_SENTENCE_ENDS)), int(is_notice)
+def _blocks_alone(vocabulary: frozenset[str], page: Page, labels: list[bool]) -> Examples:
+    return zip(map(_joined, PageFeatures(page, vocabulary).alone()), repeat(0.0), labels)
 
 
-def _markup_odds(blocks: list[Block]) -> Iterator[float]:
-    """Only the most explicit mark of content on a page counts for a block, and it counts against the rest.
+def _tally(sample: DataFrame, examples: Callable[[Page, list[bool]], Examples]) -> pa.Table:
+    """Count the distinct examples that the sample's pages give. Pages are read on the executors."""
 
-    A mark on nothing but links is a teaser's, and yields to any other.
-    """
-    marked = [block for block in blocks if block.zone in CONTENT_ZONES]
-    zones = {block.zone for block in marked if block.link_share < 1} or {block.zone for block in marked}
-    if Zone.ARTICLE in zones:
-        content, odds = Zone.ARTICLE, IN_ARTICLE
-    elif Zone.NAMED_CONTENT in zones:
-        content, odds = Zone.NAMED_CONTENT, IN_NAMED_CONTENT
-    else:
-        content, odds = Zone.UNMARKED, 0.0
-    for block in blocks:
-        if block.zone is content or (block.zone is Zone.ARTICLE_HEADER and block.tag in HEADINGS):
-            is_menu_item = block.tag == "li" and block.link_share >= 1
-            yield 0.0 if is_menu_item else odds
-        else:
-            yield BESIDE_CONTENT if block.zone in (Zone.UNMARKED, *CONTENT_ZONES) else IN_FURNITURE
-
-
-def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    last_child: dict[int, int] = {}
-    for number, block in enumerate(blocks):
-        if number:
-            yield number - 1, number, round(_UNIT * ADJACENT_COST * 2 / max(block.distance, 2))
-        if block.parent in last_child:
-            yield last_child[block.parent], number, round(_UNIT * SIBLING_COST)
-        last_child[block.parent] = number
-
-
-def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (block for batch in batches for html in batch["html"] for block in read_blocks(html.as_py()))
-    marked = (block for block in blocks if block.zone in (Zone.ARTICLE, Zone.FURNITURE))
-    tally = Counter((_features(block), block.zone is Zone.ARTICLE) for block in marked)
-    if tally:
-        features, is_content = map(list, zip(*tally))
-        yield pa.record_batch({"features": features, "is_content": is_content, "count": list(tally.values())})
-
-
-def _fit_logistic(features: np.ndarray, is_content: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
-    """Weigh both classes alike. Steps by a bound on the curvature always improve the fit, so they converge."""
-    class_sizes = np.where(is_content, counts @ is_content, counts @ (1 - is_content))
-    counts = counts * counts.sum() / (2 * class_sizes)
-    weights = prior = np.array(PRIOR_WEIGHTS)
-    inverse_curvature = np.linalg.inv((features.T * counts / 4) @ features + PRIOR_STRENGTH * np.eye(len(prior)))
-    while True:
-        errors = is_content - 1 / (1 + np.exp(-features @ weights))
-        step = inverse_curvature @ (features.T @ (counts * errors) - PRIOR_STRENGTH * (weights - prior))
-        weights = weights + step
-        if np.abs(step).max() < 1e-7:
-            return tuple(weights.round(4).tolist())
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Counter()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            page, content = read_page(row["html"]), set(row["main_text"].split("\n"))
+            tally.update(examples(page, [block.text in content for block in page.blocks]) if page.blocks else ())
+        if tally:
+            yield pa.record_batch([*map(list, zip(*tally)), list(tally.values())], [*_EXAMPLE, "count"])
+
+    counts = sample.mapInArrow(count, "features string, pull double, is_content boolean, count long")
+    totals = counts.groupBy(_EXAMPLE).agg(F.sum("count").alias("count")).toArrow()
+    return totals.sort_by([(name, "ascending") for name in _EXAMPLE])
+
+
+def _fit(tally: pa.Table) -> Weights:
+    if not len(tally):
+        return {}
+    features = pc.split_pattern(tally["features"].combine_chunks(), " ")
+    return fit_logistic(features, *(tally[name].to_numpy() for name in ("pull", "is_content", "count")))

@@ -10,6 +10,7 @@ from doseledger.llm.jaccard_join import similar_groups
 from doseledger.llm.language import fit_languages, identify_languages
 from doseledger.llm.main_text import extract_main_text, fit_block_classifier
 from doseledger.llm.packing import pack_documents
+from doseledger.llm.page_layouts import composed_pages
 from doseledger.llm.runtime import readable, tokenizer_file
 from doseledger.llm.scoring import score_documents
 from doseledger.llm.sentence_pieces import encode_pieces
@@ -80,7 +81,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page as plain text."""
     pages = read_table(spark, folder, "pages")
-    texts = extract_main_text(pages, fit_block_classifier(pages))
+    texts = extract_main_text(pages, fit_block_classifier(composed_pages(spark)))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -9,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from doseledger.llm.main_text import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
+from doseledger.llm.main_text import extract_main_text, fit_block_classifier
 from doseledger.llm.min_cut import source_side
-from doseledger.llm.queries import page_texts, read_table
+from doseledger.llm.page_layouts import compose_page, composed_pages
+from doseledger.llm.queries import page_texts
 from tests.llm.corpus import sample_rows
 
 FIRST = "The river rose overnight, and by morning the lower meadows lay under a foot of brown water."
@@ -38,12 +40,41 @@ PAGES = [
     f"<main>{STORY}</main><div><article><h3><a href=/x>Another story</a></h3></article></div>",
     f"<div role=dialog><p>{NOISE}</div><main>{STORY}<div id=disqus_thread><p>{NOISE}</div></main>",
     f"<div>{STORY}</div><div><h3>2 Comments</h3><div><p>{NOISE}</div><div><p>{NOISE}</div></div>",
+    f"<main>{STORY}</main><article><h3><a href=/x>Another story</a></h3><p>{NOISE}</p></article>",
+    f"<main>{STORY}</main><div><article><h2>Another story</h2><p>{NOISE}</p></article></div>",
+    f"<div class=entry-content>{STORY}</div><section class=discussion><article><p>{NOISE}</article></section>",
+    f"<article><p>{FIRST}</p><section id=related-work><p>{SECOND}</p></section></article>",
+    f"<article><section id=social-impact><p>{FIRST}</p></section><p>{SECOND}</p></article>",
+    f"<div class='page social-layout'><nav>{LINKS}</nav><article>{STORY}</article></div>",
+    f"<article>{STORY}<div><a href=/a>Print</a> | <a href=/b>Send by mail</a> | <a href=/c>Save</a></div></article>",
+    f"<article>{STORY}<p><a href=/a>Print</a> <a href=/b>Send by mail</a> <a href=/c>Save</a></p></article>",
+    f"<article>{STORY}<p>© 2021 The Valley Post. All rights reserved.</p></article>",
+    f"<article>{STORY}<div id=kommentare><p>{NOISE}</p></div></article>",
+    f"<article>{STORY}<div id=kommentare><h3>Kommentare</h3><div><b>Uli</b><p>{NOISE}</p></div></div></article>",
+    f"<article>{STORY}<section><article><footer>Sam</footer><p>{NOISE}</article></section></article>",
+    f"<div id=primary><article>{STORY}</article></div><div class=widget-area><h3>About</h3><p>{NOISE}</div>",
+    f"<div class=post>{STORY}</div><ol class=commentlist><li><p>{NOISE * 9}<li><p>{NOISE * 7}</ol>",
 ]
 
+# Markup within an article, and the lines that it adds between the two paragraphs.
+INSERTS = {
+    "<ul><li>The <span class=share-price>price of 12</span> fell.</ul>": "The price of 12 fell.",
+    f"<section id=related-work><h2>Related work</h2><p>{NOISE}</section>": f"Related work\n{NOISE}",
+    "<h2>Comments</h2>": "Comments",
+    "<p>All rights reserved.</p>": "All rights reserved.",
+    "<table><tr><th>Year<th>Level<tr><td>Last<td>4.2 m</table>": "Year\nLevel\nLast\n4.2 m",
+    "<blockquote><p>Never seen the like.</p></blockquote>": "Never seen the like.",
+}
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    return fit_block_classifier(composed_pages(spark))
+
 
 @pytest.fixture(scope="module")
-def fitted(spark, sample_dir):
-    return fit_block_classifier(read_table(spark, sample_dir, "pages"))
+def main_text(fitted):
+    return fitted.main_text
 
 
 @settings(max_examples=300, deadline=None)
@@ -60,27 +91,52 @@ def test_the_cut_is_the_cheapest_of_all_labellings(terminals, edges):
 
 
 @pytest.mark.parametrize("page", PAGES, ids=range(len(PAGES)))
-def test_only_the_story_is_kept(page, fitted):
-    assert fitted != PRIOR_WEIGHTS
-    assert main_text(page) == main_text(page, fitted) == f"{FIRST}\n{SECOND}"
+def test_only_the_story_is_kept(page, main_text):
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("insert", INSERTS, ids=range(len(INSERTS)))
+def test_all_of_the_story_is_kept(insert, main_text):
+    assert main_text(f"<article><p>{FIRST}{insert}<p>{SECOND}</article>") == f"{FIRST}\n{INSERTS[insert]}\n{SECOND}"
 
 
-def test_comments_do_not_stand_in_for_a_missing_article():
+def test_the_lead_in_an_articles_own_header_is_kept(main_text):
+    page = f"<header>{NOISE}</header><article><header><h1>Flood</h1><p>{FIRST}</header><p>{SECOND}</article>"
+    assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+def test_an_article_of_one_word_is_kept(main_text):
+    assert main_text(f"<nav>{LINKS}</nav><article><p>Closed</p></article><footer>{NOISE}</footer>") == "Closed"
+
+
+def test_comments_do_not_stand_in_for_a_missing_article(main_text):
     assert main_text(f"<div class=right-sidebar><div id=comments><article><p>{NOISE}</article></div></div>") == ""
 
 
-def test_a_section_about_comments_stays():
-    assert main_text(f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}</article>") == f"{FIRST}\nComments\n{SECOND}"
+def test_a_doubtful_block_follows_its_neighbours(fitted):
+    link = "<p><a href=/gauges>Readings at the bridge</a></p>"
+    within, after = f"<article>{STORY}{link}<p>{NOISE}", f"<article>{STORY}<p>{NOISE}{link}"
+    assert fitted.main_text(within) == f"{FIRST}\n{SECOND}\nReadings at the bridge\n{NOISE}"
+    without_edges = replace(fitted, adjacent_cost=0, sibling_cost=0)
+    assert fitted.main_text(after) == without_edges.main_text(within) == f"{FIRST}\n{SECOND}\n{NOISE}"
+
+
+def test_held_out_layouts_need_both_the_classifier_and_the_edges(fitted):
+    held_out = [compose_page(number) for number in range(10_000, 11_000)]
 
+    def accuracy(classifier):
+        return sum(classifier.main_text(page) == text for page, text in held_out) / len(held_out)
 
-def test_a_doubtful_block_follows_its_neighbours():
-    assert main_text("<p>Nobody was hurt.</p>") == ""
-    assert main_text(f"<p>{FIRST}<p>Nobody was hurt.<p>{SECOND}") == f"{FIRST}\nNobody was hurt.\n{SECOND}"
+    whole = accuracy(fitted)
+    assert whole > 0.85
+    assert accuracy(replace(fitted, adjacent_cost=0, sibling_cost=0)) < whole - 0.02
+    assert accuracy(replace(fitted, around={})) < 0.1
 
 
-def test_references_white_space_and_inline_markup():
+def test_references_white_space_and_inline_markup(main_text):
     page = "<article><header><h1>Tom &amp; Jo</h1>By us</header><p> a\n\t<b>b</b>c&nbsp;&#x64; &lt;e&gt; <p><i>Ok<br>"
     assert main_text(page) == "Tom & Jo\na bc d <e>\nOk"
+    assert main_text(f"<article><p>&#{'0' * 5000}65;&#{'9' * 5000};&#{'0' * 20};") == "A��"
 
 
 MARKUP = "<p> </p> <b> </b> <article> </div> <li> <svg> <![ <!-- <script> &# & < > <a/href <td> </tr> <br/> x".split()
@@ -88,20 +144,20 @@ MARKUP = "<p> </p> <b> </b> <article> </div> <li> <svg> <![ <!-- <script> &# & <
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(MARKUP) | st.text(max_size=3)).map("".join))
-def test_broken_markup_gives_tidy_lines(page):
+def test_broken_markup_gives_tidy_lines(main_text, page):
     text = main_text(f"<article>{page}")
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-def test_odd_pages(spark):
+def test_odd_pages(spark, fitted):
     long, deep = f"<article>{'<p>Again.' * 30_000}", f"{'<div>' * 20_000}{STORY}"
     given = [None, "", LINKS, PAGES[0], PAGES[0], long, deep, f"<article>&#{'9' * 5000};"]
     pages = spark.createDataFrame([(page,) for page in given], "html string").withColumn("text", F.lit(0))
     story = f"{FIRST}\n{SECOND}"
     expected = ["", "", "", story, story, "\n".join(["Again."] * 30_000), story, "�"]
-    assert [row.text for row in extract_main_text(pages).collect()] == expected
-    assert fit_block_classifier(pages.limit(0)) == PRIOR_WEIGHTS
-    assert extract_main_text(pages.limit(0)).collect() == []
+    assert [row.text for row in extract_main_text(pages, fitted).collect()] == expected
+    assert fit_block_classifier(composed_pages(spark, 0)).main_text(STORY) == ""
+    assert extract_main_text(pages.limit(0), fitted).collect() == []
 
 
 def test_the_query_gives_each_sample_page_its_article(spark, sample_dir):

@@ -78,12 +78,12 @@ def concatenated(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     return binary_array(data, part_offsets[offsets])
 
 
-def bounded_slices(texts: pa.Array) -> Iterator[slice]:
+def bounded_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts without nulls into slices within the byte and row bounds. A longer text is a slice alone."""
     _, offsets = flat_bytes(texts)
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + slice_bytes, "right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop

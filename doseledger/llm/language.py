@@ -1,11 +1,14 @@
 """Language identification that trusts known words first and backs off to character n-grams.
 
 The method is that of Jauhiainen et al., "HeLI, a word-based backoff method for language identification".
+It only ranks the learned languages. To tell when a text is in none of them, its words are also held against
+what the best language's own texts are like.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from doseledger.llm.arrays import (
     CharacterKinds,
     binary_array,
     bounded_slices,
+    equal_runs,
     flat_bytes,
     offsets_of,
     owners,
@@ -25,125 +29,203 @@ from doseledger.llm.arrays import (
     starts_character,
 )
 from doseledger.llm.runtime import lean_task, map_texts, readable
-from doseledger.sources.workspace import ship_library
+from doseledger.sources.workspace import interim_tables, ship_library
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 # The kinds of feature in the order in which they are tried: the word itself, then its n-grams by length.
-WHOLE_WORD = 0
-BACKOFF = (WHOLE_WORD, 4, 3, 2, 1)
+WHOLE_WORD, LONGEST_GRAM = 0, 4
+BACKOFF = (WHOLE_WORD, *range(LONGEST_GRAM, 0, -1))
 
-# A feature that a language lacks counts as this many times rarer than the rarest that is kept.
-UNSEEN_PENALTY = 10
+# The frequency of a feature that a language lacks.
+UNSEEN_FREQUENCY = 1e-8
+
+# A word is strange to a language unless each of its longest n-grams is in this many of the language's texts.
+# So no text vouches for itself, whatever its label says.
+WITNESSES = 2
+
+# In the share of strange words, a word counts once for each this many bytes or part of them.
+WORD_BYTES = 16
+
+# A text takes up this much of the sample beyond its own bytes, which bounds the number of texts.
+TEXT_OVERHEAD_BYTES = 100
+
+# Training texts are counted this much at a time, since every n-gram of each is spelt out.
+COUNTED_BYTES = 1 << 20
 
 _OTHER, _MARK, _LETTER = 1, 2, 3
 _KINDS = CharacterKinds(lambda character: {"L": _LETTER, "M": _MARK}.get(unicodedata.category(character)[0], _OTHER))
+_COUNTS = "lang string, kind int, feature binary, count long, texts long"
 
 
 def fit_languages(
-    docs: DataFrame,
-    text: str = "text",
-    label: str = "lang",
-    sample_bytes: int = 4_000_000,
-    max_features: int = 200_000,
+    docs: DataFrame, text: str = "text", label: str = "lang", sample_bytes: int = 16_000_000
 ) -> "LanguageModel":
-    """Count words and n-grams in labelled texts. Rows without a label are ignored, and copies count once.
-
-    Args:
-        sample_bytes: about how much text to learn from per language. Whole texts are drawn by their hash.
-        max_features: a language keeps the features that make up at least one in this many of their kind,
-            and so at most this many. That bounds the model, which is broadcast.
+    """Count all words and n-grams in a sample of the labelled texts. Rows without a label are ignored.
 
-    Raises:
-        ValueError: if there are more than ``MAX_LANGUAGES`` labels.
+    The labels, however many, share ``sample_bytes`` equally. Each takes its distinct texts, whole and by
+    ascending hash, until its share is full; a text larger than the share is passed over. So neither copies nor
+    the order of the rows change the model, and the sample's size bounds it for broadcasting. An empty table
+    gives a model without languages.
     """
     ship_library(docs.sparkSession)
-    labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text")).dropna(subset="lang")
-    sizes = sorted(labelled.groupBy("lang").agg(F.sum(F.octet_length("text"))).take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"Column {label} holds more than {MAX_LANGUAGES} languages.")
-    languages = [language for language, _ in sizes]
-    shares = F.lit([sample_bytes / (size or 1) for _, size in sizes]).cast("array<double>")
-    number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
-    is_drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / float(1 << 52) < shares[number]
-    sample = labelled.filter(is_drawn).select(number.alias("language"), readable("text").alias("text")).distinct()
-
-    counts = sample.mapInArrow(lean_task(_count_features), "language int, kind int, feature binary, count double")
-    counts = counts.groupBy("language", "kind", "feature").agg(F.sum("count").alias("count"))
-    frequency = F.col("count") / F.sum("count").over(Window.partitionBy("language", "kind"))
-    kept = counts.withColumn("ratio", frequency * max_features).filter(F.col("ratio") >= 1)
-    gains = kept.select("language", "kind", "feature", F.log(F.col("ratio") * UNSEEN_PENALTY).alias("gain")).toArrow()
-    return LanguageModel(languages, {kind: FeatureTable(gains.filter(pc.field("kind") == kind)) for kind in BACKOFF})
+    labelled = docs.select(F.col(label).cast("string").alias("lang"), readable(text).alias("text")).dropna()
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", "lang"), 1))
+    size = (F.octet_length("text").cast("long") + TEXT_OVERHEAD_BYTES).alias("size")
+    with interim_tables(docs.sparkSession) as store:
+        texts = store(labelled.select("lang", "draw", size).distinct())
+        share = sample_bytes // max(texts.select("lang").distinct().count(), 1)
+        drawn = store(_smallest_draws(texts.filter(F.col("size") <= share), share))
+        sample = labelled.join(F.broadcast(drawn), "draw", "semi").select("lang", "text").distinct()
+        counts = sample.mapInArrow(lean_task(_count_features), _COUNTS).groupBy("lang", "kind", "feature")
+        return LanguageModel.of(counts.agg(*(F.sum(name).alias(name) for name in ("count", "texts"))).toArrow())
 
 
 def identify_languages(docs: DataFrame, model: "LanguageModel", text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its probability among the model's languages, from the whole text alone.
+    """Add ``lang_pred`` and a ``score`` from 0 to 1, from the whole text alone.
 
     A word that any language knows is scored by its log frequency in each. Another is scored by the mean over
-    its longest n-grams that any language knows. A text that is null or has no letter is ``und`` with score 0,
-    as is every text if the model has no languages. Ties, as for a wholly unknown script, go to the first
-    language in alphabetical order. Every row is judged on its own, and nothing is shuffled.
+    its longest n-grams that any language knows. ``score`` is the best language's probability among those learned,
+    times the share of the text that reads like it. That is all but the strange words, as far as there are more
+    of them than in the language's own texts. Random letters and languages that were not learned score low.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model has no languages.
+    Ties, as for a wholly unknown script, go to the first language in alphabetical order. Every row is judged on
+    its own, nothing is shuffled, and an empty table gives no rows. A very long text needs about twenty bytes of
+    memory per byte, or a hundred if it is one word.
     """
     guess = _guess(docs, model, text)
     return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
 
-def keep_identified(docs: DataFrame, model: "LanguageModel", min_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows, unchanged, whose language is determined with at least ``min_score``.
+def keep_identified(
+    docs: DataFrame,
+    model: "LanguageModel",
+    wanted: Collection[str] | None = None,
+    min_score: float = 0.5,
+    text: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, that are in a ``wanted`` language (default: any learned) with at least ``min_score``.
 
-    A model without languages has no grounds to reject a text, except that it has no letter.
+    If no language is asked for and none was learned, a text is rejected only for having no letter.
     """
-    if not model.languages:
+    if wanted is None and not model.languages:
         return docs.filter(F.col(text).rlike(r"\p{L}"))
-    guess = _guess(docs, model, text)
-    return docs.filter((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    guess, names = _guess(docs, model, text), list(model.languages if wanted is None else wanted)
+    return docs.filter(guess["lang_pred"].isin(names) & (guess["score"] >= min_score))
 
 
-class FeatureTable:
-    """For each feature of one kind, the languages that know it and their log frequency above the unseen."""
+class Profile(NamedTuple):
+    """A language's features by number, their log frequency above the unseen, and how many texts had each."""
 
-    def __init__(self, entries: pa.Table):
-        entries = entries.sort_by([("feature", "ascending"), ("language", "ascending")])
-        coded = entries["feature"].combine_chunks().cast(pa.binary()).dictionary_encode()
-        self.features = coded.dictionary
-        self._offsets = offsets_of(np.bincount(coded.indices.to_numpy()))
-        self._languages = entries["language"].to_numpy()
-        self._gains = entries["gain"].to_numpy().astype(np.float32)
-
-    def mean_gains(self, features: pa.Array, words: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Per language and word, the mean over the word's known features; zero if it has none."""
-        found = pc.index_in(features, self.features).fill_null(-1).to_numpy()
-        words, found = words[found >= 0], found[found >= 0]
-        sizes = self._offsets[found + 1] - self._offsets[found]
-        entries = ranges(self._offsets[found], sizes)
-        cells = self._languages[entries].astype(np.int64) * shape[1] + np.repeat(words, sizes)
-        sums = np.bincount(cells, self._gains[entries], shape[0] * shape[1]).reshape(shape)
-        return sums / np.maximum(np.bincount(words, minlength=shape[1]), 1)
+    numbers: np.ndarray
+    gains: np.ndarray
+    texts: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    languages: list[str]
-    tables: dict[int, FeatureTable]
+    """Features are numbered through all kinds, in the order of ``BACKOFF``.
+
+    ``strange_shares`` says for each language how much of a new text in it is likely to be strange words.
+    """
+
+    features: dict[int, pa.Array]
+    languages: dict[str, Profile]
+    strange_shares: dict[str, float]
+
+    @classmethod
+    def of(cls, counts: pa.Table) -> "LanguageModel":
+        features, numbered = {}, []
+        for kind in BACKOFF:
+            entries = counts.filter(pc.equal(counts["kind"], kind)).sort_by("feature")
+            coded = entries["feature"].combine_chunks().cast(pa.binary()).dictionary_encode()
+            numbered.append(entries.append_column("number", pc.add(coded.indices, sum(map(len, features.values())))))
+            features[kind] = coded.dictionary
+        entries = pa.concat_tables(numbered).sort_by("lang")
+        names, model = entries["lang"].combine_chunks().dictionary_encode(), cls(features, {}, {})
+        for name, start, length in zip(names.dictionary.to_pylist(), *equal_runs(names.indices.to_numpy())):
+            own = entries.slice(start, length)
+            model._learn(name, *(own[column].to_numpy() for column in ("kind", "number", "count", "texts")))
+        return model
 
     def predict(self, texts: pa.Array) -> pa.Array:
         words, occurrences, offsets, has_letter = _split_words(texts)
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            totals = np.array([reduce_ranges(np.add, gains[occurrences], offsets) for gains in self._score(words)])
-            best[has_letter] = totals.argmax(axis=0)[has_letter]
-            scores[has_letter] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)[has_letter]
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
-
-    def _score(self, words: pa.Array) -> np.ndarray:
-        gains, unseen = np.zeros((len(self.languages), len(words))), np.arange(len(words))
+        scored_words, numbers, weights = self._evidence(words)
+        best, top, total = np.full(len(texts), len(self.languages)), *np.full((2, len(texts)), -np.inf)
+        for language, profile in enumerate(self.languages.values()):
+            gains = np.bincount(scored_words, self._spread(profile, profile.gains)[numbers] * weights, len(words))
+            sums = reduce_ranges(np.add, gains[occurrences], offsets)
+            best[has_letter & (sums > top)] = language
+            top, total = np.maximum(top, sums), np.logaddexp(total, sums)
+
+        def per_text(by_word: np.ndarray | int) -> np.ndarray:
+            return reduce_ranges(np.add, (by_word * sizes)[occurrences], offsets)
+
+        names, scores, sizes = [*self.languages, UNDETERMINED], np.zeros(len(texts)), _sizes(words)
+        grams, is_spelt = self._numbers(words, LONGEST_GRAM), np.bincount(scored_words, minlength=len(words)) > 0
+        # One more word in its favour keeps a single odd word from condemning a text.
+        spelt, whole = per_text(is_spelt) + 1, per_text(1) + 1
+        for language in np.unique(best[best < len(self.languages)]):
+            name, chosen = names[language], best == language
+            is_strange = self._strange(name, *grams, len(words), WITNESSES)
+            excess = per_text((is_strange - self.strange_shares[name]) * is_spelt).clip(0)
+            scores[chosen] = (np.exp(top - total) * (spelt - excess) / whole)[chosen]
+        return pa.StructArray.from_arrays([pa.array(names).take(best), scores], ["lang_pred", "score"])
+
+    def _learn(self, name: str, kinds: np.ndarray, numbers: np.ndarray, counts: np.ndarray, texts: np.ndarray) -> None:
+        """A training text is its own words' witness, so asking for one more shows how a new text would fare."""
+        gains = np.log(counts / np.bincount(kinds, counts)[kinds] / UNSEEN_FREQUENCY).clip(0)
+        self.languages[name] = Profile(numbers.astype(np.int32), gains.astype(np.float32), texts.astype(np.int32))
+        words, uses = self.features[WHOLE_WORD].take(numbers[kinds == WHOLE_WORD]), counts[kinds == WHOLE_WORD]
+        is_strange = self._strange(name, *self._numbers(words, LONGEST_GRAM), len(words), WITNESSES + 1)
+        self.strange_shares[name] = np.average(is_strange, weights=uses * _sizes(words))
+
+    def _evidence(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """Each word's known features of the first kind that it has any of: the word, the feature, and its weight."""
+        unseen, found = np.arange(len(words)), []
         for kind in BACKOFF:
-            found = self.tables[kind].mean_gains(*_features(words.take(unseen), kind), (len(gains), len(unseen)))
-            gains[:, unseen] = found
-            unseen = unseen[~found.any(axis=0)]
-        return gains
+            numbers, word = self._numbers(words.take(unseen), kind)
+            numbers, word = numbers[numbers >= 0], word[numbers >= 0]
+            known = np.bincount(word, minlength=len(unseen))
+            found.append((unseen[word], numbers, 1 / known[word]))
+            unseen = unseen[known == 0]
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _numbers(self, words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words' features of one kind, -1 for the unknown, and the word of each."""
+        features, word = _features(words, kind)
+        first = sum(len(self.features[earlier]) for earlier in BACKOFF[: BACKOFF.index(kind)])
+        return pc.add(pc.index_in(features, self.features[kind]), first).fill_null(-1).to_numpy(), word
+
+    def _strange(self, name: str, grams: np.ndarray, word: np.ndarray, words: int, witnesses: int) -> np.ndarray:
+        profile = self.languages[name]
+        return np.bincount(word[self._spread(profile, profile.texts)[grams] < witnesses], minlength=words) > 0
+
+    def _spread(self, profile: Profile, values: np.ndarray) -> np.ndarray:
+        """A language's values by feature number, with zeros for the features that it lacks and for number -1."""
+        spread = np.zeros(sum(map(len, self.features.values())) + 1, values.dtype)
+        spread[profile.numbers] = values
+        return spread
+
+
+def _smallest_draws(texts: DataFrame, share: int) -> DataFrame:
+    """Each language's draws, smallest first, that fit its share.
+
+    Sizes are first added up per power of two of the draw, so only about twice the share is ever sorted.
+    """
+    banded, by_language = texts.withColumn("band", F.floor(F.log2(F.col("draw") + 1.0))), Window.partitionBy("lang")
+    bands = banded.groupBy("lang", "band").agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(by_language.orderBy("band")) - F.col("size")
+    # Every band that is reached holds a text, so the sample bounds their number.
+    reached = bands.withColumn("before", before).filter(F.col("before") < share).select("lang", "band")
+    candidates = banded.join(F.broadcast(reached), ["lang", "band"], "semi")
+    filled = F.sum("size").over(by_language.orderBy("draw"))
+    return candidates.withColumn("filled", filled).filter(F.col("filled") <= share).select("draw")
+
+
+def _sizes(words: pa.Array) -> np.ndarray:
+    return -(-pc.binary_length(words).to_numpy().astype(np.int64) // WORD_BYTES)
 
 
 def _guess(docs: DataFrame, model: LanguageModel, text: str) -> Column:
@@ -185,14 +267,26 @@ def _features(words: pa.Array, kind: int) -> tuple[pa.Array, np.ndarray]:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for language in batch["language"].unique():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for part in bounded_slices(texts):
-                words, occurrences, _, _ = _split_words(texts[part])
-                uses = np.bincount(occurrences)
-                for kind in BACKOFF:
-                    features, word = _features(words, kind)
-                    coded = features.dictionary_encode()
-                    counts = np.bincount(coded.indices.to_numpy(), uses[word]).astype(float)
-                    labels = [pa.repeat(language, len(counts)), np.full(len(counts), kind, np.int32)]
-                    yield pa.record_batch([*labels, coded.dictionary, counts], ["language", "kind", "feature", "count"])
+        for language in batch["lang"].unique():
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            for part in bounded_slices(texts, COUNTED_BYTES):
+                yield from _count_slice(language, texts[part])
+
+
+def _count_slice(language: pa.Scalar, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    words, occurrences, offsets, _ = _split_words(texts)
+    pairs, uses = np.unique(owners(np.diff(offsets)) + occurrences.astype(np.int64) * len(texts), return_counts=True)
+    words, holders = words.take(pairs // len(texts)), pairs % len(texts)
+    for kind in BACKOFF:
+        features, pair = _features(words, kind)
+        coded = features.dictionary_encode()
+        numbers = coded.indices.to_numpy().astype(np.int64)
+        held, _ = np.unique(numbers * len(texts) + holders[pair], return_counts=True)
+        columns = {
+            "lang": pa.repeat(language, len(coded.dictionary)),
+            "kind": np.full(len(coded.dictionary), kind, np.int32),
+            "feature": coded.dictionary,
+            "count": np.bincount(numbers, uses[pair]).astype(np.int64),
+            "texts": np.bincount(held // len(texts)),
+        }
+        yield pa.record_batch(columns)

@@ -6,28 +6,36 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from doseledger.llm.language import BACKOFF, UNSEEN_PENALTY, fit_languages, identify_languages, keep_identified
-from doseledger.llm.queries import document_languages
-from tests.llm.corpus import ODD_TEXTS, frame, plan_of, sample_rows
+from doseledger.llm.language import BACKOFF, UNSEEN_FREQUENCY, fit_languages, identify_languages, keep_identified
+from doseledger.llm.queries import document_languages, read_table
+from tests.llm.corpus import ODD_TEXTS, frame, long_text, plan_of, prose, sample_rows
 
 LESSONS = {
     "de": "Der Hund schläft und die Katze schleicht durch die Küche",
     "en": "The dog is sleeping and the cat is walking through the kitchen",
     "ru": "Собака спит а кошка ходит по кухне",
 }
-MAX_FEATURES = 1000
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*LESSONS.items(), *LESSONS.items(), (None, "unlabelled words"), ("en", None), ("de", "123")]
-    return fit_languages(spark.createDataFrame(rows, "lang string, text string"), max_features=MAX_FEATURES)
+    return fit_languages(spark.createDataFrame(rows, "lang string, text string"))
 
 
 def words(text):
     return regex.findall(r"[\p{L}\p{M}]+", text.lower())
 
 
+def size(some_words):
+    return sum(-(-len(word.encode()) // 16) for word in some_words)
+
+
+def strange_size(some_words):
+    """With one lesson per language no n-gram has two witnesses, so every word that has one is strange."""
+    return size(word for word in some_words if features(word, 4))
+
+
 def features(word, kind):
     padded = f" {word} " if kind > 1 else word
     return [padded[start : start + kind] for start in range(len(padded) - kind + 1)] if kind else [word]
@@ -39,20 +47,26 @@ def brute_force(text):
         for language, lesson in LESSONS.items()
         for kind in BACKOFF
     }
-    totals, unseen = dict.fromkeys(LESSONS, 0.0), 1 / (MAX_FEATURES * UNSEEN_PENALTY)
-    for word in words(text):
+    totals, unseen = dict.fromkeys(LESSONS, 0.0), UNSEEN_FREQUENCY
+    spelt = []
+    for word, uses in Counter(words(text)).items():
         for kind in BACKOFF:
             if known := [one for one in features(word, kind) if any(counts[name, kind][one] for name in LESSONS)]:
                 for name in LESSONS:
                     table = counts[name, kind]
-                    totals[name] += sum(log(table[one] / table.total() or unseen) for one in known) / len(known)
+                    totals[name] += uses * sum(log(table[one] / table.total() or unseen) for one in known) / len(known)
+                spelt += [word] * uses
                 break
     best = max(totals, key=totals.get)
-    return best, 1 / sum(exp(total - totals[best]) for total in totals.values())
+    odds = sum(exp(total - totals[best]) for total in totals.values())
+    usual = strange_size(words(LESSONS[best])) / size(words(LESSONS[best]))
+    excess = max(strange_size(spelt) - usual * size(spelt), 0)
+    return best, (size(spelt) + 1 - excess) / (size(words(text)) + 1) / odds
 
 
 def test_scores_match_a_word_by_word_version(spark, model):
     texts = [*ODD_TEXTS, "THE DOG", "talking", "schlicht", "собаки", "die dog", "ü", "́", "12 + 3"]
+    texts.append(long_text(2_000_000))
     docs = frame(spark, [(1, text) for text in texts]).withColumn("score", F.lit("replaced"))
     for row in identify_languages(docs, model).collect():
         language, score = brute_force(row.text) if regex.search(r"\p{L}", row.text or "") else ("und", 0)
@@ -70,6 +84,38 @@ def test_the_filter_drops_only_what_cannot_be_told(spark, model):
     assert [row.doc_id for row in kept.collect()] == [0, 4]
 
 
+def contents(model):
+    spelt = [feature for kind in BACKOFF for feature in model.features[kind].to_pylist()]
+    profiles = {name: sorted(zip(*map(list, profile))) for name, profile in model.languages.items()}
+    return spelt, profiles, model.strange_shares
+
+
+def test_the_sample_is_bounded_and_copies_do_not_change_it(spark):
+    rows = [(["de", "en"][n % 2], prose(n, 20)) for n in range(400)] + [("de", prose(0, 5000))]
+    lessons = spark.createDataFrame(rows, "lang string, text string")
+    copies = spark.range(30_000).select(*map(F.lit, rows[0]))
+    model = fit_languages(lessons, sample_bytes=20_000)
+    assert contents(fit_languages(lessons.union(copies), sample_bytes=20_000)) == contents(model)
+    known = {word.decode() for word in model.features[0].to_pylist()}
+    drawn = [(language, text) for language, text in rows if known.issuperset(text.split())]
+    assert known == {word for _, text in drawn for word in text.split()}
+    for name in ("de", "en"):
+        assert 9_700 < sum(len(text.encode()) + 100 for language, text in drawn if language == name) <= 10_000
+
+
+def test_any_number_of_labels(spark):
+    docs = spark.createDataFrame([(f"l{n}", prose(n, 12)) for n in range(600)], "lang string, text string").coalesce(2)
+    assert all(row.lang_pred == row.lang for row in identify_languages(docs, fit_languages(docs)).collect())
+
+
+def test_the_score_follows_the_share_of_a_text_that_is_in_the_language(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    english = max((doc["text"] for doc in sample_rows(sample_dir) if doc["lang"] == "en"), key=len).split()
+    mixed = [(n, f"{' '.join(english[:n])} {prose(n, 400 - n)}") for n in (400, 300, 200, 100)]
+    rows = identify_languages(frame(spark, mixed), fit_languages(docs)).collect()
+    assert [row.score for row in rows] == pytest.approx([1, 0.75, 0.5, 0.25], abs=0.06)
+
+
 def test_nothing_to_learn_from(spark):
     docs = frame(spark, [(1, "words"), (2, "42")]).withColumn("lang", F.lit(None).cast("string"))
     for lessons in (docs, docs.limit(0)):

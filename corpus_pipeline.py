@@ -4,10 +4,15 @@
 
 Each stage takes the session, what its predecessor kept, and the input folder. Its result is written to the
 shared folder and read back, so a lost executor costs only part of the stage at work. All stages but the last
-return the columns that they were given, whatever those are called. No rows in give no rows out.
+return the columns that they were given, whatever those are called. No rows in give no rows out, and very
+long texts are processed whole. A stopped run that is started again carries on with the stage that it was in.
 """
 
 import argparse
+import uuid
+from collections.abc import Collection
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +23,19 @@ from doseledger.llm.queries import read_table, training_pieces
 from doseledger.llm.runtime import readable
 from doseledger.llm.suffix_dedup import find_repeats, kept_text, repeated_bytes
 from doseledger.session import start_session
-from doseledger.sources.workspace import stored
+from doseledger.sources.files import Files, Folder
+from doseledger.sources.workspace import output_folder, stored
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop texts that are more likely not in the best guess.
+def drop_unidentified(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages from the documents' labels, and keep the texts that read like one of those wanted.
 
-    Null texts and texts without a letter go too. A document needs no label of its own to stay.
+    By default all learned ``languages`` are wanted. Gibberish, other languages, null and empty texts and those
+    without a letter go. A document is judged by its text: it needs no label to stay, and none can save it.
     """
-    return keep_identified(docs, fit_languages(docs))
+    return keep_identified(docs, fit_languages(docs), languages)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,20 +74,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in a folder, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: Folder | None = None, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Apply all stages to the table ``documents`` in a folder, and return the packed pieces.
+
+    Each stage writes to a folder of its name in ``output_dir``, and is skipped if it has finished there before.
+
+    Raises:
+        ValueError: if ``output_dir`` was started for other input files or other ``languages``.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    files = Files(spark, folder)
+    request = sha256(repr((sorted(docs.inputFiles()), languages and sorted(languages))).encode()).hexdigest()
+    if files.settle("request", lambda: request) != request:
+        raise ValueError(f"{folder} holds a run over other files or for other languages.")
+    for name, stage in STAGES:
+        if finished := files.matching(f"{name}/*/_SUCCESS"):
+            docs = spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+        else:
+            configured = partial(stage, languages=languages) if stage is drop_unidentified else stage
+            docs = stored(configured(spark, docs, sf_dir), f"{folder}/{name}/attempt-{uuid.uuid4().hex}")
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("input", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for the stages' results; the packed pieces go to its 'packing'")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep (default: all that are learned)")
     arguments = parser.parse_args()
-    run(start_session("corpus pipeline"), arguments.input).write.parquet(arguments.output)
+    run(start_session("corpus pipeline"), arguments.input, arguments.output, arguments.languages)
 
 
 if __name__ == "__main__":

@@ -1,11 +1,18 @@
+import random
+from collections import Counter
 from pathlib import Path
+from string import ascii_lowercase
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from doseledger.llm.queries import read_table
 from doseledger.sources.workspace import interim_tables, stored
-from tests.llm.corpus import prose
+from tests.llm.corpus import long_text, prose
 from tests.llm.test_byte_pairs import LIBRARY
 from tests.llm.test_packing import fills
 
@@ -20,13 +27,14 @@ TEXTS = {
     6: None,
     7: "12345 !!!",
     8: FIRST[1000:1200],
+    9: "",
     None: prose(4, 20),
 }
 CLEANED = {1: FIRST, 4: f"{SECOND}##", 5: THIRD, None: TEXTS[None]}
 
 
 def documents(spark, texts):
-    rows = [(n, text, None if n == 5 else "xx", None, text and len(text), 1, "kept", 2) for n, text in texts]
+    rows = [(n, text, None if n == 5 else "xx", None, len(text or ""), 1, "kept", 2) for n, text in texts]
     return spark.createDataFrame(rows, COLUMNS)
 
 
@@ -41,12 +49,43 @@ def test_each_stage_takes_effect(spark):
     assert set(docs.collect()) == set(documents(spark, CLEANED.items()).collect())
 
 
-def test_the_packed_ids_spell_the_cleaned_texts(spark, tmp_path):
-    documents(spark, TEXTS.items()).write.parquet(f"{tmp_path}/documents.parquet")
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+def test_a_stopped_run_carries_on_and_its_packed_ids_spell_the_cleaned_texts(spark, tmp_path):
+    def run_without(*names):
+        stages = [(name, broken if name in names else stage) for name, stage in corpus_pipeline.STAGES]
+        with patch.object(corpus_pipeline, "STAGES", stages):
+            return corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out")
+
+    def broken(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped for the test").cast("string"))
+
+    long = {10: long_text(1_000_000)}
+    documents(spark, (TEXTS | long).items()).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_without("suffix_dedup")
+    pieces = run_without("language_id", "jaccard_join").orderBy("start").collect()
     fills(pieces, 1024)
-    joined = {piece.doc_id: b"".join(p.token_ids for p in pieces if p.doc_id == piece.doc_id) for piece in pieces}
-    assert {n: LIBRARY.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for n, ids in joined.items()} == CLEANED
+    joined = {n: b"".join(p.token_ids for p in pieces if p.doc_id == n) for n in {piece.doc_id for piece in pieces}}
+    assert {n: LIBRARY.decode(np.frombuffer(ids, "<u4")[:-1].tolist()) for n, ids in joined.items()} == CLEANED | long
+    with pytest.raises(ValueError, match="other languages"):
+        corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out", languages=["yy"])
+
+
+def test_later_stages_keep_null_and_empty_texts_that_reach_them(spark):
+    docs = documents(spark, [(1, None), (2, ""), (3, ""), (4, SECOND)])
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert sorted(row.doc_id for row in stage(spark, docs, "").collect()) == [1, 2, 3, 4]
+
+
+def test_the_language_stage_drops_gibberish_and_unlearned_or_unwanted_languages(spark, sample_dir):
+    given = read_table(spark, sample_dir, "documents").select("text", "lang", F.col("lang").alias("source"))
+    letters = ["".join(random.Random(n).choices(ascii_lowercase + " " * (n % 5), k=100 + 5 * n)) for n in range(200)]
+    gibberish = spark.createDataFrame([(text, "en", "random") for text in letters], given.schema)
+    docs = given.withColumn("lang", F.nullif("lang", F.lit("es"))).union(gibberish)
+    sizes = Counter(row.source for row in docs.select("source").collect())
+    for languages, expected in ((None, {"de", "en", "fr"}), (["de"], {"de"})):
+        kept = Counter(row.source for row in corpus_pipeline.drop_unidentified(spark, docs, "", languages).collect())
+        assert all(kept[name] >= 0.99 * sizes[name] for name in expected)
+        assert all(kept[name] <= 0.02 * sizes[name] for name in sizes.keys() - expected) and not kept["random"]
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -1,13 +1,18 @@
 """Fingerprints that tell which paragraphs differ between two versions of a document.
 
 A fingerprint is an invertible Bloom lookup table over the digests of a text's paragraphs (Eppstein et al.,
-"What's the difference? Efficient set reconciliation without prior context"). Its size is fixed, yet
-subtracting two of them cancels what the texts share, however long they are, and leaves only the change.
+"What's the difference? Efficient set reconciliation without prior context"). Subtracting two of them cancels
+what the texts share, however long they are, and leaves only the change.
+
+Beside the table lies that paper's strata estimator: tables over a half of the digests, a quarter, and so on.
+When the change is too large for the main table, the sparser strata still peel, and show how large it is.
 """
 
 import base64
 import struct
 from collections.abc import Iterable
+from itertools import zip_longest
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,34 +27,44 @@ from doseledger.sources.workspace import ship_library
 # A digest has one cell in each third of a table. This many cells recover about a dozen differences.
 CELLS = 24
 
+# A retry starts with this many cells per estimated difference. Peeling needs 1.23, and the rest allows for error.
+CELLS_PER_DIFFERENCE = 2.25
+
 _DIGESTS = pa.list_(pa.string())
-_DIFFERENCE = pa.struct({"removed": _DIGESTS, "added": _DIGESTS, "likeness": pa.float64()})
-_COMPARISON = pa.struct([("old", pa.string()), ("new", pa.string()), *_DIFFERENCE, ("cells", pa.int32())])
+_DIFFERENCE = pa.struct({"removed": _DIGESTS, "added": _DIGESTS, "likeness": pa.float64(), "changes": pa.int64()})
+_COMPARISON = pa.struct([("old", pa.string()), ("new", pa.string()), *_DIFFERENCE, ("cells", pa.list_(pa.int32()))])
 _FOUR_HASHES = struct.Struct("<4I")
 
+# A stored fingerprint is the size of its tables, then the place, count, digests and checksums of each used cell.
+_SIZE, _CELL = struct.Struct("<I"), struct.Struct("<IIQI")
+
 
 def add_fingerprints(docs: DataFrame, text: str = "text", cells: int = CELLS) -> DataFrame:
-    """Add ``fingerprint``, a Base64 string. Equal texts have equal fingerprints; null is the empty text."""
+    """Add ``fingerprint``, a Base64 string. Equal texts have equal fingerprints; null is the empty text.
+
+    Its length grows only with the logarithm of the number of paragraphs. An empty table gives no rows.
+    """
     _prepare(docs, cells)
 
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array([Sketch.of(paragraph_digests(one.as_py()), cells).as_text() for one in texts], pa.string())
+        return pa.array([Fingerprint.of(paragraph_digests(one.as_py()), cells).as_text() for one in texts], pa.string())
 
     return docs.withColumn("fingerprint", fingerprint(readable(text)))
 
 
 def compare_fingerprints(rows: DataFrame, old: str, new: str, output: str = "difference") -> DataFrame:
-    """Add a struct of ``removed``, ``added`` and ``likeness`` from two stored fingerprints, without the texts.
+    """Add a struct of ``removed``, ``added``, ``likeness`` and ``changes`` from two stored fingerprints alone.
 
-    It is null if either fingerprint is, if their sizes differ, or if they differ by more than their cells can
-    recover. Only those rows need their texts fetched for ``compare_versions``.
+    If they differ by more than their cells can recover, ``likeness`` and ``changes`` are estimates and the two
+    lists are null. Only for those lists need the texts be fetched for ``compare_versions``. The struct is null if
+    either fingerprint is, or if they were made with different numbers of cells.
     """
     ship_library(rows.sparkSession)
 
-    def difference(before: str | None, after: str | None) -> Difference | None:
-        comparable = before and after and len(before) == len(after)
-        return Sketch.from_text(before).difference(Sketch.from_text(after)) if comparable else None
+    def difference(*texts: str | None) -> Difference | None:
+        before, after = (Fingerprint.from_text(text or "") for text in texts)
+        return before.difference(after) if before and after and before.cells == after.cells else None
 
     @F.arrow_udf(from_arrow_type(_DIFFERENCE))
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
@@ -59,12 +74,15 @@ def compare_fingerprints(rows: DataFrame, old: str, new: str, output: str = "dif
 
 
 def compare_versions(rows: DataFrame, old: str, new: str, output: str = "difference", cells: int = CELLS) -> DataFrame:
-    """Fingerprint two text columns and recover their difference, doubling the tables until that succeeds.
+    """Fingerprint two text columns and recover their difference exactly.
+
+    If the fingerprints do not suffice, tables of the size that their strata call for are tried, and doubled until
+    one peels. Adds a struct of the fingerprints ``old`` and ``new``; the hexadecimal digests of the paragraphs
+    that were ``removed`` and ``added``, and their number as ``changes``; ``likeness``, the shared paragraphs' part
+    of all in either text; and the ``cells`` of each attempt.
 
-    Adds a struct of the fingerprints ``old`` and ``new``; the hexadecimal digests of the paragraphs that were
-    ``removed`` and ``added``; ``likeness``, the shared paragraphs' part of all in either text; and the
-    ``cells`` that it took. Null is the empty text, and two texts without paragraphs have likeness 1. Every
-    row is compared on its own, and nothing is shuffled.
+    Null is the empty text, and two texts without paragraphs have likeness 1. Every row is compared on its own,
+    nothing is shuffled, and an empty table gives no rows. A very long text needs some hundred bytes per line.
     """
     _prepare(rows, cells)
 
@@ -87,9 +105,15 @@ def paragraph_digests(text: str) -> list[int]:
 
 
 class Difference(NamedTuple):
-    removed: list[str]
-    added: list[str]
+    removed: list[str] | None
+    added: list[str] | None
     likeness: float
+    changes: int
+
+    @classmethod
+    def of(cls, removed: list[str] | None, added: list[str] | None, changes: int, paragraphs: int) -> "Difference":
+        """``paragraphs`` counts those of both texts, and so the shared ones twice."""
+        return cls(removed, added, (paragraphs - changes) / (paragraphs + changes) if paragraphs else 1.0, changes)
 
 
 class Sketch(NamedTuple):
@@ -110,16 +134,9 @@ class Sketch(NamedTuple):
                 checksums[cell] ^= checksum
         return cls(counts, digests, checksums)
 
-    @classmethod
-    def from_text(cls, fingerprint: str) -> "Sketch":
-        data = base64.b64decode(fingerprint)
-        cells = len(data) // struct.calcsize(_layout(1))
-        values = list(struct.unpack(_layout(cells), data))
-        return cls(values[:cells], values[cells:-cells], values[-cells:])
-
-    def as_text(self) -> str:
-        data = struct.pack(_layout(len(self.counts)), *self.counts, *self.digests, *self.checksums)
-        return base64.b64encode(data).decode()
+    @property
+    def members(self) -> int:
+        return sum(self.counts) // 3
 
     def difference(self, new: "Sketch") -> Difference | None:
         """Subtract ``new`` and peel off digests that are alone in a cell. None if some cells stay tangled."""
@@ -143,21 +160,71 @@ class Sketch(NamedTuple):
                 waiting += places
         if any(counts) or any(digests):
             return None
-        removed, added, paragraphs = sorted(found[1]), sorted(found[-1]), sum(self.counts) // 3
-        either = paragraphs + len(added)
-        return Difference(removed, added, (paragraphs - len(removed)) / either if either else 1.0)
+        removed, added = sorted(found[1]), sorted(found[-1])
+        return Difference.of(removed, added, len(removed) + len(added), self.members + new.members)
+
+
+class Fingerprint(NamedTuple):
+    """The ``whole`` table, and as stratum n that of the digests which end in exactly n zero bits."""
+
+    whole: Sketch
+    strata: list[Sketch]
+
+    @classmethod
+    def of(cls, digests: list[int], cells: int) -> "Fingerprint":
+        levels: dict[int, list[int]] = {}
+        for digest in digests:
+            levels.setdefault((digest ^ digest - 1).bit_length() - 1, []).append(digest)
+        strata = [Sketch.of(levels.get(level, ()), cells) for level in range(max(levels, default=-1) + 1)]
+        return cls(Sketch.of(digests, cells), strata)
+
+    @classmethod
+    def from_text(cls, fingerprint: str) -> "Fingerprint | None":
+        data = base64.b64decode(fingerprint)
+        if len(data) % _CELL.size != _SIZE.size:
+            return None
+        (cells,), used = _SIZE.unpack_from(data), list(_CELL.iter_unpack(data[_SIZE.size :]))
+        tables = [Sketch.of((), cells) for _ in range(used[-1][0] // cells + 1 if used else 1)]
+        for place, *values in used:
+            for column, value in zip(tables[place // cells], values):
+                column[place % cells] = value
+        return cls(tables[0], tables[1:])
+
+    @property
+    def cells(self) -> int:
+        return len(self.whole.counts)
+
+    def as_text(self) -> str:
+        cells = enumerate(cell for table in (self.whole, *self.strata) for cell in zip(*table))
+        used = [_CELL.pack(place, *cell) for place, cell in cells if cell[0]]
+        return base64.b64encode(_SIZE.pack(self.cells) + b"".join(used)).decode()
+
+    def difference(self, new: "Fingerprint") -> Difference:
+        return self.whole.difference(new.whole) or self._by_strata(new)
+
+    def _by_strata(self, new: "Fingerprint") -> Difference:
+        """The strata that peel are the same sample of both texts. If all of them do, the result is exact."""
+        removed, added, sampled, paragraphs = [], [], 0, self.whole.members + new.whole.members
+        for before, after in zip_longest(self.strata, new.strata, fillvalue=Sketch.of((), self.cells)):
+            if found := before.difference(after):
+                removed, added = removed + found.removed, added + found.added
+                sampled += before.members + after.members
+        changes = len(removed) + len(added)
+        if sampled == paragraphs:
+            return Difference.of(sorted(removed), sorted(added), changes, paragraphs)
+        # It takes two digests to tangle a table.
+        estimate = max(round(paragraphs * changes / sampled), changes + 2) if sampled else paragraphs
+        return Difference.of(None, None, estimate, paragraphs)
 
 
 def _reconcile(old_text: str, new_text: str, cells: int) -> tuple:
     old, new = paragraph_digests(old_text), paragraph_digests(new_text)
-    before, after = Sketch.of(old, cells), Sketch.of(new, cells)
-    difference = before.difference(after)
-    while difference is None:
-        cells *= 2
-        # Each cell yields one digest at most, so smaller tables are not worth building.
-        if cells >= abs(len(old) - len(new)):
-            difference = Sketch.of(old, cells).difference(Sketch.of(new, cells))
-    return before.as_text(), after.as_text(), *difference, cells
+    before, after = Fingerprint.of(old, cells), Fingerprint.of(new, cells)
+    difference, tried = before.difference(after), [cells]
+    while difference.removed is None:
+        tried.append(max(2 * tried[-1], 3 * ceil(CELLS_PER_DIFFERENCE * difference.changes / 3)))
+        difference = Sketch.of(old, tried[-1]).difference(Sketch.of(new, tried[-1])) or difference
+    return before.as_text(), after.as_text(), *difference, tried
 
 
 def _locate(digest: int, cells: int) -> tuple[int, tuple[int, int, int]]:

@@ -1,4 +1,5 @@
 import random
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 def test_the_table_grows_with_the_change_and_not_with_the_text(spark):
     long = lines(range(20_000))
     small, large = compared(spark, [(long, lines(range(1, 20_001))), (long, lines(range(500, 20_500)))])
-    assert (small.cells, len(small.removed), len(small.added)) == (CELLS, 1, 1)
-    assert 1000 < large.cells < 4000 and len(large.removed) == len(large.added) == 500
+    assert (small.cells, len(small.removed), len(small.added)) == ([CELLS], 1, 1)
+    assert 1000 < large.cells[-1] < 4000 and len(large.removed) == len(large.added) == 500
 
 
 def test_hand_worked_likeness(spark):
@@ -51,7 +52,18 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     assert first == same != near and null == empty
     pairs = spark.createDataFrame([(first, other) for other in (same, near, far, None, "AAAA")], "a string, b string")
     found = [row.difference and row.difference.likeness for row in compare_fingerprints(pairs, "a", "b").collect()]
-    assert found == [1, 0.99, None, None, None]
+    assert found == [1, 0.99, 0, None, None]
+
+
+def test_the_strata_estimate_any_change_and_size_the_retry(spark):
+    shifts = [30, 100, 300, 600, 900] * 20
+    starts = [(number * 2000, number * 2000 + shift) for number, shift in enumerate(shifts)]
+    exact = compared(spark, [tuple(lines(range(start, start + 1000)) for start in pair) for pair in starts])
+    stored = spark.createDataFrame([(found.old, found.new) for found in exact], "a string, b string")
+    estimated = [row.difference for row in compare_fingerprints(stored, "a", "b").collect()]
+    assert [found.changes for found in exact] == [2 * shift for shift in shifts]
+    assert mean(abs(guess.likeness - found.likeness) for guess, found in zip(estimated, exact)) < 0.06
+    assert mean(len(found.cells) <= 2 for found in exact) > 0.9
 
 
 def test_cells_come_in_threes(spark):

@@ -1,40 +1,87 @@
 """Merging adjacent symbols in the order that a vocabulary prefers."""
 
-from collections.abc import Callable
-from heapq import heapify, heappop, heappush
+from array import array
+from collections.abc import Callable, Iterable
+from functools import partial
+from heapq import heappop, heappush
+from itertools import pairwise
+
+import numpy as np
 
 # For two adjacent symbols: the priority of their merge (lowest first) and the symbol it gives, or None.
 MergeRule = Callable[[tuple[int, int]], tuple[int, int] | None]
 
+# A word with more symbols is kept in arrays. They are slower than lists, but take a sixth of the memory.
+LONG_WORD = 10_000
+
+_GONE = -1
+
 
-def merge_by_agenda(symbols: list[int], rule: MergeRule) -> list[int]:
+def merge_by_agenda(word: list[int], rule: MergeRule) -> list[int]:
     """Keep merging the best adjacent pair, the leftmost among equals, until no pair can be merged.
 
     The agenda is a heap of the pairs on offer. A merge adds only the two pairs that it creates, and entries
     that it makes stale are skipped when they come up, so n symbols take O(n log n).
     """
-    end = len(symbols)
-    symbols = [*symbols, None]
-    offers = list(map(rule, zip(symbols, symbols[1:])))
-    agenda = [(offer[0], left) for left, offer in enumerate(offers) if offer]
-    heapify(agenda)
-    following, preceding = list(range(1, end + 1)), list(range(-1, end))
+    numbers, ordered, push, pop = _FOR_LONG_WORDS if len(word) > LONG_WORD else _FOR_SHORT_WORDS
+    symbols = numbers(word)
+    symbols.append(_GONE)
+    offers = list(map(rule, pairwise(symbols)))
+    agenda = ordered((offer[0], left) for left, offer in enumerate(offers) if offer)
+    following, preceding = numbers(range(1, len(symbols))), numbers(range(-1, len(word)))
     while agenda:
-        priority, left = heappop(agenda)
+        priority, left = pop(agenda)
         offer = offers[left]
         if not offer or offer[0] != priority:
             continue
         right = following[left]
         symbols[left] = merged = offer[1]
-        symbols[right] = offers[right] = None
+        symbols[right], offers[right] = _GONE, None
         following[left] = after = following[right]
         preceding[after] = left
         offers[left] = offer = rule((merged, symbols[after]))
         if offer:
-            heappush(agenda, (offer[0], left))
+            push(agenda, (offer[0], left))
         if left:
             before = preceding[left]
             offers[before] = offer = rule((symbols[before], merged))
             if offer:
-                heappush(agenda, (offer[0], before))
-    return [symbol for symbol in symbols if symbol is not None]
+                push(agenda, (offer[0], before))
+    return [symbol for symbol in symbols if symbol != _GONE]
+
+
+class _CompactAgenda:
+    """A heap of the priorities on offer, and for each an array of places that is sorted when its turn comes."""
+
+    def __init__(self, entries: Iterable[tuple[int, int]]):
+        self._priorities: list[int] = []
+        self._places: dict[int, array] = {}
+        self._unsorted: set[int] = set()
+        for entry in entries:
+            self.push(entry)
+
+    def __bool__(self) -> bool:
+        return bool(self._priorities)
+
+    def push(self, entry: tuple[int, int]) -> None:
+        priority, place = entry
+        if priority not in self._places:
+            self._places[priority] = array("i")
+            heappush(self._priorities, priority)
+        elif place > self._places[priority][-1]:
+            self._unsorted.add(priority)
+        self._places[priority].append(place)
+
+    def pop(self) -> tuple[int, int]:
+        priority = self._priorities[0]
+        places = self._places[priority]
+        if priority in self._unsorted:
+            self._unsorted.remove(priority)
+            np.asarray(places)[::-1].sort()
+        if len(places) == 1:
+            del self._places[heappop(self._priorities)]
+        return priority, places.pop()
+
+
+_FOR_SHORT_WORDS = list, sorted, heappush, heappop
+_FOR_LONG_WORDS = partial(array, "i"), _CompactAgenda, _CompactAgenda.push, _CompactAgenda.pop

@@ -28,7 +28,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text: str = "text") -> D
 
     Pre-tokens that are proven to encode as one token count directly; only the rest are merged, each once per
     slice of texts. A special string inside a text is one token. Null and empty texts have none. Every row is
-    counted on its own, and nothing is shuffled.
+    counted on its own, nothing is shuffled, and an empty table gives no rows. A very long text is counted
+    whole, at up to fifty bytes of memory per byte if it is one word.
     """
     vocabulary = load_vocabulary(vocabulary_path)
     return docs.withColumn("n_tokens", map_texts(docs.sparkSession, vocabulary.count, text, "long"))

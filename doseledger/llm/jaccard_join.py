@@ -42,7 +42,8 @@ def similar_groups(
     Words are parted by ASCII white space, and A to Z count as lower case. A set holds the distinct runs of
     ``words`` words; a shorter text is one shingle. A text that is null or has no word links with nothing.
     Rows that share an id are one node, with the links of all their texts. A row without an id links with
-    nothing and has no component.
+    nothing and has no component. An empty table gives no rows. A very long text is shingled whole by one task,
+    in memory proportional to its words.
 
     Equal sets are searched once. A block larger than ``tile_places`` is first searched in overlapping tiles,
     which connects a family of near copies in linear time. Only the members still outside the block's largest

@@ -24,8 +24,12 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 REMEMBERED_WORDS = 600_000
 REMEMBERED_BYTES = 32
 
-# The library checks this many new words as one sentence.
+# The library checks this many new words as one sentence, and a long word in stretches of this many ids.
 WORDS_PER_CHECK = 64
+IDS_PER_CHECK = 10_000
+
+# An unassigned character, which keeps the space that the library adds from merging with what follows.
+_UNMERGED = "\U000e0fff"
 
 # Has padding, a compatibility character, a control character and an unassigned one: whatever a model might alter.
 _PROBE = "  a\N{LATIN SMALL LIGATURE FI}\t\x01  \U000e0fff "
@@ -39,7 +43,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
 
     No begin or end ids are added. A null or empty text has no ids and decodes as empty. Every row is encoded
     on its own, and nothing is shuffled. In each Arrow batch, all words that were merged anew are encoded by
-    the library as well, and any difference stops the job.
+    the library as well, and any difference stops the job. An empty table gives no rows. A very long text is
+    encoded whole, at up to fifty bytes of memory per byte if it has no spaces.
     """
     codec = load_codec(model_path)
     both = map_texts(docs.sparkSession, codec.round_trip, text, "struct<ids: array<int>, decoded: string>")
@@ -157,13 +162,25 @@ class PieceCodec:
         return [self._byte_ids[byte] for byte in character.encode()]
 
     def _check(self, words: list[str], encodings: list[list[int]]) -> None:
-        """A word of spaces alone would run into the next, so such words are checked one by one."""
-        if len(words) > 1 and any(word.endswith(" ") for word in words):
+        """A word of spaces alone would run into the next, so such words are checked one by one, as are long ones."""
+        is_long = max(map(len, encodings)) > IDS_PER_CHECK
+        if len(words) > 1 and (is_long or any(word.endswith(" ") for word in words)):
             for word, ids in zip(words, encodings):
                 self._check([word], [ids])
-            return
-        sentence = "".join(words).removeprefix(" ")
-        if sentence and self._library.encode(sentence) != list(chain.from_iterable(encodings)):
+        elif is_long:
+            self._check_in_stretches(np.array(encodings[0], np.int32))
+        elif sentence := "".join(words).removeprefix(" "):
+            self._expect(sentence, list(chain.from_iterable(encodings)))
+
+    def _check_in_stretches(self, ids: np.ndarray) -> None:
+        """No merge crossed the bounds of the final pieces, so any stretch of them must come out the same alone."""
+        cuts, lead = np.flatnonzero(~self._continues_character[ids])[::IDS_PER_CHECK], self._library.encode(_UNMERGED)
+        for stretch in np.split(ids, cuts[1:]):
+            text = b"".join(self._surfaces.take(stretch).to_pylist()).decode()
+            self._expect(_UNMERGED + text, lead + stretch.tolist())
+
+    def _expect(self, text: str, ids: list[int]) -> None:
+        if self._library.encode(text) != ids:
             raise ValueError("The sentencepiece library gives other ids; the model is not a plain merge vocabulary.")
 
     @cached_property

@@ -5,6 +5,8 @@ processing with the asymmetric signature scheme". One word of a pair contributes
 spoils only one of them, so the other is among the second word's positional grams, at most one place away.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from doseledger.sources.workspace import Store, interim_tables, stored
 
 # The letters of ASCII, and the upper range of Latin-1.
 WORD = r"[A-Za-zÀ-ÿ]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # A chunk is verified against at most this many grams, over at most this many letters. Others are cut again.
 BUCKET_GRAMS = 64
@@ -34,7 +35,7 @@ def word_occurrences(docs: DataFrame, text: str = "text", pattern: str = WORD) -
     words = docs.withColumn("word", F.explode(F.regexp_extract_all(readable(text), F.lit(pattern), 0)))
     # Lower-casing every letter is much faster, and is right for plain ASCII and wherever it changes nothing.
     is_plain = (F.octet_length("word") == F.length("word")) | (F.lower("word") == F.col("word"))
-    lowered = F.when(is_plain, F.lower("word")).otherwise(F.translate("word", UPPER_CASE, UPPER_CASE.lower()))
+    lowered = F.when(is_plain, F.lower("word")).otherwise(F.translate("word", ascii_uppercase, ascii_lowercase))
     return words.withColumn("word", lowered)
 
 

@@ -51,7 +51,8 @@ def find_repeats(
 
     Bytes are compared, not hashes. Matches never cross documents and are judged on the input, so the first
     document to hold a passage keeps it. A text that is null or shorter than a window has no repeats. Rows with
-    the same id do not count against each other, and a null id comes after all others.
+    the same id do not count against each other, and a null id comes after all others. An empty table gives no
+    rows. A very long text is read whole by one task, which sorts its suffixes in batches like any others.
 
     Copies of a passage are settled where they are first sorted, so they send one suffix per run however many
     there are. A seed with very many different surroundings is found from a sample, and its windows are spread

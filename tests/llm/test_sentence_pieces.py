@@ -1,5 +1,7 @@
 from hashlib import sha256
+import tracemalloc
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -8,12 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from doseledger.llm import sentence_pieces
+from doseledger.llm import agenda, sentence_pieces
 from doseledger.llm.agenda import merge_by_agenda
 from doseledger.llm.queries import PIECE_VOCABULARY, piece_round_trips
 from doseledger.llm.runtime import tokenizer_file
 from doseledger.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
-from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, sample_rows, sorted_rows
+from tests.llm.corpus import ODD_TEXTS, frame, long_text, plan_of, prose, sample_rows, sorted_rows
 
 PATH = tokenizer_file(PIECE_VOCABULARY)
 LIBRARY = SentencePieceProcessor(model_file=PATH)
@@ -46,6 +48,24 @@ def test_any_ids_are_decoded_as_by_the_library(id_lists):
     assert decoded.to_pylist() == [LIBRARY.decode(ids) if ids else "" for ids in id_lists]
 
 
+@given(st.lists(st.integers(0, 3)), st.dictionaries(*[st.tuples(st.integers(0, 3), st.integers(0, 3))] * 2))
+def test_the_compact_agenda_merges_as_the_heap_does(word, rules):
+    with patch.object(agenda, "LONG_WORD", 0):
+        merged = merge_by_agenda(word, rules.get)
+    assert merged == merge_by_agenda(word, rules.get)
+
+
+def test_very_long_texts_and_words_take_little_memory():
+    word = long_text(200_000).replace(" ", "").replace("é", "😀")
+    texts = [long_text(2_000_000), word, " " * 200_000]
+    assert CODEC.encode(pa.array(texts)).to_pylist() == list(map(LIBRARY.encode, texts))
+    tracemalloc.start()
+    CODEC.encode(pa.array([word]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * len(word.encode())
+
+
 def test_the_memory_of_words_is_bounded(monkeypatch):
     monkeypatch.setattr(sentence_pieces, "REMEMBERED_WORDS", 50)
     for text in (prose(1, 30), prose(2, 200), prose(1, 60)):

@@ -13,7 +13,7 @@ from doseledger.llm.loser_trees import as_strings, common_prefixes, merge_runs
 from doseledger.llm.queries import repeated_passages
 from doseledger.llm.suffix_dedup import MergeSort, find_repeats, kept_bytes, kept_text
 from doseledger.llm.suffixes import Texts, anchored_suffixes, decode_runs, front_code
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows, sorted_rows
+from tests.llm.corpus import ODD_TEXTS, frame, long_text, prose, sample_rows, sorted_rows
 
 
 def brute_force(docs, window):
@@ -93,6 +93,10 @@ def test_odd_rows(spark):
     assert_exact(spark, [(1, None), (2, "short")])
 
 
+def test_a_very_long_text(spark):
+    assert_exact(spark, [(1, long_text(9000)[5000:]), (2, long_text(1_000_000)), (3, long_text(300))])
+
+
 def test_a_passage_in_many_surroundings_is_spread_and_still_found(spark):
     docs = [(n, f"{prose(n, 6)} {prose(-1, 10 + n % 3)} {prose(n + 999, 6)}") for n in range(300)]
     texts = frame(spark, docs).select(F.col("doc_id").alias("doc"), F.lit(0).alias("variant"), "text")

@@ -36,11 +36,12 @@ def files_without(table: DataFrame, path: str, columns: Collection[str]) -> dict
         tests = _mark_tests(schema, attempt)
         rows = table.sparkSession.read.schema(with_marks(schema, attempt)).parquet(path)
         column = F.explode(F.array(*(F.when(test, name) for name, test in tests.items()))).alias("column")
-        return rows.filter(reduce(or_, tests.values())).select("_metadata.file_path", column).dropna().distinct()
+        first_rows = rows.filter(reduce(or_, tests.values()) & (F.col("_metadata.row_index") == 0))
+        return first_rows.select("_metadata.file_path", column).dropna()
 
     if not marked(0).count():
         return {}
-    # A file can hold one mark by chance. Only a column that is filled in follows both.
+    # A row can hold one mark by chance. Only a column that is filled in follows both.
     return dict(marked(0).intersect(marked(1)).groupBy("column").agg(F.min("file_path")).collect())
 
 

@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from doseledger.jobs.applied import AppliedChanges
 from doseledger.jobs.record_book import RecordBook
 from doseledger.operators.changes import newest_changes, overlay
-from doseledger.operators.joins import union_all
-from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
+from doseledger.operators.repeats import repeat_rows
+from doseledger.plans.doses.status import REPORT_VIEW, counted_report_rows, dose_statuses
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
@@ -18,8 +17,6 @@ from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
 from doseledger.sources.workspace import checkpointed, output_folder
 
-APPLIED_CHANGES = StructType().add("feed", "string").add("change_id", "long")
-
 
 def status_report_incremental(
     spark: SparkSession, source: Source, output_dir: Folder | None = None, as_of: date = DEFAULT_AS_OF
@@ -30,35 +27,30 @@ def status_report_incremental(
     all changes since those inputs were taken. Each run replaces, in one step, the rows of the patients whom its
     new changes touch. All other rows are neither computed nor written again, and a run with nothing new reads
     only the feeds. Returns the stored report.
+
+    Repeated rows are stored once, with their number of ``copies``. Otherwise the placeholder patient, whom nearly
+    every update touches, would have a large share of the report written again each time.
     """
     snapshot = Snapshot(spark, source, as_of)
     record_changes = snapshot.table("observation_changes", "change_id", *RECORD_COLUMNS)
     patient_changes = snapshot.table("patient_changes")
     folder = f"{output_folder(spark, output_dir)}/incremental/{as_of.isoformat()}"
     book = RecordBook(snapshot, f"{folder}/record_book", snapshot.schedule.dose_index(), count_copies=True)
-    report = StoredTable(spark, f"{folder}/{REPORT_VIEW}", key=["patient_id"], unique=False)
+    report = StoredTable(spark, f"{folder}/{REPORT_VIEW}", key=["patient_id"])
     if not report.exists():
-        report.replace(report_rows(dose_statuses(snapshot, book.days_of())))
-    applied = StoredTable(spark, f"{folder}/applied_changes")
-    applied.create_if_missing(APPLIED_CHANGES)
-
-    pending_records = _not_applied(record_changes, "observation_changes", applied)
-    pending_patients = _not_applied(patient_changes, "patient_changes", applied)
+        report.replace(counted_report_rows(dose_statuses(snapshot, book.days_of())))
+    applied = AppliedChanges(spark, f"{folder}/applied_changes")
+    pending_records = applied.pending(record_changes, "observation_changes")
+    pending_patients = applied.pending(patient_changes, "patient_changes")
 
     def update_report(by_records: DataFrame) -> None:
         touched = checkpointed(by_records.union(pending_patients.select("patient_id").dropna()).distinct())
         new_patients = newest_changes(patient_changes, "patient_id").join(touched, "patient_id", "semi")
         register = overlay(book.register_of(touched), checkpointed(new_patients), "patient_id")
         statuses = dose_statuses(snapshot.replacing(patient_identifiable=register), book.days_of(touched))
-        report.upsert(report_rows(statuses), dropped_keys=touched)
+        report.upsert(counted_report_rows(statuses), dropped_keys=touched)
 
-    pending = union_all(changes.select(APPLIED_CHANGES.names) for changes in (pending_records, pending_patients))
-    if not pending.isEmpty():
-        # The report comes first: after a stop between the two writes, the same rows are written again.
+    if not (pending_records.isEmpty() and pending_patients.isEmpty()):
         book.apply(pending_records, update_report)
-        applied.append(pending.distinct())
-    return report.read()
-
-
-def _not_applied(changes: DataFrame, feed: str, applied: StoredTable) -> DataFrame:
-    return checkpointed(changes.withColumn("feed", F.lit(feed)).join(applied.read(), APPLIED_CHANGES.names, "anti"))
+        applied.add(pending_records, pending_patients)
+    return repeat_rows(report.read(), "patient_id")

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.operators.changes import never_changed, overlay, unapplied_changes
+from doseledger.jobs.applied import AppliedChanges
+from doseledger.jobs.id_ranges import RangedTable
+from doseledger.operators.changes import never_changed, unapplied_changes
 from doseledger.operators.ordering import first_row, number_rows
 from doseledger.operators.skew import hot_key_test
 from doseledger.plans.snapshot import Snapshot, register_precedence
 from doseledger.sources.files import Folder
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Source
-from doseledger.sources.workspace import checkpointed, output_folder
+from doseledger.sources.workspace import output_folder
 
 TRACKED_COLUMNS = ("date_of_birth", "is_deleted", "practice_id")
 
@@ -22,17 +24,19 @@ def observation_merge(spark: SparkSession, source: Source, output_dir: Folder |
     stay, and ``last_change_id`` is the change that a row came from. The result is the same however the
     changes are repeated, ordered or divided between runs.
 
-    Every report reads this table, so changes are folded in as they are applied and a read is a plain scan.
-    A run without new changes writes nothing.
+    Every report reads this table, so changes are folded in as they are applied and a read is a plain scan. The
+    table lies in ranges of ids, and only those that new changes fall into are read and written again.
     """
-    snapshot = Snapshot(spark, source)
+    snapshot, folder = Snapshot(spark, source), output_folder(spark, output_dir)
     changes = snapshot.table("observation_changes")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/observation", key=["observation_id"])
+    table = RangedTable(spark, f"{folder}/observation", "observation_id")
     if not table.exists():
-        table.replace(never_changed(snapshot.table("observation").distinct()))
-    updates = checkpointed(unapplied_changes(changes, table.read(), "observation_id"))
-    if not updates.isEmpty():
-        table.replace(overlay(table.read(), updates, "observation_id"))
+        table.start(snapshot.table("observation"))
+    applied = AppliedChanges(spark, f"{folder}/merged_changes")
+    pending = applied.pending(changes, "observation_changes")
+    if not pending.isEmpty():
+        table.merge(pending)
+        applied.add(pending)
     return table.read()
 
 

@@ -1,15 +1,16 @@
 """The stored state from which a report is recomputed for just the patients whom changes touch."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.operators.changes import never_changed, unapplied_changes
 from doseledger.operators.joins import hashed_join, union_all
-from doseledger.operators.lookups import lookup_join
 from doseledger.plans.snapshot import DAY_KEY, Snapshot, as_records
 from doseledger.sources.files import Files
+from doseledger.sources.keyed_reads import rows_with_keys
 from doseledger.sources.store import StoredTable
 from doseledger.sources.workspace import checkpointed
 
@@ -19,7 +20,7 @@ MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
 
 class RecordBook:
-    """Three tables in hash buckets, so that an update reads only the buckets of its own ids.
+    """Three tables in sorted hash buckets, so that an update reads only the pages that hold its own ids.
 
     ``records`` holds what each observation counts as, by observation. ``days`` holds how many vaccine records
     each patient has per code and day, by patient; changes add or take away counts. A placeholder patient, who
@@ -34,9 +35,10 @@ class RecordBook:
     def __init__(self, snapshot: Snapshot, folder: str, index: DataFrame, count_copies: bool):
         spark = snapshot.spark
         self._codes = index.select("code")
-        self._records = StoredTable(spark, f"{folder}/records", key=["observation_id"], partition_by="bucket")
-        self._days = StoredTable(spark, f"{folder}/days", partition_by="bucket")
-        self._register = StoredTable(spark, f"{folder}/register", partition_by="bucket")
+        in_buckets = partial(StoredTable, spark, partition_by="bucket")
+        self._records = in_buckets(f"{folder}/records", key=["observation_id"], sort_by="observation_id")
+        self._days = in_buckets(f"{folder}/days", sort_by="patient_id")
+        self._register = in_buckets(f"{folder}/register", sort_by="patient_id")
 
         def suitable_buckets() -> int:
             wanted = snapshot.table("patient_identifiable").count() // PATIENTS_PER_BUCKET
@@ -64,7 +66,7 @@ class RecordBook:
         take the place of the first attempt's, so ``update_report`` need only be safe to repeat.
         """
         changes = self._in_buckets(changes, "observation_id")
-        stored = self._records.read(self._records.partitions_of(changes))
+        stored = rows_with_keys(self._records, changes, "observation_id")
         counting = hashed_join(as_records(changes), self._codes, "code", "semi")
         applied = stored.select("observation_id", "bucket", "last_change_id")
         new_states = counting.select("observation_id", F.col("change_id").alias("last_change_id"), *DAY_KEY).distinct()
@@ -86,8 +88,7 @@ class RecordBook:
         return int(self._records.last_version().label or 0)
 
     def _rows_of(self, table: StoredTable, patients: DataFrame) -> DataFrame:
-        rows = table.read(table.partitions_of(self._in_buckets(patients, "patient_id"))).drop("bucket")
-        return lookup_join(rows, patients, "patient_id", "semi")
+        return rows_with_keys(table, self._in_buckets(patients, "patient_id"), "patient_id").drop("bucket")
 
     def _in_buckets(self, rows: DataFrame, column: str) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(column), F.lit(self._buckets)))

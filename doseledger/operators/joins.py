@@ -21,15 +21,18 @@ def hashed_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     return rows.join(renamed, [same_hash, *same_keys], how).drop(*their_keys.values())
 
 
-def colocated_join(rows: DataFrame, other: DataFrame, outer_key: str, inner_key: str, how: str) -> DataFrame:
-    """Join on two keys without shuffling sides that are already partitioned by ``outer_key``.
+def colocated_join(
+    rows: DataFrame, other: DataFrame, outer_key: str, inner_key: str | Sequence[str], how: str
+) -> DataFrame:
+    """Join on several keys without shuffling sides that are already partitioned by ``outer_key``.
 
-    ``inner_key`` must come from a short list, such as the rules of a schedule, and with ``outer_key``
+    ``inner_key`` must have few values per outer key, as the rules of a schedule do, and with ``outer_key``
     identify a row of ``other``.
     """
-    renamed = other.withColumnsRenamed({outer_key: "_outer_key", inner_key: "_inner_key"})
-    condition = (F.col(outer_key) == F.col("_outer_key")) & _checked_equal(inner_key, "_inner_key")
-    return rows.join(renamed, condition, how).drop("_outer_key", "_inner_key")
+    inner_keys = {key: f"_inner_{key}" for key in ([inner_key] if isinstance(inner_key, str) else inner_key)}
+    renamed = other.withColumnsRenamed({outer_key: "_outer_key", **inner_keys})
+    conditions = [F.col(outer_key) == F.col("_outer_key"), *(_checked_equal(*keys) for keys in inner_keys.items())]
+    return rows.join(renamed, conditions, how).drop("_outer_key", *inner_keys.values())
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -77,8 +77,11 @@ def dose_statuses(snapshot: Snapshot, days: DataFrame | None = None) -> DataFram
         counted_events(snapshot, births, days=days),
         F.sum(F.when(is_administration(), F.col("events"))).alias("administrations"),
         F.sum(F.when(is_out_of_schedule(), F.col("events"))).alias("late_administrations"),
+        key=[*DOSE_KEY, "registered_id"],
     )
-    doses = colocated_join(_reached_doses(snapshot, births), summaries, *DOSE_KEY, "left")
+    # Spark carries a filter across joins only once. With the register's own id in the key, it reaches that scan too.
+    reached = _reached_doses(snapshot, births).withColumn("registered_id", F.col("patient_id"))
+    doses = colocated_join(reached, summaries, "patient_id", ["vaccine_id", "registered_id"], "left")
     return doses.withColumns(status_columns(F.col("required_records")))
 
 
@@ -98,8 +101,13 @@ def _reached_doses(snapshot: Snapshot, births: DataFrame) -> DataFrame:
 
 def report_rows(statuses: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Write out each status once per registration and administration."""
+    return repeat_rows(counted_report_rows(statuses), "patient_id", order)
+
+
+def counted_report_rows(statuses: DataFrame) -> DataFrame:
+    """The report with a number of ``copies`` in place of repeats: at most two rows per patient and rule."""
     late = F.zeroifnull("late_administrations")
     others = F.greatest("administrations", F.lit(1)) - late
     by_flag = F.stack(F.lit(2), F.lit(YES), late, F.lit(NO), others).alias("out_of_schedule", "events")
     copies = (F.col("events") * F.col("registrations")).alias("copies")
-    return repeat_rows(statuses.select("*", by_flag).select(*REPORT_COLUMNS, copies), "patient_id", order)
+    return statuses.select("*", by_flag).select(*REPORT_COLUMNS, copies).filter(F.col("copies") > 0)

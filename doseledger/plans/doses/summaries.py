@@ -1,5 +1,6 @@
 """What each patient's events amount to for each rule."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,13 +82,14 @@ def counted_events(
     index = snapshot.schedule.dose_index(only)
     if days is None:
         days = snapshot.coded_records(index).groupBy(DAY_KEY).count()
-    registered = days.repartition("patient_id").join(registrations, "patient_id")
+    register = registrations.withColumnRenamed("patient_id", "registered_id")
+    registered = days.repartition("patient_id").join(register, F.col("patient_id") == F.col("registered_id"))
     return hashed_join(registered, index, "code").withColumn("events", F.col("count") * F.col("registrations"))
 
 
-def summarise_doses(events: DataFrame, *more_aggregates: Column) -> DataFrame:
+def summarise_doses(events: DataFrame, *more_aggregates: Column, key: Sequence[str] = DOSE_KEY) -> DataFrame:
     """Sum up ``counted_events`` per patient and rule, all kinds of event in one pass."""
-    return events.groupBy(DOSE_KEY).agg(*more_aggregates, *history_aggregates(), *status_aggregates(F.col("events")))
+    return events.groupBy(*key).agg(*more_aggregates, *history_aggregates(), *status_aggregates(F.col("events")))
 
 
 def _summaries(snapshot: Snapshot, only: Column) -> DataFrame:

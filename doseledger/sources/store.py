@@ -4,7 +4,7 @@ Every write goes to a new folder, ``<table>/version=<n>``, and counts only once
 in it. A version is the whole table, a part that adds to the versions before it, or a fold that stands in
 for all earlier folders of the partitions it holds. Nothing is overwritten or deleted, so a job can stop at
 any point and queries that are still reading an older version carry on undisturbed. A table has one writer
-at a time, and no column named ``version``.
+at a time, and no column named ``version``. Columns whose names start with an underscore are not read back.
 """
 
 import json
@@ -16,11 +16,10 @@ from math import inf
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.sources.files import Files, Folder
 
 log = logging.getLogger(__name__)
@@ -30,8 +29,12 @@ WHOLE, PART, FOLD = "whole", "part", "fold"
 # A partition that has come to lie in this many folders is folded into one before the next part is written.
 MAX_PARTS = 24
 
+# Parquet keeps the least and greatest value of every page, so a key in a sorted file costs a page of this many rows.
+PAGE_ROWS = 128
+SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": 8 << 20}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_DEFAULT_LAYOUT = {"key": [], "unique": True, "format": "parquet", "partition_by": None}
+_DEFAULT_LAYOUT = {"key": [], "format": "parquet", "partition_by": None, "sort_by": None}
 _FOLDER = re.compile(r"version=(\d+)$")
 _PARTITION = re.compile(r"version=(\d+)/([^/=]+=([^/]*))$")
 _MARKER = re.compile(rf"version=(\d+)/_finished\.({WHOLE}|{PART}|{FOLD})\.?(.*)$")
@@ -47,10 +50,10 @@ class StoredTable:
     """A table in a folder. It records how it was written, so reading or adding to it takes only its path.
 
     Args:
-        key: the columns by which ``upsert`` replaces rows. A key must keep to one partition.
-        unique: whether a key has a single row. If not, reading guards against keys with very many.
+        key: the columns by which ``upsert`` replaces rows. A key has few rows, and keeps to one partition.
         file_format: any of Spark's file formats.
         partition_by: a column with few values, each of which gets folders of its own.
+        sort_by: a column by which rows are looked up. Files are sorted by it, and have small pages.
         up_to: ignore versions after this one.
     """
 
@@ -59,14 +62,14 @@ class StoredTable:
         spark: SparkSession,
         path: Folder,
         key: Sequence[str] | None = None,
-        unique: bool | None = None,
         file_format: str | None = None,
         partition_by: str | None = None,
+        sort_by: str | None = None,
         up_to: float = inf,
     ):
         self.spark = spark
         self.path = str(path)
-        chosen = {"key": key, "unique": unique, "format": file_format, "partition_by": partition_by}
+        chosen = {"key": key, "format": file_format, "partition_by": partition_by, "sort_by": sort_by}
         self._chosen = {name: value for name, value in chosen.items() if value is not None}
         self._up_to = up_to
         self._files = Files(spark, path)
@@ -90,32 +93,24 @@ class StoredTable:
         """Where the current files are, for tools other than Spark. Earlier version folders can be purged."""
         return [self._folder(version) for version in self.versions()]
 
+    def partitions(self) -> dict[str, list[str]]:
+        """The current folders of each partition. All other partition folders can be purged."""
+        return {name: list(places) for name, places in self._partitions().items()}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
-        name = F.coalesce(F.col(self._layout()["partition_by"]).cast("string"), F.lit(_NULL_PARTITION))
+        if not (column := self._layout()["partition_by"]):
+            return {""}
+        name = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
         return {row[0] for row in rows.select(name).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or only some ``partitions``, as it is now. Later writes do not change the returned rows."""
-        if not self.exists():
-            raise FileNotFoundError(f"No finished table in {self.path}")
-        layout = self._layout()
-        key, schema = layout["key"], StructType.fromJson(layout["schema"])
-        file_schema = StructType(list(schema)).add("_dropped", "boolean").add("version", "long")
-        wanted = (places for name, places in self._partitions().items() if partitions is None or name in partitions)
-        kinds = {folder: kind for places in wanted for folder, kind in places.items()}
-        if not kinds:
-            return self.spark.range(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in schema))
-
-        def scan(folders: Collection[str]) -> DataFrame:
-            return self.spark.read.load(list(folders), layout["format"], file_schema, basePath=self.path)
+    def read(self, partitions: Collection[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or only some ``partitions`` and the keys that meet ``where``.
 
-        rows, parts = scan(kinds), [folder for folder, kind in kinds.items() if kind == PART]
-        if key and parts:
-            newest = scan(parts).groupBy(key).agg(F.max("version").alias("_newest"))
-            rows = salted_join(rows, newest, key, "left", None if layout["unique"] else hot_key_test(rows, key))
-            rows = rows.filter((F.col("version") >= F.zeroifnull("_newest")) & F.isnull("_dropped"))
-        return rows.select(schema.names)
+        Later writes do not change the returned rows.
+        """
+        rows = self._read(partitions, where)
+        return rows.select([name for name in rows.columns if not name.startswith("_")])
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
@@ -126,6 +121,10 @@ class StoredTable:
         """Make ``rows`` the whole table. They are gathered by partition first, unless ``keep_order`` is set."""
         self._write(rows, self._next_version(WHOLE, label), self._layout() | self._chosen, keep_order)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """In one step, make ``rows`` the whole of every partition that they belong in, and leave the others alone."""
+        self._write(rows, self._next_version(FOLD), self._layout())
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table without a key, creating it if need be.
 
@@ -152,7 +151,29 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold everything into one whole version with the same layout and label. Reading is then a plain scan."""
-        self._write(self.read(), self._next_version(WHOLE, self.last_version().label), self._layout())
+        self._write(self._read(), self._next_version(WHOLE, self.last_version().label), self._layout())
+
+    def _read(self, partitions: Collection[str] | None = None, where: Column | None = None) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"No finished table in {self.path}")
+        layout = self._layout()
+        key, schema = layout["key"], StructType.fromJson(layout["schema"])
+        file_schema = StructType(list(schema)).add("_dropped", "boolean").add("version", "long")
+        wanted = (places for name, places in self._partitions().items() if partitions is None or name in partitions)
+        kinds = {folder: kind for places in wanted for folder, kind in places.items()}
+        if not kinds:
+            return self.spark.range(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in schema))
+
+        def scan(folders: Collection[str]) -> DataFrame:
+            files = self.spark.read.load(list(folders), layout["format"], file_schema, basePath=self.path)
+            return files if where is None else files.filter(where)
+
+        rows, parts = scan(kinds), [folder for folder, kind in kinds.items() if kind == PART]
+        if key and parts:
+            newest = scan(parts).groupBy(key).agg(F.max("version").alias("_newest"))
+            rows = rows.join(newest, key, "left")
+            rows = rows.filter((F.col("version") >= F.zeroifnull("_newest")) & F.isnull("_dropped"))
+        return rows.select(schema.names)
 
     def _add_part(self, rows: DataFrame, schema: StructType, label: str) -> None:
         self.create_if_missing(schema)
@@ -161,7 +182,7 @@ class StoredTable:
             crowded = {name for name, places in self._partitions().items() if len(places) >= MAX_PARTS}
             if crowded:
                 fold = self._next_version(FOLD if layout["partition_by"] else WHOLE, versions[-1].label)
-                self._write(self.read(crowded), fold, layout)
+                self._write(self._read(crowded), fold, layout)
         self._write(rows, self._next_version(PART, label), layout)
 
     def _layout(self) -> dict:
@@ -195,8 +216,12 @@ class StoredTable:
         columns = [layout["partition_by"]] if layout["partition_by"] else []
         # Rebalancing gives a small partition one file, and still shares a large one out among tasks.
         arranged = rows.hint("rebalance", *columns) if columns and not keep_order else rows
-        writer = arranged.write.partitionBy(*columns).option("ignoreNullFields", False)
-        writer.save(self._folder(version), layout["format"])
+        options = {"ignoreNullFields": False}
+        if sort_by := layout["sort_by"]:
+            arranged = arranged.sortWithinPartitions(*columns, sort_by)
+            # A reader would decode the column's whole dictionary for every key that it looks for.
+            options |= SORTED_FILE_OPTIONS | {f"parquet.enable.dictionary#{sort_by}": False}
+        arranged.write.partitionBy(*columns).options(**options).save(self._folder(version), layout["format"])
         self._finish(version, layout | {"schema": rows.schema.jsonValue()})
 
     def _finish(self, version: Version, layout: dict) -> None:

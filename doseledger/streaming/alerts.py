@@ -11,6 +11,7 @@ from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.plans.snapshot import Snapshot, as_records
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.files import Folder
+from doseledger.sources.keyed_reads import rows_with_keys
 from doseledger.sources.schemas import RECORD_COLUMNS
 from doseledger.sources.store import StoredTable
 from doseledger.sources.tables import Folders
@@ -33,9 +34,11 @@ def stream_wrong_product_alerts(
     """
     snapshot = Snapshot(spark, source, as_of)
     changes = read_feed(spark, source, "observation_changes", ["change_id", *RECORD_COLUMNS])
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/wrong_product_alerts", ALERT_KEY)
+    folder = output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{folder}/wrong_product_alerts", ALERT_KEY, sort_by="observation_id")
     hold_to_date(table, as_of)
-    cohort = checkpointed(snapshot.cohort.select("patient_id"))
+    cohort = StoredTable(spark, output_folder(spark, None), sort_by="patient_id")
+    cohort.replace(snapshot.cohort.select("patient_id").repartitionByRange("patient_id"))
     wrong = hashed_join(as_records(changes), snapshot.schedule.series_index(is_wrong_product()), "code")
 
     # The state has a row per alert and patient and, with a null series, one per observation for all its changes.
@@ -60,17 +63,19 @@ def _sum_up(sightings: DataFrame, *also_by: str) -> DataFrame:
     return spans.select(*ALERT_KEY, "first_change_id", "last_change_id", "details.*")
 
 
-def _update_alerts(table: StoredTable, summaries: DataFrame, cohort: DataFrame) -> None:
+def _update_alerts(table: StoredTable, summaries: DataFrame, cohort: StoredTable) -> None:
     """Set the state of every alert, new or stored, whose observation changed in this batch.
 
-    The cohort is joined here rather than in the stream, so that each batch's own busy patients are spread.
+    The cohort is joined here rather than in the stream, so that each batch's own busy patients are spread. Of
+    the cohort and of the stored alerts, only the pages with the batch's own keys are read.
     """
     summaries = checkpointed(summaries)
     is_alert = F.isnotnull("series_id")
     newest = summaries.filter(~is_alert).select("observation_id", F.col("last_change_id").alias("newest_id"))
     suspected = summaries.filter(is_alert)
-    raised = salted_join(suspected, cohort, ["patient_id"], "semi", hot_key_test(suspected, ["patient_id"]))
-    earlier = table.read().drop("alert_state").join(newest, "observation_id", "semi")
+    members = rows_with_keys(cohort, suspected, "patient_id")
+    raised = salted_join(suspected, members, ["patient_id"], "semi", hot_key_test(suspected, ["patient_id"]))
+    earlier = rows_with_keys(table, newest, "observation_id").drop("alert_state")
     alerts = _sum_up(earlier.unionByName(raised)).join(newest, "observation_id")
     state = F.when(F.col("last_change_id") == F.col("newest_id"), "open").otherwise("withdrawn")
     table.upsert(alerts.withColumn("alert_state", state).drop("newest_id"))

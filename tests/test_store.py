@@ -4,12 +4,16 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from doseledger.jobs.id_ranges import RangedTable
+from doseledger.settings import PUSHED_KEYS, RANGE_ROWS
 from doseledger.sources import store
+from doseledger.sources.keyed_reads import rows_with_keys
 from doseledger.sources.store import StoredTable
 from doseledger.sources.workspace import output_folder, shared_folder
 from tests.builders import rows
-from tests.sessions import stopping_while_writing
+from tests.sessions import measuring, session_with, stopping_while_writing, unreadable
 
 
 @pytest.fixture
@@ -46,7 +50,7 @@ def test_replacing_deletes_nothing_and_leaves_open_readers_alone(spark, frame, t
 
 
 def test_upserts_replace_all_rows_of_a_key_and_read_back_by_path_alone(spark, frame, tmp_path):
-    table = StoredTable(spark, tmp_path, key=["key"], unique=False)
+    table = StoredTable(spark, tmp_path, key=["key"])
     table.replace(frame(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(frame(("a", 6), ("d", 7), ("d", 7)), dropped_keys=frame(("a", 0), ("b", 0), ("c", 0)))
     table.upsert(frame(("c", 8)))
@@ -100,6 +104,50 @@ def test_a_partitioned_table_keeps_its_columns_with_or_without_rows(spark, frame
     assert rows(table.read()) == [(None, 2), ("007", 1)]
 
 
+@pytest.mark.parametrize("key", ["id * 7919 % 1000003 - 500", "md5(string(id))"])
+def test_scattered_keys_cost_a_page_each(spark, tmp_path, key):
+    table, everything = StoredTable(spark, tmp_path, sort_by="key"), spark.range(400_000).withColumn("key", F.expr(key))
+    table.replace(everything.repartitionByRange(3, "key"))
+    wanted = spark.createDataFrame(everything.filter("id % 800 = 0").toArrow())
+    with measuring(spark) as work:
+        found = rows_with_keys(table, wanted, "key")
+    assert rows(found) == rows(wanted)
+    assert 0 < work["read"] <= 500 * store.PAGE_ROWS
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 100])
+def test_reading_by_key_sees_upserts_and_takes_any_text(spark, frame, tmp_path, pushed_keys):
+    odd = ["it's", "\\", "", "${env:HOME}", "größer 😀"]
+    table = StoredTable(session_with(spark, {PUSHED_KEYS.key: pushed_keys}), tmp_path, key=["key"], sort_by="key")
+    table.replace(frame(("a", 1), ("b", 2), ("c", 3), (None, 4), *((text, 5) for text in odd)))
+    table.upsert(frame(("a", 6)), dropped_keys=frame(("b", 0)))
+    wanted = frame(*((key, 0) for key in ["a", "a", "b", "unknown", None, *odd]))
+    assert rows(rows_with_keys(table, wanted, "key")) == sorted([("a", 6), *((text, 5) for text in odd)])
+    assert rows(rows_with_keys(table, frame(), "key")) == []
+
+
+def test_a_merge_neither_reads_nor_writes_other_ranges_and_divides_a_swollen_one(spark, tmp_path):
+    def changes(ids, change_id):
+        return session.createDataFrame([(one, "new", change_id) for one in ids], "id long, note string, change_id long")
+
+    def files(partitions):
+        return {file for (folder,) in partitions.values() for file in Path(folder).glob("*.parquet")}
+
+    session = session_with(spark, {RANGE_ROWS.key: 1})
+    table = RangedTable(session, str(tmp_path), "id")
+    table.start(session.range(-10_000, 10_000).selectExpr("id * id * id AS id", "'old' AS note"))
+    before = table.partitions()
+    starts = sorted(before, key=int)
+    untouched = {name: before[name] for name in starts[1:-1]}
+    with unreadable(files(untouched)):
+        table.merge(changes([-(2**63), -(10**12), *range(10**13, 10**13 + 9000)], 2))
+    after = table.partitions()
+    assert len(untouched) >= 4 and untouched.items() <= after.items() and len(after) >= len(before) + 2
+    assert rows(table.read().groupBy("note", "last_change_id").count()) == [("new", 2, 9002), ("old", None, 19_999)]
+    table.merge(changes([-(10**12)], 1))
+    assert table.partitions() == after
+
+
 def test_jobs_without_an_output_folder_each_get_a_new_one_in_the_shared_folder(spark):
     first, second = output_folder(spark, None), output_folder(spark, None)
     assert first != second and Path(first).parent == Path(shared_folder(spark))

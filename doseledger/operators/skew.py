@@ -19,35 +19,54 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the hot keys of ``rows``, or None if there are none.
 
-    A key is hot if it has very many rows, both in number and as a share of all. The keys are estimated from
-    a sample. That decides only where rows are processed, never what the result is. The condition applies to
-    any table with the same key columns, null keys included.
+    The condition applies to any table with the same key columns, null keys included.
+    """
+    key_hash = F.xxhash64(*keys)
+    hot = hot_values(rows.select(*keys), key_hash)
+    return key_hash.isin(hot) if hot else None
+
+
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The values, which must not be null, that have very many rows, both in number and as a share of all.
+
+    They are estimated from a sample. That decides only where rows are processed, never what the result is.
     """
     hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    key_hash = F.xxhash64(*keys)
     parts = PARTS_OF_A_SHARE * max(SHUFFLE_PARTITIONS.of(rows.sparkSession), SHUFFLE_PARTITIONS.default)
-    sampled = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    # The total comes first, and no more than ``parts`` keys can each hold a part of it.
-    large = sampled.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"), "key_hash").take(parts + 1)
-    hot = [row for row in large[1:] if row["count"] * parts >= large[0]["count"]]
-    log.info("Found %d hot values of %s", len(hot), ", ".join(keys))
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+    sampled = rows.sample(fraction, seed=0).select(value.alias("value")).rollup("value").count()
+    # The total comes first, and no more than ``parts`` values can each hold a part of it.
+    large = sampled.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"), "value").take(parts + 1)
+    hot = [row.value for row in large[1:] if row["count"] * parts >= large[0]["count"]]
+    log.info("Found %d hot values of %s", len(hot), ", ".join(rows.columns))
+    return hot
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None, salt: Column | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``rows`` use every shuffle partition.
 
-    Only the hot keys' rows of ``other`` are replicated. The salt is the partition that a row came
+    Only the hot keys' rows of ``other`` are replicated. By default the salt is the partition that a row came
     from: unlike a hash of the row it also spreads exact copies, and unlike a random number it is the
-    same when a lost task is run again.
+    same when a lost task is run again. But Spark pushes no filter through it, as it does through a hash.
     """
     if is_hot is None:
         return rows.join(other, list(keys), how)
     salts = SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.pmod(F.spark_partition_id() if salt is None else salt, F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     replicated = other.withColumn("_salt", F.explode(every_salt))
     return hashed_join(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def split_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
+    """Like ``salted_join``, for an ``other`` with one row per key. Filters pass through it to both sides.
+
+    The rows of hot keys stay where they are. Their partners are broadcast, and are as few as the hot keys.
+    """
+    if is_hot is None:
+        return rows.join(other, list(keys), how)
+    hot = rows.filter(is_hot).join(F.broadcast(other.filter(is_hot)), list(keys), how)
+    return rows.filter(~is_hot).join(other, list(keys), how).unionByName(hot)

@@ -9,7 +9,7 @@ from doseledger.functions.events import is_wrong_product, lockout_end
 from doseledger.functions.status import eligibility_columns
 from doseledger.operators.joins import hashed_join
 from doseledger.operators.nesting import nest_by
-from doseledger.operators.skew import hot_key_test, salted_join
+from doseledger.operators.skew import hot_key_test, split_join
 from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -41,7 +41,7 @@ def dose_eligibility(snapshot: Snapshot) -> DataFrame:
 
     patients = snapshot.registrations()
     is_hot = None if snapshot.register_fits_broadcast else hot_key_test(patients, ["patient_id"])
-    patients = salted_join(patients, locks, ["patient_id"], "left", is_hot)
+    patients = split_join(patients, locks, ["patient_id"], "left", is_hot)
     return (
         snapshot.join_by_age(patients, snapshot.schedule.dose_rules)
         .withColumn("eligible_again_date", F.try_element_at("locks", "vaccine_id")["eligible_again_date"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doseledger.functions.codes import loose_spelling
 from doseledger.functions.dates import age_on
 from doseledger.functions.events import lockout_end, yes_no
-from doseledger.operators.joins import hashed_join
+from doseledger.operators.joins import hashed_join, union_all
 from doseledger.operators.lookups import as_lookup
 from doseledger.plans.schedule import index_by_dose
 from doseledger.plans.snapshot import Snapshot
@@ -39,13 +39,14 @@ def vaccine_events_loose_codes(spark: SparkSession, source: Source, as_of: date
     """
     snapshot = Snapshot(spark, source, as_of)
     index = as_lookup(index_by_dose(snapshot.schedule.table, snapshot.schedule.known_codes, loose_spelling))
-    return classify_records(snapshot, snapshot.coded_records(index, spelling=loose_spelling), index)
+    parts = snapshot.split_by_load()
+    return union_all(classify_records(part, part.coded_records(index, (), loose_spelling), index) for part in parts)
 
 
 def dose_events(snapshot: Snapshot) -> DataFrame:
     """The rows of ``vaccine_events``."""
     index = snapshot.schedule.dose_index()
-    return classify_records(snapshot, snapshot.coded_records(index), index)
+    return union_all(classify_records(part, part.coded_records(index), index) for part in snapshot.split_by_load())
 
 
 def is_out_of_schedule() -> Column:

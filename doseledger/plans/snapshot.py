@@ -1,9 +1,11 @@
 """The input tables as of one date: the starting point of every report."""
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from doseledger.operators.joins import hashed_join
 from doseledger.operators.lookups import fits_broadcast
 from doseledger.operators.ordering import first_row
 from doseledger.operators.ranges import Bands, range_join
-from doseledger.operators.skew import hot_key_test, salted_join
+from doseledger.operators.skew import hot_values, salted_join
 from doseledger.plans.schedule import Schedule, group_into_series
 from doseledger.settings import AGE_LIMIT_DAYS, DEFAULT_AS_OF
-from doseledger.sources.tables import Source, conform, table_reader
+from doseledger.sources.bucketed import BUCKETED_TABLES, shared_busy_flag
+from doseledger.sources.schemas import TABLES
+from doseledger.sources.tables import MissingTableError, Source, conform, table_reader
+
+log = logging.getLogger(__name__)
 
 AGE_BAND_DAYS = 365
 
@@ -78,6 +84,18 @@ class Snapshot:
         """The named columns of an input table, or all of them, checked against their declared types."""
         return conform(self._read_table(name), name, columns)
 
+    def optional_table(self, name: str, *columns: str) -> DataFrame:
+        """Like ``table``, but one that the source lacks has no rows."""
+        try:
+            return self.table(name, *columns)
+        except MissingTableError:
+            pass
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+        log.warning("Table %s was not found, and is taken to be empty", name)
+        return conform(self.spark.createDataFrame([], TABLES[name]), name, columns)
+
     def live_records(self, *extra: str) -> DataFrame:
         """Live observations as ``patient_id``, ``code`` and ``event_date``, with any ``extra`` columns."""
         columns = ("patient_id", "core_concept_id", "clinical_effective_date", "is_deleted", *extra)
@@ -117,14 +135,37 @@ class Snapshot:
 
     @cached_property
     def is_busy_patient(self) -> Column | None:
-        """True for ids with very many observations, such as the placeholder for unmatched records."""
-        return hot_key_test(self.table("observation", "patient_id"), ["patient_id"])
+        """True for ids with very many observations, such as the placeholder for unmatched records. Never null."""
+        # No id at all is counted as the empty one.
+        busy = hot_values(self.table("observation", "patient_id"), F.coalesce("patient_id", F.lit("")))
+        if not busy:
+            return None
+        is_listed = F.col("patient_id").isin(busy)
+        return is_listed | F.isnull("patient_id") if "" in busy else is_listed & F.isnotnull("patient_id")
+
+    def split_by_load(self) -> list["Snapshot"]:
+        """One snapshot for the ordinary patients and one for the busy, or just this one if it needs no such care.
+
+        The ordinary patients' records are joined plainly, which needs no shuffle at all if the tables are bucketed.
+        The busy patients' few register rows are broadcast, so their records are never shuffled either. Spark pushes
+        a filter on the result through both halves.
+        """
+        tables = {name: self._read_table(name) for name in BUCKETED_TABLES}
+        is_busy = shared_busy_flag(tables.values())
+        if is_busy is None and not self.register_fits_broadcast:
+            is_busy = self.is_busy_patient
+        if is_busy is None:
+            return [self]
+        ordinary = self.replacing(**{name: table.filter(~is_busy) for name, table in tables.items()})
+        busy = self.replacing(**{name: table.filter(is_busy) for name, table in tables.items()})
+        ordinary.register_fits_broadcast, ordinary.is_busy_patient, busy.is_busy_patient = False, None, F.lit(True)
+        return [ordinary, busy]
 
     def join_patients(self, records: DataFrame, patients: DataFrame, how: str = "inner") -> DataFrame:
         """Join single observations to ``patients``, a table with no more rows than the register."""
         if self.register_fits_broadcast:
             return hashed_join(records, F.broadcast(patients), "patient_id", how)
-        return salted_join(records, patients, ["patient_id"], how, self.is_busy_patient)
+        return salted_join(records, patients, ["patient_id"], how, self.is_busy_patient, F.xxhash64(*records.columns))
 
     def join_by_age(
         self,

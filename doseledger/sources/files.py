@@ -16,6 +16,11 @@ class Files:
         self._folder = self._new_path(os.fspath(folder))
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The folder with its scheme and whole path."""
+        return self._system.makeQualified(self._folder).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._folder, name))
 

@@ -1,6 +1,7 @@
 """Declared columns of the input tables. Any value may be null unless a comment says otherwise."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -92,6 +93,8 @@ TABLES = {
     "codes_lut": _columns(cluster_id=TEXT, cluster_description=TEXT),
     "immunisation_schedule": SCHEDULE,
     "schedule_file": _columns(line_no=BIGINT, line_text=TEXT),
+    "vaccine_property": _columns(vaccine_id=BIGINT, is_live=BooleanType(), is_injected=BooleanType()),
+    "vaccine_conflict": _columns(vaccine_id_a=BIGINT, vaccine_id_b=BIGINT),
     "practice": _columns(practice_id=BIGINT, practice_name=TEXT, district_name=TEXT, region_name=TEXT),
     "practice_registration": _columns(
         registration_id=BIGINT, patient_id=TEXT, practice_id=BIGINT, start_date=DATE, end_date=DATE

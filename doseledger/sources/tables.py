@@ -8,12 +8,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.sources.absent_columns import files_without
+from doseledger.sources.bucketed import BucketedTable
 from doseledger.sources.files import Files, Folder
 from doseledger.sources.schemas import SCHEDULE, TABLES
 from doseledger.sources.store import StoredTable
 
 # One folder, or several to search in order. A folder holds a table as <name>.parquet, or as the
-# stored table <name> that one of the jobs wrote.
+# stored or bucketed table <name> that one of the jobs wrote.
 Folders = Folder | Sequence[Folder]
 
 TableReader = Callable[[str], DataFrame]
@@ -37,6 +38,10 @@ class InputError(ValueError):
     """An input table is missing, lacks a column that the job needs, or stores one as the wrong type."""
 
 
+class MissingTableError(InputError):
+    """No folder of the source holds the table."""
+
+
 def table_reader(spark: SparkSession, source: Source, **replacements: DataFrame) -> TableReader:
     """Open the tables of ``source``, each at most once, taking ``replacements`` in place of some."""
 
@@ -47,7 +52,7 @@ def table_reader(spark: SparkSession, source: Source, **replacements: DataFrame)
         if callable(source):
             return source(name)
         found = find_table(spark, source, name)
-        return found.read() if isinstance(found, StoredTable) else read_parquet(spark, found, name)
+        return read_parquet(spark, found, name) if isinstance(found, str) else found.read()
 
     return read
 
@@ -60,16 +65,16 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return table
 
 
-def find_table(spark: SparkSession, folders: Folders, name: str) -> str | StoredTable:
-    """The Parquet path or stored table of that name in the first folder that has one."""
+def find_table(spark: SparkSession, folders: Folders, name: str) -> str | StoredTable | BucketedTable:
+    """The Parquet path or written table of that name in the first folder that has one."""
     searched = [os.fspath(folders)] if isinstance(folders, Folder) else [os.fspath(folder) for folder in folders]
     for folder in searched:
         if Files(spark, folder).exists(f"{name}.parquet"):
             return f"{folder}/{name}.parquet"
-        stored = StoredTable(spark, f"{folder}/{name}")
-        if stored.exists():
-            return stored
-    raise InputError(f"Table {name} was not found in {', '.join(searched)}")
+        for table in (StoredTable(spark, f"{folder}/{name}"), BucketedTable(spark, folder, name)):
+            if table.exists():
+                return table
+    raise MissingTableError(f"Table {name} was not found in {', '.join(searched)}")
 
 
 def conform(

@@ -1,118 +1,97 @@
 """Bundling the doses of a catch-up plan into appointments."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator
 from datetime import date
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doseledger.functions.text import id_list
+from doseledger.operators.lookups import as_lookup
+from doseledger.plans.planning.booking import Dose, VisitPolicy, book
 from doseledger.plans.planning.catch_up import planned_doses
-from doseledger.plans.series.events import SERIES_KEY
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
-
-
-@dataclass(frozen=True)
-class VisitPolicy:
-    """What makes a patient's appointments acceptable.
-
-    Attributes:
-        max_doses: the most doses at one visit, unless a dose would otherwise expire.
-        min_days_apart: the least gap between two visits, unless a dose would otherwise expire.
-        max_wait_days: the longest that a dose is put off so that another can share its visit.
-    """
-
-    max_doses: int = 4
-    min_days_apart: int = 7
-    max_wait_days: int = 14
-
+from doseledger.sources.workspace import ship_library
 
 DEFAULT_POLICY = VisitPolicy()
 
+# A task keeps the bookings of this many different cases.
+REMEMBERED_CASES = 100_000
+
 
 def catch_up_visit_bundles(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, policy: VisitPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Bundle the doses of ``catch_up_plan`` into few appointments: one row per patient and visit.
+    """Give each dated dose of ``catch_up_plan`` a visit: the most doses possible, and then the fewest visits.
 
-    Every dose that the plan can date is booked exactly once, no earlier than planned, by its deadline,
-    and at least its minimum interval after the dose before it. ``latest_date`` is the last day to which
-    the visit can slip without a dose expiring, ``longest_wait_days`` the most that one of its doses was
-    put off, and ``over_limit`` marks a visit with more than ``max_doses``.
+    A dose is booked from its planned date through its deadline, and at least its minimum interval after its
+    series' dose before; if that cannot be, its ``visit_date`` is null. By default a visit has at most four doses,
+    visits are 7 days apart, and those with live vaccines 28. Rules paired in ``vaccine_conflict`` never share a
+    visit. A visit is on the first day that allows all its doses, and at most 14 days after any dose that is booked
+    then or later could have been given. ``booked_doses`` and ``visits`` are the patient's totals.
 
-    Doses are booked greedily, most pressing first. A patient has at most one dose per rule, so this
-    runs within a row.
+    ``vaccine_property`` and ``vaccine_conflict`` are optional, and a vaccine not known to be live is not.
     """
-    patient = ["patient_id", "practice_id"]
-    queues = (
-        _bookable_doses(Snapshot(spark, source, as_of), policy)
-        .groupBy(patient)
-        .agg(F.sort_array(F.collect_list("dose")).alias("queue"))
-    )
-    nothing_booked = F.slice("queue", 1, 0)
-    bookings = F.aggregate("queue", nothing_booked, lambda booked, dose: _book(booked, dose, policy))
-    visit_no = F.dense_rank().over(Window.partitionBy("patient_id").orderBy("visit_date"))
-    return (
-        queues.select(*patient, F.inline(bookings))
-        .withColumn("visit_no", visit_no)
-        .groupBy(*patient, "visit_no", "visit_date")
-        .agg(
-            F.count("*").cast("int").alias("doses"),
-            id_list(F.collect_list("vaccine_id")).alias("vaccine_ids"),
-            F.min("last_chance").alias("latest_date"),
-            F.max(F.datediff("visit_date", "planned_date")).alias("longest_wait_days"),
-            (F.count("*") > policy.max_doses).alias("over_limit"),
-        )
-    )
-
-
-def _bookable_doses(snapshot: Snapshot, policy: VisitPolicy) -> DataFrame:
-    """The dated doses as structs that sort most pressing first, which keeps each series in order.
-
-    ``last_chance`` is the latest day that still leaves time for the series' later doses.
-    """
-    this_and_later = Window.partitionBy(SERIES_KEY).orderBy("dose_position").rowsBetween(0, Window.unboundedFollowing)
-    last_chance = F.date_add(F.min(F.date_sub("deadline", "offset")).over(this_and_later), "offset")
-    dose = F.struct(
-        F.least("last_chance", F.date_add("planned_date", policy.max_wait_days)).alias("wait_until"),
-        "last_chance",
+    snapshot = Snapshot(spark, source, as_of)
+    cases = _doses(snapshot, policy).groupBy("patient_id").agg(F.sort_array(F.collect_list("dose")).alias("doses"))
+    booked = cases.withColumn("days", _booked_days(spark, F.to_json("doses"), policy))
+    return booked.select("patient_id", "days", F.posexplode("doses.vaccine_id").alias("number", "vaccine_id")).select(
+        "patient_id",
         "vaccine_id",
-        "series_id",
-        "gap_days",
-        "planned_date",
-        F.col("planned_date").alias("visit_date"),
+        F.date_add(F.lit(as_of), F.get("days", "number")).alias("visit_date"),
+        F.size(F.array_compact("days")).alias("booked_doses"),
+        F.size(F.array_distinct(F.array_compact("days"))).alias("visits"),
     )
-    dated = planned_doses(snapshot).filter(F.isnotnull("planned_date"))
-    return dated.withColumn("last_chance", last_chance).withColumn("dose", dose)
-
-
-def _book(booked: Column, dose: Column, policy: VisitPolicy) -> Column:
-    """Add a dose to the earliest visit that suits it, else to the last visit put off for it, else to a new one."""
-    days = booked["visit_date"]
-    last_day = F.array_max(days)
-    same_series = F.filter(booked, lambda other: other["series_id"] == dose["series_id"])
-    ready = F.greatest(dose["planned_date"], F.date_add(F.array_max(same_series["visit_date"]), dose["gap_days"]))
 
-    def has_room(day: Column) -> Column:
-        return F.size(F.filter(days, lambda other_day: other_day == day)) < policy.max_doses
 
-    def can_wait(other: Column) -> Column:
-        fits = (other["series_id"] != dose["series_id"]) & (other["wait_until"] >= ready)
-        return (other["visit_date"] < last_day) | fits
+def _doses(snapshot: Snapshot, policy: VisitPolicy) -> DataFrame:
+    """Each dated ``dose`` with the fields of a ``Dose``, in days from the reporting date.
 
-    def put_off(other: Column) -> Column:
-        return F.when(other["visit_date"] < last_day, other).otherwise(other.withField("visit_date", ready))
-
-    def with_dose(bookings: Column, day: Column) -> Column:
-        return F.concat(bookings, F.array(dose.withField("visit_date", day)))
-
-    suitable_day = F.array_min(F.filter(days, lambda day: day.between(ready, dose["last_chance"]) & has_room(day)))
-    last_visit_can_wait = (last_day < ready) & has_room(last_day) & F.forall(booked, can_wait)
-    new_day = F.least(F.greatest(ready, F.date_add(last_day, policy.min_days_apart)), dose["last_chance"])
-    return (
-        F.when(suitable_day.isNotNull(), with_dose(booked, suitable_day))
-        .when(last_visit_can_wait, with_dose(F.transform(booked, put_off), ready))
-        .otherwise(with_dose(booked, new_day))
-    )
+    No plan can run beyond a visit for every dose, each as late as any gap demands. Deadlines are brought forward
+    to that horizon, so patients of different ages who lack the same doses mostly become the same case.
+    """
+    patient, today = Window.partitionBy("patient_id"), F.lit(snapshot.as_of)
+    earliest = F.datediff("planned_date", today)
+    longest_gap = F.greatest("gap_days", F.lit(max(policy.min_days_apart, policy.live_days_apart)))
+    horizon = F.max(earliest).over(patient) + F.sum(longest_gap).over(patient)
+    fields = {
+        "position": F.col("dose_position"),
+        "earliest": earliest,
+        "latest": F.least(F.datediff("deadline", today), horizon),
+        "interval": F.col("gap_days"),
+    }
+    dated = planned_doses(snapshot).filter(F.isnotnull("planned_date")).join(_products(snapshot), "vaccine_id")
+    return dated.withColumns(fields).select("patient_id", F.struct(*Dose._fields).alias("dose"))
+
+
+def _products(snapshot: Snapshot) -> DataFrame:
+    """For each rule, whether it ``is_live`` and the rules that it ``conflicts`` with, in whichever order listed."""
+    live = snapshot.optional_table("vaccine_property", "vaccine_id", "is_live")
+    a, b = "vaccine_id_a", "vaccine_id_b"
+    both_ways = F.stack(F.lit(2), a, b, b, a).alias("vaccine_id", "other")
+    facts = snapshot.schedule.table.select("vaccine_id")
+    for more in (live, snapshot.optional_table("vaccine_conflict").select(both_ways)):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    is_live, conflicts = F.bool_or("is_live").eqNullSafe(True), F.sort_array(F.collect_set("other"))
+    return as_lookup(facts.groupBy("vaccine_id").agg(is_live.alias("is_live"), conflicts.alias("conflicts")))
+
+
+def _booked_days(spark: SparkSession, case: Column, policy: VisitPolicy) -> Column:
+    """Python searches once per different case in a task, not once per patient. A case has at most a dose per rule."""
+    ship_library(spark)
+
+    @F.arrow_udf("array<int>")
+    def booked_days(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(REMEMBERED_CASES)
+        def solve(doses: str) -> list[int | None]:
+            return book([Dose(**dose) for dose in json.loads(doses)], policy)
+
+        for batch in batches:
+            cases = batch.dictionary_encode()
+            yield pa.array(map(solve, cases.dictionary.to_pylist()), pa.list_(pa.int32())).take(cases.indices)
+
+    return booked_days(case)

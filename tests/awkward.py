@@ -53,6 +53,7 @@ EVENT_AGES += [730, 901, 950, 1101, 1300, 2001, 5001]
 FIXED_DAYS = [date(2023, 1, 31), date(2023, 6, 30), date(2023, 8, 31), date(2023, 9, 1), date(2023, 11, 30)]
 FIXED_DAYS += [date(2023, 12, 30), date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1)]
 NAMES = ["a", "É", "an", "Ann", "ann a", "Anya", "nna", "Hannah", "hanna", "Johanna", "Jóhanna", "Johannah", " ", None]
+CONFLICTS = [(16, 9), (9, 16), (16, 7), (3, 11), (3, 11), (12, 12), (6, None), (404, 2)]
 
 BAD_FIELDS = ["", "NULL", '""', '"NULL"', "null", '"', 'a"b', '"a"b', '"a,""b"""', '""""', "1,2", " 1", "+1", "-1"]
 BAD_FIELDS += ["2", "01", '"1"', "1\n", "\N{ARABIC-INDIC DIGIT ONE}", "2147483648", "9" * 19]
@@ -108,6 +109,8 @@ class _Maker(random.Random):
             "unmatched_details": self.with_copies(
                 [self.details(self.anyone()) | {"observation_id": row["observation_id"]} for row in observations[:2000]]
             ),
+            "vaccine_property": [{"vaccine_id": n, "is_live": [True, False, None][n % 3]} for n in range(15)],
+            "vaccine_conflict": [{"vaccine_id_a": a, "vaccine_id_b": b} for a, b in CONFLICTS],
         }
 
     def sometimes(self, usual: object, *others: object) -> object:

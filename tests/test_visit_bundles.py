@@ -1,77 +1,145 @@
-"""Bundled appointments keep to the schedule and to the visit policy."""
+"""Bundled appointments keep to the schedule and to the visit policy, and no plan that does so is better."""
 
-from collections import Counter, defaultdict
-from itertools import pairwise, product
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 import doseledger
-from doseledger.plans.planning.appointments import VisitPolicy
-from tests.builders import codes_of, days_ago, lookup, patient, rows, rule
+from doseledger.definitions import definition
+from doseledger.plans.planning.booking import Dose, VisitPolicy, book
+from doseledger.settings import DEFAULT_AS_OF
+from tests.builders import codes_of, lookup, patient, rows, rule
 from tests.clinic import write_clinic
-from tests.compare import defined_rows
+from tests.compare import query_tables
+
+DOSES_SQL = f"""
+SELECT patient_id, series_id, dose_position AS position, vaccine_id, minimum_interval_days AS interval,
+       planned_date - DATE '{DEFAULT_AS_OF}' AS earliest, deadline - DATE '{DEFAULT_AS_OF}' AS latest,
+       vaccine_id IN (SELECT vaccine_id FROM vaccine_property WHERE is_live) AS is_live,
+       ARRAY(SELECT vaccine_id_a + vaccine_id_b - vaccine_id FROM vaccine_conflict
+             WHERE vaccine_id IN (vaccine_id_a, vaccine_id_b)) AS conflicts
+FROM ({definition("catch_up_plan")}) JOIN immunisation_schedule USING (vaccine_id)
+WHERE planned_date IS NOT NULL
+ORDER BY series_id, position
+"""
+
+
+def first_day(dose, doses, visits, policy):
+    """The first day after some (day, doses) visits that allows a dose; None while its series is not that far."""
+    days = [dose.earliest]
+    for day, given_then in visits:
+        is_live_pair = dose.is_live and any(other.is_live for other in given_then)
+        days += day + policy.min_days_apart, day + policy.live_days_apart * is_live_pair
+    for before in (other for other in doses if (other.series_id, other.position + 1) == dose[:2]):
+        if not any(before in given_then for _, given_then in visits):
+            return None
+        days += (day + dose.interval for day, given_then in visits if before in given_then)
+    return max(days)
+
+
+def is_acceptable(visits, doses, policy):
+    for number, (day, together) in enumerate(visits):
+        own = [first_day(dose, doses, visits[:number], policy) for dose in together]
+        kept_waiting = (first_day(dose, doses, visits[:number], policy) for _, some in visits[number:] for dose in some)
+        if (
+            None in own
+            or day != max(own)
+            or day > min(dose.latest for dose in together)
+            or len(together) > policy.max_doses
+            or any(one.vaccine_id in other.conflicts for one, other in combinations(together, 2))
+            or any(first is not None and day > first + policy.max_wait_days for first in kept_waiting)
+        ):
+            return False
+    return True
+
+
+def best_of_all_plans(doses, policy, visits=()):
+    """The most doses, and minus the fewest visits, of any acceptable continuation."""
+    left = [dose for dose in doses if not any(dose in some for _, some in visits)]
+    best = len(doses) - len(left), -len(visits)
+    for together in (some for size in range(len(left)) for some in combinations(left, size + 1)):
+        days = [first_day(dose, doses, visits, policy) for dose in together]
+        if None not in days and is_acceptable(longer := (*visits, (max(days), together)), doses, policy):
+            best = max(best, best_of_all_plans(doses, policy, longer))
+    return best
+
+
+def assert_is_best(days, doses, policy):
+    visits = [(day, [dose for dose, own in zip(doses, days) if own == day]) for day in sorted(set(days) - {None})]
+    assert is_acceptable(visits, doses, policy)
+    if len(doses) <= 7:
+        assert (len(days) - days.count(None), -len(visits)) == best_of_all_plans(doses, policy)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.randoms(use_true_random=True))
+def test_bookings_are_as_good_as_trying_every_plan(draw):
+    series = sorted(draw.choices(range(4), k=draw.randint(0, 6)))
+    pairs = [set(pair) for pair in combinations(range(len(series)), 2) if draw.random() < 0.25]
+    doses = []
+    for number, series_id in enumerate(series):
+        earliest, interval = draw.choice([0, 0, 3, 14, 15, 30, 45]), draw.choice([0, 10, 28])
+        latest = earliest + draw.choice([0, 6, 7, 20, 28, 60, 900])
+        conflicts = [other for other in range(len(series)) if {number, other} in pairs]
+        doses.append(Dose(series_id, number, number, earliest, latest, interval, draw.random() < 0.4, conflicts))
+    policy = VisitPolicy(max_doses=draw.choice([1, 2, 4]))
+    assert_is_best(book(doses, policy), doses, policy)
 
 
-def visits_for(spark, folder, schedule, policy):
-    """The visits of a patient aged 100 days, as (age, rule ids, over the limit)."""
-    source = write_clinic(
-        folder, [patient("child", 100)], [], immunisation_schedule=schedule, codes_lut=lookup(codes_of(schedule))
-    )
+@pytest.mark.parametrize(
+    ("tables", "policy"), [("larger_sample_dir", VisitPolicy()), ("awkward_dir", VisitPolicy(max_doses=2))]
+)
+def test_every_patient_gets_an_acceptable_plan_that_none_beats(spark, request, tables, policy):
+    folder, cases = request.getfixturevalue(tables), defaultdict(list)
+    for row in query_tables(folder, DOSES_SQL).to_pylist():
+        cases[row.pop("patient_id")].append(Dose(**row))
+    result = doseledger.catch_up_visit_bundles(spark, folder, policy=policy).collect()
+    booked = {(row.patient_id, row.vaccine_id): row for row in result}
+    assert len(result) == sum(map(len, cases.values()))
+    for patient_id, doses in cases.items():
+        own = [booked[patient_id, dose.vaccine_id] for dose in doses]
+        days = [row.visit_date and (row.visit_date - DEFAULT_AS_OF).days for row in own]
+        assert {row[3:] for row in own} == {(len(days) - days.count(None), len(set(days) - {None}))}
+        assert_is_best(days, doses, policy)
+
+
+def days_for(spark, folder, schedule, policy=VisitPolicy(), **tables):
+    """For a patient aged 100 days, the days from now on which the rules' doses are booked."""
+    tables |= {"immunisation_schedule": schedule, "codes_lut": lookup(codes_of(schedule))}
+    source = write_clinic(folder, [patient("child", 100)], [], **tables)
     bundles = doseledger.catch_up_visit_bundles(spark, source, policy=policy)
-    visits = rows(bundles, "visit_date", "vaccine_ids", "over_limit")
-    return [((day - days_ago(100)).days, ids, over_limit) for day, ids, over_limit in visits]
+    return [day and (day - DEFAULT_AS_OF).days for _, day in rows(bundles, "vaccine_id", "visit_date")]
 
 
-@pytest.mark.parametrize(
-    ("tables", "policy"), [("sample_dir", VisitPolicy()), ("awkward_dir", VisitPolicy(max_doses=2))]
-)
-def test_every_planned_dose_is_booked_once_within_its_limits(spark, request, tables, policy):
-    folder = request.getfixturevalue(tables)
-    plan = [dose for dose in defined_rows(folder, "catch_up_plan") if dose["planned_date"]]
-    intervals = {each["vaccine_id"]: each["minimum_interval_days"] for each in defined_rows(folder, "series_rules")}
-    visits = doseledger.catch_up_visit_bundles(spark, folder, policy=policy).collect()
-    booked = {(v.patient_id, int(each)): v.visit_date for v in visits for each in v.vaccine_ids.split(",")}
-
-    assert sum(visit.doses for visit in visits) == len(booked) == len(plan)
-    courses = defaultdict(list)
-    for dose in sorted(plan, key=lambda dose: dose["dose_position"]):
-        day = booked[dose["patient_id"], dose["vaccine_id"]]
-        assert dose["planned_date"] <= day <= dose["deadline"]
-        courses[dose["patient_id"], dose["series_id"]].append((day, dose["vaccine_id"]))
-    for course in courses.values():
-        for (before, _), (day, vaccine_id) in pairwise(course):
-            assert (day - before).days >= max(intervals[vaccine_id], 1)
-    assert all(visit.over_limit == (visit.doses > policy.max_doses) for visit in visits)
-    assert sum(visit.over_limit for visit in visits) <= len(visits) / 100
-
-
-def test_bundling_saves_visits_within_the_longest_wait(spark, sample_dir):
-    plan = {(dose["patient_id"], dose["planned_date"]) for dose in defined_rows(sample_dir, "catch_up_plan")}
-    unbundled = Counter(patient_id for patient_id, day in plan if day)
-    policy = VisitPolicy(max_doses=99, min_days_apart=1)
-    visits = doseledger.catch_up_visit_bundles(spark, sample_dir, policy=policy).collect()
-    assert Counter(visit.patient_id for visit in visits) < unbundled
-    assert max(visit.longest_wait_days for visit in visits) <= policy.max_wait_days
-
-
-def test_short_waits_give_as_few_visits_as_trying_every_date(spark, tmp_path):
+def test_a_short_wait_saves_a_visit_without_the_optional_tables(spark, tmp_path):
     schedule = [
         rule(1, "A", "1", 50, 140),
         rule(2, "A", "2", 50, 140, minimum_interval_days=20),
         rule(3, "B", "1", 50, 140),
         rule(4, "B", "2", 50, 140, minimum_interval_days=30),
     ]
-    courses = [[(a, b) for a in range(100, 141) for b in range(a + gap, 141)] for gap in (20, 30)]
-    fewest = min(len(Counter(first + second)) for first, second in product(*courses))
-    visits = visits_for(spark, tmp_path, schedule, VisitPolicy())
-    assert visits == [(100, "1,3", False), (130, "2,4", False)] and len(visits) == fewest
+    assert days_for(spark, tmp_path, schedule) == [0, 30, 0, 30]
 
 
 def test_the_least_urgent_dose_moves_to_a_later_visit_when_one_is_full(spark, tmp_path):
-    schedule = [rule(1, "A", "1", 50, 900), rule(2, "B", "1", 50, 101), rule(3, "C", "1", 50, 400)]
-    assert visits_for(spark, tmp_path, schedule, VisitPolicy(max_doses=2)) == [(100, "2,3", False), (107, "1", False)]
+    schedule = [rule(1, "A", "1", 50, 900), rule(2, "B", "1", 50, 101), rule(3, "C", "1", 50, 140)]
+    assert days_for(spark, tmp_path, schedule, VisitPolicy(max_doses=2)) == [7, 0, 0]
 
 
-def test_a_visit_exceeds_the_limit_rather_than_let_a_dose_expire(spark, tmp_path):
+def test_a_dose_stays_unbooked_rather_than_overfill_a_visit(spark, tmp_path):
     schedule = [rule(number, name, "1", 50, 100) for number, name in enumerate("ABC", 1)]
-    assert visits_for(spark, tmp_path, schedule, VisitPolicy(max_doses=2)) == [(100, "1,2,3", True)]
+    assert days_for(spark, tmp_path, schedule, VisitPolicy(max_doses=2)) == [0, 0, None]
+
+
+@pytest.mark.parametrize(("second_is_live", "gap"), [(True, 28), (None, 7)])
+def test_a_reversed_pair_keeps_doses_apart_and_live_ones_further(spark, tmp_path, second_is_live, gap):
+    pairs = [(2, 1), (2, 1), (3, 3), (3, None), (404, 3)]
+    tables = {
+        "vaccine_conflict": [{"vaccine_id_a": a, "vaccine_id_b": b} for a, b in pairs],
+        "vaccine_property": [{"vaccine_id": 1, "is_live": True}, {"vaccine_id": 2, "is_live": second_is_live}],
+    }
+    schedule = [rule(1, "A", "1", 50, 101), rule(2, "B", "1", 50, 400), rule(3, "C", "1", 50, 400)]
+    assert days_for(spark, tmp_path, schedule, **tables) == [0, gap, 0]

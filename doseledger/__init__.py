@@ -4,11 +4,13 @@ Every name exported here is a job: a function that takes a Spark session and the
 tables, and returns a DataFrame. ``python -m doseledger`` runs the same jobs from the command line.
 """
 
+from doseledger.jobs.bucketing import bucketed_vaccine_events
 from doseledger.jobs.export import patient_record_export
 from doseledger.jobs.incremental import status_report_incremental
 from doseledger.jobs.loads import observation_extract_load, schedule_file_load
 from doseledger.jobs.merges import observation_merge, patient_merge, patient_register_history
 from doseledger.jobs.refresh import full_refresh
+from doseledger.jobs.research import pseudonymised_research_extract
 from doseledger.plans.coverage.ages import coverage_at_age_milestones, dose_timeliness, series_dropout, uptake_curve
 from doseledger.plans.coverage.areas import coverage_by_area, practice_coverage_outliers
 from doseledger.plans.coverage.disclosure import publishable_coverage_tables
@@ -24,9 +26,11 @@ from doseledger.plans.doses.views import publish_views
 from doseledger.plans.models.dropout import second_year_dropout_risk
 from doseledger.plans.models.forecast import monthly_dose_forecast
 from doseledger.plans.models.refusals import refusal_patterns
+from doseledger.plans.models.safety import post_dose_safety_screen
 from doseledger.plans.models.segments import patient_uptake_segments
 from doseledger.plans.outreach.contacts import missed_opportunities, zero_dose_patients
 from doseledger.plans.outreach.follow_up import doses_after_contraindication, lockout_periods, refusal_reversals
+from doseledger.plans.outreach.households import household_outreach
 from doseledger.plans.outreach.recall import recall_list
 from doseledger.plans.planning.appointments import catch_up_visit_bundles
 from doseledger.plans.planning.catch_up import catch_up_plan
@@ -90,6 +94,7 @@ __all__ = [
     "doses_after_contraindication",
     "lockout_periods",
     "recall_list",
+    "household_outreach",
     # Planning
     "catch_up_visit_bundles",
     "catch_up_plan",
@@ -138,6 +143,7 @@ __all__ = [
     "monthly_dose_forecast",
     "refusal_patterns",
     "patient_uptake_segments",
+    "post_dose_safety_screen",
     # Loads, merges and stored runs
     "patient_record_export",
     "status_report_incremental",
@@ -147,6 +153,8 @@ __all__ = [
     "patient_merge",
     "patient_register_history",
     "full_refresh",
+    "bucketed_vaccine_events",
+    "pseudonymised_research_extract",
     # Streaming
     "stream_wrong_product_alerts",
     "stream_unconfirmed_drug_records",

@@ -21,7 +21,7 @@ def reporting_date(text: str) -> date:
 
 
 # A job's parameters of these types become options of its command.
-OPTION_TYPES = {int: int, float: float, date: reporting_date}
+OPTION_TYPES = {int: int, float: float, str: str, date: reporting_date}
 
 
 def build_parser() -> argparse.ArgumentParser:

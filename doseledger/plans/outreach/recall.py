@@ -31,7 +31,7 @@ def recall_list(
     folder per practice, in call order; patients without a practice form a list of their own.
     """
     snapshot = Snapshot(spark, source, as_of)
-    patients = checkpointed(_patients_to_invite(snapshot))
+    patients = checkpointed(patients_to_invite(snapshot))
     is_long_list = hot_key_test(patients, ["practice_id"])
     calls = number_rows(patients, ["practice_id"], ["deadline", "patient_id"], "call_order", is_long_list)
     calls = calls.withColumn("call_order", F.col("call_order").cast("int"))
@@ -43,7 +43,8 @@ def recall_list(
     return lists.read()
 
 
-def _patients_to_invite(snapshot: Snapshot) -> DataFrame:
+def patients_to_invite(snapshot: Snapshot) -> DataFrame:
+    """The rows of ``recall_list`` without their call order."""
     facts = series_facts(snapshot)
     is_next = F.col("dose_position") == doses_given() + 1
     return (

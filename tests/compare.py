@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from doseledger.definitions import definition
 from doseledger.sources.schemas import TABLES
@@ -47,8 +48,14 @@ def assert_matches_sql(result: DataFrame, folder: str | os.PathLike, sql: str) -
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    types = ("timestamp" if pa.types.is_timestamp(each) else str(each) for each in table.schema.types)
-    return list(zip(table.column_names, types))
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(data_type: pa.DataType) -> str:
+    """The engines differ in time zones, and in how they name the elements of a list."""
+    if pa.types.is_list(data_type):
+        return from_arrow_type(data_type).simpleString()
+    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
 def _split_rows(table: pa.Table) -> list[tuple[str, list[float]]]:

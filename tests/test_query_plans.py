@@ -7,9 +7,13 @@ from contextlib import redirect_stdout
 import pytest
 
 import doseledger
+from doseledger.definitions import definition
 from doseledger.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from tests.compare import assert_matches_definition, assert_matches_sql, defined_rows
 from tests.sessions import LARGE_TABLE_SETTINGS, session_with
 
+PLACEHOLDER = "P000000000000"
+
 # Job -> shuffles in its plan when only the schedule's lookups are broadcast.
 SHUFFLES = {
     "eligible_vaccinations": 3,
@@ -32,35 +36,86 @@ def plan_of(spark, sample_dir):
 
     def explain(name, as_if_large=False):
         session = session_with(spark, settings | (LARGE_REGISTER_SETTINGS if as_if_large else {}))
-        with redirect_stdout(io.StringIO()) as text:
-            getattr(doseledger, name)(session, sample_dir).explain()
-        return text.getvalue()
+        return explained(getattr(doseledger, name)(session, sample_dir))
 
     return explain
 
 
+def explained(result):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def scans_of(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
+def assert_distributed(plan, name):
+    """Only the search for the best appointments runs in Python, and that once."""
+    assert not re.search("Cartesian|NestedLoop|Pandas|SinglePartition", plan)
+    assert re.findall(r"\w*Python", plan) == ["ArrowEvalPython"] * (name == "catch_up_visit_bundles")
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_observations_are_read_once_and_every_join_has_a_key(plan_of, name):
     plan = plan_of(name)
     (scan,) = scans_of(plan, "observation")
     assert "EqualTo(is_deleted,0)" in scan and "note" not in scan and "recorded_at" not in scan
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan)
+    assert_distributed(plan, name)
     assert len(re.findall(r"\bExchange ", plan)) == SHUFFLES[name]
 
 
-@pytest.mark.parametrize("name", [*SHUFFLES, "vaccine_events", "series_events"])
+@pytest.mark.parametrize("name", [*SHUFFLES, "series_events"])
 def test_with_a_large_register_scans_stay_narrow_and_single_records_are_salted(plan_of, name):
     plan = plan_of(name, as_if_large=True)
     (scan,) = scans_of(plan, "observation")
     assert "EqualTo(is_deleted,0)" in scan and "note" not in scan and "recorded_at" not in scan
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan)
+    assert_distributed(plan, name)
     assert ("_salt" in plan) == name.endswith("_events")
 
 
+def test_with_a_large_register_the_placeholders_events_are_not_shuffled(plan_of):
+    plan = plan_of("vaccine_events", as_if_large=True)
+    assert_distributed(plan, "vaccine_events")
+    ordinary, busy = scans = scans_of(plan, "observation")
+    assert all("EqualTo(is_deleted,0)" in scan and "note" not in scan and "recorded_at" not in scan for scan in scans)
+    assert f"Not(EqualTo(patient_id,{PLACEHOLDER}))" in ordinary and f" EqualTo(patient_id,{PLACEHOLDER})" in busy
+    assert len(re.findall(r"\bExchange ", plan)) == 2 and "_salt" not in plan
+
+
+@pytest.mark.parametrize("settings", [LARGE_TABLE_SETTINGS | {HOT_KEY_ROWS.key: 3}, LARGE_REGISTER_SETTINGS])
+def test_a_patient_filter_on_each_view_reaches_the_file_reader(spark, sample_dir, settings):
+    session = session_with(spark, settings | {"spark.sql.maxMetadataStringLength": 100_000})
+    doseledger.publish_views(session, sample_dir)
+    wanted = max(row["patient_id"] for row in defined_rows(sample_dir, "incorrect_vaccines"))
+    for view in ("vaccine_events", "eligible_vaccinations", "vaccination_status_report"):
+        lookup = session.sql(f"SELECT * FROM {view} WHERE patient_id = '{wanted}'")
+        scans = scans_of(explained(lookup), "observation")
+        if settings is LARGE_REGISTER_SETTINGS:
+            scans += scans_of(explained(lookup), "patient_identifiable")
+        assert scans and all(f"EqualTo(patient_id,{wanted})" in scan for scan in scans), view
+        assert_matches_sql(lookup, sample_dir, f"{definition(view)} WHERE patient_id = '{wanted}'")
+
+
+def test_bucketed_inputs_need_no_shuffle_and_a_lookup_reads_one_bucket(spark, sample_dir, awkward_dir, tmp_path):
+    session, source = session_with(spark, LARGE_REGISTER_SETTINGS), [tmp_path, sample_dir]
+    for earlier_then_newer in (awkward_dir, sample_dir):
+        doseledger.bucketed_vaccine_events(session, earlier_then_newer, tmp_path)
+    # An edition that was never finished, and a catalog that has forgotten the tables.
+    (tmp_path / "bucketed/edition=9/observation").mkdir(parents=True)
+    for table in session.catalog.listTables(pattern="doseledger_*"):
+        session.sql(f"DROP TABLE {table.name}")
+
+    events = doseledger.vaccine_events(session, source)
+    assert not re.search(r"\bExchange ", explained(events)) and "SortMergeJoin" in explained(events)
+    assert_matches_definition(events, sample_dir, "vaccine_events")
+    assert_matches_definition(doseledger.publish_views(session, source), sample_dir, "publish_views")
+    for view in ("vaccine_events", "eligible_vaccinations", "vaccination_status_report"):
+        plan = explained(session.sql(f"SELECT * FROM {view} WHERE patient_id = 'anyone'"))
+        assert set(re.findall(r"SelectedBucketsCount: (\d+) out of 8", plan)) == {"1"}, view
+
+
 def test_the_age_limit_reaches_the_file_reader(plan_of):
     (scan,) = scans_of(plan_of("vaccine_events"), "patient_identifiable")
     assert "GreaterThanOrEqual(date_of_birth,1999-02-07)" in scan

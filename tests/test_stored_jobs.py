@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when run again or stopped."""
 
 import json
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -156,6 +157,23 @@ def test_a_later_update_reads_no_input_table_and_only_its_own_buckets(spark, tmp
     assert rows(report.filter("vaccine_name = 'Trio' AND vaccination_status <> 'Completed'"), "patient_id") == [("0",)]
 
 
+def test_a_growing_feed_does_not_reopen_the_ranges_of_its_old_changes(spark, awkward_dir, tmp_path):
+    doseledger.observation_merge(spark, awkward_dir, tmp_path)
+    with unreadable(tmp_path.glob("observation/**/*.parquet")):
+        merged = doseledger.observation_merge(spark, awkward_dir, tmp_path)
+    assert_matches_definition(merged, awkward_dir, "observation_merge")
+
+
+def test_an_update_of_a_busy_patient_writes_no_repeated_rows(spark, tmp_path):
+    busy = patient("busy", 60)
+    records = [record(busy, "TRIO_GIVEN", 55) for _ in range(3000)]
+    feeds = {"observation_changes": [records[0] | {"change_id": 1, "is_deleted": 1}], "patient_changes": []}
+    source = write_clinic(tmp_path / "in", [busy], records, **feeds)
+    report = doseledger.status_report_incremental(spark, source, tmp_path)
+    assert rows(report.groupBy("vaccine_name").count()) == [("Drops", 1), ("Trio", 2999)]
+    assert StoredTable(spark, tmp_path / "incremental/2024-01-31/vaccination_status_report").read().count() == 2
+
+
 def test_reading_merged_observations_is_a_plain_scan(large_spark, awkward_dir, tmp_path):
     merged = doseledger.observation_merge(large_spark, awkward_dir, tmp_path)
     assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
@@ -274,3 +292,17 @@ def test_weighing_a_proposed_schedule_stores_its_findings_and_publishes_nothing(
     assert rows(stored("proposed_schedule_findings").read()) == sorted(row for row in findings if row[0] == "proposed")
     assert stored("proposed_schedule_quarantine").read().count() > 0
     assert session.catalog.listTables() == []
+
+
+def test_a_research_extract_holds_nothing_that_names_a_patient(spark, sample_dir, tmp_path, stored):
+    # The secrets are made up for the test.
+    first, second = (
+        doseledger.pseudonymised_research_extract(spark, sample_dir, tmp_path, secret=secret, least_group=9).collect()
+        for secret in ("first-secret", "second-secret")
+    )
+    assert len(first) == len(second) and not {row.study_id for row in first} & {row.study_id for row in second}
+    groups = Counter(row[1:6] for row in second)
+    assert all(row.group_size == groups[row[1:6]] >= 9 for row in second)
+    written = pq.read_table(*stored("research_extract").folders(), partitioning=None)
+    assert written.column_names == list(second[0].asDict()) and "date" not in str(written.schema.remove_metadata())
+    assert not any(b"-secret" in file.read_bytes() for file in tmp_path.rglob("*") if file.is_file())

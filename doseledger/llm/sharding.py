@@ -20,11 +20,13 @@ def interleave_shards(
     row counts are at most one apart. Every stretch of that order matches the mixture, and so every shard.
 
     A null source is a source like any other. Rows with null or repeated ids each get a slot of their own,
-    ordered by their content. With fewer rows than shards, some shards are empty.
+    ordered by their content. Texts are only carried along, whether null, empty or very long. With fewer rows
+    than shards some shards are empty, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    slices = SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(docs.sparkSession)
+    partitions = SHUFFLE_PARTITIONS.of(docs.sparkSession)
+    slices = SLICES_PER_PARTITION * partitions
     rows = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         F.struct(F.col(source).alias("name")).alias("source"),
@@ -40,8 +42,10 @@ def interleave_shards(
     placed = ranked.withColumns(placement).select("row", "source", "fraction", "slice")
 
     # The fractions follow from the counts alone, so the second ranking needs no further pass over the rows.
+    # The slices are dealt out first, or one task would list all the ranks of a source.
     every_rank = F.explode(F.sequence("before", F.col("before") + F.col("count") - 1))
-    corpus_slices = _running_counts(source_slices.withColumn("rank", every_rank).withColumns(placement))
+    dealt_slices = source_slices.repartition(partitions, "source", "slice")
+    corpus_slices = _running_counts(dealt_slices.withColumn("rank", every_rank).withColumns(placement))
 
     interleaved = Window.partitionBy("slice").orderBy("fraction", "source")
     ordered = placed.join(F.broadcast(corpus_slices), "slice").withColumn("rank", _rank(interleaved))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from doseledger.llm.queries import document_shards
 from doseledger.llm.sharding import interleave_shards
-from tests.llm.corpus import plan_of, sample_rows, sorted_rows
+from tests.llm.corpus import ODD_TEXTS, frame, long_text, plan_of, sample_rows, sorted_rows
 from tests.sessions import session_with
 
 
@@ -29,6 +29,29 @@ def test_every_shard_matches_the_mixture(spark):
         assert all(abs(cells[shard, source] - total / 7) < 2 for shard in range(7))
 
 
+def test_the_order_is_that_of_plainly_worked_fractional_ranks(spark):
+    def uniform(hashed):
+        return (hashed % 2**64 >> 11) / 2**53
+
+    seed, docs = F.lit(5), mixture(spark, 1003)
+    hashes = docs.select("*", F.xxhash64(seed, "doc_id"), F.xxhash64(seed, "source")).collect()
+    placed = []
+    for source in {row.source for row in hashes}:
+        own = sorted((uniform(draw), uniform(phase), n) for n, name, draw, phase in hashes if name == source)
+        placed += [((rank + phase) / len(own), n) for rank, (_, phase, n) in enumerate(own)]
+    expected = [(n, place * 7 // len(placed)) for place, (_, n) in enumerate(sorted(placed))]
+    rows = sorted(interleave_shards(docs, 7, seed=5).collect(), key=lambda row: (row.shard, row.slot))
+    assert [(row.doc_id, row.shard) for row in rows] == expected
+
+
+def test_null_empty_and_long_texts_are_measured(spark, tmp_path):
+    texts = [*ODD_TEXTS, long_text(3_000_000)]
+    frame(spark, enumerate(texts)).withColumn("source", F.lit("web")).write.parquet(f"{tmp_path}/documents.parquet")
+    data = [(text or "").encode() for text in texts]
+    expected = [(n, len(text) + 16, zlib.crc32(text)) for n, text in enumerate(data)]
+    assert [row[:3] for row in sorted_rows(document_shards(spark, str(tmp_path)))] == expected
+
+
 def test_only_the_seed_changes_the_order(spark):
     first = sorted_rows(interleave_shards(mixture(spark, 500), 4))
     other_layout = mixture(session_with(spark, {"spark.sql.shuffle.partitions": 3}), 500).repartition(5)

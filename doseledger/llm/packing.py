@@ -27,6 +27,7 @@ def pack_documents(
     text: str = "text",
     doc_id: str = "doc_id",
     stream_documents: int = STREAM_DOCUMENTS,
+    keep_ids: bool = True,
 ) -> DataFrame:
     """Tokenise documents and place them in sequences of at most ``capacity`` ids; one row per piece.
 
@@ -35,18 +36,23 @@ def pack_documents(
     ``SumOfSquaresPacker``, longest pieces first. The result depends on the rows alone, not on their order or
     partitioning.
 
-    A null or empty text is the end id alone. Rows with null or repeated ids are each packed.
+    A null or empty text is the end id alone. Rows with null or repeated ids are each packed, and an empty table
+    gives no rows. A very long text costs what ``count_tokens`` says. Without ``keep_ids`` only the layout is
+    worked out, and the token ids are never shuffled.
 
     Returns:
         ``doc_id``, ``start`` and ``length`` (the piece's ids within its document), ``doc_tokens``,
-        ``token_ids`` (little-endian unsigned 32-bit), ``sequence_id`` (unique, with gaps) and ``offset``.
+        ``token_ids`` (little-endian unsigned 32-bit) and their ``ids_crc32``, ``sequence_id`` (unique, with gaps)
+        and ``offset``.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one id.")
     cut = partial(_cut, load_vocabulary(vocabulary_path), capacity, end_id)
     piece_type = "array<struct<start: long, length: long, doc_tokens: long, token_ids: binary>>"
     pieces = docs.select(F.col(doc_id).alias("doc_id"), F.inline(map_texts(docs.sparkSession, cut, text, piece_type)))
-    return place_pieces(pieces, capacity, streams=max(1, ceil(docs.count() / stream_documents)))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    streams = max(1, ceil(docs.count() / stream_documents))
+    return place_pieces(pieces if keep_ids else pieces.drop("token_ids"), capacity, streams)
 
 
 def place_pieces(pieces: DataFrame, capacity: int, streams: int) -> DataFrame:

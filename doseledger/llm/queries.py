@@ -52,16 +52,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of any documents in training sequences, with their token ids and a checksum of those."""
-    pieces = pack_documents(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+def training_pieces(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """The pieces of any documents in training sequences, with a checksum of their token ids and, if kept, those."""
+    pieces = pack_documents(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT, keep_ids=keep_ids)
+    layout = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pieces.select([*layout, "token_ids"] if keep_ids else layout)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return training_pieces(read_table(spark, folder, "documents")).drop("token_ids")
+    return training_pieces(read_table(spark, folder, "documents"), keep_ids=False)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from doseledger.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
 from doseledger.llm.queries import packed_sequences
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows, sorted_rows
+from tests.llm.corpus import ODD_TEXTS, frame, long_text, plan_of, prose, sample_rows, sorted_rows
 from tests.llm.test_byte_pairs import PATH, library_ids
 
 
@@ -46,7 +47,7 @@ def test_each_placement_minimises_the_sum_of_squares():
 
 
 def test_odd_rows_are_packed_whole(spark):
-    docs = [*enumerate(ODD_TEXTS), (4, "one"), (4, "another"), (None, "no id")]
+    docs = [*enumerate(ODD_TEXTS), (4, "one"), (4, "another"), (None, "no id"), (99, long_text(1_000_000))]
     clashing = frame(spark, docs).withColumns({"length": F.lit(7), "offset": F.lit("x")})
     pieces = pack_documents(clashing, PATH, 16, 0, stream_documents=5).collect()
     fills(pieces, 16)
@@ -65,6 +66,15 @@ def test_partitioning_changes_nothing_and_sequences_join_up(spark):
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.token_ids) for piece in pieces)
 
 
+def test_the_layout_alone_is_worked_out_without_shuffling_token_ids(spark):
+    docs = [(n, prose(n, n % 40)) for n in range(50)]
+    layout = pack_documents(frame(spark, docs), PATH, 64, 0, stream_documents=20, keep_ids=False)
+    (shuffled,) = re.findall(r"struct\(doc_id.* AS piece", plan_of(layout))
+    assert " token_ids," not in shuffled and "token_ids" not in layout.columns
+    expected = [(doc_id, start, zlib.crc32(ids)) for doc_id, start, _, ids in expected_pieces(docs, 64)]
+    assert sorted_rows(layout.select("doc_id", "start", "ids_crc32")) == expected
+
+
 def test_the_query_leaves_little_padding(spark, sample_dir):
     pieces = packed_sequences(spark, sample_dir).collect()
     filled = fills(pieces, 1024)

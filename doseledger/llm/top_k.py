@@ -14,8 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseledger.llm.arrays import equal_runs, ranges
-from doseledger.sources.workspace import ship_library, stored
+from doseledger.llm.arrays import binary_array, equal_runs, offsets_of, padded_matrix, ranges
+from doseledger.operators.lookups import as_lookup
+from doseledger.settings import SHUFFLE_PARTITIONS
+from doseledger.sources.workspace import interim_tables, ship_library, stored
 
 # The partial sum covers the leading singular directions that hold this share of the vectors' energy.
 HEAD_ENERGY = 0.85
@@ -23,12 +25,19 @@ HEAD_ENERGY = 0.85
 # Bounds are widened by this share of the product of the lengths, so that rounding cannot prune a result.
 ROUNDING = 1e-9
 
-# Vectors bounded at a time, the longest vectors that set the first floors, and components multiplied at a time.
+# Vectors and queries bounded at a time, and components multiplied at a time.
 STEP_ROWS = 1024
-SEED_ROWS = 2048
 SCORED_COMPONENTS = 1 << 20
 
+# The first floors come from this many of the longest vectors, which are broadcast, and this many queries earn a task.
+SEED_ROWS = 2048
+SEED_QUERIES = 256
+
+# Each wave searches this many times as far down the blocks as the one before.
+WAVE_GROWTH = 8
+
 _LONG = np.iinfo(np.int64)
+_BEST = "id long, best array<struct<score: long, vec_id: long>>"
 
 
 def quantised(vector: Column | str, scale: float) -> Column:
@@ -43,17 +52,19 @@ def top_inner_products(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     block_rows: int = 16_384,
-    query_rows: int = 1024,
+    query_rows: int = 32_768,
 ) -> DataFrame:
     """For each query, the ``k`` vectors of other ids with the greatest inner product; ties go to the smaller id.
 
     Components are whole numbers (see ``quantised``), so scores are exact. The vectors are cut into blocks by
-    descending length. The longest of all give each query a floor that its results must reach, and it visits
-    only the blocks that are long enough for that. One task holds about ``block_rows`` vectors and
-    ``query_rows`` queries at a time, however many are equal.
+    descending length and searched in waves. A query's results so far set the floor that later ones must beat,
+    and it visits only the blocks that are long enough for that. A block is sent once per ``query_rows`` of its
+    real visitors, so the rows shuffled are of the order of vectors plus visits. One task holds about
+    ``block_rows`` vectors and ``query_rows`` queries at a time, however many are equal.
 
     Rows with a null id, vector or component take no part. Of rows that share an id, the greatest vector
-    counts. Shorter vectors are padded with zeros. A score beyond 64 bits is held at the limit.
+    counts. Shorter vectors are padded with zeros. A score beyond 64 bits is held at the limit. If either table
+    is empty there are no rows.
 
     Returns:
         ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` if there are no more.
@@ -63,31 +74,31 @@ def top_inner_products(
     spark = vectors.sparkSession
     ship_library(spark)
     block_count = max(1, ceil(vectors.count() / block_rows))
-    by_length = _usable(vectors, vec_id, vector).repartitionByRange(block_count, F.desc("length"), "id")
-    blocks = stored(by_length.withColumn("block", F.spark_partition_id()))
-    asked = stored(_usable(queries, vec_id, vector))
-
-    # One row per partition of the range shuffle, like the bounds that Spark itself keeps for it.
-    summary = sorted(blocks.groupBy("block").agg(F.max("length"), F.max(F.size("vector"))).collect())
-    query_count, query_width = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not summary or not query_count:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    numbers, longest, widths = map(np.array, zip(*summary))
-    search = spark.sparkContext.broadcast(_fit_search(blocks, max(1, query_width, int(widths.max())), k))
-    seed = spark.sparkContext.broadcast(blocks.orderBy(F.desc("length"), "id").limit(SEED_ROWS).toArrow())
-
-    groups = ceil(query_count / query_rows)
-    plan_visits = partial(_plan_visits, search, seed, numbers, longest)
-    planned = asked.mapInArrow(plan_visits, "id long, vector array<long>, floor long, last_block int")
-    visits = planned.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
-    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
-    visited = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    tiles = visits.groupBy("group", "block").cogroup(visited.groupBy("group", "block"))
-    columns = "query_id long, vec_id long, score long"
-    found = tiles.applyInArrow(lambda some, block: search.value.best(some, block), columns)
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    with interim_tables(spark) as store:
+        by_length = _usable(vectors, vec_id, vector).repartitionByRange(block_count, F.desc("length"), "id")
+        blocks = store(by_length.withColumn("block", F.spark_partition_id()))
+        asked = store(_usable(queries, vec_id, vector))
+
+        # One row per partition of the range shuffle, like the bounds that Spark itself keeps for it.
+        summary = sorted(blocks.groupBy("block").agg(F.max("length"), F.max(F.size("vector"))).collect())
+        query_count, query_width = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
+        if not summary or not query_count:
+            return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        numbers, longest, widths = map(np.array, zip(*summary))
+        search = spark.sparkContext.broadcast(_fit_search(blocks, max(1, query_width, int(widths.max())), k))
+        seed = spark.sparkContext.broadcast(blocks.orderBy(F.desc("length"), "id").limit(SEED_ROWS).toArrow())
+
+        spread = asked.repartition(min(ceil(query_count / SEED_QUERIES), SHUFFLE_PARTITIONS.of(spark)), "id")
+        best, start = store(spread.mapInArrow(partial(_search_seed, search, seed), _BEST)), 0
+        while start < len(numbers):
+            wave = slice(start, max(start * WAVE_GROWTH, 1))
+            plan_visits = partial(_plan_visits, numbers[wave], longest[wave])
+            visitors = _with_floors(asked.join(best, "id", "left"), k).withColumn("last_block", F.lit(0))
+            visitors = store(visitors.mapInArrow(plan_visits, visitors.schema))
+            found = _search_tiles(visitors, blocks, int(numbers[start]), search, query_rows)
+            best, start = store(_merge(best.union(found), k)), wave.stop
+        ranked = best.select(F.col("id").alias("query_id"), F.posexplode("best"))
+        return stored(ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score"))
 
 
 @dataclass(frozen=True)
@@ -99,18 +110,28 @@ class PrunedSearch:
     k: int
 
     def best(self, queries: pa.Table, block: pa.Table) -> pa.Table:
-        """Each query's best vectors within one block, as far as they reach its floor."""
-        found, _ = self.scan(queries, block, queries["floor"].to_numpy())
-        return pa.table({"query_id": queries["id"].take(found[0]), "vec_id": found[1], "score": found[2]})
-
-    def scan(self, queries: pa.Table, block: pa.Table, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows (query's place, vector's id, score) of the best pairs, and the floors that they raise."""
+        """Per query ``id`` that has any, its ``best`` vectors within one block among those that beat its floor."""
         block = block.sort_by([("length", "descending"), ("id", "ascending")])
-        query_ids, ids = queries["id"].to_numpy(), block["id"].to_numpy()
-        asked, vectors = _matrix(queries, len(self.rotation)), _matrix(block, len(self.rotation))
+        ids, vectors = block["id"].to_numpy(), _matrix(block, len(self.rotation))
+        # One of a vector's first copies may be the query itself, and no later one can rank.
+        may_rank = _copies_before(vectors) <= self.k
+        ids, vectors = ids[may_rank], vectors[may_rank]
+        bounds, found = self._bound_terms(vectors), [np.empty((3, 0), np.int64)]
+        for start in range(0, len(queries), STEP_ROWS):
+            found.append(self._scan(queries.slice(start, STEP_ROWS), ids, vectors, *bounds))
+        query_ids, vec_ids, scores = np.hstack(found)
+        starts, counts = equal_runs(query_ids)
+        results = pa.StructArray.from_arrays([scores, vec_ids], ["score", "vec_id"])
+        return pa.table({"id": query_ids[starts], "best": pa.ListArray.from_arrays(offsets_of(counts), results)})
+
+    def _scan(
+        self, queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, terms: np.ndarray
+    ) -> np.ndarray:
+        """The rows (query's id, vector's id, score) of the best pairs. Floors rise from step to step."""
+        query_ids, first_floors, floor_ids = (queries[name].to_numpy() for name in ("id", "floor", "floor_id"))
+        asked = _matrix(queries, len(self.rotation))
         query_lengths, query_terms = self._bound_terms(asked)
-        lengths, terms = self._bound_terms(vectors)
-        found, floors = np.empty((3, 0), np.int64), floors.copy()
+        found, floors = np.empty((3, 0), np.int64), first_floors.copy()
         for start in range(0, len(ids), STEP_ROWS):
             needed = _as_bound(floors)
             active = np.flatnonzero(query_lengths * lengths[start] * (1 + ROUNDING) >= needed)
@@ -118,14 +139,16 @@ class PrunedSearch:
                 break
             query, other = np.nonzero(query_terms[active] @ terms[start : start + STEP_ROWS].T >= needed[active, None])
             query, other = active[query], start + other
-            pairs = np.array([query, ids[other], _exact_scores(asked, query, vectors, other)])
-            found = np.hstack((found, pairs[:, (pairs[2] >= floors[query]) & (pairs[1] != query_ids[query])]))
+            _, other_ids, scores = pairs = np.array([query, ids[other], _exact_scores(asked, query, vectors, other)])
+            wins_ties = (scores > first_floors[query]) | (other_ids <= floor_ids[query])
+            is_result = (scores >= floors[query]) & wins_ties & (other_ids != query_ids[query])
+            found = np.hstack((found, pairs[:, is_result]))
             found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
             starts, counts = equal_runs(found[0])
             rank = ranges(np.ones_like(starts), counts)
             floors[found[0, rank == self.k]] = found[2, rank == self.k]
             found = found[:, rank <= self.k]
-        return found, floors
+        return np.array([query_ids[found[0]], *found[1:]])
 
     def _bound_terms(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lengths, and rows whose product is the partial sum plus the Cauchy-Schwarz bound on the remainder."""
@@ -159,24 +182,67 @@ def _fit_search(blocks: DataFrame, width: int, k: int) -> PrunedSearch:
     return PrunedSearch(rotation, 1 + int(np.searchsorted(np.cumsum(energy), HEAD_ENERGY * energy.sum())), k)
 
 
+def _search_seed(search: Broadcast, seed: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        queries = batch.append_column("floor", pa.repeat(_LONG.min, len(batch)))
+        queries = queries.append_column("floor_id", pa.repeat(_LONG.max, len(batch)))
+        yield from search.value.best(pa.table(queries), seed.value).to_batches()
+
+
+def _with_floors(queries: DataFrame, k: int) -> DataFrame:
+    """Replace each query's ``best`` results by the score and id of the last, or by what anything beats."""
+    last = F.get("best", k - 1)
+    floor, floor_id = F.coalesce(last["score"], F.lit(_LONG.min)), F.coalesce(last["vec_id"], F.lit(_LONG.max))
+    return queries.withColumns({"floor": floor, "floor_id": floor_id}).drop("best")
+
+
 def _plan_visits(
-    search: Broadcast, seed: Broadcast, numbers: np.ndarray, longest: np.ndarray, batches: Iterator[pa.RecordBatch]
+    numbers: np.ndarray, longest: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), STEP_ROWS):
-            queries = batch.slice(start, STEP_ROWS)
-            _, floors = search.value.scan(pa.table(queries), seed.value, np.full(len(queries), _LONG.min))
-            least_length = _as_bound(floors) / np.maximum(queries["length"].to_numpy(), 1) / (1 + ROUNDING)
-            last_block = numbers[np.searchsorted(-longest, -least_length, "right") - 1].astype(np.int32)
-            columns = {"id": queries["id"], "vector": queries["vector"], "floor": floors, "last_block": last_block}
-            yield pa.record_batch(columns)
+    """Keep the queries for which any of these blocks is long enough, with the last such as ``last_block``."""
+    for queries in batches:
+        lengths = np.maximum(queries["length"].to_numpy(), 1) * (1 + ROUNDING)
+        reached = np.searchsorted(-longest, -_as_bound(queries["floor"].to_numpy()) / lengths, "right")
+        last_block = pa.array(numbers[reached - 1], pa.int32())
+        yield queries.drop_columns("last_block").append_column("last_block", last_block).filter(reached > 0)
+
+
+def _search_tiles(visitors: DataFrame, blocks: DataFrame, first: int, search: Broadcast, query_rows: int) -> DataFrame:
+    """Divide each block's visitors into tiles, and give every tile a copy of the block. Unvisited ones stay put."""
+    on_the_way = F.explode(F.sequence(F.lit(first), "last_block")).alias("block")
+    crowds = visitors.groupBy("last_block").count().select(on_the_way, "count").groupBy("block")
+    tiles = as_lookup(crowds.agg(F.ceil(F.sum("count") / query_rows).alias("tiles")))
+    visits = visitors.select("*", on_the_way).join(tiles, "block").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    copies = blocks.filter(F.col("block") >= first).join(tiles, "block")
+    copies = copies.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+
+    # A tile is little data but much work, so Spark must not gather several into one task.
+    tasks = tiles.agg(F.sum("tiles")).first()[0] or 1
+    visits, copies = (rows.drop("tiles").repartition(2 * tasks, "block", "tile") for rows in (visits, copies))
+    paired = visits.groupBy("block", "tile").cogroup(copies.groupBy("block", "tile"))
+    return paired.applyInArrow(lambda queries, block: search.value.best(queries, block), _BEST)
+
+
+def _merge(lists: DataFrame, k: int) -> DataFrame:
+    """One list per query. Results travel as lists, and are then ranked by a sort that can spill."""
+    results = lists.repartition("id").select("id", F.inline("best"))
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("score"), "vec_id"))
+    ranked = results.select("id", rank.alias("rank"), F.struct("score", "vec_id").alias("result"))
+    in_order = F.sort_array(F.collect_set(F.struct("rank", "result")))["result"]
+    return ranked.filter(F.col("rank") <= k).groupBy("id").agg(in_order.alias("best"))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    return padded_matrix(rows["vector"].combine_chunks(), width)
+
+
+def _copies_before(vectors: np.ndarray) -> np.ndarray:
+    """For each row, the number of equal rows above it."""
+    spelt = binary_array(vectors.ravel(), np.arange(len(vectors) + 1) * vectors.shape[1])
+    kinds = spelt.dictionary_encode().indices.to_numpy()
+    copies, before = np.bincount(kinds), np.empty(len(vectors), np.int64)
+    before[np.argsort(kinds, kind="stable")] = ranges(np.zeros_like(copies), copies)
+    return before
 
 
 def _as_bound(floors: np.ndarray) -> np.ndarray:

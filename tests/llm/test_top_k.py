@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from doseledger.llm import top_k
 from doseledger.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from doseledger.llm.top_k import PrunedSearch, quantised, top_inner_products
+from doseledger.sources.workspace import stored
 from tests.llm.corpus import sorted_rows, sql_rows
+from tests.sessions import measuring
 
 
 def table(spark, rows):
@@ -20,13 +22,14 @@ def brute_force(matrix, query_ids, k):
         yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(best[:k], 1))
 
 
-def test_many_blocks_of_uneven_lengths_and_a_crowd_of_copies(spark):
+def test_many_blocks_of_uneven_lengths_and_a_crowd_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SEED_ROWS", 5)
     draw = np.random.default_rng(0)
     matrix = (draw.normal(size=(4500, 6)) * [9, 5, 3, 1, 1, 1] * draw.lognormal(size=(4500, 1))).astype(int)
     matrix[:, 0] = np.abs(matrix[:, 0])
     matrix[::3], matrix[100], matrix[200] = [30, 9, 0, 0, 1, 1], 0, [-50, 0, 0, 0, 0, 0]
     vectors = table(spark, enumerate(matrix.tolist()))
-    found = top_inner_products(vectors.filter("vec_id % 50 = 0"), vectors, 7, block_rows=1200, query_rows=40)
+    found = top_inner_products(vectors.filter("vec_id % 50 = 0"), vectors, 7, block_rows=450, query_rows=40)
     assert sorted_rows(found) == list(brute_force(matrix, range(0, 4500, 50), 7))
 
 
@@ -35,11 +38,23 @@ def test_the_bounds_spare_most_exact_products(monkeypatch):
     matrix = (draw.normal(size=(30_000, 8)) * np.geomspace(100, 2, 8)).astype(int)
     rows = pa.table({"id": np.arange(len(matrix)), "vector": matrix.tolist(), "length": np.linalg.norm(matrix, axis=1)})
     monkeypatch.setattr(top_k, "_exact_scores", lambda *parts: scored.append(len(parts[1])) or exact_scores(*parts))
-    found, _ = PrunedSearch(np.eye(8), 3, 5).scan(rows[:20], rows, np.full(20, np.iinfo(np.int64).min))
-    assert found.T.tolist() == [[query, other, score] for query, _, other, score in brute_force(matrix, range(20), 5)]
+    queries = rows[:20].append_column("floor", [[-(2**63)] * 20]).append_column("floor_id", [[0] * 20])
+    lists = PrunedSearch(np.eye(8), 3, 5).best(queries, rows).to_pylist()
+    found = [(row["id"], n, best["vec_id"], best["score"]) for row in lists for n, best in enumerate(row["best"], 1)]
+    assert found == list(brute_force(matrix, range(20), 5))
     assert sum(scored) < 0.05 * 20 * len(matrix)
 
 
+def test_short_blocks_are_not_sent_however_many_queries_there_are(spark):
+    matrix = np.random.default_rng(2).integers(1, 9, (20_000, 4)) * np.where(np.arange(20_000) < 100, 99, 1)[:, None]
+    vectors = stored(spark.createDataFrame(pa.table({"vec_id": range(20_000), "embedding": matrix.tolist()})))
+    with measuring(spark) as work:
+        found = top_inner_products(vectors.filter("vec_id % 10 = 0"), vectors, 3, block_rows=2500, query_rows=500)
+    assert sorted_rows(found) == list(brute_force(matrix, range(0, 20_000, 10), 3))
+    # Each vector is shuffled by its id and by its length. Sending it to all four tiles would take four times more.
+    assert work["shuffled"] < 4 * len(matrix)
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1, 2]), (0, [1, 2]), (1, None), (2, [1, None]), (None, [9, 9]), (3, [5]), (4, []), (5, [2**62] * 3)]
     vectors = table(spark, rows)

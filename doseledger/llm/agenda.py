@@ -1,7 +1,7 @@
 """Merging adjacent symbols in the order that a vocabulary prefers."""
 
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -17,7 +17,7 @@ LONG_WORD = 10_000
 _GONE = -1
 
 
-def merge_by_agenda(word: list[int], rule: MergeRule) -> list[int]:
+def merge_by_agenda(word: list[int], rule: MergeRule) -> Sequence[int]:
     """Keep merging the best adjacent pair, the leftmost among equals, until no pair can be merged.
 
     The agenda is a heap of the pairs on offer. A merge adds only the two pairs that it creates, and entries
@@ -47,7 +47,7 @@ def merge_by_agenda(word: list[int], rule: MergeRule) -> list[int]:
             offers[before] = offer = rule((symbols[before], merged))
             if offer:
                 push(agenda, (offer[0], before))
-    return [symbol for symbol in symbols if symbol != _GONE]
+    return numbers(filter(_GONE.__ne__, symbols))
 
 
 class _CompactAgenda:

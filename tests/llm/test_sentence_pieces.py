@@ -52,7 +52,7 @@ def test_any_ids_are_decoded_as_by_the_library(id_lists):
 def test_the_compact_agenda_merges_as_the_heap_does(word, rules):
     with patch.object(agenda, "LONG_WORD", 0):
         merged = merge_by_agenda(word, rules.get)
-    assert merged == merge_by_agenda(word, rules.get)
+    assert list(merged) == merge_by_agenda(word, rules.get)
 
 
 def test_very_long_texts_and_words_take_little_memory():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from doseledger.operators.changes import never_changed, unapplied_changes
 from doseledger.operators.joins import hashed_join, union_all
+from doseledger.operators.lookups import lookup_join
 from doseledger.plans.snapshot import DAY_KEY, Snapshot, as_records
 from doseledger.sources.files import Files
 from doseledger.sources.keyed_reads import rows_with_keys
@@ -18,6 +19,8 @@ from doseledger.sources.workspace import checkpointed
 PATIENTS_PER_BUCKET = 100_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
+PLACE = ("bucket", "id_hash")
+
 
 class RecordBook:
     """Three tables in sorted hash buckets, so that an update reads only the pages that hold its own ids.
@@ -35,10 +38,9 @@ class RecordBook:
     def __init__(self, snapshot: Snapshot, folder: str, index: DataFrame, count_copies: bool):
         spark = snapshot.spark
         self._codes = index.select("code")
-        in_buckets = partial(StoredTable, spark, partition_by="bucket")
-        self._records = in_buckets(f"{folder}/records", key=["observation_id"], sort_by="observation_id")
-        self._days = in_buckets(f"{folder}/days", sort_by="patient_id")
-        self._register = in_buckets(f"{folder}/register", sort_by="patient_id")
+        in_buckets = partial(StoredTable, spark, partition_by="bucket", sort_by="id_hash")
+        self._records = in_buckets(f"{folder}/records", key=["observation_id"])
+        self._days, self._register = in_buckets(f"{folder}/days"), in_buckets(f"{folder}/register")
 
         def suitable_buckets() -> int:
             wanted = snapshot.table("patient_identifiable").count() // PATIENTS_PER_BUCKET
@@ -66,12 +68,12 @@ class RecordBook:
         take the place of the first attempt's, so ``update_report`` need only be safe to repeat.
         """
         changes = self._in_buckets(changes, "observation_id")
-        stored = rows_with_keys(self._records, changes, "observation_id")
+        stored = rows_with_keys(self._records, changes, "id_hash")
         counting = hashed_join(as_records(changes), self._codes, "code", "semi")
-        applied = stored.select("observation_id", "bucket", "last_change_id")
+        applied = stored.select("observation_id", *PLACE, "last_change_id")
         new_states = counting.select("observation_id", F.col("change_id").alias("last_change_id"), *DAY_KEY).distinct()
         updates = checkpointed(
-            unapplied_changes(changes.select("observation_id", "bucket", "change_id"), applied, "observation_id")
+            unapplied_changes(changes.select("observation_id", *PLACE, "change_id"), applied, "observation_id")
             .join(new_states.withColumn("count", F.lit(1).cast("long")), ["observation_id", "last_change_id"], "left")
             .select(stored.columns)
         )
@@ -88,10 +90,13 @@ class RecordBook:
         return int(self._records.last_version().label or 0)
 
     def _rows_of(self, table: StoredTable, patients: DataFrame) -> DataFrame:
-        return rows_with_keys(table, self._in_buckets(patients, "patient_id"), "patient_id").drop("bucket")
+        rows = rows_with_keys(table, self._in_buckets(patients, "patient_id"), "id_hash").drop(*PLACE)
+        return lookup_join(rows, patients, "patient_id", "semi")
 
     def _in_buckets(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(column), F.lit(self._buckets)))
+        """A bucket is a range of hashes. If buckets overlapped in sort order, an id would cost a page of each."""
+        bucket = F.shiftright(F.shiftrightunsigned(F.xxhash64(column), 32) * self._buckets, 32)
+        return rows.withColumns({"bucket": bucket, "id_hash": F.xxhash64(column)})
 
 
 def _add_up(counted: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ WHOLE, PART, FOLD = "whole", "part", "fold"
 MAX_PARTS = 24
 
 # Parquet keeps the least and greatest value of every page, so a key in a sorted file costs a page of this many rows.
-PAGE_ROWS = 128
+PAGE_ROWS = 100
 SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": 8 << 20}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -218,6 +218,8 @@ class StoredTable:
         arranged = rows.hint("rebalance", *columns) if columns and not keep_order else rows
         options = {"ignoreNullFields": False}
         if sort_by := layout["sort_by"]:
+            # Files whose spans overlap would each cost a page per key. Parts are too small for that to matter.
+            arranged = arranged if version.kind == PART else rows.repartitionByRange(*columns, sort_by)
             arranged = arranged.sortWithinPartitions(*columns, sort_by)
             # A reader would decode the column's whole dictionary for every key that it looks for.
             options |= SORTED_FILE_OPTIONS | {f"parquet.enable.dictionary#{sort_by}": False}

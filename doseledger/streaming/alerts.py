@@ -38,7 +38,7 @@ def stream_wrong_product_alerts(
     table = StoredTable(spark, f"{folder}/wrong_product_alerts", ALERT_KEY, sort_by="observation_id")
     hold_to_date(table, as_of)
     cohort = StoredTable(spark, output_folder(spark, None), sort_by="patient_id")
-    cohort.replace(snapshot.cohort.select("patient_id").repartitionByRange("patient_id"))
+    cohort.replace(snapshot.cohort.select("patient_id"))
     wrong = hashed_join(as_records(changes), snapshot.schedule.series_index(is_wrong_product()), "code")
 
     # The state has a row per alert and patient and, with a null series, one per observation for all its changes.

@@ -107,7 +107,7 @@ def test_a_partitioned_table_keeps_its_columns_with_or_without_rows(spark, frame
 @pytest.mark.parametrize("key", ["id * 7919 % 1000003 - 500", "md5(string(id))"])
 def test_scattered_keys_cost_a_page_each(spark, tmp_path, key):
     table, everything = StoredTable(spark, tmp_path, sort_by="key"), spark.range(400_000).withColumn("key", F.expr(key))
-    table.replace(everything.repartitionByRange(3, "key"))
+    table.replace(everything)
     wanted = spark.createDataFrame(everything.filter("id % 800 = 0").toArrow())
     with measuring(spark) as work:
         found = rows_with_keys(table, wanted, "key")

@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 import doseledger
+from doseledger.jobs.record_book import RecordBook
 from doseledger.jobs.refresh import RESULT_TABLES, SUMMARY_TABLE, refreshed_table
+from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.schemas import OBSERVATIONS
-from doseledger.sources.store import StoredTable
+from doseledger.sources.store import PAGE_ROWS, StoredTable
 from doseledger.sources.tables import InputError, table_reader
 from tests.builders import patient, record, rows, write_tables
 from tests.clinic import write_clinic
 from tests.compare import assert_matches_definition, defined_rows
-from tests.sessions import stopping_while_writing, unreadable
+from tests.sessions import measuring, stopping_while_writing, unreadable
 
 
 @pytest.fixture
@@ -157,6 +159,17 @@ def test_a_later_update_reads_no_input_table_and_only_its_own_buckets(spark, tmp
     assert rows(report.filter("vaccine_name = 'Trio' AND vaccination_status <> 'Completed'"), "patient_id") == [("0",)]
 
 
+def test_scattered_changes_cost_a_few_pages_each_however_many_buckets_they_touch(spark, larger_sample_dir, tmp_path):
+    snapshot = Snapshot(spark, larger_sample_dir)
+    book = RecordBook(snapshot, str(tmp_path), snapshot.schedule.dose_index(), count_copies=True)
+    records = snapshot.table("observation").filter("patient_id <> 'P000000000000'")
+    scattered = records.orderBy(F.xxhash64("observation_id", F.lit(1))).limit(100)
+    changes = spark.createDataFrame(scattered.withColumns({"change_id": F.lit(1), "is_deleted": F.lit(1)}).toArrow())
+    with measuring(spark) as work:
+        book.apply(changes, lambda touched: (book.days_of(touched), book.register_of(touched)))
+    assert 0 < work["read"] < 100 * 3 * PAGE_ROWS and 0 < work["written"] <= 200
+
+
 def test_a_growing_feed_does_not_reopen_the_ranges_of_its_old_changes(spark, awkward_dir, tmp_path):
     doseledger.observation_merge(spark, awkward_dir, tmp_path)
     with unreadable(tmp_path.glob("observation/**/*.parquet")):

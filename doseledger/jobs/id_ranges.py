@@ -15,7 +15,7 @@ from doseledger.sources.store import StoredTable
 from doseledger.sources.workspace import checkpointed
 
 # A range is this many times the square root of the table's rows, so neither folders nor rewrites grow in proportion.
-ROOTS_PER_RANGE = 16
+ROOTS_PER_RANGE = 6
 SAMPLES_PER_RANGE = 16
 
 _RANGE, _LEAST_ID = "_from_id", -(2**63)
@@ -47,14 +47,18 @@ class RangedTable(StoredTable):
         touched = self.read(self.partitions_of(self._in_ranges(changes, starts)))
         updates = checkpointed(self._in_ranges(unapplied_changes(changes, touched, self._id), starts))
         if changed := self.partitions_of(updates):
-            merged = overlay(self.read(changed), updates, self._id)
-            self.replace_partitions(self._in_ranges(merged, self._divided(merged, sorted(map(int, changed)))))
+            # Ranges are measured by their drawn ids, so only one that gets such an id can be seen to have grown.
+            grown = self.read(self.partitions_of(updates.filter(self._is_drawn())))
+            starts = self._divided(grown.select(self._id).union(updates.select(self._id)), starts)
+            self.replace_partitions(self._in_ranges(overlay(self.read(changed), updates, self._id), starts))
+
+    def _is_drawn(self) -> Column:
+        range_rows = int(Files(self.spark, self.path).settle("range_rows", lambda: RANGE_ROWS.of(self.spark)))
+        return F.xxhash64(self._id) % max(1, range_rows // SAMPLES_PER_RANGE) == 0
 
     def _divided(self, rows: DataFrame, starts: Sequence[int]) -> list[int]:
         """``starts``, and more within each range that has twice its due of ``rows``. A few ids per range are drawn."""
-        range_rows = int(Files(self.spark, self.path).settle("range_rows", lambda: RANGE_ROWS.of(self.spark)))
-        is_drawn = F.xxhash64(self._id) % max(1, range_rows // SAMPLES_PER_RANGE) == 0
-        drawn = sorted(rows.select(self._id).filter(is_drawn).distinct().toArrow()[0].to_pylist())
+        drawn = sorted(rows.select(self._id).filter(self._is_drawn()).distinct().toArrow()[0].to_pylist())
         by_range = (list(ids) for _, ids in groupby(drawn, lambda one: bisect_right(starts, one)))
         cuts = slice(SAMPLES_PER_RANGE, 1 - SAMPLES_PER_RANGE, SAMPLES_PER_RANGE)
         return sorted([*starts, *(one for ids in by_range for one in ids[cuts])])

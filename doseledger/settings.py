@@ -36,7 +36,7 @@ HOT_KEY_ROWS = Setting("spark.doseledger.hotKeyRows", 100_000)
 PUSHED_KEYS = Setting("spark.doseledger.pushedKeys", 20_000)
 
 # The least rows in an id range of a merged table. Ranges grow with the square root of a large table.
-RANGE_ROWS = Setting("spark.doseledger.rangeRows", 32_768)
+RANGE_ROWS = Setting("spark.doseledger.rangeRows", 12_000)
 
 # Spark's own setting, which is also the number of tasks that a hot key is spread over.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -8,6 +8,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
+from math import log
 
 from doseledger.llm.html_blocks import HEADINGS, Block, Element, Page
 
@@ -54,20 +55,23 @@ class PageFeatures:
     def alone(self) -> Iterator[Features]:
         """With all marks above the block. Those of an element with most of the page's text may be a wrapper's."""
         root, inherited = self._page.elements[0], {None: frozenset()}
+        # A block's group is the nearest element that it shares with another, however many wrappers lie between.
+        groups = {None: root}
         for element in self._page.elements:
+            groups[element] = element if element.blocks > 1 else groups[element.parent]
             marks = _named("in", self._marks[element])
             if 2 * element.length > root.length:
                 marks |= _named("wide", self._marks[element])
             inherited[element] = inherited[element.parent] | marks
         paragraphs = 0
         for block, wording in zip(self._page.blocks, self._wordings):
-            density = self._density("container", block.container)
+            density = self._density("container", block.container) + self._density("group", groups[block.holder])
             yield [*wording, *inherited[block.inner], *density, f"paragraphs_before={min(paragraphs, 4)}"]
             paragraphs += block.holder.tag == "p" and not block.link_length
 
     def around(self, odds: list[float]) -> Iterator[Features]:
-        """As they lie to the anchor, the block with the best ``odds`` alone. A wrapper round both has no say."""
-        anchor, certainty = odds.index(max(odds)), bisect((-7, -5, -3, -1, 1), max(odds))
+        """As they lie to the anchor, given their ``odds`` alone. A wrapper round both has no say."""
+        anchor, certainty = self._anchor(odds), bisect((-7, -5, -3, -1, 1), max(odds))
         blocks, home = self._page.blocks, self._page.blocks[anchor].container
         spine, in_article = self._spine(home)
         # A doubtful anchor may be just the best of a page without an article, so all the marks above it count.
@@ -94,9 +98,15 @@ class PageFeatures:
                 opening = self._wordings[top.first_block][0]
                 features += shape, f"{shape},{steps_up},{is_last}", f"{shape},{steps_up},{self._wordings[anchor][0]}"
                 features += f"opens,{opening},{side}", f"twin={is_twin},{place}"
+                features.append(f"branch={top.tag},{side},{sister and sister.tag}")
                 features += self._density("branch", top)
             yield features
 
+    def _anchor(self, odds: list[float]) -> int:
+        """The block with the greatest odds times length, since a scrap says little about where the article is."""
+        blocks = self._page.blocks
+        return max(range(len(blocks)), key=lambda number: odds[number] + log(len(blocks[number].text)))
+
     def _spine(self, home: Element) -> tuple[dict[Element, tuple], dict[Element, bool]]:
         """Per ancestor: the steps up to it that add text, the marks left on the way, and the child come from."""
         spine, steps, left, child, element = {}, 0, frozenset(), None, home
@@ -139,7 +149,8 @@ def _wordings(blocks: list[Block]) -> Iterator[Features]:
         features.append(f"page_blocks={min(len(blocks), 3)}")
         if len(text) <= SHORT_BLOCK:
             lowered = text.lower()
-            features += (name for name, pattern in WORDINGS.items() if pattern.search(lowered))
+            for name in (name for name, pattern in WORDINGS.items() if pattern.search(lowered)):
+                features += name, f"{name},{is_sentence}", f"{name},{kind}"
         if holder.tag in HEADINGS and _THREAD_HEADING.fullmatch(text):
             thread_end = block.container.first_block + block.container.blocks
         if number < thread_end:

@@ -4,7 +4,7 @@ Each block of text is a node. A classifier's log odds that it is content become
 or to the sink, and edges make it costly to part blocks that are adjacent or siblings. The minimum cut is the
 labelling that offends least against both, so a doubtful block follows its surroundings.
 
-The classifier looks twice. It first judges every block alone, to find the one that is most surely content.
+The classifier looks twice. It first judges every block alone, to find a long one that is surely content.
 It then judges each by how it lies to that anchor, which is what tells an article from comments that read like one.
 """
 

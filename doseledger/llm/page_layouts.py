@@ -43,8 +43,12 @@ LESSER_BLOCKS = [
     "<ul><li>{}</ul>",
     "<ul><li>{}<li>{}<li>{}</ul>",
     "<ol><li>{}<li>{}</ol>",
+    f"<ul>{'<li>{}' * 7}</ul>",
+    "<ul><li><p>{}</p><li><p>{}</p></ul>",
+    "<ol><li>{}<ul><li>{}<li>{}</ul><li>{}</ol>",
     "<dl><dt>{}<dd>{}</dl>",
     "<table><tr><th>{}<th>{}<tr><td>{}<td>{}</table>",
+    "<table><thead><tr><th>{}<th>{}</thead><tbody><tr><td>{}<td>{}<tr><td>{}<td>{}</table>",
 ]
 
 
@@ -81,6 +85,8 @@ class _Composer(Random):
         story = self._story() if self._has_story else ""
         if story and self._chance(0.08):
             return story
+        if story and self._chance(0.04):
+            return self._grid(story)
         above = self._some(0.4, self._masthead, self._menu, self._notice, self._advert)
         column = self._some(0.15, self._menu, self._advert) + story + self._some(0.3, self._teasers, self._thread)
         if story and self._chance(0.5):
@@ -93,6 +99,19 @@ class _Composer(Random):
         below = self._some(0.45, self._footer) + self._some(0.15, self._notice, self._form, self._menu)
         return self.choice(["", "<html><body>"]) + self._wrapped(above + self._wrapped(middle) + below)
 
+    def _grid(self, story: str) -> str:
+        """A table that lays out the whole page, with its cells named."""
+
+        def cell(kind: str, inner: str) -> str:
+            return self._element("td", self._marking(kind, 0, 1, 0)[1], inner)
+
+        rows = [
+            self._some(0.7, lambda: cell("masthead", self._phrase(1, 4))),
+            cell("menu", self._links()) + cell("story", story),
+            self._some(0.7, lambda: cell("footer", self._aside_text())),
+        ]
+        return f"<table><tr>{'<tr>'.join(rows)}</table>"
+
     def _story(self) -> str:
         head, body = self._some(0.7, self._head), self._body()
         if self._chance(0.25):
@@ -112,20 +131,32 @@ class _Composer(Random):
         return self._element(*self.choice([("header", ""), ("header", "entry-header"), ("div", "header")]), head)
 
     def _body(self) -> str:
-        style = self.choice(["flat"] * 6 + ["sections"] * 3 + ["lines", "boxes"])
+        style = self.choice(["flat"] * 6 + ["sections"] * 3 + ["lines", "boxes", "boxes"])
         count = self.choice([1, 1, 2, 2, 3, 5, 8])
         if style == "lines":
             return "".join(f"{self._story_text()}<br>" for _ in range(count))
         if style == "boxes":
-            name, inner = self.choice(["", self._word()]), self.choice(["{}", "<p>{}</p>"])
-            return "".join(self._element("div", name, inner.format(self._story_text())) for _ in range(count))
+            box = self._boxed(self.choice(["{}", "<p>{}</p>", "<p>{}</p>"]))
+            return "".join(box.format(self._story_text()) for _ in range(count))
         body = self._run(count) if style == "flat" or self._chance(0.7) else ""
-        for _ in range(self.randint(1, 3) if style == "sections" else 0):
+        return body + self._sections(2) if style == "sections" else body
+
+    def _sections(self, level: int) -> str:
+        sections = ""
+        for _ in range(self.randint(1, 3)):
             topic = "-".join(self.sample([self._word(), self.choice([self._word(), *TOPIC_WORDS])], 2))
-            heading = self._some(0.7, lambda: f"<h2>{self._kept(self._phrase(1, 5))}</h2>")
+            heading = self._some(0.7, lambda: self._element(f"h{level}", "", self._kept(self._phrase(1, 5))))
             tag = "div" if heading and self._chance(0.2) else "section"
-            body += self._element(tag, self.choice(["", topic, topic]), heading + self._run(self.randint(1, 3)))
-        return body
+            inner = heading + self._run(self.randint(1, 3))
+            inner += self._some(0.15 * (level == 2), lambda: self._sections(3))
+            sections += self._element(tag, self.choice(["", topic, topic]), inner)
+        return sections
+
+    def _boxed(self, inner: str) -> str:
+        """Page builders wrap a block in divisions that mean nothing."""
+        for _ in self._few():
+            inner = self._element("div", self.choice(["", self._word(), f"{self._word()} {self._word()}"]), inner)
+        return inner
 
     def _run(self, paragraphs: int) -> str:
         """Paragraphs with lesser blocks, and now and then boilerplate, in between."""
@@ -145,13 +176,22 @@ class _Composer(Random):
         text = self._story_text()
         first, space, rest = text.partition(" ")
         styled = [f"<b>{text}</b>", f"<span class={self.choice(TOPIC_WORDS)}>{first}</span>{space}{rest}"]
-        linked = [f"<a href=/>{first}</a> {rest}"] if len(rest) > 20 else []
+        linked = [f"<a href=/>{first}</a> {rest}", self._cross_linked(text)] if len(rest) > 20 else []
         return self._element("p", self._word() if self._chance(0.1) else "", self.choice([text] * 5 + styled + linked))
 
+    def _cross_linked(self, text: str) -> str:
+        """As in an encyclopaedia, up to half of a sentence is links."""
+        first, *middle, last = text.split(" ")
+        share = self.uniform(0.15, 0.6)
+        return " ".join([first, *(f"<a href=/>{word}</a>" if self._chance(share) else word for word in middle), last])
+
     def _lesser_block(self, links: bool = True) -> str:
         form = self.choice(LESSER_BLOCKS + [LINK_LINE] * 2 * links)
         end, longest = self.choice(["", "", "."]), self.choice([3, 6, 15])
-        return form.format(*(self._kept(self._phrase(2, longest) + end) for _ in range(form.count("{}"))))
+        if form.startswith(("<table", "<pre", "<figure")) and self._chance(0.3):
+            form = self._boxed(form)
+        write = self._prose if "<li>" in form and self._chance(0.3) else lambda: self._phrase(2, longest) + end
+        return form.format(*(self._kept(write()) for _ in range(form.count("{}"))))
 
     def _link_line(self) -> str:
         return LINK_LINE.format(self._phrase(2, self.choice([3, 6, 15])) + self.choice(["", "", "."]))
@@ -186,7 +226,7 @@ class _Composer(Random):
         return self._element(self.choice(["p", "p", "div"]), "", self.choice([text, text, f"<small>{text}</small>"]))
 
     def _footer(self) -> str:
-        plain = self._some(0.5, self._links, self._copyright)
+        plain = self._some(0.5, self._links, self._copyright) + self._some(0.15, self._notice)
         return self._part("footer", plain or self._aside_text(), unmarked=0.4 * bool(plain))
 
     def _teasers(self) -> str:
@@ -202,8 +242,13 @@ class _Composer(Random):
     def _thread(self) -> str:
         item, name = self.choice(["article", "div", "li"]), self.choice(["", "", "comment", self._word()])
         signed = self.choice(["", "", "<div>{}</div>", "<b>{}</b>", "<footer><a href=/>{}</a> 2020</footer>"])
-        posts = (f"{signed.format(self._phrase(1, 2))}<p>{self._prose()}</p>" for _ in self._few())
+        quoted = self._some(0.15, self._aside_block)
+        posts = (f"{signed.format(self._phrase(1, 2))}{quoted}<p>{self._prose()}</p>" for _ in self._few())
         items = "".join(posts if self._chance(0.3) else (self._element(item, name, post) for post in posts))
+        if items.startswith("<li"):
+            items = self._element(self.choice(["ol", "ul"]), "", items)
+        if items.startswith("<article") and self._is_marked and self._chance(0.3):
+            return f"<section>{items}</section>"
         title = self.choice(["", "", "2 comments", self._phrase(1, 1), self._phrase(1, 3)])
         heading = self._element(self.choice(["h2", "h3"]), "", title)
         return self._part("thread", heading + items, unmarked=0.4 * title.startswith("2"))
@@ -211,12 +256,17 @@ class _Composer(Random):
     def _links(self) -> str:
         links = [f"<a href=/>{self._phrase(1, 3)}</a>" for _ in range(self.randint(1, 5))]
         if self._chance(0.5):
-            return f"<ul><li>{'<li>'.join(links)}</ul>"
-        return self._element(self.choice(["p", "div"]), "", self.choice([" ", " | "]).join(links))
+            return self._element(self.choice(["ul", "ul", "ol"]), "", f"<li>{'<li>'.join(links)}")
+        return self._element(self.choice(["p", "div"]), "", self.choice([" ", " | ", "<br>"]).join(links))
 
     def _aside_text(self) -> str:
         text = self.choice([self._sentence(), self._prose(), self._phrase(2, 12)])
-        return self.choice([text, f"<p>{text}</p>"])
+        return self._aside_block() if self._chance(0.15) else self.choice([text, f"<p>{text}</p>"])
+
+    def _aside_block(self) -> str:
+        """Lists, tables and quotations stand outside stories too."""
+        form = self.choice(LESSER_BLOCKS)
+        return form.format(*(self._phrase(1, 10) for _ in range(form.count("{}"))))
 
     def _part(self, kind: str, inner: str, unmarked: float = 0) -> str:
         """A page without a story shows that plainly. Otherwise the classifier would learn to drop short articles."""
@@ -248,7 +298,9 @@ class _Composer(Random):
         return text
 
     def _prose(self) -> str:
-        return f"{self._phrase(self._wordiness // 2 + 2, 2 * self._wordiness)}."
+        """Now and then it has a word that would mark a dateline or a notice."""
+        misleading = " 2020" * self._chance(0.12) + " cookies" * self._chance(0.005)
+        return f"{self._phrase(self._wordiness // 2 + 2, 2 * self._wordiness)}{misleading}."
 
     def _sentence(self) -> str:
         return f"{self._phrase(5, 24)}."

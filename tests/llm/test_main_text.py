@@ -15,6 +15,7 @@ from doseledger.llm.min_cut import source_side
 from doseledger.llm.page_layouts import compose_page, composed_pages
 from doseledger.llm.queries import page_texts
 from tests.llm.corpus import sample_rows
+from tests.llm.site_pages import BODIES, FRAMES, site_page
 
 FIRST = "The river rose overnight, and by morning the lower meadows lay under a foot of brown water."
 SECOND = "Farmers had moved their animals in good time, so that nothing was lost but a few bales of hay."
@@ -100,6 +101,13 @@ def test_all_of_the_story_is_kept(insert, main_text):
     assert main_text(f"<article><p>{FIRST}{insert}<p>{SECOND}</article>") == f"{FIRST}\n{INSERTS[insert]}\n{SECOND}"
 
 
+@pytest.mark.parametrize("frame", FRAMES)
+@pytest.mark.parametrize("body", BODIES)
+def test_any_kind_of_article_is_found_on_any_kind_of_site(frame, body, main_text):
+    page, text = site_page(FRAMES[frame], BODIES[body])
+    assert main_text(page) == text
+
+
 def test_the_lead_in_an_articles_own_header_is_kept(main_text):
     page = f"<header>{NOISE}</header><article><header><h1>Flood</h1><p>{FIRST}</header><p>{SECOND}</article>"
     assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"

@@ -168,6 +168,25 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(docs, learn_from=~F.col("held_out")).drop("text")
 
 
+# All that ``document_scores`` takes from word counts. No word is empty, so the empty token stands for the end.
+WORD_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) FILTER (NOT held_out) AS c, sum(c) OVER () AS total, count_if(c > 0) OVER () AS vocabulary
+    FROM tokens
+    GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(*) FILTER (c > 0) AS n_known, total::BIGINT AS train_tokens,
+    sum(log10((c + 0.5) / (total + 0.5 * (vocabulary + 1)))) AS base_score
+FROM tokens JOIN counts USING (token)
+GROUP BY ALL
+"""
+
+
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding as sixteen bytes, what that loses of it and of its whole label, and a digest of the codebooks."""
     embedding = quantised("embedding", CODE_SCALE).alias("embedding")
@@ -180,3 +199,42 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_join(coded, labels, "label", "inner").select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+VECTOR_CODES_SQL = f"""
+WITH RECURSIVE vectors AS (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS number
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS (
+    SELECT vec_id, number, place * {CODE_PARTS} // len(embedding) AS part, place,
+        floor({CODE_SCALE} * embedding[place + 1]::DOUBLE)::BIGINT AS x
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM vectors)
+), codebooks AS (
+    SELECT 0 AS step, part, number AS entry, place, x AS centre FROM components WHERE number < {CODE_ENTRIES}
+    UNION ALL
+    SELECT step + 1, part, entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, centre)
+    FROM codebooks
+    LEFT JOIN (
+        SELECT vec_id, part, entry
+        FROM components JOIN codebooks USING (part, place)
+        GROUP BY vec_id, part, entry
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY sum((x - centre) * (x - centre)), entry) = 1
+    ) USING (part, entry)
+    LEFT JOIN components USING (vec_id, part, place)
+    WHERE step < {CODE_ROUNDS}
+    GROUP BY step, part, entry, place, centre
+), trained AS (
+    SELECT * FROM codebooks WHERE step = {CODE_ROUNDS}
+), nearest AS (
+    SELECT vec_id, part, entry, sum((x - centre) * (x - centre)) AS distance
+    FROM components JOIN trained USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+    (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(centre::VARCHAR, ',' ORDER BY part, entry, place)) FROM trained) AS codebooks_sha256
+FROM nearest JOIN vectors USING (vec_id)
+GROUP BY vec_id, label
+"""

@@ -1,6 +1,7 @@
 """Small corpora. All texts here are made up for the tests."""
 
 import random
+import zlib
 from collections.abc import Iterable
 
 import duckdb
@@ -48,6 +49,7 @@ def sample_rows(folder: str, table: str = "documents") -> list[dict]:
 
 def sql_rows(folder: str, table: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return sorted(connection.sql(sql).fetchall())
 

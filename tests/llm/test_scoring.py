@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from doseledger.llm import context_trees, key_weights, scoring
 from doseledger.llm.context_trees import code_lengths, log_estimate
-from doseledger.llm.queries import document_scores
+from doseledger.llm.queries import WORD_SCORES_SQL, document_scores
 from doseledger.llm.scoring import score_documents
 from doseledger.sources.workspace import stored
-from tests.llm.corpus import ODD_TEXTS, frame, long_text, prose, sample_rows
+from tests.llm.corpus import ODD_TEXTS, frame, long_text, prose, sample_rows, sql_rows
 
 END = b"\xff"
 
@@ -143,3 +143,5 @@ def test_the_query_scores_held_out_documents_well_below_their_size(spark, sample
     training = [texts[row.doc_id] for row in rows if not row.held_out]
     assert word_columns(rows) == list(word_scores(training, [texts[row.doc_id] for row in rows]))
     assert mean(row.bits_per_byte for row in rows if row.held_out) < 2.6
+    stated = sql_rows(sample_dir, "documents", WORD_SCORES_SQL)
+    assert [row[:6] for row in rows] == [(*counts, pytest.approx(base_score)) for *counts, base_score in stated]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from doseledger.llm.arrays import ranges
 from doseledger.llm.cover_trees import build_tree
-from doseledger.llm.queries import vector_codes
+from doseledger.llm.queries import VECTOR_CODES_SQL, vector_codes
 from doseledger.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
-from tests.llm.corpus import sample_rows, sorted_rows
+from tests.llm.corpus import sample_rows, sorted_rows, sql_rows
 
 
 def nearest(points, centres):
@@ -109,3 +109,7 @@ def test_the_query_on_odd_and_empty_tables(large_spark, tmp_path):
 def test_the_query_matches_plain_lloyd(spark, larger_sample_dir):
     rows = [tuple(row.values()) for row in sample_rows(larger_sample_dir, "embeddings")]
     assert sorted_rows(vector_codes(spark, larger_sample_dir)) == expected_codes(rows)
+
+
+def test_the_query_matches_its_sql(spark, sample_dir):
+    assert sorted_rows(vector_codes(spark, sample_dir)) == sql_rows(sample_dir, "embeddings", VECTOR_CODES_SQL)

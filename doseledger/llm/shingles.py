@@ -3,12 +3,16 @@
 Nearly every shingle occurs once, so counting them as rows would cost far more than their eight bytes each.
 Instead a chunk of documents sends each counting task one packed parcel, which names every shingle once however
 many of the chunk's documents hold it, and hears back only about those that are shared.
+
+Chunks and counting tasks both grow in number with the corpus, so parcels would shrink to single shingles. A large
+corpus therefore sends them by way of relays. Each merges what a team of chunks has for a region of counting tasks,
+and stands in for those chunks. No task then deals with more than about the square root of all the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +38,26 @@ from doseledger.sources.workspace import Store
 # Bytes of text per counting task, which is about a million shingles.
 BUCKET_BYTES = 6 << 20
 
+# A chunk sends straight to at most this many counting tasks, which leaves about twenty shingles in a parcel.
+DIRECT_BUCKETS = 32_768
+
 # The records in a parcel. A tally's ``holder`` is the row of the chunk that has the shingle, or minus the number
 # of rows if there are several. Those rows are then listed as postings, which go straight to the chunk's own address.
-DOCUMENT, POSTING, TALLY, ANSWER = range(4)
+# A relay's records are the same, except that a holder is a chunk's number followed by that chunk's own holder.
+DOCUMENT, POSTING, TALLY, ANSWER, RELAY_POSTING, RELAY_TALLY, RELAY_ANSWER = range(7)
 RECORDS = {
     DOCUMENT: np.dtype([("id", "<i8"), ("has_id", "?"), ("size", "<i8")]),
     POSTING: np.dtype([("shingle", "<u8"), ("holder", "<i2")]),
     TALLY: np.dtype([("shingle", "<u8"), ("holder", "<i2")]),
     ANSWER: np.dtype([("shingle", "<u8"), ("holder", "<i2"), ("documents", "<f4")]),
+    RELAY_POSTING: np.dtype([("shingle", "<u8"), ("holder", "<i8")]),
+    RELAY_TALLY: np.dtype([("shingle", "<u8"), ("holder", "<i8")]),
+    RELAY_ANSWER: np.dtype([("shingle", "<u8"), ("holder", "<i8"), ("documents", "<f4")]),
 }
 
+# The bits for a holder within its chunk and for a chunk within its partition. A long has 24 left for the partition.
+_HOLDER_BITS, _CHUNK_BITS = 16, 23
+
 _PARCEL_COLUMNS = "bucket long, chunk long, kind long, records binary"
 _SET_COLUMNS = "id long, size long, shared array<long>, digest binary, commonness double"
 
@@ -59,8 +73,10 @@ def shingle_sets(texts: DataFrame, words: int, least_shared: Fraction, store: St
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     # A task that is run again must form the same chunks, in whatever order its rows arrive.
     ordered = texts.select("id", readable("text").alias("text")).sortWithinPartitions("id", "text")
-    sent = ordered.mapInArrow(lean_task(partial(_send, words, ceil(total_bytes / BUCKET_BYTES))), _PARCEL_COLUMNS)
-    answered = store(sent.groupBy("bucket").applyInArrow(lean_group(_answer), _PARCEL_COLUMNS))
+    buckets = ceil(total_bytes / BUCKET_BYTES)
+    regions = buckets if buckets <= DIRECT_BUCKETS else isqrt(buckets)
+    sent = ordered.mapInArrow(lean_task(partial(_send, words, regions)), _PARCEL_COLUMNS)
+    answered = store(_deliver(sent, "bucket", _answer)) if regions == buckets else _relay(sent, regions, buckets, store)
     assemble = lean_group(partial(_assemble, least_shared=least_shared))
     return store(answered.groupBy("chunk").applyInArrow(assemble, _SET_COLUMNS))
 
@@ -90,15 +106,26 @@ def hash_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], holders[distinct]
 
 
+def _deliver(parcels: DataFrame, address: str, handle: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return parcels.groupBy(address).applyInArrow(lean_group(handle), _PARCEL_COLUMNS)
+
+
+def _relay(sent: DataFrame, regions: int, buckets: int, store: Store) -> DataFrame:
+    """Have tallies that are addressed to regions answered by their buckets. A relay gets as much as a bucket does."""
+    team = F.pmod(F.xxhash64("chunk"), F.lit(ceil(buckets / regions)))
+    relay = F.col("bucket") + F.when(F.col("kind") == TALLY, team * regions).otherwise(0)
+    forwarded = _deliver(sent.withColumn("bucket", relay), "bucket", partial(_forward, buckets=buckets))
+    answered, is_for_relay = store(_deliver(forwarded, "bucket", _answer)), F.col("kind") >= RELAY_POSTING
+    return _deliver(answered.filter(is_for_relay), "chunk", _hand_back).union(answered.filter(~is_for_relay))
+
+
 def _send(words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks = (batch[part] for batch in batches for part in bounded_slices(batch["text"]))
-    for chunk, docs in enumerate(chunks, TaskContext.get().partitionId() << 32):
+    for chunk, docs in enumerate(chunks, TaskContext.get().partitionId() << _CHUNK_BITS):
         shingles, holders = hash_shingles(docs["text"], words)
         starts, counts = equal_runs(shingles)
         tallies = _records(TALLY, shingles[starts], np.where(counts == 1, holders[starts], -counts))
-        bucket = ((tallies["shingle"] >> 32) * buckets >> 32).astype(np.int64)
-        firsts, sizes = equal_runs(bucket)
-        yield _parcels(TALLY, tallies, sizes, bucket[firsts], chunk)
+        yield _by_bucket(TALLY, tallies, buckets, chunk)
 
         has_company = np.repeat(counts > 1, counts)
         postings = _records(POSTING, shingles[has_company], holders[has_company])
@@ -108,28 +135,63 @@ def _send(words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield _parcels(kind, records, [len(records)], -1 - chunk, chunk)
 
 
+def _forward(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Tally a team's tallies, so that a shingle which every chunk has reaches its bucket once per team."""
+    relay = parcels["bucket"][0].as_py()
+    if relay < 0:
+        return parcels
+    data, offsets = flat_bytes(parcels["records"].combine_chunks())
+    received = data.view(RECORDS[TALLY])
+    chunks = np.repeat(parcels["chunk"].to_numpy(), np.diff(offsets) // received.itemsize)
+    order = np.argsort(received["shingle"])
+    shingles, in_chunk = received["shingle"][order], received["holder"][order]
+    holders = chunks[order] << _HOLDER_BITS | in_chunk.view(np.uint16)
+
+    starts, sizes = equal_runs(shingles)
+    counts = np.add.reduceat(np.maximum(-in_chunk, 1), starts, dtype=np.int64)
+    tallies = _records(RELAY_TALLY, shingles[starts], np.where(counts == 1, holders[starts], -counts))
+    has_company = np.repeat(counts > 1, sizes)
+    postings = _records(RELAY_POSTING, shingles[has_company], holders[has_company])
+    kept = _parcels(RELAY_POSTING, postings, [len(postings)], -1 - relay, relay)
+    return pa.Table.from_batches([_by_bucket(RELAY_TALLY, tallies, buckets, relay), kept])
+
+
 def _answer(parcels: pa.Table) -> pa.Table:
-    bucket = parcels["bucket"][0].as_py()
+    bucket, kind = parcels["bucket"][0].as_py(), parcels["kind"][0].as_py()
     if bucket < 0:
         return parcels
     data, offsets = flat_bytes(parcels["records"].combine_chunks())
-    tallies = data.view(RECORDS[TALLY])
+    tallies, reply = data.view(RECORDS[kind]), ANSWER if kind == TALLY else RELAY_ANSWER
     _, shingle = np.unique(tallies["shingle"], return_inverse=True)
     documents = np.bincount(shingle, np.maximum(-tallies["holder"], 1))[shingle]
     shared = np.flatnonzero(documents > 1)
-    answers = _records(ANSWER, tallies["shingle"][shared], tallies["holder"][shared], documents[shared])
+    answers = _records(reply, tallies["shingle"][shared], tallies["holder"][shared], documents[shared])
     sizes = np.diff(np.searchsorted(shared, offsets // tallies.itemsize))
-    return pa.table(_parcels(ANSWER, answers, sizes[sizes > 0], bucket, parcels["chunk"].to_numpy()[sizes > 0]))
+    return pa.table(_parcels(reply, answers, sizes[sizes > 0], bucket, parcels["chunk"].to_numpy()[sizes > 0]))
 
 
-def _assemble(parcels: pa.Table, least_shared: Fraction) -> pa.Table:
-    docs, postings, answers = (_unpack(parcels, kind) for kind in (DOCUMENT, POSTING, ANSWER))
+def _hand_back(parcels: pa.Table) -> pa.Table:
+    """Turn the answers to a relay into those that its chunks would have had from the buckets."""
+    held = _per_holder(parcels, RELAY_POSTING, RELAY_ANSWER)
+    held = held[np.argsort(held["holder"])]
+    chunks = held["holder"] >> _HOLDER_BITS
+    firsts, sizes = equal_runs(chunks)
+    answers = _records(ANSWER, held["shingle"], held["holder"].astype(np.int16), held["documents"])
+    return pa.table(_parcels(ANSWER, answers, sizes, parcels["chunk"][0].as_py(), chunks[firsts]))
+
+
+def _per_holder(parcels: pa.Table, posting_kind: int, answer_kind: int) -> np.ndarray:
+    """The answers, with each that is meant for several holders repeated for every one of them."""
+    postings, answers = _unpack(parcels, posting_kind), _unpack(parcels, answer_kind)
     for_several = answers[answers["holder"] < 0]
     for_several = for_several[np.argsort(for_several["shingle"])]
     documents = for_several["documents"][np.searchsorted(for_several["shingle"], postings["shingle"])]
-    listed = _records(ANSWER, postings["shingle"], postings["holder"], documents)
-    held = np.concatenate((answers[answers["holder"] >= 0], listed))
+    listed = _records(answer_kind, postings["shingle"], postings["holder"], documents)
+    return np.concatenate((answers[answers["holder"] >= 0], listed))
 
+
+def _assemble(parcels: pa.Table, least_shared: Fraction) -> pa.Table:
+    docs, held = _unpack(parcels, DOCUMENT), _per_holder(parcels, POSTING, ANSWER)
     counts, sizes = np.bincount(held["holder"], minlength=len(docs)), docs["size"].copy()
     may_link = docs["has_id"] & (counts > 0) & (counts * least_shared.denominator >= sizes * least_shared.numerator)
     held = held[may_link[held["holder"]]]
@@ -157,6 +219,13 @@ def _records(kind: int, *columns: np.ndarray | pa.Array) -> np.ndarray:
     return records
 
 
+def _by_bucket(kind: int, tallies: np.ndarray, buckets: int, sender: int) -> pa.RecordBatch:
+    """Cut sorted tallies into parcels. Buckets are equal ranges of hashes, so a region is a run of them."""
+    bucket = ((tallies["shingle"] >> 32) * buckets >> 32).astype(np.int64)
+    firsts, sizes = equal_runs(bucket)
+    return _parcels(kind, tallies, sizes, bucket[firsts], sender)
+
+
 def _parcels(
     kind: int, records: np.ndarray, sizes: np.ndarray | list[int], bucket: np.ndarray | int, chunk: np.ndarray | int
 ) -> pa.RecordBatch:

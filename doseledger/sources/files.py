@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,8 @@ class Files:
     """Lists, creates and reads small files within one folder. It never overwrites or deletes."""
 
     def __init__(self, spark: SparkSession, folder: Folder):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._new_path = self._java_class("org.apache.hadoop.fs.Path")
         self._folder = self._new_path(os.fspath(folder))
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,8 +27,12 @@ class Files:
         return self._system.exists(self._new_path(self._folder, name))
 
     def matching(self, pattern: str) -> list[str]:
+        """The paths leave the JVM as one string, so a long list takes no more calls than a short one."""
         found = self._system.globStatus(self._new_path(self._folder, pattern))
-        return [status.getPath().toString() for status in found or ()]
+        if not found:
+            return []
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def create(self, name: str, text: str = "") -> None:
         stream = self._system.create(self._new_path(self._folder, name), False)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.operators.changes import never_changed, overlay, unapplied_changes
-from doseledger.settings import RANGE_ROWS
+from doseledger.settings import FOLD_PERCENT, RANGE_ROWS
 from doseledger.sources.files import Files
 from doseledger.sources.store import StoredTable
 from doseledger.sources.workspace import checkpointed
@@ -42,19 +42,39 @@ class RangedTable(StoredTable):
         self.replace(self._in_ranges(never_changed(rows.distinct()), self._divided(rows, [_LEAST_ID])))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply, in one step, the changes that are newer than their rows. Other ranges are not even read."""
+        """Apply, in one step, the changes that are newer than their rows. Other ranges are not even read.
+
+        With the ``foldPercent`` setting, the changed rows are stored beside their ranges, and a range is copied
+        only once enough of them wait there. Readers see them at once, at the price of a join.
+        """
         starts = sorted({_LEAST_ID, *map(int, self.partitions())})
         touched = self.read(self.partitions_of(self._in_ranges(changes, starts)))
         updates = checkpointed(self._in_ranges(unapplied_changes(changes, touched, self._id), starts))
-        if changed := self.partitions_of(updates):
+        changed, percent = self.partitions_of(updates), FOLD_PERCENT.of(self.spark)
+        if changed and percent:
+            self.upsert(updates)
+            if due := self._due(changed, percent):
+                rows = self.read(due)
+                self.replace_partitions(self._in_ranges(rows, self._divided(rows, starts)))
+        elif changed:
             # Ranges are measured by their drawn ids, so only one that gets such an id can be seen to have grown.
             grown = self.read(self.partitions_of(updates.filter(self._is_drawn())))
             starts = self._divided(grown.select(self._id).union(updates.select(self._id)), starts)
             self.replace_partitions(self._in_ranges(overlay(self.read(changed), updates, self._id), starts))
 
+    def _due(self, changed: set[str], percent: int) -> set[str]:
+        """The changed ranges that are worth copying. What waits lies in all of a range's folders but the first."""
+        folders = [folder for name, places in self.partitions().items() if name in changed for folder in places[1:]]
+        if not folders:
+            return changed
+        waiting = self.spark.read.load(folders, "parquet", f"{_RANGE} long", basePath=self.path).groupBy(_RANGE).count()
+        return self.partitions_of(waiting.filter(F.col("count") * 100 >= percent * self._range_rows()))
+
+    def _range_rows(self) -> int:
+        return int(Files(self.spark, self.path).settle("range_rows", lambda: RANGE_ROWS.of(self.spark)))
+
     def _is_drawn(self) -> Column:
-        range_rows = int(Files(self.spark, self.path).settle("range_rows", lambda: RANGE_ROWS.of(self.spark)))
-        return F.xxhash64(self._id) % max(1, range_rows // SAMPLES_PER_RANGE) == 0
+        return F.xxhash64(self._id) % max(1, self._range_rows() // SAMPLES_PER_RANGE) == 0
 
     def _divided(self, rows: DataFrame, starts: Sequence[int]) -> list[int]:
         """``starts``, and more within each range that has twice its due of ``rows``. A few ids per range are drawn."""

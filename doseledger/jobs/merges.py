@@ -25,7 +25,8 @@ def observation_merge(spark: SparkSession, source: Source, output_dir: Folder |
     changes are repeated, ordered or divided between runs.
 
     Every report reads this table, so changes are folded in as they are applied and a read is a plain scan. The
-    table lies in ranges of ids, and only those that new changes fall into are read and written again.
+    table lies in ranges of ids, and only those that new changes fall into are read and written again. Where
+    changes are scattered over all ranges, the setting ``foldPercent`` lets them gather before a range is copied.
     """
     snapshot, folder = Snapshot(spark, source), output_folder(spark, output_dir)
     changes = snapshot.table("observation_changes")

@@ -38,6 +38,9 @@ PUSHED_KEYS = Setting("spark.doseledger.pushedKeys", 20_000)
 # The least rows in an id range of a merged table. Ranges grow with the square root of a large table.
 RANGE_ROWS = Setting("spark.doseledger.rangeRows", 12_000)
 
+# A range of a merged table is copied once the changes that wait beside it reach this percentage of a range's rows.
+FOLD_PERCENT = Setting("spark.doseledger.foldPercent", 0)
+
 # Spark's own setting, which is also the number of tasks that a hot key is spread over.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 

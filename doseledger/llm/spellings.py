@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.llm.runtime import readable
-from doseledger.operators.joins import hashed_join, union_all
+from doseledger.operators.joins import hashed_join, never_broadcast, union_all
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.sources.workspace import Store, interim_tables, stored
 
@@ -66,7 +66,7 @@ def group_spellings(
         form_n = -F.col("commonest.minus_n")
         has_form = form_n >= F.col("n") * ratio
         forms = store(
-            vocabulary.join(neighbours, "word", "left").select(
+            vocabulary.join(never_broadcast(neighbours), "word", "left").select(
                 "word",
                 F.when(has_form, F.col("commonest.other")).alias("form"),
                 "n",
@@ -74,7 +74,8 @@ def group_spellings(
                 F.when(has_form, form_n).alias("form_n"),
             )
         )
-        rooted = forms.join(_roots(forms, store), "word", "left").withColumn("root", F.coalesce("root", "word"))
+        roots = never_broadcast(_roots(forms, store))
+        rooted = forms.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
         return stored(rooted.select("word", "form", "root", "n", "n_near", "form_n"))
 
 
@@ -131,7 +132,7 @@ def _mark_crowded(signatures: DataFrame) -> DataFrame:
     grams = F.count_if(~F.col("is_chunk")).alias("grams")
     sizes = rows.groupBy("bucket").agg(F.bool_or("is_chunk").alias("has_chunk"), grams)
     useful = sizes.filter(F.col("has_chunk") & (F.col("grams") > 1)).select("bucket", "grams")
-    counted = salted_join(rows, useful, ["bucket"], "inner", hot_key_test(rows, ["bucket"]))
+    counted = salted_join(rows, never_broadcast(useful), ["bucket"], "inner", hot_key_test(rows, ["bucket"]))
     is_crowded = (F.col("span") > 1) & ((F.col("grams") > BUCKET_GRAMS) | (F.col("span") > VERIFIED_LETTERS))
     return counted.select(*signatures.columns, is_crowded.alias("is_crowded"))
 
@@ -140,7 +141,8 @@ def _verified_pairs(signatures: DataFrame) -> DataFrame:
     """Words that share all but their rests are as far apart as those. A pair may be found more than once."""
     chunks = signatures.filter("is_chunk").select(*_BUCKET, "rest", "n")
     grams = signatures.filter(~F.col("is_chunk")).select(*_BUCKET, "rest", "n").toDF(*_BUCKET, "other_rest", "other_n")
-    candidates = hashed_join(chunks, grams.withColumn("is_shorter", F.length("other_rest") < F.col("span")), _BUCKET)
+    grams = grams.withColumn("is_shorter", F.length("other_rest") < F.col("span"))
+    candidates = hashed_join(chunks, never_broadcast(grams), _BUCKET)
     # Words of one length meet both ways round.
     is_first_meeting = F.col("is_shorter") | (F.col("rest") < F.col("other_rest"))
     before, after = F.left("shared", "start"), F.substr("shared", F.col("start") + 1)
@@ -154,7 +156,7 @@ def _roots(forms: DataFrame, store: Store) -> DataFrame:
     roots = forms.filter(F.isnotnull("form")).select("word", F.col("form").alias("root"), F.lit(True).alias("moved"))
     while not roots.filter("moved").isEmpty():
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        joined = salted_join(roots, onward, ["root"], "left", hot_key_test(roots, ["root"]))
+        joined = salted_join(roots, never_broadcast(onward), ["root"], "left", hot_key_test(roots, ["root"]))
         moved = F.isnotnull("further").alias("moved")
         roots = store(joined.select("word", F.coalesce("further", "root").alias("root"), moved))
     return roots.drop("moved")

@@ -35,6 +35,15 @@ def colocated_join(
     return rows.join(renamed, conditions, how).drop("_outer_key", *inner_keys.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides.
+
+    Spark judges a table by its compressed files, and ignores the rows that ``explode`` adds. Left to itself, it
+    takes millions of short rows for a small table and gathers them in one process.
+    """
+    return rows.hint("merge")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), tables)
 

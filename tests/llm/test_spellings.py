@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from doseledger.llm import spellings
 from doseledger.llm.spellings import group_spellings, word_occurrences
 from tests.llm.corpus import frame, sorted_rows
+from tests.sessions import recording_plans
 
 
 def brute_force(counts, min_length=5, min_count=3):
@@ -50,6 +51,14 @@ def test_chains_ties_and_thresholds(spark):
     assert ("plank", None, "plank", 5, 3, None) in rows and ("lonely", None, "lonely", 3, 0, None) in rows
 
 
+def test_no_table_that_grows_with_the_vocabulary_is_broadcast(spark):
+    counts = {"stone": 12, "store": 6, "stare": 3}
+    with recording_plans(spark) as plans:
+        found = group_spellings(occurrences(spark, counts))
+    assert sorted_rows(found) == brute_force(counts)
+    assert any("Join" in plan for plan in plans) and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_very_long_words_and_nulls(spark):
     word = "ab" * 2000
     typo, other = word[:1234] + word[1235:], f"x{word[1:-1]}x"

@@ -69,3 +69,19 @@ def measuring(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             work.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+@contextmanager
+def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """List the physical plans of the queries that have run by the time the block is left."""
+    context, plans, description = spark.sparkContext, [], uuid4().hex
+    context.setJobDescription(description)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+    for query in map(queries.apply, range(queries.size())):
+        if query.description() == description:
+            plans.append(query.physicalPlanDescription())

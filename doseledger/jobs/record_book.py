@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.operators.changes import never_changed, unapplied_changes
-from doseledger.operators.joins import hashed_join, union_all
+from doseledger.operators.joins import hashed_join, never_broadcast, union_all
 from doseledger.operators.lookups import lookup_join
 from doseledger.plans.snapshot import DAY_KEY, Snapshot, as_records
 from doseledger.sources.files import Files
@@ -72,12 +72,14 @@ class RecordBook:
         counting = hashed_join(as_records(changes), self._codes, "code", "semi")
         applied = stored.select("observation_id", *PLACE, "last_change_id")
         new_states = counting.select("observation_id", F.col("change_id").alias("last_change_id"), *DAY_KEY).distinct()
+        new_states = new_states.withColumn("count", F.lit(1).cast("long"))
         updates = checkpointed(
             unapplied_changes(changes.select("observation_id", *PLACE, "change_id"), applied, "observation_id")
-            .join(new_states.withColumn("count", F.lit(1).cast("long")), ["observation_id", "last_change_id"], "left")
+            .join(never_broadcast(new_states), ["observation_id", "last_change_id"], "left")
             .select(stored.columns)
         )
-        undone = checkpointed(stored.join(updates, "observation_id", "semi").withColumn("count", -F.col("count")))
+        replaced = stored.join(never_broadcast(updates), "observation_id", "semi")
+        undone = checkpointed(replaced.withColumn("count", -F.col("count")))
         differences = self._in_buckets(_add_up(undone.unionByName(updates)), "patient_id")
         self._days.append(differences, label=f"update{self._updates_made()}")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doseledger.operators.joins import never_broadcast
 from doseledger.operators.lookups import lookup_join
 
 
@@ -25,7 +26,7 @@ def unapplied_changes(changes: DataFrame, stored: DataFrame, key: str) -> DataFr
     newest = newest_changes(changes, key).withColumnRenamed("change_id", "last_change_id")
     applied = stored.filter(F.isnotnull("last_change_id")).select(key, "last_change_id").toDF("key", "applied_id")
     is_outdated = (F.col(key) == F.col("key")) & (F.col("last_change_id") <= F.col("applied_id"))
-    return newest.join(applied, is_outdated, "anti").select(stored.columns)
+    return newest.join(never_broadcast(applied), is_outdated, "anti").select(stored.columns)
 
 
 def overlay(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.operators.joins import hashed_join
+from doseledger.operators.joins import hashed_join, never_broadcast
 from doseledger.operators.skew import hot_key_test, salted_join
 from doseledger.settings import BROADCAST_ROWS
 from doseledger.sources.workspace import checkpointed
@@ -48,7 +48,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     """
     if fits_broadcast(lookup):
         return hashed_join(rows, F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, [key], how, hot_key_test(rows, [key]))
+    return salted_join(rows, never_broadcast(lookup), [key], how, hot_key_test(rows, [key]))
 
 
 def flag_possible_matches(rows: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:

@@ -16,7 +16,7 @@ from doseledger.functions.status import (
     status_columns,
     vaccination_status,
 )
-from doseledger.operators.joins import hashed_join
+from doseledger.operators.joins import hashed_join, never_broadcast
 from doseledger.plans.schedule import position_for
 from doseledger.plans.series.events import SERIES_KEY, event_days, series_records
 from doseledger.plans.series.ledger import rule_grid, series_grid, series_lockouts
@@ -88,7 +88,7 @@ def series_report(snapshot: Snapshot, days: DataFrame | None = None) -> DataFram
     if days is None:
         events = event_days(snapshot, also_by=["code_no"])
     else:
-        of_cohort = days.withColumnRenamed("count", "records").join(snapshot.cohort, "patient_id")
+        of_cohort = days.withColumnRenamed("count", "records").join(never_broadcast(snapshot.cohort), "patient_id")
         events = hashed_join(of_cohort, snapshot.schedule.series_index().drop("vaccine_name"), "code")
     off_schedule = F.bool_or(is_administration() & (is_early() | is_late())).alias("off_schedule")
     counted_once = F.when(F.col("dose_position") == position_for("first_rank"), F.col("records"))

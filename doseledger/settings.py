@@ -32,6 +32,9 @@ BROADCAST_ROWS = Setting("spark.doseledger.broadcastRows", 250_000)
 # A key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.doseledger.hotKeyRows", 100_000)
 
+# Steps that hold their rows in memory get a task for about this many of them, however large the table is.
+TASK_ROWS = Setting("spark.doseledger.taskRows", 500_000)
+
 # Up to this many keys of an update are handed to the Parquet reader. A larger update scans and joins instead.
 PUSHED_KEYS = Setting("spark.doseledger.pushedKeys", 20_000)
 

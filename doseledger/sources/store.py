@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doseledger.operators.joins import never_broadcast
+from doseledger.operators.tasks import tasks_for
+from doseledger.settings import BROADCAST_ROWS
 from doseledger.sources.files import Files, Folder
 
 log = logging.getLogger(__name__)
@@ -170,8 +173,7 @@ class StoredTable:
 
         rows, parts = scan(kinds), [folder for folder, kind in kinds.items() if kind == PART]
         if key and parts:
-            newest = scan(parts).groupBy(key).agg(F.max("version").alias("_newest"))
-            rows = rows.join(newest, key, "left")
+            rows = _with_newest_version(rows, scan(parts), key, is_narrowed=where is not None)
             rows = rows.filter((F.col("version") >= F.zeroifnull("_newest")) & F.isnull("_dropped"))
         return rows.select(schema.names)
 
@@ -233,5 +235,25 @@ class StoredTable:
         log.info("Stored %s (%s)", self._folder(version), version.kind)
 
 
+def _with_newest_version(rows: DataFrame, parts: DataFrame, key: list[str], is_narrowed: bool) -> DataFrame:
+    """Add the ``_newest`` version among ``parts`` that holds each row's key.
+
+    Parts can hold nearly every key of a table in a few megabytes, so their rows are counted before a broadcast.
+    For Parquet that reads only the footers. Where both sides are narrowed to some keys, a shuffle is cheap anyway.
+    """
+
+    def newest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(key).agg(F.max("version").alias("_newest"))
+
+    if is_narrowed:
+        return rows.join(never_broadcast(newest(parts)), key, "left")
+    count = parts.count()
+    if count <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(newest(parts)), key, "left")
+    # A task holds only its share of the keys. The table's far wider rows stream past them unsorted.
+    tasks = tasks_for(rows.sparkSession, count)
+    return rows.repartition(tasks, *key).join(newest(parts.repartition(tasks, *key)).hint("shuffle_hash"), key, "left")
+
+
 def _redoes(earlier: Version, later: Version) -> bool:
     return earlier.kind == later.kind == PART and earlier.label == later.label != ""

@@ -47,8 +47,9 @@ def status_report_incremental(
         touched = checkpointed(by_records.union(pending_patients.select("patient_id").dropna()).distinct())
         new_patients = newest_changes(patient_changes, "patient_id").join(touched, "patient_id", "semi")
         register = overlay(book.register_of(touched), checkpointed(new_patients), "patient_id")
-        statuses = dose_statuses(snapshot.replacing(patient_identifiable=register), book.days_of(touched))
-        report.upsert(counted_report_rows(statuses), dropped_keys=touched)
+        narrowed = snapshot.replacing(patient_identifiable=register)
+        days, narrowed.record_count = book.sized_days_of(touched)
+        report.upsert(counted_report_rows(dose_statuses(narrowed, days)), dropped_keys=touched)
 
     if not (pending_records.isEmpty() and pending_patients.isEmpty()):
         book.apply(pending_records, update_report)

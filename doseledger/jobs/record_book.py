@@ -58,6 +58,11 @@ class RecordBook:
         """The ``count`` of vaccine records per patient, code and day; of all patients unless some are given."""
         return _add_up(self._days.read() if patients is None else self._rows_of(self._days, patients))
 
+    def sized_days_of(self, patients: DataFrame) -> tuple[DataFrame, int]:
+        """``days_of`` some patients, and the number of stored rows that they are added up from."""
+        stored = self._rows_of(self._days, patients)
+        return _add_up(stored), stored.count()
+
     def register_of(self, patients: DataFrame) -> DataFrame:
         return self._rows_of(self._register, patients)
 

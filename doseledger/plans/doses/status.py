@@ -72,7 +72,7 @@ def dose_statuses(snapshot: Snapshot, days: DataFrame | None = None) -> DataFram
     The observations are read once, or not at all if their counts per ``DAY_KEY`` are given as ``days``. The list
     of reached doses is never shuffled.
     """
-    births = registration_counts(snapshot, "date_of_birth", "age_days").repartition("patient_id")
+    births = registration_counts(snapshot, "date_of_birth", "age_days")
     summaries = summarise_doses(
         counted_events(snapshot, births, days=days),
         F.sum(F.when(is_administration(), F.col("events"))).alias("administrations"),

@@ -66,8 +66,9 @@ def vaccine_exemptions(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 
 def registration_counts(snapshot: Snapshot, *also_by: str) -> DataFrame:
-    """The number of ``registrations`` per patient, or per patient and the ``also_by`` columns."""
-    return snapshot.registrations().groupBy("patient_id", *also_by).agg(F.count("*").alias("registrations"))
+    """The number of ``registrations`` per patient, or per patient and the ``also_by`` columns, gathered by patient."""
+    counts = snapshot.registrations().groupBy("patient_id", *also_by).agg(F.count("*").alias("registrations"))
+    return snapshot.by_patient(counts)
 
 
 def counted_events(
@@ -83,7 +84,7 @@ def counted_events(
     if days is None:
         days = snapshot.coded_records(index).groupBy(DAY_KEY).count()
     register = registrations.withColumnRenamed("patient_id", "registered_id")
-    registered = days.repartition("patient_id").join(register, F.col("patient_id") == F.col("registered_id"))
+    registered = snapshot.by_patient(days).join(register, F.col("patient_id") == F.col("registered_id"))
     return hashed_join(registered, index, "code").withColumn("events", F.col("count") * F.col("registrations"))
 
 

@@ -16,6 +16,7 @@ from doseledger.operators.lookups import fits_broadcast
 from doseledger.operators.ordering import first_row
 from doseledger.operators.ranges import Bands, range_join
 from doseledger.operators.skew import hot_values, salted_join
+from doseledger.operators.tasks import tasks_for
 from doseledger.plans.schedule import Schedule, group_into_series
 from doseledger.settings import AGE_LIMIT_DAYS, DEFAULT_AS_OF
 from doseledger.sources.bucketed import BUCKETED_TABLES, shared_busy_flag
@@ -133,6 +134,21 @@ class Snapshot:
     def register_fits_broadcast(self) -> bool:
         return fits_broadcast(self._read_table("patient_identifiable"))
 
+    @cached_property
+    def record_count(self) -> int:
+        """How many records the reports gather. A job that reads them from a table of its own sets this."""
+        return self._read_table("observation").count()
+
+    @cached_property
+    def patient_tasks(self) -> int:
+        """The tasks among which to share out the patients, each with their records and a row for every rule."""
+        doses = self._read_table("patient_identifiable").count() * self.schedule.table.count()
+        return tasks_for(self.spark, self.record_count + doses)
+
+    def by_patient(self, rows: DataFrame) -> DataFrame:
+        """Gather each patient's rows. Tables gathered this way are joined and grouped without another shuffle."""
+        return rows.repartition(self.patient_tasks, "patient_id")
+
     @cached_property
     def is_busy_patient(self) -> Column | None:
         """True for ids with very many observations, such as the placeholder for unmatched records. Never null."""

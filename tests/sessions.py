@@ -85,3 +85,22 @@ def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
     for query in map(queries.apply, range(queries.size())):
         if query.description() == description:
             plans.append(query.physicalPlanDescription())
+
+
+@contextmanager
+def counting_tasks(spark: SparkSession, operator: str) -> Iterator[list[int]]:
+    """List the number of tasks of each stage that has run ``operator`` by the time the block is left."""
+    context, tasks, group = spark.sparkContext, [], uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    describe = context._jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile
+    for number in sorted({number for job in jobs for number in job.stageIds}):
+        stage = context.statusTracker().getStageInfo(number)
+        if stage and stage.numCompletedTasks:
+            if f'label="{operator}"' in describe(context._jsc.sc().statusStore().operationGraphForStage(number)):
+                tasks.append(stage.numTasks)

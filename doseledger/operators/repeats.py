@@ -11,16 +11,18 @@ from doseledger.settings import HOT_KEY_ROWS
 RUN_COPIES = 4
 
 
-def repeat_rows(counted: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+def repeat_rows(counted: DataFrame, key: str, order: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Give each row as many times as its column ``copies`` says, sorted by ``order`` if there is one.
 
     Copies beyond the hot-key setting are dealt out in blocks, so a row with billions of them is written out by
     many tasks. The others keep the partition and the neighbours that ``key`` gave them. The sort ends in the
-    numbers of the block and the run, so that it can divide equal rows between partitions too.
+    numbers of the block and the run, so that it can divide equal rows between partitions too. Spark chooses the
+    number of partitions unless ``tasks`` is given.
     """
     blocks = _split(counted.filter(F.col("copies") > 0), HOT_KEY_ROWS.of(counted.sparkSession), "_block")
     # A null leaves Spark's hash as it is, so a row's first block goes where its key alone would.
-    spread = blocks.repartition(key, F.when(F.col("_block") > 0, F.xxhash64(*blocks.columns)))
+    place = (key, F.when(F.col("_block") > 0, F.xxhash64(*blocks.columns)))
+    spread = blocks.repartition(tasks, *place) if tasks else blocks.repartition(*place)
     if order:
         spread = _split(spread, RUN_COPIES, "_run").orderBy(*order, "_block", "_run")
     each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))

@@ -38,7 +38,7 @@ def vaccination_status_report(spark: SparkSession, source: Source, as_of: date =
     A dose has one row per administration recorded for it, which differ only in ``out_of_schedule``,
     or one row if there is none. The rows are also published as the view ``vaccination_status_report``.
     """
-    report = report_rows(dose_statuses(Snapshot(spark, source, as_of)), REPORT_ORDER)
+    report = report_rows(Snapshot(spark, source, as_of), REPORT_ORDER)
     report.createOrReplaceTempView(REPORT_VIEW)
     return report
 
@@ -99,9 +99,9 @@ def _reached_doses(snapshot: Snapshot, births: DataFrame) -> DataFrame:
     return snapshot.join_by_age(births, snapshot.schedule.dose_rules).filter(is_youngest)
 
 
-def report_rows(statuses: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def report_rows(snapshot: Snapshot, order: Sequence[str] = ()) -> DataFrame:
     """Write out each status once per registration and administration."""
-    return repeat_rows(counted_report_rows(statuses), "patient_id", order)
+    return repeat_rows(counted_report_rows(dose_statuses(snapshot)), "patient_id", order, snapshot.patient_tasks)
 
 
 def counted_report_rows(statuses: DataFrame) -> DataFrame:

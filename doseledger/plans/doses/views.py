@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doseledger.functions.events import YES
 from doseledger.plans.doses.eligibility import ELIGIBILITY_VIEW, dose_eligibility
 from doseledger.plans.doses.events import EVENTS_VIEW, dose_events
-from doseledger.plans.doses.status import REPORT_VIEW, dose_statuses, report_rows
+from doseledger.plans.doses.status import REPORT_VIEW, report_rows
 from doseledger.plans.snapshot import Snapshot
 from doseledger.settings import DEFAULT_AS_OF
 from doseledger.sources.tables import Source
@@ -40,5 +40,5 @@ def dose_results(snapshot: Snapshot) -> dict[str, DataFrame]:
     return {
         EVENTS_VIEW: dose_events(snapshot),
         ELIGIBILITY_VIEW: dose_eligibility(snapshot),
-        REPORT_VIEW: report_rows(dose_statuses(snapshot)),
+        REPORT_VIEW: report_rows(snapshot),
     }

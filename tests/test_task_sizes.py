@@ -26,3 +26,8 @@ def status_tasks(session, source, name):
 
 def test_a_refresh_judges_doses_in_tasks_of_bounded_size(session, awkward_dir):
     assert min(status_tasks(session, awkward_dir, "full_refresh")) >= TASKS
+
+
+def test_the_status_view_is_built_and_read_in_tasks_of_bounded_size(session, awkward_dir):
+    assert min(status_tasks(session, awkward_dir, "publish_views")) >= TASKS
+    assert session.table("vaccination_status_report").rdd.getNumPartitions() >= TASKS

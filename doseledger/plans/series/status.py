@@ -88,7 +88,9 @@ def series_report(snapshot: Snapshot, days: DataFrame | None = None) -> DataFram
     if days is None:
         events = event_days(snapshot, also_by=["code_no"])
     else:
-        of_cohort = days.withColumnRenamed("count", "records").join(never_broadcast(snapshot.cohort), "patient_id")
+        snapshot = snapshot.with_gathered_cohort()
+        gathered = snapshot.by_patient(days).withColumnRenamed("count", "records")
+        of_cohort = gathered.join(never_broadcast(snapshot.cohort), "patient_id")
         events = hashed_join(of_cohort, snapshot.schedule.series_index().drop("vaccine_name"), "code")
     off_schedule = F.bool_or(is_administration() & (is_early() | is_late())).alias("off_schedule")
     counted_once = F.when(F.col("dose_position") == position_for("first_rank"), F.col("records"))

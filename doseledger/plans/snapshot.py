@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from copy import copy
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -149,6 +150,12 @@ class Snapshot:
         """Gather each patient's rows. Tables gathered this way are joined and grouped without another shuffle."""
         return rows.repartition(self.patient_tasks, "patient_id")
 
+    def with_gathered_cohort(self) -> "Snapshot":
+        """The same, with a ``cohort`` that lies as ``by_patient`` leaves other tables."""
+        cohort, other = self.by_patient(self.cohort), copy(self)
+        other.cohort = cohort
+        return other
+
     @cached_property
     def is_busy_patient(self) -> Column | None:
         """True for ids with very many observations, such as the placeholder for unmatched records. Never null."""

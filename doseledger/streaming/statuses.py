@@ -38,7 +38,8 @@ def stream_series_status(
 
     def update_statuses(touched: DataFrame) -> None:
         narrowed = snapshot.replacing(patient_identifiable=book.register_of(touched))
-        statuses.upsert(series_report(narrowed, book.days_of(touched)))
+        days, narrowed.record_count = book.sized_days_of(touched)
+        statuses.upsert(series_report(narrowed, days))
 
     run_stream(changes, lambda batch: book.apply(batch, update_statuses), f"{statuses.path}_checkpoint")
     return statuses.read()

@@ -3,6 +3,8 @@
 import pytest
 
 import doseledger
+from doseledger.plans.series.status import series_report
+from doseledger.plans.snapshot import DAY_KEY, Snapshot
 from doseledger.settings import TASK_ROWS
 from tests.compare import assert_matches_definition
 from tests.sessions import counting_tasks, session_with
@@ -31,3 +33,16 @@ def test_a_refresh_judges_doses_in_tasks_of_bounded_size(session, awkward_dir):
 def test_the_status_view_is_built_and_read_in_tasks_of_bounded_size(session, awkward_dir):
     assert min(status_tasks(session, awkward_dir, "publish_views")) >= TASKS
     assert session.table("vaccination_status_report").rdd.getNumPartitions() >= TASKS
+
+
+def test_the_starting_report_and_a_large_update_both_outgrow_the_shuffle_partitions(session, awkward_dir):
+    start, update = status_tasks(session, awkward_dir, "status_report_incremental")
+    assert start >= TASKS and update > 2
+
+
+def test_series_statuses_from_counted_days_outgrow_the_shuffle_partitions(session, awkward_dir):
+    snapshot = Snapshot(session, awkward_dir)
+    days = snapshot.live_records("observation_id").distinct().groupBy(DAY_KEY).count()
+    report = series_report(snapshot, days)
+    assert report.rdd.getNumPartitions() >= TASKS
+    assert_matches_definition(report, awkward_dir, "series_status_report")

@@ -24,7 +24,8 @@ def repeat_rows(counted: DataFrame, key: str, order: Sequence[str] = (), tasks:
     place = (key, F.when(F.col("_block") > 0, F.xxhash64(*blocks.columns)))
     spread = blocks.repartition(tasks, *place) if tasks else blocks.repartition(*place)
     if order:
-        spread = _split(spread, RUN_COPIES, "_run").orderBy(*order, "_block", "_run")
+        runs, sort_key = _split(spread, RUN_COPIES, "_run"), (*order, "_block", "_run")
+        spread = (runs.repartitionByRange(tasks, *sort_key) if tasks else runs).orderBy(*sort_key)
     each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return spread.withColumn("_copy", each_copy).drop("copies", "_block", "_run", "_copy")
 

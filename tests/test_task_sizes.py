@@ -46,3 +46,10 @@ def test_series_statuses_from_counted_days_outgrow_the_shuffle_partitions(sessio
     report = series_report(snapshot, days)
     assert report.rdd.getNumPartitions() >= TASKS
     assert_matches_definition(report, awkward_dir, "series_status_report")
+
+
+def test_the_report_is_built_and_sorted_in_tasks_of_bounded_size(session, awkward_dir):
+    assert min(status_tasks(session, awkward_dir, "vaccination_status_report")) >= TASKS
+    report = session.table("vaccination_status_report")
+    keys = [(row.patient_id is not None, row.patient_id or "", row.vaccine_name) for row in report.collect()]
+    assert keys == sorted(keys) and report.rdd.getNumPartitions() >= TASKS

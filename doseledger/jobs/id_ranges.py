@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from itertools import groupby
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doseledger.operators.changes import never_changed, overlay, unapplied_changes
+from doseledger.operators.changes import never_changed, unapplied_changes
+from doseledger.operators.skew import hot_key_test
+from doseledger.operators.tasks import tasks_for
 from doseledger.settings import FOLD_PERCENT, RANGE_ROWS
 from doseledger.sources.files import Files
 from doseledger.sources.store import StoredTable
@@ -18,7 +20,7 @@ from doseledger.sources.workspace import checkpointed
 ROOTS_PER_RANGE = 6
 SAMPLES_PER_RANGE = 16
 
-_RANGE, _LEAST_ID = "_from_id", -(2**63)
+_RANGE, _RANGE_NO, _LEAST_ID = "_from_id", "_range_no", -(2**63)
 
 
 class RangedTable(StoredTable):
@@ -39,7 +41,12 @@ class RangedTable(StoredTable):
             return max(RANGE_ROWS.of(self.spark), ROOTS_PER_RANGE * isqrt(rows.count()))
 
         Files(self.spark, self.path).settle("range_rows", suitable_rows)
-        self.replace(self._in_ranges(never_changed(rows.distinct()), self._divided(rows, [_LEAST_ID])))
+        starts, is_hot = self._divided(rows, [_LEAST_ID]), hot_key_test(rows, [self._id])
+        if is_hot is not None:
+            # Copies meet in the task of their range. Where there are very many, they are thinned out beforehand.
+            rows = rows.filter(~is_hot).unionByName(rows.filter(is_hot).distinct())
+        distinct = self._gathered(never_changed(rows), starts, len(starts)).distinct().drop(_RANGE_NO)
+        self.replace(distinct.sortWithinPartitions(_RANGE, self._id), keep_order=True)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply, in one step, the changes that are newer than their rows. Other ranges are not even read.
@@ -59,8 +66,22 @@ class RangedTable(StoredTable):
         elif changed:
             # Ranges are measured by their drawn ids, so only one that gets such an id can be seen to have grown.
             grown = self.read(self.partitions_of(updates.filter(self._is_drawn())))
-            starts = self._divided(grown.select(self._id).union(updates.select(self._id)), starts)
-            self.replace_partitions(self._in_ranges(overlay(self.read(changed), updates, self._id), starts))
+            divided = self._divided(grown.select(self._id).union(updates.select(self._id)), starts)
+            self._copy_with(self.read(changed), updates, divided, len(changed) + len(divided) - len(starts))
+
+    def _copy_with(self, rows: DataFrame, updates: DataFrame, starts: Sequence[int], ranges: int) -> None:
+        """Store ranges anew. Updates meet the rows that they replace in the task that writes them, without a join."""
+        new = updates.select(*rows.columns, F.lit(True).alias("_is_new"))
+        both = self._gathered(rows.withColumn("_is_new", F.lit(False)).unionByName(new), starts, ranges)
+        marked = both.withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(_RANGE, self._id, _RANGE_NO)))
+        kept = marked.filter(F.col("_is_new") | ~F.col("_has_new") | F.isnull(self._id)).drop("_is_new", "_has_new")
+        self.replace_partitions(kept.drop(_RANGE_NO), keep_order=True)
+
+    def _gathered(self, rows: DataFrame, starts: Sequence[int], ranges: int) -> DataFrame:
+        """Deal out whole ranges to tasks in turn, given how many ``ranges`` the rows lie in."""
+        numbered = rows.withColumn(_RANGE_NO, _last_not_above(starts, F.col(self._id)))
+        tasks = tasks_for(self.spark, ranges * self._range_rows())
+        return numbered.repartitionById(tasks, _RANGE_NO).withColumn(_RANGE, F.get(_as_array(starts), _RANGE_NO))
 
     def _due(self, changed: set[str], percent: int) -> set[str]:
         """The changed ranges that are worth copying. What waits lies in all of a range's folders but the first."""
@@ -84,15 +105,20 @@ class RangedTable(StoredTable):
         return sorted([*starts, *(one for ids in by_range for one in ids[cuts])])
 
     def _in_ranges(self, rows: DataFrame, starts: Sequence[int]) -> DataFrame:
-        return rows.withColumn(_RANGE, _last_not_above(starts, F.col(self._id)))
+        return rows.withColumn(_RANGE, F.get(_as_array(starts), _last_not_above(starts, F.col(self._id))))
+
+
+def _as_array(numbers: Sequence[int]) -> Column:
+    """The list is sent as one string, which Spark folds into an array while it plans."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
 
 
 def _last_not_above(ascending: Sequence[int], value: Column) -> Column:
-    """A binary search. The list is sent as one string, which Spark folds into an array while it plans."""
-    listed = F.split(F.lit(",".join(map(str, ascending))), ",").cast("array<bigint>")
+    """A binary search, which gives a place in the list."""
+    listed = _as_array(ascending)
     steps = F.lit([1 << power for power in reversed(range(len(ascending).bit_length()))])
 
     def advance(place: Column, step: Column) -> Column:
         return F.when(F.get(listed, place + step) <= value, place + step).otherwise(place)
 
-    return F.get(listed, F.aggregate(steps, F.lit(0), advance))
+    return F.aggregate(steps, F.lit(0), advance)

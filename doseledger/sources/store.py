@@ -124,9 +124,9 @@ class StoredTable:
         """Make ``rows`` the whole table. They are gathered by partition first, unless ``keep_order`` is set."""
         self._write(rows, self._next_version(WHOLE, label), self._layout() | self._chosen, keep_order)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, keep_order: bool = False) -> None:
         """In one step, make ``rows`` the whole of every partition that they belong in, and leave the others alone."""
-        self._write(rows, self._next_version(FOLD), self._layout())
+        self._write(rows, self._next_version(FOLD), self._layout(), keep_order)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table without a key, creating it if need be.

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from doseledger.jobs.id_ranges import RangedTable
-from doseledger.settings import FOLD_PERCENT, RANGE_ROWS
+from doseledger.settings import BROADCAST_ROWS, FOLD_PERCENT, HOT_KEY_ROWS, RANGE_ROWS
 from tests.builders import rows
 from tests.sessions import measuring, session_with, stopping_while_writing
 
@@ -50,3 +50,24 @@ def test_waiting_changes_add_up_over_merges_and_outlast_a_stopped_fold(table, tm
         merge(table, range(6), change_id)
         assert list(map(len, table.partitions().values())) == [folders]
     assert sorted(rows(table.read())) == [(one, 3, 3) if one < 6 else (one, 1, 1) for one in range(20)]
+
+
+def test_starting_and_merging_each_shuffle_the_table_once(spark, tmp_path):
+    session = session_with(spark, {BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table, size, scattered = RangedTable(session, str(tmp_path), "id"), 60_000, range(0, 60_000, 100)
+    with measuring(session) as starting:
+        table.start(session.range(size).union(session.range(50)).selectExpr("id", "0L AS value"))
+    with measuring(session) as merging:
+        merge(table, scattered, 1)
+    assert size <= starting["shuffled"] < 1.1 * size and size <= merging["shuffled"] < 1.1 * size
+    assert sorted(rows(table.read())) == [(one, 1, 1) if one in scattered else (one, 0, None) for one in range(size)]
+    assert len(list(tmp_path.glob("version=2/*/*.parquet"))) == len(table.partitions()) > 2
+
+
+def test_very_many_copies_of_a_row_do_not_travel_to_one_task(spark, tmp_path):
+    session = session_with(spark, {HOT_KEY_ROWS.key: 10_000})
+    table = RangedTable(session, str(tmp_path), "id")
+    with measuring(session) as work:
+        table.start(session.range(50_000).selectExpr("least(id, 99) AS id"))
+    assert work["shuffled"] < 1000
+    assert sorted(rows(table.read())) == [(one, None) for one in range(100)]

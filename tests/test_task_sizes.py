@@ -53,3 +53,7 @@ def test_the_report_is_built_and_sorted_in_tasks_of_bounded_size(session, awkwar
     report = session.table("vaccination_status_report")
     keys = [(row.patient_id is not None, row.patient_id or "", row.vaccine_name) for row in report.collect()]
     assert keys == sorted(keys) and report.rdd.getNumPartitions() >= TASKS
+
+
+def test_the_evidence_is_gathered_in_tasks_of_bounded_size(session, awkward_dir):
+    assert min(status_tasks(session, awkward_dir, "dose_status_detail")) >= TASKS

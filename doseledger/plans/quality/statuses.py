@@ -35,7 +35,7 @@ def status_report_reconciliation(spark: SparkSession, source: Source, as_of: dat
     )
     by_series = series_statuses(snapshot).select(*key, F.col("vaccination_status").alias("series_status"))
     return (
-        colocated_join(by_dose, by_series, *key, "left")
+        colocated_join(by_dose, snapshot.by_patient(by_series), *key, "left")
         .groupBy("vaccine_name", "dose_statuses", "series_status")
         .agg(F.count("*").alias("patients"))
         .withColumn("agrees", F.col("dose_statuses").eqNullSafe(F.col("series_status")))

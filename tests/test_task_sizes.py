@@ -57,3 +57,8 @@ def test_the_report_is_built_and_sorted_in_tasks_of_bounded_size(session, awkwar
 
 def test_the_evidence_is_gathered_in_tasks_of_bounded_size(session, awkward_dir):
     assert min(status_tasks(session, awkward_dir, "dose_status_detail")) >= TASKS
+
+
+def test_both_reports_are_reconciled_in_tasks_of_bounded_size(session, awkward_dir):
+    # The schedule's own few rows are numbered by windows too.
+    assert max(status_tasks(session, awkward_dir, "status_report_reconciliation")) >= TASKS

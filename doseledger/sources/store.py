@@ -39,6 +39,7 @@ SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DEFAULT_LAYOUT = {"key": [], "format": "parquet", "partition_by": None, "sort_by": None}
 _FOLDER = re.compile(r"version=(\d+)$")
+_ROW_COUNT = re.compile(r"version=(\d+)/_rows\.(\d+)$")
 _PARTITION = re.compile(r"version=(\d+)/([^/=]+=([^/]*))$")
 _MARKER = re.compile(rf"version=(\d+)/_finished\.({WHOLE}|{PART}|{FOLD})\.?(.*)$")
 
@@ -173,10 +174,16 @@ class StoredTable:
 
         rows, parts = scan(kinds), [folder for folder, kind in kinds.items() if kind == PART]
         if key and parts:
-            rows = _with_newest_version(rows, scan(parts), key, is_narrowed=where is not None)
+            rows = _with_newest_version(rows, scan(parts), key, self._most_rows(parts) if where is None else None)
             rows = rows.filter((F.col("version") >= F.zeroifnull("_newest")) & F.isnull("_dropped"))
         return rows.select(schema.names)
 
+    def _most_rows(self, parts: Collection[str]) -> int | None:
+        """The rows of the versions that some folders belong to, or None if one has no record of them."""
+        counts = dict(_ROW_COUNT.search(path).groups() for path in self._files.matching("version=*/_rows.*"))
+        numbers = {folder.removeprefix(f"{self.path}/version=").partition("/")[0] for folder in parts}
+        return sum(int(counts[number]) for number in numbers) if numbers <= counts.keys() else None
+
     def _add_part(self, rows: DataFrame, schema: StructType, label: str) -> None:
         self.create_if_missing(schema)
         layout, versions = self._layout(), self.versions()
@@ -226,6 +233,9 @@ class StoredTable:
             # A reader would decode the column's whole dictionary for every key that it looks for.
             options |= SORTED_FILE_OPTIONS | {f"parquet.enable.dictionary#{sort_by}": False}
         arranged.write.partitionBy(*columns).options(**options).save(self._folder(version), layout["format"])
+        if version.kind == PART and layout["key"]:
+            written = self.spark.read.load(self._folder(version), layout["format"], rows.schema)
+            self._files.create(f"version={version.number}/_rows.{written.count()}")
         self._finish(version, layout | {"schema": rows.schema.jsonValue()})
 
     def _finish(self, version: Version, layout: dict) -> None:
@@ -235,19 +245,18 @@ class StoredTable:
         log.info("Stored %s (%s)", self._folder(version), version.kind)
 
 
-def _with_newest_version(rows: DataFrame, parts: DataFrame, key: list[str], is_narrowed: bool) -> DataFrame:
+def _with_newest_version(rows: DataFrame, parts: DataFrame, key: list[str], count: int | None) -> DataFrame:
     """Add the ``_newest`` version among ``parts`` that holds each row's key.
 
-    Parts can hold nearly every key of a table in a few megabytes, so their rows are counted before a broadcast.
-    For Parquet that reads only the footers. Where both sides are narrowed to some keys, a shuffle is cheap anyway.
+    Parts can hold nearly every key of a table in a few megabytes, so only the ``count`` of their rows can allow a
+    broadcast. Without one, as where a read is narrowed to some keys, both sides are shuffled.
     """
 
     def newest(versions: DataFrame) -> DataFrame:
         return versions.groupBy(key).agg(F.max("version").alias("_newest"))
 
-    if is_narrowed:
+    if count is None:
         return rows.join(never_broadcast(newest(parts)), key, "left")
-    count = parts.count()
     if count <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(newest(parts)), key, "left")
     # A task holds only its share of the keys. The table's far wider rows stream past them unsorted.

@@ -29,6 +29,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def forget_bucketed_tables() -> Iterator[None]:
+    """All sessions share one catalog, so the entries that a module made for bucketed inputs go when it ends."""
+    yield
+    if session := SparkSession.getActiveSession():
+        for table in session.sql("SHOW TABLES LIKE 'doseledger_*'").collect():
+            session.sql(f"DROP TABLE {table.tableName}")
+
+
 @pytest.fixture
 def large_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small tables the way it would treat huge, skewed ones."""

@@ -4,9 +4,10 @@ Spark makes no more tasks than the session's shuffle partitions, and merges thos
 says how much memory the rows take once they are sorted and grouped.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.settings import TASK_ROWS
 
@@ -18,3 +19,13 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """A number of partitions that grows with ``rows``, so that the memory of a task does not."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // LEAST_TASK_ROWS)
     return max(ceil(rows / TASK_ROWS.of(spark)), busy_cores, 2)
+
+
+def count_by(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """The ``count`` of rows per key, in as many tasks as a table of ``most_rows`` needs.
+
+    It is for keys that seldom repeat. A plain ``groupBy`` would hold nearly every row in memory twice: with the rest
+    of its file split, and then with the rest of its shuffle partition. The repeats of one key all pass through one
+    task, where they take the memory of a single row.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, most_rows), *keys).groupBy(*keys).count()

@@ -16,6 +16,7 @@ from doseledger.functions.events import (
 )
 from doseledger.functions.status import code_text, history_aggregates, is_locked_out, reason_text, status_aggregates
 from doseledger.operators.joins import hashed_join
+from doseledger.operators.tasks import count_by
 from doseledger.plans.doses.events import DOSE_KEY
 from doseledger.plans.snapshot import DAY_KEY, Snapshot
 from doseledger.settings import DEFAULT_AS_OF
@@ -67,8 +68,8 @@ def vaccine_exemptions(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 def registration_counts(snapshot: Snapshot, *also_by: str) -> DataFrame:
     """The number of ``registrations`` per patient, or per patient and the ``also_by`` columns, gathered by patient."""
-    counts = snapshot.registrations().groupBy("patient_id", *also_by).agg(F.count("*").alias("registrations"))
-    return snapshot.by_patient(counts)
+    counts = count_by(snapshot.registrations(), ["patient_id", *also_by], snapshot.register_count)
+    return snapshot.by_patient(counts.withColumnRenamed("count", "registrations"))
 
 
 def counted_events(
@@ -82,8 +83,9 @@ def counted_events(
     """
     index = snapshot.schedule.dose_index(only)
     if days is None:
-        days = snapshot.coded_records(index).groupBy(DAY_KEY).count()
-    register = registrations.withColumnRenamed("patient_id", "registered_id")
+        days = count_by(snapshot.coded_records(index), DAY_KEY, snapshot.record_count)
+    # A task holds only its own patients. Going by compressed bytes, Spark would give each the whole register.
+    register = registrations.withColumnRenamed("patient_id", "registered_id").hint("shuffle_hash")
     registered = snapshot.by_patient(days).join(register, F.col("patient_id") == F.col("registered_id"))
     return hashed_join(registered, index, "code").withColumn("events", F.col("count") * F.col("registrations"))
 

@@ -140,10 +140,14 @@ class Snapshot:
         """How many records the reports gather. A job that reads them from a table of its own sets this."""
         return self._read_table("observation").count()
 
+    @cached_property
+    def register_count(self) -> int:
+        return self._read_table("patient_identifiable").count()
+
     @cached_property
     def patient_tasks(self) -> int:
         """The tasks among which to share out the patients, each with their records and a row for every rule."""
-        doses = self._read_table("patient_identifiable").count() * self.schedule.table.count()
+        doses = self.register_count * self.schedule.table.count()
         return tasks_for(self.spark, self.record_count + doses)
 
     def by_patient(self, rows: DataFrame) -> DataFrame:

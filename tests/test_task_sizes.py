@@ -1,13 +1,17 @@
 """The status reports get more tasks as their input grows, whatever the session's shuffle partitions are."""
 
+import re
+
 import pytest
 
 import doseledger
+from doseledger.plans.doses.summaries import counted_events, registration_counts
 from doseledger.plans.series.status import series_report
 from doseledger.plans.snapshot import DAY_KEY, Snapshot
 from doseledger.settings import TASK_ROWS
+from tests.builders import codes_of, lookup, patient, record, rule, write_tables
 from tests.compare import assert_matches_definition
-from tests.sessions import counting_tasks, session_with
+from tests.sessions import counting_tasks, recording_plans, session_with
 
 TASKS = 5
 
@@ -59,6 +63,36 @@ def test_the_evidence_is_gathered_in_tasks_of_bounded_size(session, awkward_dir)
     assert min(status_tasks(session, awkward_dir, "dose_status_detail")) >= TASKS
 
 
+@pytest.mark.parametrize("name", ["dose_status_detail", "administered_doses"])
+def test_no_stage_counts_records_or_registrations_in_a_fixed_number_of_tasks(spark, tmp_path, name):
+    schedule = [rule(1, "Drops", "1", 50, 200)]
+    children = [patient(f"CHILD{number}", 300) for number in range(20)]
+    records = [record(child, "DROPS_GIVEN", age) for child in children for age in (100, 100, None)]
+    register = [*children, children[0], patient("CHILD1", 400), patient(None, 300)]
+    source = write_tables(
+        tmp_path,
+        immunisation_schedule=schedule,
+        codes_lut=lookup(codes_of(schedule)),
+        patient_identifiable=register,
+        observation=records,
+    )
+    session = session_with(spark, {TASK_ROWS.key: len(register) // TASKS, "spark.sql.shuffle.partitions": 2})
+    result = getattr(doseledger, name)(session, source)
+    # Generated code would hide which stages aggregate.
+    session.conf.set("spark.sql.codegen.wholeStage", False)
+    with counting_tasks(session, "HashAggregate") as tasks:
+        assert_matches_definition(result, source, name)
+    assert min(tasks) >= TASKS
+
+
+def test_no_task_is_given_the_whole_register_to_match_records_with(session, awkward_dir):
+    snapshot = Snapshot(session, awkward_dir)
+    events = counted_events(snapshot, registration_counts(snapshot))
+    with recording_plans(session) as plans:
+        assert events.collect()
+    assert plans and not any(re.search(r"BroadcastHashJoin.*\nLeft keys \[1\]: \[patient_id", plan) for plan in plans)
+
+
 def test_both_reports_are_reconciled_in_tasks_of_bounded_size(session, awkward_dir):
     # The schedule's own few rows are numbered by windows too.
     assert max(status_tasks(session, awkward_dir, "status_report_reconciliation")) >= TASKS
